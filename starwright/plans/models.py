@@ -1,0 +1,183 @@
+"""Models learned from the catalog: what drives ratings, what a new title will score, and which genre it has.
+
+The two predictive jobs learn from titles released before a cut-off year and are judged on the others. They log their
+score beside that of a constant guess, and also store both in `metrics` if that path is given.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starwright.movies.links import credited_pairs, titles_with_genres
+from starwright.movies.star import export_star
+from starwright.operators.cube import Star
+from starwright.operators.frames import from_records, union_all
+from starwright.operators.joins import splittable_join
+from starwright.operators.regression import MAX_TAGS, fit_ridge
+from starwright.sources.parquet import store
+from starwright.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+CUTOFF_YEAR = 2015
+
+_LOWEST_RATING, _HIGHEST_RATING = 1.0, 10.0
+
+# A person or word seen on few titles is trusted as if it had this many more that say nothing.
+_PRIOR_TITLES = 3
+
+# A title has about four times as many credited persons as words in its name; this evens out the two kinds of clue.
+_WORD_WEIGHT = 4
+
+
+def rating_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How genre, release year and length each bear on the rating with the others held equal, by ridge regression."""
+    titles = titles_with_genres(export_star(spark, input_dir)).withColumns(_year_and_length())
+    numeric = list(_year_and_length())
+    model = fit_ridge(titles.dropna(subset=["average_rating", *numeric]), "average_rating", numeric, "genres")
+    terms = {}
+    if model is not None:
+        genres = {f"genre:{genre}": effect for genre, effect in model.tag_effects.items()}
+        terms = {"intercept": model.intercept, **model.slopes, **genres}
+    records = [{"term": term, "coefficient": coefficient} for term, coefficient in terms.items()]
+    return from_records(spark, records, "term string, coefficient double")
+
+
+def predict_rating(
+    spark: SparkSession, input_dir: str, cutoff_year: int = CUTOFF_YEAR, metrics: str | None = None
+) -> DataFrame:
+    """Predict the rating of every title from `cutoff_year` on, rated or not.
+
+    The model is linear in kind, genres, year, length and the track record of the credited persons.
+    """
+    star = export_star(spark, input_dir)
+    is_past = F.col("start_year") < cutoff_year
+    titles = star.table("titles").where(F.col("start_year").isNotNull())
+    titles = titles.withColumn("known_rating", F.when(is_past, F.col("average_rating")))
+    mean_rating = titles.agg(F.avg("known_rating")).first()[0] or (_LOWEST_RATING + _HIGHEST_RATING) / 2
+
+    numeric = [*_year_and_length(), "length_unknown", "track_record"]
+    features = (
+        titles.join(_kind_and_genre_tags(star, titles), "movie_id", "left")
+        .join(_track_records(star, titles), "movie_id", "left")
+        .withColumns({**_year_and_length(), "tags": F.coalesce("tags", F.array())})
+        .withColumn("length_unknown", F.isnull("log_hours").cast("double"))
+        .fillna(0.0, numeric)
+    )
+    features = materialize(features.select("movie_id", "start_year", "average_rating", "known_rating", "tags", *numeric))
+    model = fit_ridge(features.where(F.col("known_rating").isNotNull()), "known_rating", numeric, "tags")
+    estimate = F.lit(mean_rating) if model is None else model.predict("tags")
+    predictions = features.where(~is_past).select(
+        "movie_id",
+        F.col("average_rating").alias("actual_rating"),
+        F.least(F.greatest(estimate, F.lit(_LOWEST_RATING)), F.lit(_HIGHEST_RATING)).alias("predicted_rating"),
+    )
+
+    def error_of(guess: Column) -> Column:
+        return F.sqrt(F.avg((F.col("actual_rating") - guess) ** 2))
+
+    scores = predictions.agg(
+        F.count("actual_rating").alias("judged_titles"),
+        error_of(F.col("predicted_rating")).alias("model_rmse"),
+        error_of(F.lit(mean_rating)).alias("baseline_rmse"),
+    )
+    _report("Rating prediction", scores, metrics)
+    return predictions
+
+
+def suggest_genre(
+    spark: SparkSession, input_dir: str, cutoff_year: int = CUTOFF_YEAR, metrics: str | None = None
+) -> DataFrame:
+    """Suggest a genre for every title that is recent, undated or without a genre.
+
+    A title's clues are its credited persons and the words of its name. Each clue backs the genres that it went with
+    in the past, by the square of that share, so that one telling clue outweighs several vague ones.
+    """
+    star = export_star(spark, input_dir)
+    has_genre = F.size("genres") > 0
+    is_training = F.coalesce(has_genre & (F.col("start_year") < cutoff_year), F.lit(False)).alias("is_training")
+    titles = materialize(titles_with_genres(star).select("movie_id", "primary_title", "genres", is_training), "titles")
+    genre_counts = titles.where("is_training").select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    commonest = genre_counts.agg(F.min_by("genre", F.struct(-F.col("count"), "genre"))).first()[0]
+    fallback = F.lit(commonest).cast("string")
+
+    clues = materialize(_clues(star, titles), "clues")
+    votes = splittable_join(clues.where(~F.col("is_training")), _genre_votes(clues.where("is_training")), "clue")
+    best = (
+        votes.groupBy("movie_id", "genre")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("movie_id")
+        .agg(F.min_by("genre", F.struct(-F.col("votes"), "genre")).alias("genre"))
+    )
+    others = titles.where(~F.col("is_training")).join(best, "movie_id", "left")
+    suggestions = materialize(others.select("movie_id", "genres", F.coalesce("genre", fallback).alias("suggested_genre")))
+
+    def hit_rate_of(guess: Column) -> Column:
+        return F.avg(F.array_contains("genres", guess).cast("int"))
+
+    scores = suggestions.where(has_genre).agg(
+        F.count("*").alias("judged_titles"),
+        hit_rate_of(F.col("suggested_genre")).alias("model_hit_rate"),
+        hit_rate_of(fallback).alias("baseline_hit_rate"),
+    )
+    _report("Genre suggestion", scores, metrics)
+    return suggestions.select("movie_id", has_genre.alias("has_genre"), "suggested_genre")
+
+
+def _report(what: str, scores: DataFrame, path: str | None) -> None:
+    logger.info("%s: %s", what, (store(scores, path) if path else scores).first().asDict())
+
+
+def _year_and_length() -> dict[str, Column]:
+    """Both are null where unknown, and so is the length unless it is positive."""
+    minutes = F.col("runtime_minutes")
+    return {"decades_since_2000": (F.col("start_year") - 2000) / 10, "log_hours": F.when(minutes > 0, F.log(minutes / 60))}
+
+
+def _kind_and_genre_tags(star: Star, titles: DataFrame) -> DataFrame:
+    """Each title's kind and genre ids as `tags`, from a vocabulary of those most frequent among the rated past."""
+    kinds = titles.select("movie_id", F.concat(F.lit("kind:"), "title_type").alias("tag"))
+    genres = star.table("bridge_movie_genres").select("movie_id", F.concat(F.lit("genre:"), "genre_id").alias("tag"))
+    tagged = kinds.unionByName(genres)
+    past = tagged.join(titles.where(F.col("known_rating").isNotNull()), "movie_id", "left_semi")
+    vocabulary = [row.tag for row in past.dropna().groupBy("tag").count().orderBy(F.desc("count"), "tag").take(MAX_TAGS)]
+    return tagged.where(F.col("tag").isin(vocabulary)).groupBy("movie_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+
+
+def _track_records(star: Star, titles: DataFrame) -> DataFrame:
+    """How much better than usual for their kind a title's persons did on their *other* past titles, on average.
+
+    Leaving the title itself out keeps its own rating from leaking into the feature that the model is fitted on.
+    """
+    kinds = titles.withColumn("kind", F.coalesce("title_type", F.lit("")))
+    usual = kinds.groupBy("kind").agg(F.avg("known_rating").alias("usual"))
+    surpluses = splittable_join(kinds, usual, "kind").select("movie_id", (F.col("known_rating") - F.col("usual")).alias("surplus"))
+    credits = materialize(credited_pairs(star).join(surpluses, "movie_id").dropDuplicates(["movie_id", "person_id"]))
+    careers = credits.groupBy("person_id").agg(F.sum("surplus").alias("total"), F.count("surplus").alias("titles"))
+    own, is_own = F.coalesce("surplus", F.lit(0.0)), F.isnotnull("surplus").cast("int")
+    record = F.coalesce((F.col("total") - own) / (F.col("titles") - is_own + _PRIOR_TITLES), F.lit(0.0))
+    return splittable_join(credits, careers, "person_id").groupBy("movie_id").agg(F.avg(record).alias("track_record"))
+
+
+def _clues(star: Star, titles: DataFrame) -> DataFrame:
+    """Each title's distinct clues, as hashes, with their `weight` and the title's other columns."""
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("primary_title"), F.lit(r"([\p{L}\p{M}]+)"))))
+    from_words = titles.withColumn("word", words).withColumns(
+        {"clue": F.xxhash64(F.lit("word"), "word"), "weight": F.lit(_WORD_WEIGHT)}
+    )
+    persons = credited_pairs(star).select("movie_id", F.xxhash64(F.lit("person"), "person_id").alias("clue")).distinct()
+    from_persons = persons.join(titles, "movie_id").withColumn("weight", F.lit(1))
+    return union_all([from_words, from_persons]).select("movie_id", "is_training", "genres", "clue", "weight")
+
+
+def _genre_votes(training_clues: DataFrame) -> DataFrame:
+    """The `votes` that each `clue` gives to each `genre`: whole numbers, so that their sums do not depend on order."""
+    share = F.col("count") / (F.col("titles") + _PRIOR_TITLES)
+    return (
+        training_clues.select("clue", "weight", F.posexplode("genres").alias("place", "genre"))
+        .groupBy("clue", "weight", "genre")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("as_first_genre"))
+        .withColumn("titles", F.sum("as_first_genre").over(Window.partitionBy("clue")))
+        .select("clue", "genre", F.ceil(1e6 * F.col("weight") * share * share).alias("votes"))
+    )
