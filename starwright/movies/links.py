@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.literals import look_up
 from starwright.operators.cube import Star
 
+_NAMES_PER_MASK = 64
+
 
 def genre_sets(star: Star) -> DataFrame:
     """`movie_id` and its distinct named `genres`, sorted. Titles without one are absent."""
-    names = star.table("dim_genre").select("genre_id", F.col("genre_name").alias("genres"))
-    return _name_sets(star.table("bridge_movie_genres"), "movie_id", names)
+    return _name_sets(star.table("bridge_movie_genres"), star.table("dim_genre"), "genres")
 
 
 def profession_sets(star: Star) -> DataFrame:
     """`person_id` and their distinct named `professions`, sorted. Persons without one are absent."""
-    names = star.table("dim_profession").select("profession_id", F.col("profession").alias("professions"))
-    return _name_sets(star.table("bridge_principal_professions"), "person_id", names)
+    return _name_sets(star.table("bridge_principal_professions"), star.table("dim_profession"), "professions")
 
 
 def titles_with_genres(star: Star) -> DataFrame:
@@ -35,8 +36,20 @@ def credited_pairs(star: Star) -> DataFrame:
     return pairs.where(F.col("movie_id").isNotNull() & F.col("person_id").isNotNull())
 
 
-def _name_sets(bridge: DataFrame, owner: str, names: DataFrame) -> DataFrame:
-    """The lookup is a fixed vocabulary, which bounds both the broadcast and the size of each set."""
-    key, name = names.columns
-    named = bridge.join(F.broadcast(names.where(F.col(name).isNotNull())), key)
-    return named.groupBy(owner).agg(F.sort_array(F.collect_set(name)).alias(name))
+def _name_sets(links: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
+    """The names that each owner reaches through `links` (owner, id) and `lookup` (id, name).
+
+    A lookup is a fixed vocabulary, so a set travels as a few bits, which aggregate far faster than collected names.
+    """
+    owner, key = links.columns
+    name_of = {member: name for member, name in lookup.collect() if name is not None}
+    names = sorted(set(name_of.values()))
+    masks, decoded = [], []
+    for start in range(0, len(names) or 1, _NAMES_PER_MASK):
+        covered, mask = names[start : start + _NAMES_PER_MASK], f"mask_{start}"
+        places = {member: covered.index(name) for member, name in name_of.items() if name in covered}
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), look_up(places, F.col(key)).cast("int"))
+        masks.append(F.bit_or(bit).alias(mask))
+        decoded.append(F.filter(F.lit(covered).cast("array<string>"), lambda _, place: F.getbit(mask, place) == 1))
+    sets = links.where(F.col(key).isin(list(name_of))).groupBy(owner).agg(*masks)
+    return sets.select(owner, F.concat(*decoded).alias(column))

@@ -1,96 +1,122 @@
-"""Graph algorithms on memberships: `links` has the integer columns `group` and `member`, each pair once.
+"""Iterative algorithms on memberships: links with the integer columns `group` and `member`, each pair once.
 
 Two members are neighbours if they share a group. These pairs are never formed; values travel from members to groups
-and back, so a step costs one pass over the links however large a group is. Iterations are written to scratch space,
-which keeps plans short and means that a lost executor costs at most one of them.
+and back, so a step costs one pass over the links however large a group is. Steps are checkpointed to the shared
+folder, which keeps plans short and limits what a lost executor can undo.
 """
 
-from functools import reduce
-from itertools import count
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.literals import look_up
 from starwright.operators.frames import union_all
-from starwright.operators.joins import splittable_join
-from starwright.sources.scratch import materialize, materialize_observing
+from starwright.operators.joins import join_counted
+from starwright.session import run_concurrently
+from starwright.sources.scratch import checkpoint
 
-# The expected length of one piece of an adjacency list.
-_PIECE_SIZE = 4_096
+MIN_LINKS_PER_PARTITION = 25_000
+
+# A node is cut into pieces if it would otherwise fill more than this share of a partition.
+_MAX_PARTITION_SHARE = 0.25
+
+_ITERATIONS_PER_CHECKPOINT = 2
 
 # Members in more groups than this, and groups with more members, say less and less about who belongs together.
 _ORDINARY_MEMBER_DEGREE = 100
 _ORDINARY_GROUP_DEGREE = 16
-_FULL_VOTE = 1_000_000
+_FULL_VOTE = 10_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `member` with a `component` label that it shares with exactly the members it is connected to.
+class Routes:
+    """The links in one direction, partitioned once by their source and cached, so that only values are shuffled.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that comes
-    first in a fresh random order. The graph shrinks geometrically, so even long chains take few steps.
+    The links of a hub are dealt out over several partitions, and its value is copied to each of them. There can be
+    only a few hubs per partition, so the list of hubs is small.
     """
-    anchors = links.groupBy("group").agg(F.min_by("member", _priority("member", 0)).alias("b"))
-    edges = materialize(splittable_join(links, anchors, "group").select(F.col("member").alias("a"), "b"), "edges")
-    levels = []
-    for step in count():
-        first = F.when(_priority("a", step) < _priority("b", step), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("leader"))
-        leaders = offers.groupBy("node").agg(F.min_by("leader", _priority("leader", step)).alias("leader"))
-        leaders = materialize(_relabel(leaders, "leader", leaders), "leaders")
-        levels.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, seen = materialize_observing(merged, "edges", edges=F.count("*"))
-        if not seen["edges"]:
-            break
-    labels = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(levels))
-    return labels.select(F.col("node").alias("member"), F.col("leader").alias("component"))
+
+    def __init__(self, links: DataFrame, source: str, target: str, link_count: int) -> None:
+        shuffle_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = min(shuffle_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
+        self._matches_shuffles = self._partitions == shuffle_partitions
+        piece_size = max(link_count / self._partitions, MIN_LINKS_PER_PARTITION) * _MAX_PARTITION_SHARE
+        hubs = links.groupBy(source).count().where(F.col("count") > piece_size).collect()
+        pieces = look_up({hub: math.ceil(degree / piece_size) for hub, degree in hubs}, F.col("node"), default=1)
+        self._every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+        self._keys = ["node", "piece"] if hubs else ["node"]
+        directed = links.select(F.col(source).alias("node"), F.col(target).alias("target"))
+        directed = directed.withColumn("piece", F.pmod(F.hash("target"), pieces)).select(*self._keys, "target")
+        self._links = directed.repartition(self._partitions, *self._keys).sortWithinPartitions("target").persist()
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """Each row of `values` once per link of its `node`, with `node` now naming the link's other end."""
+        payload = [column for column in values.columns if column != "node"]
+        if "piece" in self._keys:
+            values = values.withColumn("piece", self._every_piece)
+        if not self._matches_shuffles:
+            values = values.repartition(self._partitions, *self._keys)
+        return self._links.join(values.hint("shuffle_hash"), self._keys).selectExpr("target AS node", *payload)
+
+    def release(self) -> None:
+        self._links.unpersist()
+
+
+@contextmanager
+def both_routes(links: DataFrame) -> Iterator[list[Routes]]:
+    """The routes from members to groups and from groups to members."""
+    routes = partial(Routes, links, link_count=links.count())
+    both = run_concurrently(links.sparkSession, partial(routes, "member", "group"), partial(routes, "group", "member"))
+    try:
+        yield both
+    finally:
+        for direction in both:
+            direction.release()
 
 
 def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The members that can be reached from the `member`s in `origins`, with the least number of `hops`.
 
-    Each step of the search drops the links that it has used up, so later steps read less and less.
+    The levels of the search are members and groups in turn. From one level, links lead only to the next or back to
+    the one before, so no list of all visited nodes is needed.
     """
-    reached = F.lit(True).alias("reached")
-    state = links.join(origins.select("member", reached), "member", "left")
-    found = [origins.select("member", F.lit(0).alias("hops"))]
-    for hops in count(1):
-        entered = state.where(F.col("reached")).select("group", F.lit(True).alias("entered")).distinct()
-        unreached = splittable_join(state.where(F.isnull("reached")).drop("reached"), entered, "group", "left")
-        frontier = unreached.where(F.col("entered")).select("member", reached).distinct()
-        remaining = splittable_join(unreached.where(F.isnull("entered")).drop("entered"), frontier, "member", "left")
-        state, seen = materialize_observing(
-            union_all([remaining, frontier]), "search", open_links=F.count_if(F.col("reached") & F.isnotnull("group"))
-        )
-        found.append(state.where(F.isnull("group")).select("member", F.lit(hops).alias("hops")))
-        if not seen["open_links"]:
-            return union_all(found)
+    is_new = F.col("is_new")
+    previous, frontier = None, checkpoint(origins.select("member"))
+    member_levels = []
+    for step, (side, other_side) in enumerate(cycle([("member", "group"), ("group", "member")])):
+        if side == "member":
+            member_levels.append(frontier.withColumn("hops", F.lit(step // 2)))
+        if not (size := frontier.count()):
+            return union_all(member_levels)
+        arrivals = join_counted(links, frontier, size, side, "left_semi").selectExpr(other_side, "true AS is_new")
+        if previous is not None:
+            arrivals = arrivals.union(previous.selectExpr(other_side, "false"))
+        unvisited = arrivals.groupBy(other_side).agg(F.every(is_new).alias("is_new")).where(is_new)
+        previous, frontier = frontier, checkpoint(unvisited.select(other_side))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `member`'s `score` after a fixed number of iterations; the scores add up to one.
 
     In an iteration, members split their score evenly among their groups, and groups split what they got evenly among
-    their members. The adjacency lists are partitioned once and stay in place; only the scores are shuffled.
+    their members. Every link carries one message, so a node's degree is the number of messages it receives.
     """
-    member_degrees = materialize(_degrees(links, "member"), "degrees")
-    sized = splittable_join(splittable_join(links, _degrees(links, "group"), "group"), member_degrees, "member")
-    sized = materialize(sized, "links")
-    to_groups, to_members = _adjacency(sized, "member", "group").persist(), _adjacency(sized, "group", "member").persist()
-    even_share = 1 / max(member_degrees.count(), 1)
-    scores = member_degrees.select(
-        F.col("member").alias("node"), F.col("member_degree").alias("degree"), F.lit(even_share).alias("score")
-    )
-    try:
-        for _ in range(iterations):
-            received = _spread(_spread(scores, to_groups), to_members)
-            damped = (1 - damping) * even_share + damping * F.col("score")
-            scores = materialize(received.withColumn("score", damped), "scores")
-    finally:
-        to_groups.unpersist()
-        to_members.unpersist()
+    degrees = checkpoint(_member_degrees(links))
+    even_score = 1 / max(degrees.count(), 1)
+    share = (F.col("score") / F.col("degree")).alias("share")
+    group_share = F.avg("share").alias("share")
+    new_score = [F.count("*").alias("degree"), ((1 - damping) * even_score + damping * F.sum("share")).alias("score")]
+    scores = degrees.withColumn("score", F.lit(even_score))
+    with both_routes(links) as (to_groups, to_members):
+        for remaining in reversed(range(iterations)):
+            groups = to_groups.send(scores.select("node", share)).groupBy("node").agg(group_share)
+            scores = to_members.send(groups).groupBy("node").agg(*new_score)
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
     return scores.select(F.col("node").alias("member"), "score")
 
 
@@ -101,68 +127,30 @@ def propagate_labels(links: DataFrame, seeds: DataFrame, sweeps: int) -> DataFra
     the label with the most votes among their links (Raghavan, Albert and Kumara, 2007). The votes of hubs and of huge
     groups are damped, or their labels would flood the graph. Votes are whole numbers, so the outcome is repeatable.
     """
-    if sweeps < 1:
-        raise ValueError(f"At least one sweep is needed, not {sweeps}")
-    degree = F.col("degree")
     member_vote, group_vote = _damped_vote(_ORDINARY_MEMBER_DEGREE), _damped_vote(_ORDINARY_GROUP_DEGREE)
-    members = links.groupBy("member").agg(F.count("*").alias("degree")).join(seeds, "member")
-    for sweep in range(sweeps):
-        vote = member_vote if sweep else member_vote * F.least(degree, F.lit(_ORDINARY_MEMBER_DEGREE))
-        groups = _elect(links, members.select("member", "label", vote.alias("votes")), "member", "group")
-        members = _elect(links, groups.select("group", "label", group_vote.alias("votes")), "group", "member")
-        members = materialize(members, "labels")
-    return members.select("member", "label")
-
-
-def _priority(node: str, step: int) -> Column:
-    return F.xxhash64(F.lit(step), node)
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders; a node without one stays."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return splittable_join(rows, lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _degrees(links: DataFrame, side: str) -> DataFrame:
-    return links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-
-
-def _piece_count(degree: str) -> Column:
-    return F.ceil(F.col(degree) / _PIECE_SIZE)
-
-
-def _adjacency(links: DataFrame, source: str, target: str) -> DataFrame:
-    """Each node's targets with their degrees. A long list is cut into pieces, which land in different partitions."""
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = F.pmod(F.xxhash64(target), _piece_count(f"{source}_degree"))
-    neighbour = F.struct(F.col(target).alias("node"), F.col(f"{target}_degree").alias("degree"))
-    return (
-        links.select(F.col(source).alias("node"), piece.alias("piece"), neighbour.alias("target"))
-        .repartition(partitions, "node", "piece")
-        .groupBy("node", "piece")
-        .agg(F.collect_list("target").alias("targets"))
-    )
+    opening_vote = F.when(F.col("degree") <= _ORDINARY_MEMBER_DEGREE, F.col("degree")).otherwise(0)
+    members = _member_degrees(links).join(seeds.withColumnRenamed("member", "node"), "node")
+    with both_routes(links) as (to_groups, to_members):
+        for sweep in range(sweeps):
+            groups = _elect(to_groups, members, member_vote if sweep else opening_vote)
+            members = checkpoint(_elect(to_members, groups, group_vote))
+    return members.select(F.col("node").alias("member"), "label")
 
 
-def _spread(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Split each node's score evenly among its targets, and add up what every target receives."""
-    pieces = F.explode(F.sequence(F.lit(0), _piece_count("degree") - 1)).alias("piece")
-    shares = scores.select("node", pieces, (F.col("score") / F.col("degree")).alias("score"))
-    sent = adjacency.join(shares.hint("shuffle_hash"), ["node", "piece"]).select(F.inline("targets"), "score")
-    return sent.groupBy("node", "degree").agg(F.sum("score").alias("score"))
+def _member_degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("member").alias("node")).agg(F.count("*").alias("degree"))
 
 
 def _damped_vote(ordinary_degree: int) -> Column:
     return F.ceil(_FULL_VOTE * F.least(F.lit(1.0), ordinary_degree / F.col("degree")))
 
 
-def _elect(links: DataFrame, ballots: DataFrame, voter: str, target: str) -> DataFrame:
+def _elect(routes: Routes, voters: DataFrame, vote: Column) -> DataFrame:
     """Each target with its `degree` and the `label` that its voters back most. A hash of the label breaks ties."""
     tallies = (
-        splittable_join(links, ballots, voter)
-        .groupBy(target, "label")
+        routes.send(voters.select("node", "label", vote.alias("votes")))
+        .groupBy("node", "label")
         .agg(F.sum("votes").alias("votes"), F.count("*").alias("degree"))
     )
     backing = F.col("votes") + F.xxhash64("label") / 2.0**65
-    return tallies.groupBy(target).agg(F.max_by("label", backing).alias("label"), F.sum("degree").alias("degree"))
+    return tallies.groupBy("node").agg(F.max_by("label", backing).alias("label"), F.sum("degree").alias("degree"))

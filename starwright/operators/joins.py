@@ -2,24 +2,34 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`left.join(right, key, how)`, planned so that adaptive execution can spread a hot key over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on the
-    join's partitioning, so never next to an aggregation or join on the same key. A null-safe condition partitions
-    differently from the plain key, which gives the join shuffles of its own. Null keys still match nothing. In any
-    but an inner join, the side with the hot key must be `left`.
+    join's partitioning, so never next to an aggregation or join on the same key. An equivalent condition that is
+    spelled differently gives the join shuffles of its own. Null keys still match nothing. In any but an inner join,
+    the side with the hot key must be `left`.
     """
-    if how in ("inner", "left_semi"):
-        left = left.where(F.col(key).isNotNull())
-    right = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_right_key")
-    return left.join(right, F.col(key).eqNullSafe(F.col("_right_key")), how).drop("_right_key")
+    left_key, right_key = F.col(key), F.col("_right_key")
+    if isinstance(left.schema[key].dataType, IntegralType):
+        condition = F.bitwise_not(left_key) == F.bitwise_not(right_key)
+    else:
+        condition = left_key.eqNullSafe(right_key) & left_key.isNotNull() & right_key.isNotNull()
+    return left.join(right.withColumnRenamed(key, "_right_key"), condition, how).drop("_right_key")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_counted(left: DataFrame, right: DataFrame, right_rows: int, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow rows that have been counted: by broadcast if they are few, and otherwise by a splittable join."""
+    if right_rows <= MAX_BROADCAST_ROWS:
+        return left.join(F.broadcast(right), key, how)
+    return splittable_join(left, right, key, how)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow `rows` and ask for a broadcast if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

@@ -7,11 +7,12 @@ qualify. An item held by a third of all sets is deferred by every one of them an
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.measures import Measure, part_names, row_parts, values
+from starwright.functions.measures import Measure, row_parts, values
 from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
 from starwright.operators.joins import splittable_join
@@ -27,110 +28,119 @@ TILE_SIZE = 1_024
 _MAX_DEFERRED = 512
 
 _SHARED = Measure("shared", "count")
+_PAIR = ["a", "b", "sizes"]
+
+
+@dataclass(frozen=True)
+class Threshold:
+    """How many items two sets must share, and how large a part of their union that must be."""
+
+    min_shared: int
+    min_jaccard: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.min_shared < 1 or not 0 <= self.min_jaccard <= 1:
+            raise ValueError("min_shared must be positive and min_jaccard between 0 and 1")
+
+    def needed_by(self, size: Column) -> Column:
+        """The fewest items that a set of this size shares with any partner. Floating-point error only lowers it."""
+        return F.greatest(F.lit(self.min_shared), F.ceil(size * (self.min_jaccard * (1 - 1e-12))))
+
+    def needed_by_pair(self, sizes: Column) -> Column:
+        return self.needed_by(sizes / (1 + self.min_jaccard))
 
 
 def overlapping_pairs(
-    links: DataFrame,
-    owner: str,
-    item: str,
-    min_shared: int,
-    min_jaccard: float = 0.0,
-    item_values: DataFrame | None = None,
-    measures: Sequence[Measure] = (),
-    common_frequency: int = COMMON_FREQUENCY,
-    tile_size: int = TILE_SIZE,
+    links: DataFrame, threshold: Threshold, item_values: DataFrame | None = None, measures: Sequence[Measure] = ()
 ) -> DataFrame:
-    """The owners `a` < `b` whose sets share at least `min_shared` items and reach the Jaccard index `min_jaccard`.
+    """The owners `a` < `b` whose sets reach the threshold, with `shared`, `jaccard` and `measures` over shared items.
 
-    `links` holds each pair of `owner` and `item` once. The result has `a`, `b`, `shared`, `jaccard`, and `measures`
-    over the shared items, whose values come from `item_values`.
+    `links` holds each pair of `owner` and `item` once. The measures read `item_values`, which has a row per `item`.
     """
-    if min_shared < 1 or not 0 <= min_jaccard <= 1:
-        raise ValueError("min_shared must be positive and min_jaccard between 0 and 1")
     measures = [_SHARED, *measures]
-    parts = part_names(measures)
-
-    def needed(size: Column) -> Column:
-        return F.greatest(F.lit(min_shared), F.ceil(size * min_jaccard - 1e-9))
-
-    items = links.groupBy(item).agg(F.count("*").alias("frequency"))
-    if item_values is not None:
-        items = items.join(item_values, item, "left")
-    held = splittable_join(links.select(owner, item), items, item)
-    held = materialize(held.select(F.col(owner).alias("owner"), F.col(item).alias("item"), "frequency", *row_parts(measures)))
-    owners = materialize(_describe_owners(held, needed, common_frequency, parts).where(F.col("size") >= min_shared))
-
-    kept = F.col("cut").isNull() | (F.struct("frequency", "item") < F.col("cut"))
-    prefixes = splittable_join(held.where(F.col("frequency") > 1), owners.drop("deferred"), "owner").where(kept)
-    pairs = _pair_up(materialize(prefixes.drop("cut"), "prefixes"), parts, tile_size)
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    pairs = pairs.where(F.least(size_a, size_b) >= needed(F.greatest(size_a, size_b))).withColumns(
-        {"sizes": size_a + size_b, "slack": F.greatest("slack_a", "slack_b")}
-    )
-    counted = add_up(pairs, ["a", "b", "sizes", "slack"], measures)
-    candidates = counted.where(_SHARED.value() + F.col("slack") >= needed(F.col("sizes") / (1 + min_jaccard)))
-    candidates = materialize(candidates, "candidates")
 
-    complete = add_up(union_all([candidates, _deferred_matches(candidates, owners, held)]), ["a", "b", "sizes"], measures)
+    def with_parts(rows: DataFrame) -> DataFrame:
+        valued = rows if item_values is None else rows.join(item_values, "item")
+        return valued.select(*rows.columns, *row_parts(measures))
+
+    common_items = links.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > COMMON_FREQUENCY)
+    common_items = materialize(common_items, "common-items")
+    common_links = splittable_join(links, common_items, "item")
+    owners = materialize(_describe_owners(links, common_links, threshold), "owners")
+
+    prefixes = _without_deferred(splittable_join(links, common_items, "item", "left"), owners)
+    crowded = _without_deferred(common_links.where(F.col("frequency") > TILE_SIZE), owners)
+    pairs = _pair_up(with_parts(prefixes), prefixes, crowded).where(
+        F.least("size_a", "size_b") >= threshold.needed_by(F.greatest("size_a", "size_b"))
+    )
+    bounds = {"sizes": F.col("size_a") + F.col("size_b"), "slack": F.greatest("slack_a", "slack_b")}
+    counted = add_up(pairs.withColumns(bounds), [*_PAIR, "slack"], measures)
+    within_reach = _SHARED.value() + F.col("slack") >= threshold.needed_by_pair(F.col("sizes"))
+    candidates = materialize(counted.where(within_reach), "candidates")
+
+    unfinished = candidates.where(F.col("slack") > 0)
+    matches = with_parts(_deferred_matches(unfinished, owners, common_links))
+    complete = union_all([candidates.where(F.col("slack") == 0), add_up(union_all([unfinished, matches]), _PAIR, measures)])
     jaccard = _SHARED.value() / (F.col("sizes") - _SHARED.value())
     return complete.select("a", "b", jaccard.alias("jaccard"), *values(measures)).where(
-        (F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard)
+        (F.col("shared") >= threshold.min_shared) & (F.col("jaccard") >= threshold.min_jaccard)
     )
 
 
-def _describe_owners(held: DataFrame, needed, common_frequency: int, parts: list[str]) -> DataFrame:
-    """Each owner's `size`, its `deferred` items, their number (`slack`), and the rarest of them (`cut`)."""
+def _describe_owners(links: DataFrame, common_links: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each large enough owner's `size`, its `deferred` items, their number (`slack`) and the rarest of them (`cut`)."""
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("item"))
-    common = (
-        held.where(F.col("frequency") > common_frequency)
-        .withColumn("place", F.row_number().over(commonest_first))
+    commonest = (
+        common_links.withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= _MAX_DEFERRED)
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "item", *parts)), asc=False).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")), asc=False).alias("commonest"))
     )
-    sizes = held.groupBy("owner").agg(F.count("*").alias("size"))
-    deferred = F.slice("common", 1, F.least(needed(F.col("size")) - 1, F.lit(_MAX_DEFERRED)).cast("int"))
-    rarest = F.try_element_at("deferred", F.lit(-1))
-    return sizes.join(common, "owner", "left").select("owner", "size", deferred.alias("deferred")).withColumns(
-        {
-            "slack": F.coalesce(F.array_size("deferred"), F.lit(0)),
-            "cut": F.when(rarest.isNotNull(), F.struct(rarest["frequency"], rarest["item"])),
-        }
+    sizes = links.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= threshold.min_shared)
+    allowed = F.least(threshold.needed_by(F.col("size")) - 1, F.lit(_MAX_DEFERRED)).cast("int")
+    return (
+        sizes.join(commonest, "owner", "left")
+        .select("owner", "size", F.slice("commonest", 1, allowed).alias("deferred"))
+        .withColumn("slack", F.coalesce(F.array_size("deferred"), F.lit(0)))
+        .withColumn("cut", F.try_element_at("deferred", F.lit(-1)))
     )
 
 
-def _pair_up(prefixes: DataFrame, parts: list[str], tile_size: int) -> DataFrame:
-    """One row per item and pair of owners that both kept it. A crowded item's pairs are cut into tiles."""
-    crowds = prefixes.where(F.col("frequency") > tile_size).groupBy("item").count().where(F.col("count") > tile_size)
-    crowds, seen = materialize_observing(crowds, "crowds", items=F.count("*"))
-    left = prefixes.withColumnsRenamed({"owner": "a", "size": "size_a", "slack": "slack_a"})
-    right = prefixes.select("item", F.col("owner").alias("b"), F.col("size").alias("size_b"), F.col("slack").alias("slack_b"))
-    meeting = ["item"]
-    if seen["items"]:
-        tiles = F.ceil(F.coalesce("count", F.lit(1)) / tile_size)
-        left = left.join(crowds, "item", "left").withColumn("tile", F.pmod(F.xxhash64("a"), tiles)).drop("count")
-        right = right.join(crowds, "item", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        meeting.append("tile")
-    partitions = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *meeting) for side in (left, right))
-    return left.join(right.hint("merge"), meeting).where(F.col("a") < F.col("b"))
+def _without_deferred(links: DataFrame, owners: DataFrame) -> DataFrame:
+    kept = F.isnull("frequency") | F.isnull("cut") | (F.struct("frequency", "item") < F.col("cut"))
+    return splittable_join(links, owners, "owner").where(kept).select("item", "owner", "size", "slack")
+
+
+def _pair_up(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row per item and pair of its owners. The pairs of an item with many owners are cut into tiles."""
+    tiles = crowded.groupBy("item").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles")).where(F.col("tiles") > 1)
+    tiles, seen = materialize_observing(tiles, "tiles", items=F.count("*"))
+    left = left.withColumnsRenamed({"owner": "a", "size": "size_a", "slack": "slack_a"})
+    right = right.withColumnsRenamed({"owner": "b", "size": "size_b", "slack": "slack_b"})
+    if not seen["items"]:
+        return left.join(right.hint("merge"), "item").where(F.col("a") < F.col("b"))
+
+    tile_count = F.coalesce("tiles", F.lit(1))
+    left = left.join(tiles, "item", "left").withColumn("tile", F.pmod(F.xxhash64("a"), tile_count)).drop("tiles")
+    right = right.join(tiles, "item", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+    # A fixed number of partitions keeps Spark from merging tiles, which are small going in but large coming out.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, "item", "tile") for side in (left, right))
+    return left.join(right.hint("merge"), ["item", "tile"]).where(F.col("a") < F.col("b"))
 
 
-def _deferred_matches(candidates: DataFrame, owners: DataFrame, held: DataFrame) -> DataFrame:
-    """One row per candidate pair and shared item that pairing did not see.
+def _deferred_matches(pairs: DataFrame, owners: DataFrame, common_links: DataFrame) -> DataFrame:
+    """One row per pair and shared `item` that pairing did not see.
 
     Every such item was deferred by the owner with the lower cut, so only that owner's list has to be looked up.
     """
-    open_pairs = candidates.where(F.col("slack") > 0).select("a", "b", "sizes")
     deferring = owners.where(F.col("slack") > 0).select("owner", "cut", "deferred")
     for side in ("a", "b"):
-        open_pairs = open_pairs.join(deferring.toDF(side, f"cut_{side}", f"deferred_{side}"), side, "left")
-    a_is_lower = F.col("cut_b").isNull() | (F.col("cut_a") <= F.col("cut_b"))
-    lookups = open_pairs.select(
-        "a",
-        "b",
-        "sizes",
+        pairs = pairs.join(deferring.toDF(side, f"cut_{side}", f"deferred_{side}"), side, "left")
+    a_is_lower = F.isnull("cut_b") | (F.col("cut_a") <= F.col("cut_b"))
+    lookups = pairs.select(
+        *_PAIR,
         F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("owner"),
-        F.inline(F.when(a_is_lower, F.col("deferred_a")).otherwise(F.col("deferred_b"))),
+        F.explode(F.when(a_is_lower, F.col("deferred_a.item")).otherwise(F.col("deferred_b.item"))).alias("item"),
     )
-    return lookups.join(held, ["owner", "item"], "left_semi")
+    return lookups.join(common_links, ["owner", "item"], "left_semi")

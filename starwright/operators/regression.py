@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.literals import look_up
+
 MAX_TAGS = 500
 
 
@@ -25,10 +27,8 @@ class LinearModel:
 
     def predict(self, tags: str) -> Column:
         """The model's value for each row; `tags` is its array of tags. Tags that were not fitted have no effect."""
-        effects = F.map_from_arrays(F.lit(list(self.tag_effects)), F.lit(list(self.tag_effects.values())))
-        effects = effects.cast("map<string, double>")
         base = sum((F.col(column) * slope for column, slope in self.slopes.items()), F.lit(self.intercept))
-        return F.aggregate(tags, base, lambda total, tag: total + F.coalesce(F.try_element_at(effects, tag), F.lit(0.0)))
+        return F.aggregate(tags, base, lambda total, tag: total + look_up(self.tag_effects, tag, default=0.0))
 
 
 def fit_ridge(rows: DataFrame, target: str, numeric: Sequence[str], tags: str, penalty: float = 1.0) -> LinearModel | None:

@@ -151,6 +151,11 @@ def cube_year_by_genre(spark: SparkSession, input_dir: str) -> DataFrame:
     return export_star(spark, input_dir).cube(["year", "genre_name"])
 
 
+def cube_type_by_birth_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rating and votes by kind of title and the birth year of the credited person."""
+    return export_star(spark, input_dir).cube(["title_type", "birth_year"])
+
+
 def cube_genre_by_profession(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rating and votes by genre and the credited persons' professions, across all three bridges."""
     return export_star(spark, input_dir).cube(["genre_name", "profession"])

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from starwright.movies.model import AVERAGE_RATING
 from starwright.movies.network import CreditNetwork
 from starwright.movies.star import export_star
-from starwright.operators.graph import connected_components, hops_from, page_rank, propagate_labels
+from starwright.operators.components import connected_components
+from starwright.operators.graph import hops_from, page_rank, propagate_labels
 from starwright.operators.joins import splittable_join
-from starwright.operators.overlap import overlapping_pairs
+from starwright.operators.overlap import Threshold, overlapping_pairs
 from starwright.sources.scratch import materialize
 
 
 def frequent_collaborators(spark: SparkSession, input_dir: str, min_titles: int = 3) -> DataFrame:
     """The pairs of persons who share at least `min_titles` titles, and how those titles are rated."""
     network = CreditNetwork.of(export_star(spark, input_dir))
-    pairs = overlapping_pairs(
-        network.links, "member", "group", min_titles, item_values=network.titles, measures=[AVERAGE_RATING]
-    )
+    filmographies = network.links.withColumnsRenamed({"member": "owner", "group": "item"})
+    ratings = network.titles.withColumnRenamed("group", "item")
+    pairs = overlapping_pairs(filmographies, Threshold(min_titles), ratings, [AVERAGE_RATING])
     named = _name_pairs(pairs, network.persons.select("member", "person_id"), "person")
     return named.select("person_a", "person_b", F.col("shared").alias("shared_titles"), "average_rating")
 
@@ -30,7 +31,8 @@ def titles_with_shared_crew(
     `overlap` is the number of persons in both crews divided by the number in either.
     """
     network = CreditNetwork.of(export_star(spark, input_dir))
-    pairs = overlapping_pairs(network.links, "group", "member", min_people, min_overlap)
+    crews = network.links.withColumnsRenamed({"group": "owner", "member": "item"})
+    pairs = overlapping_pairs(crews, Threshold(min_people, min_overlap))
     named = _name_pairs(pairs, network.titles.select("group", "movie_id"), "movie")
     return named.select("movie_a", "movie_b", F.col("shared").alias("shared_people"), F.col("jaccard").alias("overlap"))
 
@@ -56,7 +58,7 @@ def degrees_of_separation(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many shared titles lie between each person and the one with the most titles; null if no chain exists."""
     network = CreditNetwork.of(export_star(spark, input_dir))
     credited = materialize(network.links.groupBy("member").count().join(network.persons, "member"), "credited")
-    busiest = materialize(credited.orderBy(F.desc("count"), "person_id").limit(1), "origin")
+    busiest = credited.orderBy(F.desc("count"), "person_id").limit(1)
     return credited.join(hops_from(network.links, busiest), "member", "left").select("person_id", "hops")
 
 

@@ -5,7 +5,7 @@ input alike. Converting never fails: a cell that cannot be read becomes null, an
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -139,10 +139,19 @@ class Table:
     def parents(self) -> list["Table"]:
         return [foreign_key.parent for foreign_key in self.foreign_keys]
 
+    @property
+    def text_columns(self) -> list[str]:
+        return [name for name, domain in self.columns.items() if isinstance(domain, Text)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {domain.sql_type}" for name, domain in self.columns.items())
 
+    def narrowed(self, columns: Collection[str]) -> "Table":
+        """The same table with only its key and these columns, and with no other constraints."""
+        kept = {name: domain for name, domain in self.columns.items() if name in self.key or name in columns}
+        return Table(self.name, kept, self.key)
+
     def typed(self, rows: DataFrame, column: str) -> Column:
         """One column of `rows`, converted to its declared type."""
         return self.columns[column].convert(F.col(column), self._type_in(rows, column))

@@ -1,30 +1,37 @@
 """Header CSV: UTF-8, commas, inner quotes doubled, backslashes as ordinary characters, flags as True and False."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.numbering import number_file_rows, with_file_split
 from starwright.sources import files
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Sorted rows stay sorted across the numbered files."""
     files.check_replaceable(rows.sparkSession, path)
-    flags = [index for index, (_, kind) in enumerate(rows.dtypes) if kind == "boolean"]
-    rows = rows.withColumns({rows.columns[index]: F.initcap(rows[index].cast("string")) for index in flags})
-    if len(rows.columns) == 1:
+    cells = {name: F.initcap(_column(name)) if kind == "boolean" else _column(name) for name, kind in rows.dtypes}
+    if len(cells) == 1:
         # A lone null would make a blank line, which readers skip; empty text is written in quotes.
-        rows = rows.select(F.coalesce(rows[0].cast("string"), F.lit("")).alias(rows.columns[0]))
-    rows.write.mode("overwrite").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
+        cells = {name: F.coalesce(cell.cast("string"), F.lit("")) for name, cell in cells.items()}
+    writer = rows.select(*(cell.alias(name) for name, cell in cells.items())).write
+    writer.mode("overwrite").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str], position: str | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: Collection[str], position: str | None = None) -> DataFrame:
     """The named columns of a CSV file or folder as text, with empty cells as null.
 
     Other columns are ignored, and `startYear` in a header is found as `start_year`. All files must share one header;
@@ -32,20 +39,20 @@ def read_csv_text(spark: SparkSession, path: str, columns: Iterable[str], positi
     1..N in file order.
     """
     scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
-    header = {bare_name(name): index for index, name in enumerate(scan.columns)}
+    header = {bare_name(name): name for name in scan.columns}
     missing = [column for column in columns if bare_name(column) not in header]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(scan.columns)}")
-    cells = [scan[header[bare_name(column)]].alias(column) for column in columns]
+    cells = [_column(name if name in scan.columns else header[bare_name(name)]).alias(name) for name in columns]
     if position is None:
         return scan.select(*cells)
-    return number_file_rows(with_file_split(scan, cells), position).select(*columns, position)
+    return number_file_rows(with_file_split(scan, cells), position).select(*map(_column, columns), position)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
     """What `write_csv` wrote, bound by column name and with the declared types."""
     text = read_csv_text(spark, path, schema.names, position)
-    typed = [text[index].cast(field.dataType).alias(field.name) for index, field in enumerate(schema)]
+    typed = [_column(field.name).cast(field.dataType).alias(field.name) for field in schema]
     return text.select(*typed, *([position] if position else []))
 
 
@@ -58,3 +65,8 @@ def publish_csv(rows: DataFrame, path: str, position: str | None = None) -> Data
 def bare_name(name: str) -> str:
     """A column or file name without the differences between snake case and camel case."""
     return name.replace("_", "").lower()
+
+
+def _column(name: str) -> Column:
+    """A column by its literal name, which in a header or a query result may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")

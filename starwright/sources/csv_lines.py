@@ -53,39 +53,32 @@ def parse_lines(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     columns = list(columns)
     fields = F.col("fields")
     split = lines.withColumn("fields", _split_fields(F.col("line_text")))
-    headers = (
-        split.where(F.col("line_no") == 1)
-        .select("file_name", F.transform(fields, _unquote).alias("names"))
-        .select(
-            "file_name",
-            F.array_size("names").alias("width"),
-            F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns)).alias("places"),
-        )
-    )
+    places = F.array(*(F.array_position(fields, column).cast("int") - 1 for column in columns))
+    headers = split.where(F.col("line_no") == 1).select("file_name", F.array_size(fields).alias("width"), places.alias("places"))
     line_kind = (
         F.when((F.col("line_no") == 1) | empty_to_null(F.col("line_text")).isNull(), SKIPPED)
         .when(F.array_size(fields) == F.col("width"), RECORD)
         .otherwise(MALFORMED)
     )
-    is_record = F.col("line_kind") == RECORD
-    quoted_cells = {
-        column: F.when(is_record, F.get(fields, F.col("places")[index])) for index, column in enumerate(columns)
-    }
+    cells = [empty_to_null(F.get(fields, F.col("places")[index])).alias(name) for index, name in enumerate(columns)]
     return (
         split.join(broadcast_if_small(headers), "file_name", "left")
         .withColumn("line_kind", line_kind)
-        .withColumns(quoted_cells)
-        .select(*lines.columns, "line_kind", *(_unquote(F.col(column)).alias(column) for column in columns))
+        .withColumn("fields", F.when(F.col("line_kind") == RECORD, fields))
+        .select(*lines.columns, "line_kind", *cells)
     )
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the line is empty or its quoting is broken."""
+    """The fields of a line without their quotes; null if the line is empty or its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    unquoted = (line != "") & ~line.contains('"')
-    return F.when(unquoted, F.split(line, ",")).when((line != "") & line.rlike(_WELL_QUOTED_LINE), quoted_fields)
+    return (
+        F.when(line == "", None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

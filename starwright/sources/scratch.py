@@ -42,6 +42,15 @@ def materialize_observing(rows: DataFrame, label: str, /, **metrics: Column) ->
     return materialize(observed, label), observation.get
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with less overhead than `materialize`, for the steps of a loop."""
+    context = rows.sparkSession.sparkContext
+    folder = _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

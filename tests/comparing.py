@@ -1,5 +1,6 @@
-"""Comparing a job's result with its plain SQL statement."""
+"""Reading results back, and comparing them with plain SQL or with expected rows."""
 
+import csv
 import datetime
 import math
 from collections.abc import Iterable
@@ -26,6 +27,12 @@ def sql_rows(input_dir: str, statement: str) -> list[tuple]:
     return connect(input_dir).execute(with_definitions(statement)).fetchall()
 
 
+def written_rows(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the rows of a folder of CSV parts, in file order."""
+    parts = [list(csv.reader(part.open(newline="", encoding="utf-8"))) for part in sorted(folder.glob("part-*"))]
+    return parts[0][0], [row for part in parts for row in part[1:]]
+
+
 def assert_matches_sql(result: DataFrame, input_dir: str, statement: str) -> None:
     """Column names, column types and rows are the same."""
     answer = connect(input_dir).execute(statement)
@@ -53,5 +60,5 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(got) and math.isnan(wanted)
     return got == wanted
