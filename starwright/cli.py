@@ -31,13 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == _LIST_ANALYSES:
         _list_analyses(options.verbose)
         return
-    if not options.input_dir and not getattr(options, "database", None):
-        parser.exit(2, f"{options.command}: the input folder is missing\n")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)
     job, spark = jobs[options.command], get_session(options.master)
     try:
-        result = job(spark, options.input_dir or ".", **_job_arguments(job, options, spark))
+        result = job(spark, options.input_dir, **_job_arguments(job, options, spark))
         if options.save:
             write_csv(result, options.save)
         else:
@@ -54,7 +52,10 @@ def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("input_dir", nargs="?", help="the input folder; not needed to query a --database")
+        if inspect.signature(job).parameters["input_dir"].annotation is str:
+            command.add_argument("input_dir", help="the input folder")
+        else:
+            command.add_argument("input_dir", nargs="?", help="the input folder, unless --database is given")
         for parameter in _job_parameters(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result as CSV instead of showing it")

@@ -23,6 +23,13 @@ def nan_to_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
+def blank_to_null(cell: Column, sql_type: str) -> Column:
+    """Empty text and NaN are missing; cells of other types stay as they are."""
+    if sql_type == "string":
+        return empty_to_null(cell)
+    return nan_to_null(cell) if sql_type in ("float", "double") else cell
+
+
 def is_filled(text: Column) -> Column:
     """False for empty text and missing-value markers, and null for null."""
     return ~text.isin("", *MISSING_MARKERS)

@@ -15,7 +15,14 @@ RATING_BY_GENRE = Analysis(
     query=CubeQuery(dimensions=("genre_name",), measures=("average_rating",)),
     group="genre_name",
     rank_by="average_rating",
-    chart=Chart("bar", "Mean rating by genre", x="genre_name", y="average_rating", x_name="Genre", y_name="Mean rating"),
+    chart=Chart(
+        "bar",
+        "Mean rating by genre",
+        x="genre_name",
+        y="average_rating",
+        x_name="Genre",
+        y_name="Mean rating",
+    ),
 )
 
 RATING_BY_RELEASE_YEAR = Analysis(

@@ -1,10 +1,11 @@
-"""Views of the bridges in which a repeated link counts once, unlike in the cubes."""
+"""Ways across the bridges for the jobs that are not cubes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.literals import look_up
 from starwright.operators.cube import Star
+from starwright.operators.joins import likely_hot_keys, salted_join
 
 _NAMES_PER_MASK = 64
 
@@ -36,6 +37,12 @@ def credited_pairs(star: Star) -> DataFrame:
     return pairs.where(F.col("movie_id").isNotNull() & F.col("person_id").isNotNull())
 
 
+def join_by_person(star: Star, credits: DataFrame, persons: DataFrame) -> DataFrame:
+    """Join rows derived from the credits to rows about persons, spreading out the credits of the busiest persons."""
+    busiest = likely_hot_keys(star.table("bridge_movie_principals"), "person_id")
+    return salted_join(credits, persons, "person_id", busiest, spread_by="movie_id")
+
+
 def _name_sets(links: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
     """The names that each owner reaches through `links` (owner, id) and `lookup` (id, name).
 

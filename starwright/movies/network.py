@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.movies.links import credited_pairs
+from starwright.movies.links import credited_pairs, join_by_person
 from starwright.operators.cube import Star
 from starwright.session import run_concurrently
 from starwright.sources.scratch import materialize
@@ -34,5 +34,5 @@ class CreditNetwork:
             lambda: materialize(persons.withColumn("member", F.monotonically_increasing_id()), "persons"),
             lambda: materialize(titles.withColumn("group", F.monotonically_increasing_id()), "titles"),
         )
-        links = credited_pairs(star).join(titles, "movie_id").join(persons, "person_id").select("group", "member")
+        links = join_by_person(star, credited_pairs(star).join(titles, "movie_id"), persons).select("group", "member")
         return cls(persons, titles, materialize(links.distinct(), "links"))

@@ -71,9 +71,13 @@ def warehouse_star(warehouse: Warehouse) -> Star:
     return Star(WAREHOUSE_MODEL, read, tables.TABLE_NAMES)
 
 
-def open_star(spark: SparkSession, input_dir: str, database: str | None, location: str | None = None) -> Star:
+def open_star(spark: SparkSession, input_dir: str | None, database: str | None, location: str | None = None) -> Star:
     """The star of the warehouse `database`, or without one the star of the exports."""
-    return warehouse_star(Warehouse(spark, database, location)) if database else export_star(spark, input_dir)
+    if database is not None:
+        return warehouse_star(Warehouse.existing(spark, database, location))
+    if input_dir is None:
+        raise ValueError("Either an input folder or a database is needed")
+    return export_star(spark, input_dir)
 
 
 def year_span(years: DataFrame, extension: int = 0) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The nine tables of the movie star."""
+"""The nine tables of the movie star.
+
+The bridges are not bucketed: a hot title or person would fill one bucket, and Spark cannot split a bucket.
+"""
 
 from starwright.movies.exports import VOTES
 from starwright.schema import FLAG, ID, INTEGER, NOTE, REAL, TEXT, ForeignKey, Table
@@ -16,11 +19,13 @@ DIM_MOVIE = Table(
         "runtime_minutes": INTEGER,
     },
     key=("movie_id",),
+    bucketed=True,
 )
 DIM_PERSON = Table(
     "dim_person",
     {"person_id": TEXT, "name": TEXT, "birth_year": INTEGER, "death_year": INTEGER},
     key=("person_id",),
+    bucketed=True,
 )
 DIM_DATE = Table("dim_date", {"year": INTEGER, "date_key": INTEGER}, key=("date_key",))
 DIM_GENRE = Table("dim_genre", {"genre_id": ID, "genre_name": TEXT}, key=("genre_id",))
@@ -64,6 +69,7 @@ FACT_MOVIE_DATA = Table(
     key=("movie_id",),
     foreign_keys=(_TO_TITLE, _TO_YEAR),
     other_keys=(("fact_id",),),
+    bucketed=True,
 )
 
 STAR_TABLES = (

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import empty_to_null, nan_to_null
+from starwright.functions.cells import blank_to_null
 from starwright.functions.measures import Measure, part_names, row_parts, summed_parts, values
 from starwright.model import Dimension, Join, StarModel
 from starwright.operators.joins import splittable_join
@@ -64,20 +64,22 @@ class Star:
         return add_up(joined, [dimension.name for dimension in dimensions], measures)
 
     def cube_per_dimension(self) -> dict[str, DataFrame]:
-        """The cube of all measures for each single dimension. A bridge that several need is crossed only once."""
+        """The cube of all measures for each single dimension. A join that several start with is made only once."""
         measures = self.model.measures
         routes = {dimension: self.model.route_to([dimension]) for dimension in self.model.dimensions}
-        first_bridges = Counter(route[0] for route in routes.values() if route and route[0].kind == "bridge")
-        crossed = {}
-        for bridge in (bridge for bridge, uses in first_bridges.items() if uses > 1):
-            behind = [dimension for dimension, route in routes.items() if bridge in route]
-            joined = self._join(self._select(self.model.fact, behind, row_parts(measures)), bridge, behind)
-            crossed[bridge] = materialize(_compact(joined, self.model.route_to(behind)[1:], behind, measures), "crossed")
+        first_joins = Counter(route[0] for route in routes.values() if route)
+        shared = {}
+        for join in (join for join, uses in first_joins.items() if uses > 1):
+            behind = [dimension for dimension, route in routes.items() if join in route]
+            rows = self._join(self._select(self.model.fact, behind, row_parts(measures)), join, behind)
+            if join.kind == "bridge":
+                rows = _compact(rows, self.model.route_to(behind)[1:], behind, measures)
+            shared[join] = materialize(rows, join.table)
 
         def cube_by(dimension: Dimension, route: list[Join]) -> DataFrame:
-            if not route or route[0] not in crossed:
+            if not route or route[0] not in shared:
                 return self.cube([dimension])
-            joined = self._follow(crossed[route[0]], route[1:], [dimension], measures)
+            joined = self._follow(shared[route[0]], route[1:], [dimension], measures)
             return _present(add_up(joined, [dimension.name], measures), [dimension], measures)
 
         return {dimension.name: cube_by(dimension, route) for dimension, route in routes.items()}
@@ -158,5 +160,4 @@ def _drop_missing(rows: DataFrame, dimensions: list[Dimension]) -> DataFrame:
 
 
 def _blanks_to_null(rows: DataFrame) -> DataFrame:
-    cleaners = {"string": empty_to_null, "double": nan_to_null, "float": nan_to_null}
-    return rows.withColumns({name: cleaners[kind](F.col(name)) for name, kind in rows.dtypes if kind in cleaners})
+    return rows.withColumns({name: blank_to_null(F.col(name), sql_type) for name, sql_type in rows.dtypes})

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starwright.functions.literals import look_up
 from starwright.operators.frames import union_all
 from starwright.operators.joins import join_counted
-from starwright.session import run_concurrently
-from starwright.sources.scratch import checkpoint
+from starwright.session import run_concurrently, shuffle_partitions
+from starwright.sources.scratch import checkpoint, checkpoint_counting
 
 MIN_LINKS_PER_PARTITION = 25_000
 
@@ -41,9 +41,9 @@ class Routes:
     """
 
     def __init__(self, links: DataFrame, source: str, target: str, link_count: int) -> None:
-        shuffle_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._partitions = min(shuffle_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
-        self._matches_shuffles = self._partitions == shuffle_partitions
+        usual_partitions = shuffle_partitions(links.sparkSession)
+        self._partitions = min(usual_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
+        self._matches_shuffles = self._partitions == usual_partitions
         piece_size = max(link_count / self._partitions, MIN_LINKS_PER_PARTITION) * _MAX_PARTITION_SHARE
         hubs = links.groupBy(source).count().where(F.col("count") > piece_size).collect()
         pieces = look_up({hub: math.ceil(degree / piece_size) for hub, degree in hubs}, F.col("node"), default=1)
@@ -84,19 +84,20 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     The levels of the search are members and groups in turn. From one level, links lead only to the next or back to
     the one before, so no list of all visited nodes is needed.
     """
-    is_new = F.col("is_new")
-    previous, frontier = None, checkpoint(origins.select("member"))
+    is_new = F.every("is_new").alias("is_new")
+    previous, (frontier, size) = None, checkpoint_counting(origins.select("member"))
     member_levels = []
     for step, (side, other_side) in enumerate(cycle([("member", "group"), ("group", "member")])):
         if side == "member":
             member_levels.append(frontier.withColumn("hops", F.lit(step // 2)))
-        if not (size := frontier.count()):
-            return union_all(member_levels)
+        if not size:
+            break
         arrivals = join_counted(links, frontier, size, side, "left_semi").selectExpr(other_side, "true AS is_new")
         if previous is not None:
             arrivals = arrivals.union(previous.selectExpr(other_side, "false"))
-        unvisited = arrivals.groupBy(other_side).agg(F.every(is_new).alias("is_new")).where(is_new)
-        previous, frontier = frontier, checkpoint(unvisited.select(other_side))
+        unvisited = arrivals.groupBy(other_side).agg(is_new).where("is_new").select(other_side)
+        previous, (frontier, size) = frontier, checkpoint_counting(unvisited)
+    return union_all(member_levels)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -105,8 +106,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     In an iteration, members split their score evenly among their groups, and groups split what they got evenly among
     their members. Every link carries one message, so a node's degree is the number of messages it receives.
     """
-    degrees = checkpoint(_member_degrees(links))
-    even_score = 1 / max(degrees.count(), 1)
+    degrees, member_count = checkpoint_counting(_member_degrees(links))
+    even_score = 1 / max(member_count, 1)
     share = (F.col("score") / F.col("degree")).alias("share")
     group_share = F.avg("share").alias("share")
     new_score = [F.count("*").alias("degree"), ((1 - damping) * even_score + damping * F.sum("share")).alias("score")]

@@ -1,11 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from starwright.session import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 500_000
 
+_HOT_KEYS = 32
+_HOT_KEY_SAMPLE = 0.002
+
 
 def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`left.join(right, key, how)`, planned so that adaptive execution can spread a hot key over many tasks.
@@ -23,6 +30,24 @@ def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     return left.join(right.withColumnRenamed(key, "_right_key"), condition, how).drop("_right_key")
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: Sequence, spread_by: str) -> DataFrame:
+    """An inner join that deals out the left rows of `hot_keys` by their `spread_by`, and copies the right rows to suit.
+
+    Adaptive execution steps in only once a partition is several times the usual size. This also evens out lesser
+    skew, for keys that are known to be hot. The result does not depend on which keys are named.
+    """
+    salts = F.when(F.col(key).isin(list(hot_keys)), 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
+    dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
+
+def likely_hot_keys(rows: DataFrame, key: str) -> list:
+    """The few most frequent values of `key` in a sample, as a hint for `salted_join`."""
+    counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(_HOT_KEYS)]
+
+
 def join_counted(left: DataFrame, right: DataFrame, right_rows: int, key: str, how: str = "inner") -> DataFrame:
     """Join narrow rows that have been counted: by broadcast if they are few, and otherwise by a splittable join."""
     if right_rows <= MAX_BROADCAST_ROWS:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwright.operators.constraints import BAD_VALUE, DUPLICATE_KEY, LOADED, NULL_KEY, Inspection, inspect
 from starwright.operators.frames import from_records, union_all
 from starwright.schema import Table
-from starwright.session import map_concurrently
+from starwright.session import map_concurrently, run_concurrently
 from starwright.sources import files
 from starwright.sources.warehouse import Warehouse, checked_name
 
@@ -51,10 +51,14 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str)
     checked, finished = (_receipt_path(warehouse, table, load_id, step) for step in ("checked", "finished"))
     if receipt := _read_receipt(warehouse, finished):
         return receipt
-    verdicts = inspect_against(warehouse, table, rows).verdicts()
+    verdicts, rows_before, rows_read = run_concurrently(
+        warehouse.spark,
+        lambda: inspect_against(warehouse, table, rows).verdicts(),
+        warehouse.read(table).count,
+        rows.count,
+    )
     if not (receipt := _read_receipt(warehouse, checked)):
-        refused = _set_aside(warehouse, table, verdicts, load_id)
-        receipt = Receipt(table.name, warehouse.read(table).count(), rows.count(), **refused)
+        receipt = Receipt(table.name, rows_before, rows_read, **_set_aside(warehouse, table, verdicts, load_id))
         files.create_text(warehouse.spark, checked, json.dumps(asdict(receipt)))
     warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED)))
     receipt = replace(receipt, rows_loaded=warehouse.read(table).count() - receipt.rows_before)
@@ -94,6 +98,18 @@ def load_tables_strictly(warehouse: Warehouse, batch: Mapping[Table, DataFrame])
     return from_records(warehouse.spark, list(outcomes.values()), _STRICT_SCHEMA)
 
 
+def retry_orphans(warehouse: Warehouse, table: Table) -> int:
+    """Append the quarantined rows whose missing parents have arrived since, and return how many there were.
+
+    The quarantine is a log and keeps them. They are not appended twice, because their keys are then taken.
+    """
+    statuses = [foreign_key.status for foreign_key in table.foreign_keys]
+    orphans = warehouse.quarantine(table).where(F.col("status").isin(statuses)).select(*table.columns)
+    adopted = inspect_against(warehouse, table, orphans).verdicts().where(F.col("status") == LOADED)
+    warehouse.append(table, table.conform(adopted))
+    return adopted.count()
+
+
 def inspect_against(warehouse: Warehouse, table: Table, rows: DataFrame) -> Inspection:
     """Check a batch against what the warehouse holds now."""
     parents = {parent: warehouse.read(parent) for parent in table.parents}

@@ -41,8 +41,8 @@ def number_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
 
 def number_in_order(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
     """Add `name`, counting on from `after` in any sort order. The sorted rows are written once to fix their blocks."""
-    placed = rows.orderBy(*order).withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    numbered = _number_blocks(placed, ["_block"], Window.orderBy("_block"), name)
+    blocked = rows.orderBy(*order).withColumn("_block", F.spark_partition_id())
+    numbered = _number_blocks(blocked, ["_block"], Window.orderBy("_block"), name)
     return numbered.select(*rows.columns, (F.col(name) + after).alias(name))
 
 
@@ -61,13 +61,12 @@ def number_file_rows(rows: DataFrame, name: str, per_file: bool = False) -> Data
         split_order = Window.partitionBy(FILE_PATH).orderBy(_SPLIT_START)
     else:
         split_order = Window.orderBy(F.length(FILE_PATH), FILE_PATH, _SPLIT_START)
-    placed = rows.withColumn("_row", F.monotonically_increasing_id())
-    return _number_blocks(placed, [FILE_PATH, _SPLIT_START], split_order, name)
+    return _number_blocks(rows, [FILE_PATH, _SPLIT_START], split_order, name)
 
 
-def _number_blocks(placed: DataFrame, block: list[str], block_order: WindowSpec, name: str) -> DataFrame:
-    """Turn `_row`, which is consecutive within each block, into a number that runs on across the blocks."""
-    placed = materialize(placed, "numbering")
+def _number_blocks(rows: DataFrame, block: list[str], block_order: WindowSpec, name: str) -> DataFrame:
+    """Number rows that are already in order, where each block is an unbroken run of rows in one partition."""
+    placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbering")
     blocks = placed.groupBy(*block).agg(F.count("*").alias("count"), F.min("_row").alias("_first_row"))
     shifts = blocks.select(*block, (_rows_before(block_order) + 1 - F.col("_first_row")).alias("_shift"))
     return placed.join(broadcast_if_small(shifts), block).withColumn(name, F.col("_row") + F.col("_shift"))

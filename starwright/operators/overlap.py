@@ -16,6 +16,7 @@ from starwright.functions.measures import Measure, row_parts, values
 from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
 from starwright.operators.joins import splittable_join
+from starwright.session import shuffle_partitions
 from starwright.sources.scratch import materialize, materialize_observing
 
 # Pairing the holders of an item up to this frequency is cheaper than looking the item up later.
@@ -63,8 +64,8 @@ def overlapping_pairs(
         valued = rows if item_values is None else rows.join(item_values, "item")
         return valued.select(*rows.columns, *row_parts(measures))
 
-    common_items = links.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > COMMON_FREQUENCY)
-    common_items = materialize(common_items, "common-items")
+    frequencies = links.groupBy("item").agg(F.count("*").alias("frequency"))
+    common_items = materialize(frequencies.where(F.col("frequency") > COMMON_FREQUENCY), "common-items")
     common_links = splittable_join(links, common_items, "item")
     owners = materialize(_describe_owners(links, common_links, threshold), "owners")
 
@@ -78,9 +79,9 @@ def overlapping_pairs(
     within_reach = _SHARED.value() + F.col("slack") >= threshold.needed_by_pair(F.col("sizes"))
     candidates = materialize(counted.where(within_reach), "candidates")
 
-    unfinished = candidates.where(F.col("slack") > 0)
+    finished, unfinished = candidates.where(F.col("slack") == 0), candidates.where(F.col("slack") > 0)
     matches = with_parts(_deferred_matches(unfinished, owners, common_links))
-    complete = union_all([candidates.where(F.col("slack") == 0), add_up(union_all([unfinished, matches]), _PAIR, measures)])
+    complete = union_all([finished, add_up(union_all([unfinished, matches]), _PAIR, measures)])
     jaccard = _SHARED.value() / (F.col("sizes") - _SHARED.value())
     return complete.select("a", "b", jaccard.alias("jaccard"), *values(measures)).where(
         (F.col("shared") >= threshold.min_shared) & (F.col("jaccard") >= threshold.min_jaccard)
@@ -124,7 +125,7 @@ def _pair_up(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame
     left = left.join(tiles, "item", "left").withColumn("tile", F.pmod(F.xxhash64("a"), tile_count)).drop("tiles")
     right = right.join(tiles, "item", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
     # A fixed number of partitions keeps Spark from merging tiles, which are small going in but large coming out.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     left, right = (side.repartition(partitions, "item", "tile") for side in (left, right))
     return left.join(right.hint("merge"), ["item", "tile"]).where(F.col("a") < F.col("b"))
 

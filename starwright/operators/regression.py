@@ -31,7 +31,9 @@ class LinearModel:
         return F.aggregate(tags, base, lambda total, tag: total + look_up(self.tag_effects, tag, default=0.0))
 
 
-def fit_ridge(rows: DataFrame, target: str, numeric: Sequence[str], tags: str, penalty: float = 1.0) -> LinearModel | None:
+def fit_ridge(
+    rows: DataFrame, target: str, numeric: Sequence[str], tags: str, penalty: float = 1.0
+) -> LinearModel | None:
     """Minimise the squared errors plus `penalty` times the squared coefficients, the intercept's excepted.
 
     `tags` is an array of distinct strings from a small vocabulary; each becomes a term that is 1 where it is present.

@@ -24,7 +24,7 @@ _ORDER_STAR = Path(__file__).with_name("order_star.json")
 
 def export_cube(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     dimensions: Sequence[str],
     measure: str = "both",
     output: str | None = None,
@@ -46,7 +46,7 @@ def export_votes_by_name(spark: SparkSession, input_dir: str, output: str | None
 
 def export_all_cubes(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     output_dir: str | None = None,
     database: str | None = None,
     location: str | None = None,

@@ -11,13 +11,14 @@ from starwright.movies.tables import table_named
 
 def drill_through(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     dimensions: Sequence[str],
     database: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """The rows that a cube over these dimensions adds up: each title once for every way it reaches them."""
-    return open_star(spark, input_dir, database, location).detail(["movie_id", "average_rating", "num_votes"], dimensions)
+    star = open_star(spark, input_dir, database, location)
+    return star.detail(["movie_id", "average_rating", "num_votes"], dimensions)
 
 
 def rows_behind_year_cube(spark: SparkSession, input_dir: str) -> DataFrame:

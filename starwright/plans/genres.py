@@ -120,7 +120,8 @@ def top_titles_per_genre(spark: SparkSession, input_dir: str, limit: int = 250,
     qualified = titles_by_genre(export_star(spark, input_dir)).where(
         (F.col("num_votes") >= min_votes) & F.col("average_rating").isNotNull()
     )
-    chart = top_per_group(qualified, "genre_name", [F.desc("average_rating"), F.desc("num_votes"), F.asc("movie_id")], limit)
+    best_first = [F.desc("average_rating"), F.desc("num_votes"), F.asc("movie_id")]
+    chart = top_per_group(qualified, "genre_name", best_first, limit)
     return chart.select("genre_name", "position", "movie_id", "primary_title", "average_rating", "num_votes")
 
 
@@ -128,12 +129,13 @@ def approx_genre_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The median and upper quantiles of length, rating and votes in each genre, from mergeable sketches."""
     measures = ["runtime_minutes", "average_rating", "num_votes"]
     titles = titles_by_genre(export_star(spark, input_dir))
-    quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketched = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [sketched[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
         titles.unpivot("genre_name", measures, "measure", "value")
         .where(F.col("value").isNotNull())
         .groupBy("genre_name", "measure")
-        .agg(F.count("*").alias("value_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
+        .agg(F.count("*").alias("value_count"), *quantiles)
     )
 
 

@@ -1,12 +1,13 @@
 """Plain lists and single figures from the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.labels import label_text
-from starwright.movies.model import AVERAGE_RUNTIME
+from starwright.movies.model import AVERAGE_RATING, AVERAGE_RUNTIME
 from starwright.movies.star import StarBuilder, export_star, year_span
 from starwright.movies.tables import DIM_PERSON
+from starwright.operators.cube import aggregate
 from starwright.operators.numbering import number_by_position, number_in_order
 
 
@@ -72,6 +73,20 @@ def title_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     return number_in_order(cube, order, "position")
 
 
+def vote_adjusted_chart(spark: SparkSession, input_dir: str, limit: int = 250, prior_votes: int = 1_000) -> DataFrame:
+    """The all-time chart, in which a few glowing votes do not outrank a broad consensus.
+
+    Each rating is blended with `prior_votes` votes at the catalog's mean rating.
+    """
+    rating, votes = F.col("average_rating"), F.col("num_votes")
+    titles = export_star(spark, input_dir).table("titles").where(rating.isNotNull() & (votes > 0))
+    catalog_mean = aggregate(titles, [], [AVERAGE_RATING]).scalar()
+    adjusted = (rating * votes + catalog_mean * prior_votes) / (votes + prior_votes)
+    order = [F.desc("adjusted_rating"), F.asc("movie_id")]
+    scored = titles.select("movie_id", "primary_title", rating, votes, adjusted.alias("adjusted_rating"))
+    return scored.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def title_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """All display titles with their rating, votes and `position` in code point order."""
     cube = export_star(spark, input_dir).cube(["primary_title"])

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import values
 from starwright.movies.analyses import ANALYSES, RATING_BY_BIRTH_YEAR, RATING_BY_GENRE
-from starwright.movies.exports import TITLE_RECORD, deliveries_path, read_delivered_lines
+from starwright.movies.exports import TITLE_RECORD, deliveries_path, read_delivered_lines, read_updates, updates_path
+from starwright.movies.maintenance import append_titles
 from starwright.movies.model import AVERAGE_RATING, LINK_COUNT
 from starwright.movies.staged import open_batch, stage_exports
 from starwright.movies.star import WAREHOUSE_NAMES, StarBuilder, warehouse_star
-from starwright.movies.tables import DIM_MOVIE
+from starwright.movies.tables import BRIDGE_MOVIE_GENRES, BRIDGE_MOVIE_PRINCIPALS, DIM_MOVIE
 from starwright.operators.constraints import LOADED
-from starwright.operators.frames import union_all, union_labelled
-from starwright.operators.loading import inspect_against, load_tables, load_tables_strictly
+from starwright.operators.frames import from_records, union_all, union_labelled
+from starwright.operators.loading import inspect_against, load_tables, load_tables_strictly, retry_orphans
 from starwright.operators.reports import write_report
 from starwright.session import map_concurrently, run_concurrently
 from starwright.sources import files
@@ -70,13 +71,30 @@ def load_table(
         spark, seed, parse, lambda: files.fingerprint(spark, [deliveries_path(spark, deliveries_dir)])
     )
     inspection = inspect_against(warehouse, DIM_MOVIE, lines.where(F.col("line_kind") == RECORD))
-    malformed = lines.where(F.col("line_kind") == MALFORMED).withColumns({"status": F.lit(MALFORMED), "copies": F.lit(1)})
+    malformed = lines.where(F.col("line_kind") == MALFORMED).selectExpr("*", "line_kind AS status", "1 AS copies")
     verdicts = materialize(union_all([inspection.verdicts(precedence=("file_name", "line_no")), malformed]), "verdicts")
     warehouse.set_aside(DIM_MOVIE, verdicts.where(F.col("status") != LOADED), f"{delivery_id}_after_{titles_before}")
     warehouse.append(DIM_MOVIE, DIM_MOVIE.conform(verdicts.where(F.col("status") == LOADED)))
     return verdicts.select("file_name", "line_no", "movie_id", "status")
 
 
+def load_late_titles(
+    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Append the titles that arrived after their links and credits, and recover those rows from the quarantine.
+
+    The exports are loaded first, unless that has been done. Returns the number of rows recovered per bridge.
+    """
+    warehouse = Warehouse.open(spark, database, location)
+    batch = open_batch(spark, input_dir)
+    load_tables(warehouse, batch.tables, batch.load_id)
+    append_titles(warehouse, read_updates(spark, input_dir), files.fingerprint(spark, [updates_path(input_dir)]))
+    bridges = (BRIDGE_MOVIE_GENRES, BRIDGE_MOVIE_PRINCIPALS)
+    recovered = map_concurrently(spark, lambda table: retry_orphans(warehouse, table), bridges)
+    records = [{"table_name": table.name, "rows_recovered": rows} for table, rows in recovered.items()]
+    return from_records(spark, records, "table_name string, rows_recovered bigint")
+
+
 def raw_to_reports(
     spark: SparkSession,
     input_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.measures import Measure
 from starwright.functions.periods import decade
 from starwright.model import Dimension
-from starwright.movies.links import credited_pairs, profession_sets
+from starwright.movies.links import credited_pairs, join_by_person, profession_sets
 from starwright.movies.model import AVERAGE_RATING, NUM_VOTES
 from starwright.movies.star import export_star
 from starwright.operators.cube import Star, aggregate
@@ -35,8 +35,7 @@ def rating_by_role_and_age(spark: SparkSession, input_dir: str) -> DataFrame:
     star = export_star(spark, input_dir)
     age = F.col("start_year") - F.col("birth_year")
     credits = (
-        star.table("bridge_movie_principals")
-        .join(star.table("dim_person").where(F.col("birth_year").isNotNull()), "person_id")
+        join_by_person(star, star.table("bridge_movie_principals"), star.table("dim_person"))
         .join(star.table("titles"), "movie_id")
         .join(F.broadcast(star.table("dim_profession")), "profession_id")
         .where(age >= 0)

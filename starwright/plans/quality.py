@@ -1,20 +1,21 @@
 """Looking at the exports before a load: what would stop it, and what would distort the cubes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import MISSING_MARKERS, empty_to_null, nan_to_null
+from starwright.functions.cells import MISSING_MARKERS, blank_to_null
 from starwright.movies.exports import EXPORTS, read_export
-from starwright.movies.links import credited_pairs
+from starwright.movies.links import credited_pairs, join_by_person
 from starwright.movies.star import export_star
 from starwright.operators.constraints import bad_cells, bad_keys, dangling_values
 from starwright.operators.frames import union_all, union_labelled
-from starwright.operators.joins import splittable_join
 from starwright.schema import Table
 
 # 2^14 registers give a standard error of about 0.8%.
 _PROFILE_SKETCH_BITS = 14
 
+_SKETCH_LANES = 256
+
 
 def check_primary_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """The key values of each export that hold a null or occur more than once."""
@@ -48,30 +49,71 @@ def check_column_domain(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_labelled(found, "table_name")
 
 
-def approx_input_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Missing values, markers, greatest length and estimated distinct values of every column, in one pass per export."""
+def check_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Years that are each readable but impossible together. They pass a load, and then distort the cubes by year."""
+    star = export_star(spark, input_dir)
+    titles, persons = star.table("titles"), star.table("dim_person")
+    credits = join_by_person(star, star.table("bridge_movie_principals"), persons).join(titles, "movie_id")
+
+    def reversed_years(rows: DataFrame, row_id: str, earlier: str, later: str) -> DataFrame:
+        found = rows.where(F.col(later) < F.col(earlier)).select(F.col(row_id).cast("string"), earlier, later)
+        return found.toDF("row_id", "from_year", "to_year")
+
+    problems = {
+        "title_ends_before_start": reversed_years(titles, "movie_id", "start_year", "end_year"),
+        "death_before_birth": reversed_years(persons, "person_id", "birth_year", "death_year"),
+        "credit_before_birth": reversed_years(credits, "principal_id", "birth_year", "start_year").distinct(),
+    }
+    return union_labelled(problems, "problem")
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Members of the text dimensions that differ only in case or outer spaces.
+
+    The cubes keep such members apart, whereas a case-insensitive database would show them as one group.
+    """
+    star = export_star(spark, input_dir)
+    members = {
+        dimension.name: star.table(dimension.table).select(F.col(dimension.source).alias("member")).dropna()
+        for dimension in star.model.dimensions
+        if dict(star.table(dimension.table).dtypes)[dimension.source] == "string"
+    }
+    spellings = union_labelled(members, "dimension").groupBy("dimension", "member").count()
+    return (
+        spellings.groupBy("dimension", F.lower(F.trim("member")).alias("folded"))
+        .agg(
+            F.min_by("member", F.struct(-F.col("count"), "member")).alias("commonest_spelling"),
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("row_count"),
+        )
+        .where(F.col("spellings") > 1)
+        .drop("folded")
+    )
 
-    def profile(rows: DataFrame) -> DataFrame:
-        columns = F.array(*(_column_profile(name, sql_type) for name, sql_type in rows.dtypes))
-        return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
-    profiles = {export.name: profile(rows) for export, rows in _read_exports(spark, input_dir).items()}
+def approx_input_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Missing values, markers, greatest length and estimated distinct values of every column, in one pass."""
+    profiles = {export.name: _profile(rows) for export, rows in _read_exports(spark, input_dir).items()}
     return union_labelled(profiles, "table_name")
 
 
 def approx_busiest_people(spark: SparkSession, input_dir: str, one_in: int = 500) -> DataFrame:
     """The persons who hold at least one in `one_in` of all credits, and so dominate the person cubes.
 
-    A fixed-size frequent-items sketch proposes candidates and cannot miss such a person. A second pass counts only
-    the candidates, so the long tail of persons is never shuffled.
+    A fixed-size frequent-items sketch takes one pass, and the long tail of persons is never shuffled. It never
+    underestimates, so it misses nobody, and it overestimates by well under a quarter of the threshold. The tasks'
+    sketches are merged in lanes first, so that no single task has to merge them all.
     """
     credited = export_star(spark, input_dir).table("bridge_movie_principals").select("person_id").dropna()
-    candidates = credited.freqItems(["person_id"], support=1 / (one_in + 1)).first()[0]
-    counts = credited.groupBy(F.when(F.col("person_id").isin(candidates), F.col("person_id")).alias("person_id")).count()
+    capacity = 20 * one_in
     return (
-        counts.withColumn("all_credits", F.sum("count").over(Window.partitionBy()))
-        .where(F.col("person_id").isNotNull() & (F.col("count") * one_in >= F.col("all_credits")))
-        .select("person_id", F.col("count").alias("credit_estimate"))
+        credited.groupBy(F.spark_partition_id() % _SKETCH_LANES)
+        .agg(F.count("*").alias("credits"), F.expr(f"approx_top_k_accumulate(person_id, {capacity}) AS sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("credits").alias("credits"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"))
+        .select("credits", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        .where(F.col("count") * one_in >= F.col("credits"))
+        .select(F.col("item").alias("person_id"), F.col("count").alias("credit_estimate"))
     )
 
 
@@ -96,7 +138,7 @@ def cube_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     genres = links("bridge_movie_genres", "dim_genre", "genre_id").withColumn("genre", once)
     routes = ("year", "genre", "person", "profession")
     per_title = (
-        union_all([titles, genres, splittable_join(credited_pairs(star), per_person, "person_id")])
+        union_all([titles, genres, join_by_person(star, credited_pairs(star), per_person)])
         .groupBy("movie_id")
         .agg(*(_total(F.col(column)).alias(column) for column in ("titles", "num_votes", *routes)))
         .where(F.col("titles") > 0)
@@ -116,22 +158,18 @@ def _route_coverage(route: str) -> Column:
     )
 
 
-def _column_profile(name: str, sql_type: str) -> Column:
-    cell = present = F.col(name)
-    markers, longest = F.lit(0).cast("bigint"), F.lit(None).cast("int")
-    if sql_type == "string":
-        present, markers, longest = empty_to_null(cell), F.count_if(cell.isin(*MISSING_MARKERS)), F.max(F.length(cell))
-    elif sql_type == "double":
-        present = nan_to_null(cell)
-    sketch = F.hll_sketch_agg(F.when(present.isNotNull(), F.xxhash64(cell)), _PROFILE_SKETCH_BITS)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(present)).alias("null_count"),
-        markers.alias("marker_count"),
-        longest.alias("max_length"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-    )
+def _profile(rows: DataFrame) -> DataFrame:
+    """Cells are hashed in a projection of their own, which is compiled; inside a sketch it would be interpreted."""
+    hashes, figures = {}, []
+    for name, sql_type in rows.dtypes:
+        cell, digest = F.col(name), f"{name}_hash"
+        hashes[digest] = F.when(F.isnotnull(blank_to_null(cell, sql_type)), F.xxhash64(cell))
+        text = cell if sql_type == "string" else F.expr("string(NULL)")
+        sketch = F.hll_sketch_agg(digest, _PROFILE_SKETCH_BITS)
+        counts = [F.expr("count(*)"), F.expr(f"count(*) - count({digest})"), F.count_if(text.isin(*MISSING_MARKERS))]
+        figures.append(F.struct(F.lit(name), *counts, F.max(F.length(text)), F.hll_sketch_estimate(sketch)))
+    profile = rows.withColumns(hashes).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return profile.toDF("column_name", "row_count", "null_count", "marker_count", "max_length", "distinct_estimate")
 
 
 def _total(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Running the stored analyses and users' own SQL.
 
-Given a `database`, these jobs read that warehouse and ignore the input folder.
+A job that is given a `database` reads that warehouse and needs no input folder.
 """
 
 from collections.abc import Sequence
@@ -19,9 +19,8 @@ from starwright.sources.scratch import scratch_path
 
 WELL_VOTED_BY_TYPE_AND_GENRE = """
     SELECT title_type, genre_name, count(*) AS link_count, avg(average_rating) AS average_rating,
-           max(fact.average_rating) AS best_rating, sum(num_votes) AS num_votes
-    FROM fact_movie_data AS fact
-    JOIN dim_movie USING (movie_id)
+           max(titles.average_rating) AS best_rating, sum(num_votes) AS num_votes
+    FROM titles
     JOIN bridge_movie_genres USING (movie_id)
     JOIN dim_genre USING (genre_id)
     WHERE num_votes >= 100 AND average_rating IS NOT NULL
@@ -59,7 +58,7 @@ def runtime_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_batch(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     tasks: Sequence[str] = ("all",),
     output_dir: str | None = None,
     database: str | None = None,
@@ -81,7 +80,7 @@ def report_batch(
 
 def report_selected_tasks(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     tasks: Sequence[str] = ("4", "9", "1"),
     output_dir: str | None = None,
     database: str | None = None,
@@ -99,22 +98,29 @@ def report_selected_tasks(
     return from_records(spark, log, "position int, task int, status string, row_count bigint")
 
 
-def chart_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def chart_series(
+    spark: SparkSession,
+    input_dir: str | None,
+    output_dir: str | None = None,
+    database: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
     """Write the points and point labels of each analysis chart, ready for any plotting tool, and return them."""
     output_dir = output_dir or scratch_path(spark, "charts")
-    star = export_star(spark, input_dir)
+    star = open_star(spark, input_dir, database, location)
 
     def write(number: int) -> DataFrame:
         analysis = ANALYSES[number]
-        return publish_csv(analysis.series(analysis.result(star)), series_path(analysis, output_dir))
+        series = publish_csv(analysis.series(analysis.result(star)), series_path(analysis, output_dir))
+        return series.select("group_value", "x", "y", "label")
 
     charted = (number for number, analysis in ANALYSES.items() if analysis.chart)
-    return union_labelled(map_concurrently(spark, write, charted), "task").select("task", "group_value", "x", "y", "label")
+    return union_labelled(map_concurrently(spark, write, charted), "task")
 
 
 def sql_analysis(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None,
     query: str = WELL_VOTED_BY_TYPE_AND_GENRE,
     output: str | None = None,
     database: str | None = None,

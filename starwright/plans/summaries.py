@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import row_parts, summed_parts, values
 from starwright.functions.periods import decade
-from starwright.movies.links import genre_sets
+from starwright.movies.links import genre_sets, join_by_person, titles_with_genres
 from starwright.movies.model import LINK_MEASURES, TITLE_MEASURES
 from starwright.movies.star import export_star
 from starwright.operators.cube import add_up
-from starwright.operators.joins import splittable_join
 from starwright.sources.parquet import store
 
 
@@ -20,9 +19,9 @@ def cube_with_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     had from the genres' cells, so each title also enters under a null genre of its own.
     """
     star = export_star(spark, input_dir)
-    titles = star.table("titles").join(genre_sets(star), "movie_id", "left")
-    parts = titles.select("genres", "title_type", decade(F.col("start_year")).alias("decade"), *row_parts(TITLE_MEASURES))
-    genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
+    titles = titles_with_genres(star).withColumn("decade", decade(F.col("start_year")))
+    parts = titles.select("genres", "title_type", "decade", *row_parts(TITLE_MEASURES))
+    genres_and_total = F.array_append("genres", F.lit(None).cast("string"))
     subtotals = [["genre_name", *kept] for kept in (("title_type", "decade"), ("title_type",), ("decade",), ())]
     cells = (
         add_up(parts, ["genres", "title_type", "decade"], TITLE_MEASURES)
@@ -54,7 +53,7 @@ def title_wide_table(spark: SparkSession, input_dir: str, output: str | None = N
     billing = F.struct(F.isnull("ordering").alias("unplaced"), "ordering", "principal_id")
     billed = star.table("bridge_movie_principals").groupBy("movie_id", "person_id").agg(F.min(billing).alias("billing"))
     casts = (
-        billed.join(star.table("dim_person"), "person_id")
+        join_by_person(star, billed, star.table("dim_person"))
         .groupBy("movie_id")
         .agg(F.count("*").alias("person_count"), F.min_by("name", "billing").alias("top_billed"))
     )
@@ -76,8 +75,12 @@ def credit_wide_table(spark: SparkSession, input_dir: str, output: str | None =
     """Store the rows behind the person and profession cubes: each credit once per profession of its person."""
     star = export_star(spark, input_dir)
     titles = star.table("titles").select("movie_id", "title_type", "start_year", "average_rating", "num_votes")
-    professions = star.table("bridge_principal_professions").join(F.broadcast(star.table("dim_profession")), "profession_id")
-    persons = professions.join(star.table("dim_person"), "person_id").select("person_id", "name", "birth_year", "profession")
+    persons = (
+        star.table("bridge_principal_professions")
+        .join(F.broadcast(star.table("dim_profession")), "profession_id")
+        .join(star.table("dim_person"), "person_id")
+        .select("person_id", "name", "birth_year", "profession")
+    )
     credits = star.table("bridge_movie_principals").select("principal_id", "movie_id", "person_id")
-    detail = splittable_join(credits.join(titles, "movie_id"), persons, "person_id")
+    detail = join_by_person(star, credits.join(titles, "movie_id"), persons)
     return store(detail.select("principal_id", *titles.columns, *persons.columns), output)

@@ -40,7 +40,8 @@ def upsert_titles(
     changed = merge_titles(warehouse, read_updates(spark, input_dir)).select("movie_id", F.lit(True).alias("changed"))
     exported = export_star(spark, input_dir).table("titles").select("movie_id", F.lit(True).alias("exported"))
     outcome = F.when(F.isnull("exported"), "inserted").when(F.col("changed"), "updated").otherwise("kept")
-    merged = warehouse_star(warehouse).table("titles").join(changed, "movie_id", "left").join(exported, "movie_id", "left")
+    stored = warehouse_star(warehouse).table("titles")
+    merged = stored.join(changed, "movie_id", "left").join(exported, "movie_id", "left")
     return merged.select(
         "movie_id",
         "title_type",
@@ -88,7 +89,8 @@ def genre_cube_by_month_end(spark: SparkSession, input_dir: str) -> DataFrame:
     measured = ["movie_id", "average_rating", "num_votes"]
     changes = title_updates(delivered).select(*measured, *CHANGE_ORDER, month.alias("from_month"))
     states = union_all([star.table("titles").select(*measured), latest_per_key(changes, ["movie_id", "from_month"])])
-    spans = states.withColumn("to_month", F.lead("from_month").over(Window.partitionBy("movie_id").orderBy("from_month")))
+    in_time = Window.partitionBy("movie_id").orderBy("from_month")
+    spans = states.withColumn("to_month", F.lead("from_month").over(in_time))
     by_span = ["genre_name", Dimension("from_month", star.model.fact), Dimension("to_month", star.model.fact)]
 
     start, since, until = F.col("month_start"), F.col("from_month"), F.col("to_month")

@@ -37,9 +37,7 @@ class Text(Domain):
     sql_type = "string"
 
     def convert(self, cell: Column, cell_type: str) -> Column:
-        if cell_type in ("float", "double"):
-            cell = cells.nan_to_null(cell)
-        text = cell if cell_type == "string" else cell.cast("string")
+        text = cell if cell_type == "string" else cells.blank_to_null(cell, cell_type).cast("string")
         return cells.markers_to_null(text) if self.has_markers else cells.empty_to_null(text)
 
     def problem(self, cell: Column, cell_type: str) -> Column:
@@ -89,9 +87,7 @@ class Flag(Domain):
     sql_type = "boolean"
 
     def convert(self, cell: Column, cell_type: str) -> Column:
-        if cell_type in ("float", "double"):
-            cell = cells.nan_to_null(cell)
-        return cells.to_flag(cell) if cell_type == "string" else cell.cast("boolean")
+        return cells.to_flag(cell) if cell_type == "string" else cells.blank_to_null(cell, cell_type).cast("boolean")
 
     def problem(self, cell: Column, cell_type: str) -> Column | None:
         if cell_type != "string":
@@ -123,13 +119,17 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A typed table. `key` and each of `other_keys` must be unique and free of nulls."""
+    """A typed table. `key` and each of `other_keys` must be unique and free of nulls.
+
+    A `bucketed` table may be stored in buckets of its key, so that joins on that key need not shuffle it.
+    """
 
     name: str
     columns: Mapping[str, Domain]
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     other_keys: tuple[tuple[str, ...], ...] = ()
+    bucketed: bool = False
 
     @property
     def keys(self) -> tuple[tuple[str, ...], ...]:

@@ -23,7 +23,7 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Sorted rows stay sorted across the numbered files."""
     files.check_replaceable(rows.sparkSession, path)
-    cells = {name: F.initcap(_column(name)) if kind == "boolean" else _column(name) for name, kind in rows.dtypes}
+    cells = {name: _flag_text(name) if kind == "boolean" else _column(name) for name, kind in rows.dtypes}
     if len(cells) == 1:
         # A lone null would make a blank line, which readers skip; empty text is written in quotes.
         cells = {name: F.coalesce(cell.cast("string"), F.lit("")) for name, cell in cells.items()}
@@ -67,6 +67,10 @@ def bare_name(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _flag_text(name: str) -> Column:
+    return F.when(_column(name), "True").when(~_column(name), "False")
+
+
 def _column(name: str) -> Column:
     """A column by its literal name, which in a header or a query result may hold dots."""
     return F.col("`" + name.replace("`", "``") + "`")

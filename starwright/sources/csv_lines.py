@@ -51,12 +51,12 @@ def parse_lines(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     columns and empty cells are null.
     """
     columns = list(columns)
-    fields = F.col("fields")
+    fields, is_header = F.col("fields"), F.col("line_no") == 1
     split = lines.withColumn("fields", _split_fields(F.col("line_text")))
     places = F.array(*(F.array_position(fields, column).cast("int") - 1 for column in columns))
-    headers = split.where(F.col("line_no") == 1).select("file_name", F.array_size(fields).alias("width"), places.alias("places"))
+    headers = split.where(is_header).select("file_name", F.array_size(fields).alias("width"), places.alias("places"))
     line_kind = (
-        F.when((F.col("line_no") == 1) | empty_to_null(F.col("line_text")).isNull(), SKIPPED)
+        F.when(is_header | empty_to_null(F.col("line_text")).isNull(), SKIPPED)
         .when(F.array_size(fields) == F.col("width"), RECORD)
         .otherwise(MALFORMED)
     )

@@ -73,4 +73,4 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short id that changes when a file under `paths` is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.lower(F.hex(F.coalesce(digest, F.lit(0))))).first()[0]
+    return listing.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.sources import files
 
@@ -51,6 +52,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpoint`, along with the number of rows."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

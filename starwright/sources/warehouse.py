@@ -9,6 +9,8 @@ a lasting metastore. Each table must have one writer at a time.
 """
 
 import re
+import threading
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from starwright.sources import files
 from starwright.sources.scratch import scratch_path
 from starwright.sources.versions import Versions
 
+# How many buckets new tables get if they are declared as `bucketed`; by default none.
+BUCKETS_SETTING = "spark.starwright.buckets"
+
 # Why a row was refused, how many identical rows it stands for, and where it was delivered if that is known.
 _QUARANTINE_COLUMNS = {
     "status": "string",
@@ -41,14 +46,22 @@ class Warehouse:
         self._generations = Versions(spark, self.location)
         self._generation = self._generations.latest() or 0
         self._registered: set[str] = set()
+        self._catalog_lock = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, database: str | None, location: str | None = None) -> "Warehouse":
         """The named warehouse, or without a name a new one in scratch space."""
         if database is not None:
             return cls(spark, database, location)
-        scratch = scratch_path(spark, "warehouse")
-        return cls(spark, scratch.rsplit("/", 1)[1].replace("-", "_"), location or scratch)
+        return cls(spark, f"scratch_{uuid.uuid4().hex}", location or scratch_path(spark, "warehouse"))
+
+    @classmethod
+    def existing(cls, spark: SparkSession, database: str, location: str | None = None) -> "Warehouse":
+        """The named warehouse, for readers: a mistyped name must not pass for an empty warehouse."""
+        warehouse = cls(spark, database, location)
+        if not files.exists(spark, warehouse.path("tables")):
+            raise FileNotFoundError(f"There is no warehouse in {warehouse.location}")
+        return warehouse
 
     def path(self, *parts: str) -> str:
         return "/".join((self._generations.path(self._generation), *parts))
@@ -56,17 +69,16 @@ class Warehouse:
     def create(self, table: Table) -> str:
         """Create the database and the table if absent, and return the table's full name."""
         name = f"`{self.database}`.`{table.name}`"
-        if table.name not in self._registered:
-            versions = self._versions(table)
-            version = versions.latest() or 0
-            files.make_folder(self.spark, versions.path(version))
-            catalog_folder = _quoted(f"{self.location}/catalog")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {catalog_folder}")
-            location = _quoted(versions.path(version))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {location}")
-            if version:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            self._registered.add(table.name)
+        with self._catalog_lock:
+            if table.name not in self._registered:
+                catalog_folder = _quoted(f"{self.location}/catalog")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {catalog_folder}")
+                versions = self._versions(table)
+                version = versions.latest() or 0
+                self._register(name, table, versions.path(version))
+                if version:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(versions.path(version))}")
+                self._registered.add(table.name)
         return name
 
     def read(self, table: Table) -> DataFrame:
@@ -80,8 +92,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add typed rows, bound by name. Constraints are the business of `starwright.operators.loading`."""
-        name = self.create(table)
-        rows.select(*self.spark.table(name).columns).write.insertInto(name)
+        self._insert(self.create(table), table, rows, overwrite=False)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Give tables new rows, which may be derived from the old ones.
@@ -90,9 +101,14 @@ class Warehouse:
         """
 
         def write(table: Table) -> int:
+            self.create(table)
             versions = self._versions(table)
             version = (versions.latest() or 0) + 1
-            contents[table].select(*table.columns).write.mode("overwrite").parquet(versions.path(version))
+            draft = f"`{self.database}`.`{table.name}_v{version}`"
+            self._register(draft, table, versions.path(version))
+            self._insert(draft, table, contents[table], overwrite=True)
+            # The table is external, so this only takes the draft's name out of the catalog.
+            self.spark.sql(f"DROP TABLE {draft}")
             return version
 
         for table, version in map_concurrently(self.spark, write, contents).items():
@@ -126,6 +142,28 @@ class Warehouse:
     def _versions(self, table: Table) -> Versions:
         return Versions(self.spark, self.path("tables", table.name))
 
+    def _register(self, name: str, table: Table, folder: str) -> None:
+        buckets = self._buckets(table)
+        layout = f"CLUSTERED BY ({', '.join(table.key)}) INTO {buckets} BUCKETS" if buckets else ""
+        files.make_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {layout} LOCATION {_quoted(folder)}"
+        )
+
+    def _insert(self, name: str, table: Table, rows: DataFrame, overwrite: bool) -> None:
+        if buckets := self._buckets(table):
+            rows = rows.repartition(buckets, *table.key)
+        rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
+
+    def _buckets(self, table: Table) -> int:
+        """The session's setting when the table was first created; its files can never be read with another."""
+        if not table.bucketed:
+            return 0
+        record = self.path("tables", table.name, "_buckets")
+        if not files.exists(self.spark, record):
+            files.create_text(self.spark, record, str(int(self.spark.conf.get(BUCKETS_SETTING, "0"))))
+        return int(files.read_text(self.spark, record))
+
 
 def checked_name(what: str, name: str) -> str:
     """`name`, if it is safe to use in paths and SQL."""

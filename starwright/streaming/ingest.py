@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from starwright.movies import exports
 from starwright.movies.exports import MOVIE_PRINCIPALS, TITLE_RECORD
-from starwright.movies.star import WAREHOUSE_NAMES, export_star, warehouse_star
+from starwright.movies.star import WAREHOUSE_NAMES, export_star
 from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS
 from starwright.operators.constraints import DUPLICATE_KEY, LOADED, inspect
+from starwright.schema import Table
+from starwright.session import run_concurrently
 from starwright.sources import files
 from starwright.sources.csv_lines import LINE_SCHEMA, MALFORMED, RECORD, locate_lines, number_lines, parse_lines
-from starwright.sources.scratch import materialize, scratch_path
+from starwright.sources.scratch import materialize_observing, scratch_path
 from starwright.sources.warehouse import Warehouse
-from starwright.session import run_concurrently
 from starwright.streaming.running import Pace, arriving_rows, run_stream
 
-_TOTALS_SCHEMA = "file_name string, ingested_rows bigint, malformed_lines bigint, average_rating double, num_votes bigint"
+_TOTALS_SCHEMA = (
+    "file_name string, ingested_rows bigint, malformed_lines bigint, average_rating double, num_votes bigint"
+)
 
 
 def stream_csv_ingest(
@@ -54,21 +57,11 @@ def stream_credit_load(
     table = BRIDGE_MOVIE_PRINCIPALS
     exported = export_star(spark, input_dir)
 
+    def known(parent: Table) -> DataFrame:
+        return exported.table(parent.name) if warehouse.is_empty(parent) else warehouse.read(parent)
+
     def load(batch: DataFrame, number: int) -> None:
-        load_id = f"stream_{number}"
-        parents = {p: exported.table(p.name) if warehouse.is_empty(p) else warehouse.read(p) for p in table.parents}
-        stored = None if warehouse.is_empty(table) else warehouse.read(table)
-        verdicts = inspect(materialize(batch.withColumnsRenamed(WAREHOUSE_NAMES)), table, parents, stored).verdicts()
-        refused_before = warehouse.quarantine(table).where(F.col("load_id") != load_id)
-        refused = (
-            verdicts.where(~F.col("status").isin(LOADED, DUPLICATE_KEY))
-            .join(table.conform(refused_before), list(table.key), "left_anti")
-        )
-        run_concurrently(
-            spark,
-            lambda: warehouse.set_aside(table, refused, load_id),
-            lambda: warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED))),
-        )
+        _load_credits(warehouse, batch, {parent: known(parent) for parent in table.parents}, f"stream_{number}")
 
     credits = arriving_rows(spark, input_dir, MOVIE_PRINCIPALS.name, exports.parquet_schema(MOVIE_PRINCIPALS), pace)
     run_stream(credits, load, warehouse.path("checkpoints", table.name), pace)
@@ -77,6 +70,25 @@ def stream_credit_load(
     return loaded.unionByName(refused).select("principal_id", "movie_id", "person_id", "status")
 
 
+def _load_credits(warehouse: Warehouse, batch: DataFrame, parents: dict[Table, DataFrame], load_id: str) -> None:
+    """Load one batch. Repeating it appends only what is missing, and writes the same quarantine again."""
+    table, key = BRIDGE_MOVIE_PRINCIPALS, F.col("principal_id")
+    credits, ids = materialize_observing(
+        batch.withColumnsRenamed(WAREHOUSE_NAMES), "credits", least=F.min(key), greatest=F.max(key)
+    )
+    # Ids mostly rise, so this lets Parquet skip nearly all that is stored.
+    nearby = key.between(ids["least"], ids["greatest"])
+    stored = None if warehouse.is_empty(table) else warehouse.read(table).where(nearby)
+    verdicts = inspect(credits, table, parents, stored).verdicts()
+    refused_before = table.conform(warehouse.quarantine(table).where(F.col("load_id") != load_id))
+    refused = verdicts.where(~F.col("status").isin(LOADED, DUPLICATE_KEY))
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.set_aside(table, refused.join(refused_before, "principal_id", "left_anti"), load_id),
+        lambda: warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED))),
+    )
+
+
 def _ingest_lines(lines: DataFrame, output_dir: str, batch: int) -> None:
     """Write one batch of whole files. Each output replaces its own partition, so the batch can be repeated."""
     kept = ("file_name", "line_no", "line_text", "line_kind")

@@ -57,10 +57,10 @@ def daily_figures(updates: DataFrame) -> DataFrame:
     spread by id, turns both distinct counts into plain counts.
     """
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > _LATE_AFTER_MICROSECONDS
-    no_id, no_title = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    movie_id, absent = empty_to_null(F.col("tconst")), F.lit(None)
     sightings = F.array(
-        F.struct(F.col("update_id"), no_title.alias("movie_id"), is_late.alias("late")),
-        F.struct(no_id.alias("update_id"), empty_to_null(F.col("tconst")).alias("movie_id"), F.lit(False).alias("late")),
+        F.struct(F.col("update_id"), absent.alias("movie_id"), is_late.alias("late")),
+        F.struct(absent.alias("update_id"), movie_id.alias("movie_id"), absent.alias("late")),
     )
     day, kind = utc_day(F.col("changed_at")).alias("change_day"), empty_to_null(F.col("title_type")).alias("title_type")
     return (

@@ -116,7 +116,7 @@ def crews_as_exports(crews: dict[str, list[str]]) -> dict[str, list]:
     }
 
 
-_TEXTS = ["Echo", "echo", " Echo ", "É", "É", "￮", "😀", "NA", "NULL", "\\N", "0042", 'a "b", c\\', "", None]
+_TEXTS = ["Echo", "echo", " Echo ", "É", "E\u0301", "\uffee", "😀", "NA", "NULL", "\\N", "0042", 'a "b", c\\', "", None]
 _LONG_TEXTS = ["😀" * 255, "x" * 256, "two\nlines", "two\r\nlines"]
 _MISSING = ["\\N", "NULL", "", None]
 _YEARS = ["1979", "1980", " 1999 ", "1999.9", "+2014", "2015", "2020"]
@@ -130,7 +130,7 @@ def awkward_rows(seed: int) -> dict[str, list]:
     """Tables dense in nulls, repeats, ties, dangling ids and unreadable cells."""
     chance = random.Random(seed)
     pick = chance.choice
-    tconsts = [f"t{number}" for number in range(40)] + ["T1", "t1 ", "\\N", "😀", "￮", "t" * 256]
+    tconsts = [f"t{number}" for number in range(40)] + ["T1", "t1 ", "\\N", "😀", "\uffee", "t" * 256]
     nconsts = [f"p{number}" for number in range(14)] + ["P1", "NULL", "p" * 256]
     any_tconst = [*tconsts, "new1", "new2", "new3", "nowhere", "", None]
     any_nconst = [*nconsts, *["p0"] * 6, "nobody", "", None]
@@ -144,7 +144,8 @@ def awkward_rows(seed: int) -> dict[str, list]:
 
     def title_cells() -> tuple:
         kind, adult = pick(["film", "film", "Film", "", None]), pick([0, 0, 1, -2, None])
-        return kind, text(), text(), adult, number(_YEARS), number(_YEARS), number(_MINUTES), pick(_RATINGS), pick(_VOTES)
+        numbers = number(_YEARS), number(_YEARS), number(_MINUTES)
+        return kind, text(), text(), adult, *numbers, pick(_RATINGS), pick(_VOTES)
 
     def with_repeats(rows: list) -> list:
         rows = rows + chance.choices(rows, k=len(rows) // 4)

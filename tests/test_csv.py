@@ -11,7 +11,7 @@ from starwright.sources.csv_lines import LINE_SCHEMA, parse_lines, read_lines
 from tests.catalogs import write_files
 from tests.comparing import assert_same_rows, written_rows
 
-CELLS = st.none() | st.sampled_from(["\\N", "NULL", "NA"]) | st.text(',"\\\n\r\t #\0﻿aé😀', max_size=6)
+CELLS = st.none() | st.sampled_from(["\\N", "NULL", "NA"]) | st.text(',"\\\n\r\t #\0\ufeffaé😀', max_size=6)
 
 
 @given(st.lists(st.tuples(CELLS, CELLS), min_size=150, max_size=250))
@@ -84,7 +84,8 @@ def test_star_is_staged_from_csv_exports_and_replaced_by_a_rerun(spark, tiny_csv
     assert [year for year, _ in written_rows(tmp_path / "star/dim_date.csv")[1]] == list(map(str, range(1999, 2004)))
     facts = written_rows(tmp_path / "star/fact_movie_data.csv")[1]
     assert sorted(fact[:2] for fact in facts) == [["1", "m3"], ["2", "m1"], ["3", "m2"], ["4", "m4"]]
-    assert ["m1", "movie", "Echo", "Echo", "True", "2000", "", "103"] in written_rows(tmp_path / "star/dim_movie.csv")[1]
+    titles = written_rows(tmp_path / "star/dim_movie.csv")[1]
+    assert ["m1", "movie", "Echo", "Echo", "True", "2000", "", "103"] in titles
 
 
 def test_negative_year_extension_is_refused_before_anything_is_written(spark, sample_dir, tmp_path):

@@ -25,7 +25,8 @@ def test_people_per_genre_and_year(spark, input_dir):
         GROUP BY genre_name, ROLLUP (start_year)
         """,
     )
-    estimates = {row[:2]: row.person_estimate for row in genres.approx_people_per_genre_year(spark, input_dir).collect()}
+    rows = genres.approx_people_per_genre_year(spark, input_dir).collect()
+    estimates = {row[:2]: row.person_estimate for row in rows}
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
@@ -57,13 +58,17 @@ def test_busiest_people(spark, input_dir):
     assert_same_rows(quality.approx_busiest_people(spark, input_dir).collect(), sql_rows(input_dir, exact))
 
 
+def is_blank(cell):
+    return math.isnan(cell) if isinstance(cell, float) else cell in (None, "")
+
+
 def test_input_profile(spark, input_dir):
     profile = {row[:2]: row[2:] for row in quality.approx_input_profile(spark, input_dir).collect()}
     assert profile.keys() == {(export.name, column) for export in EXPORTS for column in export.columns}
     database = connect(input_dir)
     for (table, column), (*exact_figures, distinct_estimate) in profile.items():
         cells = [row[0] for row in database.execute(f"SELECT {column} FROM {table}").fetchall()]
-        present = [cell for cell in cells if cell not in (None, "") and not (isinstance(cell, float) and math.isnan(cell))]
+        present = [cell for cell in cells if not is_blank(cell)]
         longest = max((len(cell) for cell in cells if isinstance(cell, str)), default=None)
         markers = cells.count("\\N") + cells.count("NULL")
         assert exact_figures == [len(cells), len(cells) - len(present), markers, longest]

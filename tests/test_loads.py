@@ -3,7 +3,7 @@ import pytest
 from starwright.movies.star import export_star, warehouse_star
 from starwright.movies.tables import BRIDGE_MOVIE_GENRES, DIM_DATE, DIM_GENRE, DIM_MOVIE, FACT_MOVIE_DATA, STAR_TABLES
 from starwright.operators import joins
-from starwright.operators.loading import load_rows, load_tables, load_tables_strictly
+from starwright.operators.loading import load_rows, load_tables, load_tables_strictly, retry_orphans
 from starwright.plain_sql import plain_sql
 from starwright.plans import cubes, loads, staging
 from starwright.sources.warehouse import Warehouse
@@ -72,6 +72,13 @@ def test_later_load_is_checked_against_stored_keys(spark, warehouse):
     assert sorted(spark.table(f"{warehouse.database}.dim_genre").collect()) == [(1, "Drama"), (2, "Comedy")]
 
 
+def test_orphans_are_recovered_once_their_parent_arrives(spark, warehouse, damaged_batch):
+    load_tables(warehouse, damaged_batch, "first")
+    warehouse.append(DIM_MOVIE, DIM_MOVIE.conform(staged(spark, DIM_MOVIE, ("m2",))))
+    assert [retry_orphans(warehouse, BRIDGE_MOVIE_GENRES) for _ in range(2)] == [1, 0]
+    assert sorted(warehouse.read(BRIDGE_MOVIE_GENRES).collect()) == [("m1", 1), ("m2", 1)]
+
+
 def test_fact_is_unique_by_title_and_by_its_own_key(spark, warehouse):
     facts = [("1", "m1"), ("2", "m1"), ("3", "m2"), ("3", "m3"), ("4", "m4", "1850"), (None, "m5")]
     batch = {
@@ -103,7 +110,7 @@ def test_staged_csv_star_loads_unchanged_and_answers_cubes(spark, tiny_csv_dir,
     for table in STAR_TABLES:
         assert warehouse.read(table).dtypes == exported.table(table.name).dtypes
         assert_same_rows(warehouse.read(table).collect(), exported.table(table.name).collect())
-    cube = cubes.export_cube(spark, "", ["is_adult"], "average_rating", None, warehouse.database, warehouse.location)
+    cube = cubes.export_cube(spark, None, ["is_adult"], "average_rating", None, warehouse.database, warehouse.location)
     assert sorted(cube.collect()) == [(7.0, False, 2), (9.0, True, 1)]
     assert warehouse_star(warehouse).sql("SELECT count(*) FROM titles").first()[0] == 4
 
@@ -148,6 +155,11 @@ def test_whole_run_survives_a_stop(spark, awkward_dir, warehouse, tmp_path, stop
     assert_same_rows(reported, result.where("task = 4").select("group_value", "average_rating").collect())
 
 
+def test_query_on_a_warehouse_that_was_never_loaded_is_refused(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        cubes.export_all_cubes(spark, None, database=warehouse.database, location=warehouse.location)
+
+
 def test_names_that_could_escape_a_path_or_statement_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, "a`; b")

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starwright.plans import models
+from starwright.plans import genre_model, rating_models
 from tests.catalogs import title, write_exports
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -32,12 +32,12 @@ def test_rating_effects_equal_a_direct_ridge_fit(spark, request, data):
     coefficients = np.linalg.lstsq(np.vstack([design, penalty_rows]), targets)[0]
 
     terms = ["intercept", "decades_since_2000", "log_hours", *(f"genre:{genre}" for genre in genres)]
-    fitted = dict(models.rating_drivers(spark, input_dir).collect())
+    fitted = dict(rating_models.rating_drivers(spark, input_dir).collect())
     assert fitted == pytest.approx(dict(zip(terms, coefficients)), abs=1e-9)
 
 
 def test_rating_prediction_beats_the_mean_on_held_out_titles(spark, larger_sample_dir, tmp_path):
-    predictions = models.predict_rating(spark, larger_sample_dir, metrics=str(tmp_path)).collect()
+    predictions = rating_models.predict_rating(spark, larger_sample_dir, metrics=str(tmp_path)).collect()
     recent = sql_rows(larger_sample_dir, "SELECT movie_id, average_rating FROM titles WHERE start_year >= 2015")
     assert_same_rows([row[:2] for row in predictions], recent)
     assert all(1 <= row.predicted_rating <= 10 for row in predictions)
@@ -50,21 +50,21 @@ def test_rating_prediction_beats_the_mean_on_held_out_titles(spark, larger_sampl
 
 
 def test_held_out_ratings_and_votes_do_not_reach_the_predictions(spark, sample_dir, tmp_path):
-    before = {row.movie_id: row.predicted_rating for row in models.predict_rating(spark, sample_dir).collect()}
+    before = {row.movie_id: row.predicted_rating for row in rating_models.predict_rating(spark, sample_dir).collect()}
     rows = rows_of(sample_dir)
     for movie in rows["movies"]:
         if movie["tconst"] in before:
             movie |= {"average_rating": 1.0, "num_votes": 7}
-    after = models.predict_rating(spark, write_exports(tmp_path, **rows)).collect()
+    after = rating_models.predict_rating(spark, write_exports(tmp_path, **rows)).collect()
     assert {row.movie_id: row.predicted_rating for row in after} == pytest.approx(before, abs=1e-9)
 
 
 def test_genre_suggestion_beats_the_commonest_genre_on_held_out_titles(spark, larger_sample_dir, tmp_path):
-    suggestions = models.suggest_genre(spark, larger_sample_dir, metrics=str(tmp_path)).collect()
+    suggestions = genre_model.suggest_genre(spark, larger_sample_dir, metrics=str(tmp_path)).collect()
     genres_of = dict(sql_rows(larger_sample_dir, "SELECT movie_id, list(genre_name) FROM title_genres GROUP BY ALL"))
     years = sql_rows(larger_sample_dir, "SELECT movie_id, start_year FROM titles")
-    held_out = [(movie, movie in genres_of) for movie, year in years if not (movie in genres_of and (year or 2015) < 2015)]
-    assert_same_rows([row[:2] for row in suggestions], held_out)
+    held_out = [movie for movie, year in years if movie not in genres_of or year is None or year >= 2015]
+    assert_same_rows([row[:2] for row in suggestions], [(movie, movie in genres_of) for movie in held_out])
 
     [(commonest,)] = sql_rows(larger_sample_dir, "SELECT mode(genre_name) FROM title_genres WHERE start_year < 2015")
     judged = [(row.suggested_genre, genres_of[row.movie_id]) for row in suggestions if row.has_genre]
@@ -75,21 +75,21 @@ def test_genre_suggestion_beats_the_commonest_genre_on_held_out_titles(spark, la
 
 
 def test_held_out_genres_do_not_reach_the_suggestions(spark, sample_dir, tmp_path):
-    before = {row.movie_id: row.suggested_genre for row in models.suggest_genre(spark, sample_dir).collect()}
+    before = {row.movie_id: row.suggested_genre for row in genre_model.suggest_genre(spark, sample_dir).collect()}
     rows = rows_of(sample_dir)
     rows["movie_genres"] = [link for link in rows["movie_genres"] if link["tconst"] not in before]
-    after = models.suggest_genre(spark, write_exports(tmp_path, **rows)).collect()
+    after = genre_model.suggest_genre(spark, write_exports(tmp_path, **rows)).collect()
     assert {row.movie_id: row.suggested_genre for row in after} == before
 
 
 def test_models_answer_for_awkward_titles(spark, awkward_dir):
-    assert all(1 <= row.predicted_rating <= 10 for row in models.predict_rating(spark, awkward_dir).collect())
+    assert all(1 <= row.predicted_rating <= 10 for row in rating_models.predict_rating(spark, awkward_dir).collect())
     learned = sql_rows(awkward_dir, "SELECT DISTINCT genre_name FROM title_genres WHERE start_year < 2015")
-    assert set(models.suggest_genre(spark, awkward_dir).select("suggested_genre").collect()) <= set(learned)
+    assert set(genre_model.suggest_genre(spark, awkward_dir).select("suggested_genre").collect()) <= set(learned)
 
 
 def test_models_without_anything_to_learn_from(spark, tmp_path):
     input_dir = write_exports(tmp_path, movies=[title("m1", 1, "2020", None)])
-    assert models.rating_drivers(spark, input_dir).collect() == []
-    assert models.predict_rating(spark, input_dir).collect() == [("m1", None, 5.5)]
-    assert models.suggest_genre(spark, input_dir).collect() == [("m1", False, None)]
+    assert rating_models.rating_drivers(spark, input_dir).collect() == []
+    assert rating_models.predict_rating(spark, input_dir).collect() == [("m1", None, 5.5)]
+    assert genre_model.suggest_genre(spark, input_dir).collect() == [("m1", False, None)]

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.movies.star import export_star
-from starwright.operators.joins import splittable_join
+from starwright.movies.maintenance import seed_titles
+from starwright.movies.star import export_star, warehouse_star
+from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
 from starwright.plans import cubes, genres, people, quality, staging, summaries, updates
 from starwright.sources import scratch
+from starwright.sources.warehouse import BUCKETS_SETTING
 
 
 @pytest.fixture
@@ -50,6 +52,17 @@ def test_hot_key_is_split_even_between_aggregations(spark, cluster_like, plan_of
     assert "skew=true" in plan_of(splittable)
 
 
+def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    others = spark.range(40_000).selectExpr("id % 20000 AS key", "id AS other")
+    salted = salted_join(rows, others, "key", likely_hot_keys(rows, "key"), spread_by="id")
+
+    assert sorted(salted.collect()) == sorted(rows.join(others, "key").collect())
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 5
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -82,6 +95,20 @@ def test_cube_reads_only_the_columns_on_its_route(spark, sample_dir, plan_of, di
     assert not any("person_names" in path for path in cube.inputFiles())
 
 
+def test_bucketed_fact_and_title_dimension_join_without_a_shuffle(
+    spark, sample_dir, warehouse, cluster_like, configure, plan_of
+):
+    configure({BUCKETS_SETTING: "4"})
+    seed_titles(warehouse, sample_dir)
+    configure({BUCKETS_SETTING: "5"})
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    appended = updates.append_new_titles(spark, sample_dir, warehouse.database, warehouse.location).count()
+
+    titles = warehouse_star(warehouse).table("titles")
+    assert "Exchange" not in plan_of(titles)
+    assert titles.count() == staging.dim_movie(spark, sample_dir).count() + appended
+
+
 def test_fact_key_costs_nothing_unless_it_is_used(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(staging.fact_movie_data(spark, sample_dir).drop("fact_id"))
 

@@ -83,7 +83,7 @@ def test_refreshing_a_cube_twice_changes_nothing(spark, input_dir, tmp_path):
     assert refresh() == {2000: (2, 2, 6.5), 2032: (1, 1, 2.0), None: (1, 1, 3.0)}
 
 
-def test_maintained_cube_equals_a_rebuild_after_batches_and_a_stop(spark, awkward_dir, tmp_path, stop_once, monkeypatch):
+def test_maintained_cube_equals_a_rebuild_even_after_a_stop(spark, awkward_dir, tmp_path, stop_once, monkeypatch):
     monkeypatch.setattr(changes, "_VERSIONS_PER_SNAPSHOT", 2)
     star, log = export_star(spark, awkward_dir), title_updates(read_updates(spark, awkward_dir))
     dimensions = ["year", "genre_name"]
