@@ -1,4 +1,8 @@
-"""Staged star tables: the hand-off between the star builder and the load."""
+"""Staged star tables: the hand-off between the star builder and the load.
+
+A load makes several narrow passes over a table. Parsing text and numbering facts are too costly to repeat for each,
+so those tables are written to scratch space first.
+"""
 
 from dataclasses import dataclass
 
@@ -41,7 +45,6 @@ def open_batch(spark: SparkSession, input_dir: str) -> StagedBatch:
     def read(table: Table) -> DataFrame:
         if paths[table].endswith(".parquet"):
             return spark.read.parquet(paths[table]).select(*table.columns)
-        # A load makes several narrow passes, so the text is parsed only once.
         return materialize(read_csv_text(spark, paths[table], table.columns), table.name)
 
     return StagedBatch(map_concurrently(spark, read, paths), files.fingerprint(spark, paths.values()))
@@ -50,12 +53,13 @@ def open_batch(spark: SparkSession, input_dir: str) -> StagedBatch:
 def stage_exports(spark: SparkSession, input_dir: str, staging_dir: str | None = None) -> StagedBatch:
     """Reshape the exports, keeping unreadable cells for the load to judge. With `staging_dir`, write them there."""
     builder = StarBuilder(spark, input_dir)
+    paths = [export_path(spark, input_dir, export) for export in EXPORTS]
+    from_text = any(path.endswith(".csv") for path in paths)
 
     def stage(table: Table) -> DataFrame:
         draft = builder.draft(table)
         if staging_dir is not None:
             return store(draft, f"{staging_dir}/{table.name}.parquet")
-        return materialize(draft, table.name) if table is FACT_MOVIE_DATA else draft
+        return materialize(draft, table.name) if from_text or table is FACT_MOVIE_DATA else draft
 
-    load_id = files.fingerprint(spark, (export_path(spark, input_dir, export) for export in EXPORTS))
-    return StagedBatch(map_concurrently(spark, stage, STAR_TABLES), load_id)
+    return StagedBatch(map_concurrently(spark, stage, STAR_TABLES), files.fingerprint(spark, paths))

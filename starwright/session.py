@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -40,7 +41,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that small tables fill the slots that large ones leave idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 
 

@@ -32,26 +32,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Collection[str], position: str | None = None) -> DataFrame:
-    """The named columns of a CSV file or folder as text, with empty cells as null.
+    """The named columns of someone else's CSV file or folder as text, with empty cells as null.
 
     Other columns are ignored, and `startYear` in a header is found as `start_year`. All files must share one header;
     `starwright.sources.csv_lines` reads files that do not. `position` names an extra column that numbers the rows
     1..N in file order.
+
+    A file can be split among tasks only if no cell holds a line break. Such a cell leaves a line with an odd number
+    of quotes, which a quick scan looks for first.
     """
-    scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
-    header = {bare_name(name): name for name in scan.columns}
-    missing = [column for column in columns if bare_name(column) not in header]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(scan.columns)}")
-    cells = [_column(name if name in scan.columns else header[bare_name(name)]).alias(name) for name in columns]
-    if position is None:
-        return scan.select(*cells)
-    return number_file_rows(with_file_split(scan, cells), position).select(*map(_column, columns), position)
+    unbalanced_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return _read_cells(spark, path, columns, position, multi_line=not unbalanced_lines.isEmpty())
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
-    """What `write_csv` wrote, bound by column name and with the declared types."""
-    text = read_csv_text(spark, path, schema.names, position)
+    """What `write_csv` wrote, bound by column name and with the declared types. Each part is read by one task."""
+    text = _read_cells(spark, path, schema.names, position, multi_line=True)
     typed = [_column(field.name).cast(field.dataType).alias(field.name) for field in schema]
     return text.select(*typed, *([position] if position else []))
 
@@ -67,6 +63,20 @@ def bare_name(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _read_cells(
+    spark: SparkSession, path: str, columns: Collection[str], position: str | None, multi_line: bool
+) -> DataFrame:
+    scan = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
+    header = {bare_name(name): name for name in scan.columns}
+    missing = [column for column in columns if bare_name(column) not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(scan.columns)}")
+    cells = [_column(name if name in scan.columns else header[bare_name(name)]).alias(name) for name in columns]
+    if position is None:
+        return scan.select(*cells)
+    return number_file_rows(with_file_split(scan, cells), position).select(*map(_column, columns), position)
+
+
 def _flag_text(name: str) -> Column:
     return F.when(_column(name), "True").when(~_column(name), "False")
 

@@ -6,6 +6,9 @@ What is written there outlives any executor. Each run makes a folder of its own,
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,9 @@ from starwright.sources import files
 
 _RUN_FOLDER = f"starwright-{uuid.uuid4().hex}"
 
+# The sub-folder of the enclosing `short_lived_scratch` block, if any.
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
@@ -22,7 +28,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not file_system.exists(target):
         file_system.mkdirs(target)
         file_system.deleteOnExit(target)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or run_folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder that is removed at its end, as each batch of a stream needs."""
+    folder = scratch_path(spark, "block")
+    files.make_folder(spark, folder)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

@@ -17,10 +17,16 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._known: int | None = None
 
     def latest(self) -> int | None:
-        markers = (name for name in files.list_names(self._spark, self._folder) if name.startswith(_MARKER))
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=None)
+        """The folder is listed only once, since a long-running stream leaves many versions in it."""
+        if self._known is None:
+            markers = (name for name in files.list_names(self._spark, self._folder) if name.startswith(_MARKER))
+            self._known = max((int(name.removeprefix(_MARKER)) for name in markers), default=None)
+        while self._known is not None and files.exists(self._spark, self._marker(self._known + 1)):
+            self._known += 1
+        return self._known
 
     def upcoming(self) -> int:
         latest = self.latest()
@@ -30,7 +36,7 @@ class Versions:
         return f"{self._folder}/v{version}"
 
     def publish(self, version: int) -> None:
-        files.create_text(self._spark, f"{self._folder}/{_MARKER}{version}")
+        files.create_text(self._spark, self._marker(version))
 
     def write(self, rows: DataFrame) -> None:
         """Write `rows` as the upcoming version and publish it."""
@@ -47,3 +53,6 @@ class Versions:
         if latest is None:
             raise FileNotFoundError(f"Nothing has been published in {self._folder} yet")
         return latest
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder}/{_MARKER}{version}"

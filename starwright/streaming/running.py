@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from starwright.sources.scratch import short_lived_scratch
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,9 +38,14 @@ def run_stream(
 
     After a stop, Spark hands over the unfinished batch again under the same number, so `handle` must be repeatable.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            handle(batch, number)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(handle).start()
+    query = writer.foreachBatch(handle_and_tidy_up).start()
     try:
         query.awaitTermination()
     finally:

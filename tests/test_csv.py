@@ -38,6 +38,16 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a, ""b""', True), ("a\nb", False)])
+def test_large_file_is_split_unless_cells_hold_line_breaks(spark, tmp_path, configure, note, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    folder = write_files(tmp_path, {"big.csv": "n,note\n" + "".join(f'{n},"{note}"\n' for n in range(1, 500))})
+    tasks = read_csv_text(spark, folder, ["n"]).selectExpr("spark_partition_id()").distinct().count()
+    assert (tasks > 1) == is_split
+    numbered = read_csv_text(spark, folder, ["n", "note"], "position").collect()
+    assert_same_rows(numbered, [(str(n), note.replace('""', '"'), n) for n in range(1, 500)])
+
+
 def test_missing_column_is_named(spark, tiny_csv_dir):
     with pytest.raises(ValueError, match="no column colour"):
         read_csv_text(spark, f"{tiny_csv_dir}/genres.csv", ["genre_id", "colour"])

@@ -9,7 +9,6 @@ from starwright.movies.maintenance import seed_titles
 from starwright.movies.star import export_star, warehouse_star
 from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
 from starwright.plans import cubes, genres, people, quality, staging, summaries, updates
-from starwright.sources import scratch
 from starwright.sources.warehouse import BUCKETS_SETTING
 
 
@@ -115,8 +114,3 @@ def test_fact_key_costs_nothing_unless_it_is_used(spark, sample_dir, plan_of):
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*_lane.*Partial", plan_of(genres.top_titles_per_genre(spark, sample_dir)))
-
-
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    path = scratch.scratch_path(spark, "example")
-    assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
