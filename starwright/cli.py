@@ -12,6 +12,7 @@ import typing
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starwright.jobs import Job, all_jobs
@@ -23,6 +24,18 @@ from starwright.streaming.running import Pace
 
 _LIST_ANALYSES = "list_analyses"
 
+# What the options mean that several jobs share. The others are explained by their job's description.
+_OPTION_HELP = {
+    "database": "the name of the warehouse",
+    "location": "the warehouse's folder, if it is not under Spark's warehouse folder",
+    "output": "the folder to write to; earlier output there is replaced",
+    "output_dir": "the folder under which the outputs are written",
+    "dimensions": "what to group by; an unknown name lists the valid ones",
+    "tasks": "numbers of stored analyses, or all",
+    "quarantine": "the folder for what is set aside",
+    "query": "the SQL text",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
@@ -40,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             write_csv(result, options.save)
         else:
             result.show(options.rows, truncate=False)
-    except (ValueError, FileExistsError, FileNotFoundError) as problem:
+    except (AnalysisException, ValueError, FileExistsError, FileNotFoundError) as problem:
         parser.exit(2, f"{options.command}: {problem}\n")
 
 
@@ -85,7 +98,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             nargs="*" if typing.get_origin(kind) is Sequence else None,
             required=required,
             default=None if required else parameter.default,
-            help=None if required or not parameter.default else "default: %(default)s",
+            help=_OPTION_HELP.get(parameter.name, None if required else "default: %(default)s"),
         )
 
 

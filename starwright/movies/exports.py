@@ -124,12 +124,16 @@ def read_updates(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(updates_path(input_dir))
 
 
+def has_line_archive(spark: SparkSession, input_dir: str) -> bool:
+    """Further title deliveries are either a folder of CSV files, or a table that archives the lines of such files."""
+    return files.exists(spark, f"{input_dir}/{DELIVERED_LINES_NAME}.parquet")
+
+
 def deliveries_path(spark: SparkSession, input_dir: str) -> str:
-    """Where further title deliveries are: the table that archives their lines, or else the folder's own files."""
-    archive = f"{input_dir}/{DELIVERED_LINES_NAME}.parquet"
-    return archive if files.exists(spark, archive) else input_dir
+    return f"{input_dir}/{DELIVERED_LINES_NAME}.parquet" if has_line_archive(spark, input_dir) else input_dir
 
 
 def read_delivered_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    path = deliveries_path(spark, input_dir)
-    return read_lines(spark, path) if path == input_dir else spark.read.schema(LINE_SCHEMA).parquet(path)
+    if has_line_archive(spark, input_dir):
+        return spark.read.schema(LINE_SCHEMA).parquet(deliveries_path(spark, input_dir))
+    return read_lines(spark, input_dir)

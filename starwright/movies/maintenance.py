@@ -17,10 +17,10 @@ _ARRIVAL_ORDER = ("received_at", "update_id")
 
 
 def seed_titles(warehouse: Warehouse, input_dir: str) -> None:
-    """Store every exported title, unchecked, unless the warehouse has facts already."""
-    if warehouse.is_empty(FACT_MOVIE_DATA):
-        builder = StarBuilder(warehouse.spark, input_dir)
-        warehouse.replace({table: builder.build(table) for table in (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA)})
+    """Fill the calendar, title dimension and fact from the exports, unchecked. Tables that have rows are left alone."""
+    builder = StarBuilder(warehouse.spark, input_dir)
+    empty = [table for table in (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA) if warehouse.is_empty(table)]
+    warehouse.replace({table: builder.build(table) for table in empty})
 
 
 def append_titles(warehouse: Warehouse, updates: DataFrame, delivery_id: str) -> DataFrame:

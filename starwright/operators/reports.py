@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.labels import label_text
+from starwright.functions.measures import values
 from starwright.operators.cube import Star
 from starwright.sources.csv import publish_csv, write_csv
 
@@ -52,13 +53,12 @@ class Analysis:
     chart: Chart | None = None
 
     def result(self, star: Star) -> DataFrame:
-        if isinstance(self.query, CubeQuery):
-            return star.cube(self.query.dimensions, self.query.measures).orderBy(*self._order())
-        return star.sql(self.query).orderBy(*self._order())
+        return self._answer(star).orderBy(*self._order())
 
     def ranked(self, star: Star) -> DataFrame:
         """The result with each row's `position`. The window sees only the aggregated rows."""
-        return self.result(star).withColumn("position", F.row_number().over(Window.orderBy(*self._order())))
+        position = F.row_number().over(Window.orderBy(*self._order()))
+        return self._answer(star).withColumn("position", position).orderBy("position")
 
     def series(self, result: DataFrame) -> DataFrame:
         """The chart's points in plotting order, each carrying the chart's kind and captions."""
@@ -72,6 +72,12 @@ class Analysis:
             *(F.lit(text).alias(name) for name, text in captions.items()),
         )
 
+    def _answer(self, star: Star) -> DataFrame:
+        if isinstance(self.query, str):
+            return star.sql(self.query)
+        measures = star.model.pick_measures(self.query.measures)
+        return star.cells(self.query.dimensions, measures).select(*values(measures), *self.query.dimensions)
+
     def _order(self) -> list[Column]:
         ranking = [F.round(self.rank_by, _RANKING_DECIMALS).desc_nulls_last()] if self.rank_by else []
         return [*ranking, F.asc_nulls_last(self.group)]

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import values
 from starwright.movies.analyses import ANALYSES, RATING_BY_BIRTH_YEAR, RATING_BY_GENRE
-from starwright.movies.exports import TITLE_RECORD, deliveries_path, read_delivered_lines, read_updates, updates_path
+from starwright.movies.exports import (
+    TITLE_RECORD,
+    deliveries_path,
+    has_line_archive,
+    read_delivered_lines,
+    read_updates,
+    updates_path,
+)
 from starwright.movies.maintenance import append_titles
 from starwright.movies.model import AVERAGE_RATING, LINK_COUNT
 from starwright.movies.staged import open_batch, stage_exports
@@ -53,8 +60,11 @@ def load_table(
     """Append delivered CSV files to the title dimension, and give the status of every delivered line.
 
     An empty dimension first receives all exported titles. Of several lines for one new title, the first by file name
-    and line number is loaded; all other lines go to the quarantine.
+    and line number is loaded; all other lines go to the quarantine. The files are those in `deliveries_dir`, or else
+    those archived as lines beside the exports.
     """
+    if deliveries_dir is None and not has_line_archive(spark, input_dir):
+        raise FileNotFoundError(f"{input_dir} has no archive of delivered lines; name the folder of the deliveries")
     warehouse = Warehouse.open(spark, database, location)
     deliveries_dir = deliveries_dir or input_dir
 
@@ -73,8 +83,9 @@ def load_table(
     inspection = inspect_against(warehouse, DIM_MOVIE, lines.where(F.col("line_kind") == RECORD))
     malformed = lines.where(F.col("line_kind") == MALFORMED).selectExpr("*", "line_kind AS status", "1 AS copies")
     verdicts = materialize(union_all([inspection.verdicts(precedence=("file_name", "line_no")), malformed]), "verdicts")
-    warehouse.set_aside(DIM_MOVIE, verdicts.where(F.col("status") != LOADED), f"{delivery_id}_after_{titles_before}")
-    warehouse.append(DIM_MOVIE, DIM_MOVIE.conform(verdicts.where(F.col("status") == LOADED)))
+    is_loaded = F.col("status") == LOADED
+    warehouse.set_aside(DIM_MOVIE, verdicts.where(~is_loaded), f"{delivery_id}_after_{titles_before}")
+    warehouse.append(DIM_MOVIE, DIM_MOVIE.conform(verdicts.where(is_loaded)))
     return verdicts.select("file_name", "line_no", "movie_id", "status")
 
 

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StructField, StructType
 
 from starwright.operators.numbering import number_file_rows, with_file_split
 from starwright.sources import files
@@ -17,18 +17,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITTEN_AS_JSON = (ArrayType, MapType, StructType)
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing earlier output. Sorted rows stay sorted across the numbered files."""
     files.check_replaceable(rows.sparkSession, path)
-    cells = {name: _flag_text(name) if kind == "boolean" else _column(name) for name, kind in rows.dtypes}
+    cells = [_to_cell(field) for field in rows.schema]
     if len(cells) == 1:
         # A lone null would make a blank line, which readers skip; empty text is written in quotes.
-        cells = {name: F.coalesce(cell.cast("string"), F.lit("")) for name, cell in cells.items()}
-    writer = rows.select(*(cell.alias(name) for name, cell in cells.items())).write
-    writer.mode("overwrite").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
+        cells = [F.coalesce(cells[0].cast("string"), F.lit(""))]
+    writer = rows.select(*cells).toDF(*rows.columns).write.mode("overwrite")
+    writer.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Collection[str], position: str | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Collection[str], posi
 def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
     """What `write_csv` wrote, bound by column name and with the declared types. Each part is read by one task."""
     text = _read_cells(spark, path, schema.names, position, multi_line=True)
-    typed = [_column(field.name).cast(field.dataType).alias(field.name) for field in schema]
+    typed = [_from_cell(field).alias(field.name) for field in schema]
     return text.select(*typed, *([position] if position else []))
 
 
@@ -77,8 +78,17 @@ def _read_cells(
     return number_file_rows(with_file_split(scan, cells), position).select(*map(_column, columns), position)
 
 
-def _flag_text(name: str) -> Column:
-    return F.when(_column(name), "True").when(~_column(name), "False")
+def _to_cell(field: StructField) -> Column:
+    value = _column(field.name)
+    if isinstance(field.dataType, BooleanType):
+        return F.when(value, "True").when(~value, "False")
+    return F.to_json(value) if isinstance(field.dataType, _WRITTEN_AS_JSON) else value
+
+
+def _from_cell(field: StructField) -> Column:
+    if isinstance(field.dataType, _WRITTEN_AS_JSON):
+        return F.from_json(_column(field.name), field.dataType)
+    return _column(field.name).cast(field.dataType)
 
 
 def _column(name: str) -> Column:

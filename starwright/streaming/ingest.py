@@ -30,7 +30,7 @@ def stream_csv_ingest(
     batch. The input is a folder of CSV files, or archive tables of their lines that each hold whole files.
     """
     output_dir = output_dir or scratch_path(spark, "ingest")
-    from_files = exports.deliveries_path(spark, input_dir) == input_dir
+    from_files = not exports.has_line_archive(spark, input_dir)
     if from_files:
         stream = locate_lines(pace.reader(spark).text(input_dir))
     else:

@@ -23,7 +23,10 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, rows):
 
 def test_typed_values_and_lone_nulls_survive(spark, tmp_path):
     typed = spark.sql(
-        "SELECT true AS `a.flag`, 1e7 AS `max(x)`, timestamp'2026-01-01 00:00:00.000001Z' AS t, date'2026-01-02' AS d"
+        """
+        SELECT true AS `a.flag`, 1e7 AS `max(x)`, timestamp'2026-01-01 00:00:00.000001Z' AS instant,
+               date'2026-01-02' AS day, array('a', 'b,c') AS list
+        """
     )
     assert publish_csv(typed, str(tmp_path / "typed")).collect() == typed.collect()
     lone = spark.createDataFrame([(None,), (1,)], "x int")

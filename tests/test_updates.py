@@ -6,6 +6,7 @@ import pytest
 
 from starwright.functions.measures import values
 from starwright.movies.exports import read_updates
+from starwright.movies.maintenance import seed_titles
 from starwright.movies.model import TITLE_MEASURES
 from starwright.movies.star import export_star, title_updates
 from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, TITLES
@@ -74,6 +75,13 @@ def test_merge_keeps_fact_ids_and_ignores_older_changes_of_later_runs(spark, inp
     assert warehouse.read(DIM_DATE).count() == 2038 - 1995
 
 
+def test_seeding_keeps_titles_that_are_already_stored(spark, input_dir, warehouse):
+    earlier = export_star(spark, input_dir).table("dim_movie").replace("m1", "earlier")
+    warehouse.append(DIM_MOVIE, earlier)
+    seed_titles(warehouse, input_dir)
+    assert sorted(row.movie_id for row in warehouse.read(DIM_MOVIE).collect()) == ["earlier", "m2"]
+
+
 def test_refreshing_a_cube_twice_changes_nothing(spark, input_dir, tmp_path):
     def refresh():
         rows = updates.refresh_year_cube(spark, input_dir, str(tmp_path / "cube")).collect()
