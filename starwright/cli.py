@@ -68,7 +68,7 @@ def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         if inspect.signature(job).parameters["input_dir"].annotation is str:
             command.add_argument("input_dir", help="the input folder")
         else:
-            command.add_argument("input_dir", nargs="?", help="the input folder, unless --database is given")
+            command.add_argument("input_dir", nargs="?", help="the input folder, unless a database is read")
         for parameter in _job_parameters(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result as CSV instead of showing it")

@@ -51,7 +51,7 @@ def open_batch(spark: SparkSession, input_dir: str) -> StagedBatch:
 
 
 def stage_exports(spark: SparkSession, input_dir: str, staging_dir: str | None = None) -> StagedBatch:
-    """Reshape the exports, keeping unreadable cells for the load to judge. With `staging_dir`, write them there."""
+    """Reshape the exports, keeping unreadable cells for the load to check. With `staging_dir`, write them there."""
     builder = StarBuilder(spark, input_dir)
     paths = [export_path(spark, input_dir, export) for export in EXPORTS]
     from_text = any(path.endswith(".csv") for path in paths)

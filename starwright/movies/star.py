@@ -32,7 +32,7 @@ _SOURCE_OF = {
 
 
 class StarBuilder:
-    """Reshapes exports into star tables. It drops and merges no row; judging rows is the load's job."""
+    """Reshapes exports into star tables. It drops and merges no row; checking rows is the load's job."""
 
     def __init__(self, spark: SparkSession, input_dir: str, year_extension: int = YEAR_EXTENSION) -> None:
         self._read = cache(lambda export: exports.read_export(spark, input_dir, export))

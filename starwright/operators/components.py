@@ -52,11 +52,13 @@ def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame
     """Each `node` with the `root` of its component, once for every share of the edges that it occurs in."""
 
     # Defined here so that it is shipped whole, and executors need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while share := list(islice(batches, batches_at_once)):
             a, b, a_place, b_place = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+            # Number the share's nodes 0..n-1 in the random order; `ends` holds the two numbers of each edge.
             _, first, ends = np.unique(np.concatenate([a_place, b_place]), return_index=True, return_inverse=True)
             nodes, ends, root = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(first))
+            # Hang each edge's later end under its earlier one, flatten the trees, and keep the edges between trees.
             while ends.size:
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
                 while not np.array_equal(root, root[root]):
@@ -67,4 +69,4 @@ def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame
 
     # For a given seed, this hash maps 64-bit integers one to one, so it only reorders the nodes.
     places = [F.xxhash64(F.lit(seed), end).alias(f"{end}_place") for end in ("a", "b")]
-    return edges.select("a", "b", *places).mapInArrow(contract, "node bigint, root bigint")
+    return edges.select("a", "b", *places).mapInArrow(merge_shares, "node bigint, root bigint")

@@ -42,6 +42,7 @@ def fit_ridge(
     factors = [F.lit(1.0), *(F.col(column) for column in (*numeric, target))]
     cells = list(combinations_with_replacement(range(len(factors)), 2))
     products = {f"product_{i}_{j}": factors[i] * factors[j] for i, j in cells}
+    # Null stands for any tag, so one grouping gives the sums over all rows, per tag, and per pair of tags.
     tag_or_any = F.array_append(tags, F.lit(None).cast("string"))
     sums = (
         rows.groupBy(tags)

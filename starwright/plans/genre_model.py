@@ -85,7 +85,10 @@ def _clues(star: Star, titles: DataFrame) -> DataFrame:
 
 
 def _genre_votes(training_clues: DataFrame) -> DataFrame:
-    """The `votes` that each `clue` gives to each `genre`: whole numbers, so that their sums do not depend on order."""
+    """The `votes` that each `clue` gives to each `genre`: whole numbers, so that their sums do not depend on order.
+
+    Every occurrence of a clue has exactly one first genre, so counting those gives its total in the same pass.
+    """
     share = F.col("with_genre") / (F.col("occurrences") + _PRIOR_TITLES)
     return (
         training_clues.select("clue", "weight", F.posexplode("genres").alias("place", "genre"))

@@ -26,6 +26,7 @@ def genre_rating_trend(spark: SparkSession, input_dir: str, window_years: int =
     """Each genre's mean rating in every calendar year, and pooled over the `window_years` up to it."""
     star = export_star(spark, input_dir)
     measures = (LINK_COUNT, AVERAGE_RATING)
+    # The calendar is one short array, which each genre unfolds to get a cell for every year.
     calendar = star.table("dim_date").agg(F.collect_list("year")).scalar()
     grid = star.table("dim_genre").withColumn("years", calendar).select("genre_name", F.explode("years").alias("year"))
     cells = add_up(union_all([star.cells(["genre_name", "year"], measures), grid]), ["genre_name", "year"], measures)

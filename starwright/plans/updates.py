@@ -89,6 +89,7 @@ def genre_cube_by_month_end(spark: SparkSession, input_dir: str) -> DataFrame:
     measured = ["movie_id", "average_rating", "num_votes"]
     changes = title_updates(delivered).select(*measured, *CHANGE_ORDER, month.alias("from_month"))
     states = union_all([star.table("titles").select(*measured), latest_per_key(changes, ["movie_id", "from_month"])])
+    # A title has at most one state per month here, so even the busiest one's window is short.
     in_time = Window.partitionBy("movie_id").orderBy("from_month")
     spans = states.withColumn("to_month", F.lead("from_month").over(in_time))
     by_span = ["genre_name", Dimension("from_month", star.model.fact), Dimension("to_month", star.model.fact)]

@@ -133,8 +133,13 @@ class Warehouse:
         return self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in types.items())).parquet(folder)
 
     def drop(self) -> None:
-        """Drop the database and begin an empty generation. The old generation's files stay until you remove them."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        """Drop the database and begin an empty generation. No rows are deleted: the old generation's files stay."""
+        catalog = self.spark.catalog
+        if catalog.databaseExists(self.database):
+            managed = [table.name for table in catalog.listTables(self.database) if table.tableType == "MANAGED"]
+            if managed:
+                raise ValueError(f"{self.database} is not dropped, because that would delete {', '.join(managed)}")
+            self.spark.sql(f"DROP DATABASE `{self.database}` CASCADE")
         self._generation = (self._generations.latest() or 0) + 1
         self._generations.publish(self._generation)
         self._registered.clear()

@@ -5,7 +5,7 @@ from starwright.movies.tables import BRIDGE_MOVIE_GENRES, DIM_DATE, DIM_GENRE, D
 from starwright.operators import joins
 from starwright.operators.loading import load_rows, load_tables, load_tables_strictly, retry_orphans
 from starwright.plain_sql import plain_sql
-from starwright.plans import cubes, loads, staging
+from starwright.plans import cubes, exchange, loads, staging
 from starwright.sources.warehouse import Warehouse
 from tests.catalogs import write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, written_rows
@@ -112,6 +112,8 @@ def test_staged_csv_star_loads_unchanged_and_answers_cubes(spark, tiny_csv_dir,
         assert_same_rows(warehouse.read(table).collect(), exported.table(table.name).collect())
     cube = cubes.export_cube(spark, None, ["is_adult"], "average_rating", None, warehouse.database, warehouse.location)
     assert sorted(cube.collect()) == [(7.0, False, 2), (9.0, True, 1)]
+    copied = exchange.database_export(spark, None, database=warehouse.database, location=warehouse.location)
+    assert copied.count() == 3
     assert warehouse_star(warehouse).sql("SELECT count(*) FROM titles").first()[0] == 4
 
 
@@ -126,6 +128,14 @@ def test_database_is_rebuilt_only_on_request(spark, warehouse, tmp_path):
     assert load("third", "Western,x,1", rebuild=True) == [(1, "Western")]
 
 
+def test_database_that_holds_someone_elses_table_is_not_dropped(spark, warehouse):
+    warehouse.create(DIM_GENRE)
+    spark.range(1).write.saveAsTable(f"{warehouse.database}.notes")
+    with pytest.raises(ValueError, match="would delete notes"):
+        warehouse.drop()
+    assert spark.table(f"{warehouse.database}.notes").count() == 1
+
+
 def test_delivered_files_are_appended_once(spark, tiny_csv_dir, warehouse, tmp_path):
     # The last line is cut off on purpose.
     deliveries = write_files(tmp_path / "in", {"1.csv": "is_adult,tconst\nTrue,n1\nFalse,n1\n0,m1\n0\n"})

@@ -35,11 +35,13 @@ def adjacency(input_dir):
 
 
 def distances(origin, titles_of, crew_of):
-    hops, queue = {origin: 0}, [origin]
+    hops, queue, seen_titles = {origin: 0}, [origin], set()
     for person in queue:
-        for colleague in set().union(*(crew_of[title] for title in titles_of[person])) - hops.keys():
-            hops[colleague] = hops[person] + 1
-            queue.append(colleague)
+        for title in titles_of[person] - seen_titles:
+            seen_titles.add(title)
+            newcomers = [colleague for colleague in crew_of[title] if colleague not in hops]
+            hops |= dict.fromkeys(newcomers, hops[person] + 1)
+            queue += newcomers
     return hops
 
 
