@@ -14,8 +14,9 @@ JOIN_KINDS = ("dimension", "lookup", "bridge")
 class Join:
     """How `table` is reached from `parent`: an inner join of `parent.parent_key` with `table.key`.
 
-    A `dimension` has one row per key. A `lookup` is a dimension with a fixed vocabulary that does not grow with the
-    data, and is broadcast. A `bridge` has any number of rows per key, and a fact counts once for each of them.
+    A `dimension` has one row per key. A `lookup` is a dimension too small to be worth adding up the facts for; Spark
+    broadcasts either kind only after checking its size. A `bridge` has any number of rows per key, and a fact counts
+    once for each of them.
     """
 
     table: str

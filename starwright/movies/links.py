@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.literals import look_up
 from starwright.operators.cube import Star
-from starwright.operators.joins import likely_hot_keys, salted_join
+from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
+
+MAX_MASKED_MEMBERS = 256
 
 _NAMES_PER_MASK = 64
 
@@ -46,10 +48,14 @@ def join_by_person(star: Star, credits: DataFrame, persons: DataFrame) -> DataFr
 def _name_sets(links: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
     """The names that each owner reaches through `links` (owner, id) and `lookup` (id, name).
 
-    A lookup is a fixed vocabulary, so a set travels as a few bits, which aggregate far faster than collected names.
+    With a small lookup a set travels as a few bits, which aggregate far faster than collected names.
     """
     owner, key = links.columns
-    name_of = {member: name for member, name in lookup.collect() if name is not None}
+    members = lookup.take(MAX_MASKED_MEMBERS + 1)
+    if len(members) > MAX_MASKED_MEMBERS:
+        named = splittable_join(links, lookup.toDF(key, "name").dropna(), key)
+        return named.groupBy(owner).agg(F.sort_array(F.collect_set("name")).alias(column))
+    name_of = {member: name for member, name in members if name is not None}
     names = sorted(set(name_of.values()))
     masks, decoded = [], []
     for start in range(0, len(names) or 1, _NAMES_PER_MASK):

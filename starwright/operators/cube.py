@@ -106,9 +106,7 @@ class Star:
     def _join(self, rows: DataFrame, join: Join, dimensions: list[Dimension]) -> DataFrame:
         key = _key_name(join)
         other = self._select(join.table, dimensions, [F.col(join.key).alias(key)])
-        if join.kind == "bridge":
-            return splittable_join(rows, other, key)
-        return rows.join(F.broadcast(other) if join.kind == "lookup" else other, key)
+        return splittable_join(rows, other, key) if join.kind == "bridge" else rows.join(other, key)
 
     def _select(self, table: str, dimensions: list[Dimension], extra: Sequence[str | Column]) -> DataFrame:
         """What `table` contributes: its own dimensions, and the keys that lead on to the others."""

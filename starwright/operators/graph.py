@@ -5,8 +5,7 @@ and back, so a step costs one pass over the links however large a group is. Step
 folder, which keeps plans short and limits what a lost executor can undo.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import cycle
@@ -14,9 +13,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.literals import look_up
 from starwright.operators.frames import union_all
-from starwright.operators.joins import join_counted
+from starwright.operators.joins import join_measured
 from starwright.session import run_concurrently, shuffle_partitions
 from starwright.sources.scratch import checkpoint, checkpoint_counting
 
@@ -27,6 +25,9 @@ _MAX_PARTITION_SHARE = 0.25
 
 _ITERATIONS_PER_CHECKPOINT = 2
 
+# The size of a row that holds one integer node.
+_NODE_BYTES = 16
+
 # Members in more groups than this, and groups with more members, say less and less about who belongs together.
 _ORDINARY_MEMBER_DEGREE = 100
 _ORDINARY_GROUP_DEGREE = 16
@@ -37,7 +38,7 @@ class Routes:
     """The links in one direction, partitioned once by their source and cached, so that only values are shuffled.
 
     The links of a hub are dealt out over several partitions, and its value is copied to each of them. There can be
-    only a few hubs per partition, so the list of hubs is small.
+    only a few hubs per partition, so the table of hubs is small.
     """
 
     def __init__(self, links: DataFrame, source: str, target: str, link_count: int) -> None:
@@ -45,19 +46,17 @@ class Routes:
         self._partitions = min(usual_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
         self._matches_shuffles = self._partitions == usual_partitions
         piece_size = max(link_count / self._partitions, MIN_LINKS_PER_PARTITION) * _MAX_PARTITION_SHARE
-        hubs = links.groupBy(source).count().where(F.col("count") > piece_size).collect()
-        pieces = look_up({hub: math.ceil(degree / piece_size) for hub, degree in hubs}, F.col("node"), default=1)
-        self._every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        self._keys = ["node", "piece"] if hubs else ["node"]
         directed = links.select(F.col(source).alias("node"), F.col(target).alias("target"))
-        directed = directed.withColumn("piece", F.pmod(F.hash("target"), pieces)).select(*self._keys, "target")
+        pieces = directed.groupBy("node").agg(F.ceil(F.count("*") / piece_size).cast("int").alias("pieces"))
+        self._hubs, self._hub_count = checkpoint_counting(pieces.where("pieces > 1"))
+        self._keys = ["node", "piece"] if self._hub_count else ["node"]
+        directed = self._with_piece(directed, lambda pieces: F.pmod(F.hash("target"), pieces))
         self._links = directed.repartition(self._partitions, *self._keys).sortWithinPartitions("target").persist()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of `values` once per link of its `node`, with `node` now naming the link's other end."""
         payload = [column for column in values.columns if column != "node"]
-        if "piece" in self._keys:
-            values = values.withColumn("piece", self._every_piece)
+        values = self._with_piece(values, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
         if not self._matches_shuffles:
             values = values.repartition(self._partitions, *self._keys)
         return self._links.join(values.hint("shuffle_hash"), self._keys).selectExpr("target AS node", *payload)
@@ -65,6 +64,12 @@ class Routes:
     def release(self) -> None:
         self._links.unpersist()
 
+    def _with_piece(self, rows: DataFrame, piece_of: Callable[[Column], Column]) -> DataFrame:
+        if not self._hub_count:
+            return rows
+        marked = join_measured(rows, self._hubs, 2 * self._hub_count * _NODE_BYTES, "node", "left")
+        return marked.withColumn("piece", piece_of(F.coalesce("pieces", F.lit(1)))).drop("pieces")
+
 
 @contextmanager
 def both_routes(links: DataFrame) -> Iterator[list[Routes]]:
@@ -92,7 +97,8 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
             member_levels.append(frontier.withColumn("hops", F.lit(step // 2)))
         if not size:
             break
-        arrivals = join_counted(links, frontier, size, side, "left_semi").selectExpr(other_side, "true AS is_new")
+        reached = join_measured(links, frontier, size * _NODE_BYTES, side, "left_semi")
+        arrivals = reached.selectExpr(other_side, "true AS is_new")
         if previous is not None:
             arrivals = arrivals.union(previous.selectExpr(other_side, "false"))
         unvisited = arrivals.groupBy(other_side).agg(is_new).where("is_new").select(other_side)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from starwright.session import shuffle_partitions
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 _HOT_KEYS = 32
 _HOT_KEY_SAMPLE = 0.002
@@ -48,13 +48,27 @@ def likely_hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(_HOT_KEYS)]
 
 
-def join_counted(left: DataFrame, right: DataFrame, right_rows: int, key: str, how: str = "inner") -> DataFrame:
-    """Join narrow rows that have been counted: by broadcast if they are few, and otherwise by a splittable join."""
-    if right_rows <= MAX_BROADCAST_ROWS:
+def join_measured(left: DataFrame, right: DataFrame, right_bytes: int, key: str, how: str = "inner") -> DataFrame:
+    """Join rows whose `total_bytes` are known: by broadcast if they are small, and otherwise by a splittable join."""
+    if right_bytes <= MAX_BROADCAST_BYTES:
         return left.join(F.broadcast(right), key, how)
     return splittable_join(left, right, key, how)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow `rows` and ask for a broadcast if they are few; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Measure `rows` and ask for a broadcast if they are small; otherwise leave them to a shuffle join."""
+    return F.broadcast(rows) if rows.agg(total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES else rows
+
+
+def total_bytes(rows: DataFrame, among: Column | None = None) -> Column:
+    """An aggregate: about how much memory `rows` take, or those of them that meet the condition `among`."""
+    size = sum((_cell_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema)), F.lit(8))
+    return F.coalesce(F.sum(size if among is None else F.when(among, size)), F.lit(0))
+
+
+def _cell_bytes(cell: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_cell_bytes(cell[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (ArrayType, MapType)):
+        return _cell_bytes(F.to_json(cell), StringType())
+    return 8 + F.coalesce(F.octet_length(cell), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else F.lit(8)

@@ -5,13 +5,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwright.operators.constraints import BAD_VALUE, DUPLICATE_KEY, LOADED, NULL_KEY, Inspection, inspect
 from starwright.operators.frames import from_records, union_all
 from starwright.schema import Table
-from starwright.session import map_concurrently, run_concurrently
+from starwright.session import map_concurrently
 from starwright.sources import files
 from starwright.sources.warehouse import Warehouse, checked_name
 
@@ -52,14 +52,12 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str)
     warehouse.create(table)
     if receipt := _read_receipt(warehouse, finished):
         return receipt
-    verdicts, rows_before, rows_read = run_concurrently(
-        warehouse.spark,
-        lambda: inspect_against(warehouse, table, rows).verdicts(),
-        warehouse.read(table).count,
-        rows.count,
-    )
+    inspection = inspect_against(warehouse, table, rows)
+    verdicts = inspection.verdicts()
     if not (receipt := _read_receipt(warehouse, checked)):
-        receipt = Receipt(table.name, rows_before, rows_read, **_set_aside(warehouse, table, verdicts, load_id))
+        rows_before = 0 if warehouse.is_empty(table) else warehouse.read(table).count()
+        refusals = _set_aside(warehouse, table, verdicts, load_id)
+        receipt = Receipt(table.name, rows_before, inspection.row_count, **refusals)
         files.create_text(warehouse.spark, checked, json.dumps(asdict(receipt)))
     warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED)))
     receipt = replace(receipt, rows_loaded=warehouse.read(table).count() - receipt.rows_before)
@@ -79,8 +77,8 @@ def load_tables_strictly(warehouse: Warehouse, batch: Mapping[Table, DataFrame])
 
     def validate(table: Table) -> dict:
         parents = {parent: known_keys(parent) for parent in table.parents}
-        violating = inspect(batch[table], table, parents, _stored_rows(warehouse, table)).violating()
-        return {"table_name": table.name, "rows_read": batch[table].count(), "violating_rows": violating.count()}
+        found = inspect(batch[table], table, parents, _stored_rows(warehouse, table))
+        return {"table_name": table.name, "rows_read": found.row_count, "violating_rows": found.violating().count()}
 
     for table in batch:
         warehouse.create(table)
@@ -124,10 +122,13 @@ def _set_aside(warehouse: Warehouse, table: Table, verdicts: DataFrame, load_id:
         "bad_reference": [foreign_key.status for foreign_key in table.foreign_keys],
         "bad_key": [NULL_KEY, DUPLICATE_KEY],
     }
-    warehouse.set_aside(table, verdicts.where(F.col("status") != LOADED), load_id)
-    written = warehouse.quarantine(table).where(F.col("load_id") == load_id)
-    copies = dict(written.groupBy("status").sum("copies").collect())
-    return {kind: sum(copies.get(status, 0) for status in statuses) for kind, statuses in kinds.items()}
+    totals = [
+        F.coalesce(F.sum(F.when(F.col("status").isin(statuses), F.col("copies"))), F.lit(0)).alias(kind)
+        for kind, statuses in kinds.items()
+    ]
+    observation = Observation()
+    warehouse.set_aside(table, verdicts.where(F.col("status") != LOADED).observe(observation, *totals), load_id)
+    return observation.get
 
 
 def _stored_rows(warehouse: Warehouse, table: Table) -> DataFrame | None:

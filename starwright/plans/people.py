@@ -10,6 +10,7 @@ from starwright.movies.links import credited_pairs, join_by_person, profession_s
 from starwright.movies.model import AVERAGE_RATING, NUM_VOTES
 from starwright.movies.star import export_star
 from starwright.operators.cube import Star, aggregate
+from starwright.operators.joins import broadcast_if_small
 from starwright.operators.ranking import top_per_group
 from starwright.operators.statistics import correlations_of_counts
 
@@ -37,7 +38,7 @@ def rating_by_role_and_age(spark: SparkSession, input_dir: str) -> DataFrame:
     credits = (
         join_by_person(star, star.table("bridge_movie_principals"), star.table("dim_person"))
         .join(star.table("titles"), "movie_id")
-        .join(F.broadcast(star.table("dim_profession")), "profession_id")
+        .join(broadcast_if_small(star.table("dim_profession")), "profession_id")
         .where(age >= 0)
         .withColumn("age_band", decade(age))
     )

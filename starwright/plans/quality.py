@@ -9,6 +9,7 @@ from starwright.movies.links import credited_pairs, join_by_person
 from starwright.movies.star import export_star
 from starwright.operators.constraints import bad_cells, bad_keys, dangling_values
 from starwright.operators.frames import union_all, union_labelled
+from starwright.operators.joins import broadcast_if_small, splittable_join
 from starwright.schema import Table
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -125,7 +126,7 @@ def cube_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     star = export_star(spark, input_dir)
 
     def links(bridge: str, lookup: str, key: str) -> DataFrame:
-        return star.table(bridge).join(F.broadcast(star.table(lookup)), key, "left_semi")
+        return star.table(bridge).join(broadcast_if_small(star.table(lookup)), key, "left_semi")
 
     once = F.lit(1)
     professions = links("bridge_principal_professions", "dim_profession", "profession_id")

@@ -9,6 +9,7 @@ from starwright.movies.links import genre_sets, join_by_person, titles_with_genr
 from starwright.movies.model import LINK_MEASURES, TITLE_MEASURES
 from starwright.movies.star import export_star
 from starwright.operators.cube import add_up
+from starwright.operators.joins import broadcast_if_small
 from starwright.sources.parquet import store
 
 
@@ -77,7 +78,7 @@ def credit_wide_table(spark: SparkSession, input_dir: str, output: str | None =
     titles = star.table("titles").select("movie_id", "title_type", "start_year", "average_rating", "num_votes")
     persons = (
         star.table("bridge_principal_professions")
-        .join(F.broadcast(star.table("dim_profession")), "profession_id")
+        .join(broadcast_if_small(star.table("dim_profession")), "profession_id")
         .join(star.table("dim_person"), "person_id")
         .select("person_id", "name", "birth_year", "profession")
     )

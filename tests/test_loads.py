@@ -31,9 +31,9 @@ def damaged_batch(spark):
 DAMAGED_RECEIPTS = [("bridge_movie_genres", 9, 1, 3, 4, 1), ("dim_movie", 4, 1, 0, 2, 1), ("dim_genre", 1, 0, 0, 0, 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
 def test_each_row_is_refused_by_its_first_failing_rule(warehouse, damaged_batch, broadcast_limit, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     assert_same_rows(load_tables(warehouse, damaged_batch, "first").collect(), DAMAGED_RECEIPTS)
     assert warehouse.read(BRIDGE_MOVIE_GENRES).collect() == [("m1", 1)]
     assert warehouse.read(DIM_MOVIE).select("movie_id", "title_type").collect() == [("m1", "a")]
@@ -65,6 +65,18 @@ def test_stopped_load_is_finished_without_doubling(spark, warehouse, damaged_bat
     assert reopened.quarantine(DIM_MOVIE).count() == 3
 
 
+def test_a_load_reads_its_rows_three_times(spark, warehouse, damaged_batch):
+    links, passes = damaged_batch[BRIDGE_MOVIE_GENRES], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        passes.add(1)
+        yield from batches
+
+    batch = {**damaged_batch, BRIDGE_MOVIE_GENRES: links.mapInArrow(counting, links.schema)}
+    assert_same_rows(load_tables(warehouse, batch, "first").collect(), DAMAGED_RECEIPTS)
+    assert passes.value == 3
+
+
 def test_later_load_is_checked_against_stored_keys(spark, warehouse):
     load_rows(warehouse, DIM_GENRE, staged(spark, DIM_GENRE, ("1", "Drama")), "first")
     receipt = load_rows(warehouse, DIM_GENRE, staged(spark, DIM_GENRE, ("1", "Other"), ("2", "Comedy")), "second")

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.movies import links
 from starwright.movies.maintenance import seed_titles
 from starwright.movies.star import export_star, warehouse_star
-from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
+from starwright.operators.joins import broadcast_if_small, likely_hot_keys, salted_join, splittable_join
 from starwright.plans import cubes, genres, people, quality, staging, summaries, updates
 from starwright.sources.warehouse import BUCKETS_SETTING
 
@@ -114,3 +115,19 @@ def test_fact_key_costs_nothing_unless_it_is_used(spark, sample_dir, plan_of):
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*_lane.*Partial", plan_of(genres.top_titles_per_genre(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1_000_000, False)])
+def test_few_rows_are_broadcast_only_if_they_are_also_small(spark, cluster_like, plan_of, width, is_broadcast):
+    few = spark.range(20).selectExpr("id", f"struct(repeat('x', {width})) AS note")
+    assert ("BroadcastExchange" in plan_of(spark.range(100).join(broadcast_if_small(few), "id"))) == is_broadcast
+
+
+def test_a_table_is_not_broadcast_just_for_being_called_a_lookup(spark, sample_dir, cluster_like, plan_of):
+    assert "Broadcast" not in plan_of(cubes.cube_by_genre(spark, sample_dir))
+
+
+def test_a_large_lookup_is_joined_instead_of_collected(spark, awkward_dir, monkeypatch):
+    masked = links.genre_sets(export_star(spark, awkward_dir)).collect()
+    monkeypatch.setattr(links, "MAX_MASKED_MEMBERS", 3)
+    assert sorted(links.genre_sets(export_star(spark, awkward_dir)).collect()) == sorted(masked)
