@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starwright.operators.frames import union_all
 from starwright.operators.joins import join_measured
 from starwright.session import run_concurrently, shuffle_partitions
-from starwright.sources.scratch import checkpoint, checkpoint_counting
+from starwright.sources.scratch import checkpoint, checkpoint_counting, checkpoint_observing
 
 MIN_LINKS_PER_PARTITION = 25_000
 
@@ -127,20 +127,25 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.select(F.col("node").alias("member"), "score")
 
 
-def propagate_labels(links: DataFrame, seeds: DataFrame, sweeps: int) -> DataFrame:
+def propagate_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `member` with the `label` of its community, starting from a distinct integer `label` each in `seeds`.
 
     A group first takes the label of its best-connected ordinary member. From then on, members and groups in turn take
     the label with the most votes among their links (Raghavan, Albert and Kumara, 2007). The votes of hubs and of huge
     groups are damped, or their labels would flood the graph. Votes are whole numbers, so the outcome is repeatable.
+
+    Sweeps go on until the labels are as they were before. That means settled: the two sides move in turn, and each move
+    raises the weight of the links whose ends agree or wins a tie, so they cannot swing back and forth.
     """
     member_vote, group_vote = _damped_vote(_ORDINARY_MEMBER_DEGREE), _damped_vote(_ORDINARY_GROUP_DEGREE)
     opening_vote = F.when(F.col("degree") <= _ORDINARY_MEMBER_DEGREE, F.col("degree")).otherwise(0)
     members = _member_degrees(links).join(seeds.withColumnRenamed("member", "node"), "node")
+    labels_checksum, checksums = F.bit_xor(F.xxhash64("node", "label")), []
     with both_routes(links) as (to_groups, to_members):
-        for sweep in range(sweeps):
-            groups = _elect(to_groups, members, member_vote if sweep else opening_vote)
-            members = checkpoint(_elect(to_members, groups, group_vote))
+        while len(set(checksums)) == len(checksums):
+            groups = _elect(to_groups, members, member_vote if checksums else opening_vote)
+            members, checksum = checkpoint_observing(_elect(to_members, groups, group_vote), labels_checksum)
+            checksums.append(checksum)
     return members.select(F.col("node").alias("member"), "label")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.literals import look_up
 
-MAX_TAGS = 500
+HASHED_TERMS = 2048
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,19 @@ class LinearModel:
         return F.aggregate(tags, base, lambda total, tag: total + look_up(self.tag_effects, tag, default=0.0))
 
 
+def hashed_terms(tag: Column) -> Column:
+    """Two of a fixed number of terms for any tag. Tags that share one term are still told apart by the other."""
+    return F.array(*(F.pmod(F.xxhash64(F.lit(draw), tag), HASHED_TERMS).cast("string") for draw in (0, 1)))
+
+
 def fit_ridge(
     rows: DataFrame, target: str, numeric: Sequence[str], tags: str, penalty: float = 1.0
 ) -> LinearModel | None:
     """Minimise the squared errors plus `penalty` times the squared coefficients, the intercept's excepted.
 
-    `tags` is an array of distinct strings from a small vocabulary; each becomes a term that is 1 where it is present.
-    No value may be null, and terms are not rescaled. Without rows there is no model.
+    `tags` is an array of distinct strings; each becomes a term that is 1 where it is present. Tags from an open
+    vocabulary should first become `hashed_terms`. No value may be null, and terms are not rescaled. Without rows there
+    is no model.
     """
     factors = [F.lit(1.0), *(F.col(column) for column in (*numeric, target))]
     cells = list(combinations_with_replacement(range(len(factors)), 2))
@@ -51,13 +57,11 @@ def fit_ridge(
         .withColumn("second_tag", F.explode(tag_or_any))
         .groupBy("first_tag", "second_tag")
         .sum(*products)
-        .take((MAX_TAGS + 1) ** 2 + 1)
+        .collect()
     )
     if not sums:
         return None
     vocabulary = sorted({tag for row in sums for tag in row[:2] if tag is not None})
-    if len(vocabulary) > MAX_TAGS:
-        raise ValueError(f"More than {MAX_TAGS} different tags")
 
     # The terms in order: intercept, numeric columns, the target, then the tags.
     place = {tag: len(factors) + index for index, tag in enumerate(vocabulary)}

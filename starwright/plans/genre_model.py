@@ -17,9 +17,6 @@ logger = logging.getLogger(__name__)
 # A clue is trusted as if it had been seen on this many more titles that say nothing.
 _PRIOR_TITLES = 3
 
-# A clue says nothing for a genre that it went with less often than this.
-_TELLING_SHARE = 0.15
-
 # A title has several times as many credits as words in its name; this evens out the two kinds of clue.
 _WORD_WEIGHT = 4
 
@@ -27,13 +24,14 @@ _WORD = r"([\p{L}\p{M}]+)"
 
 
 def suggest_genre(
-    spark: SparkSession, input_dir: str, cutoff_year: int = 2015, metrics: str | None = None
+    spark: SparkSession, input_dir: str, cutoff_year: int = 2015, metrics: str | None = None, min_share: float = 0.15
 ) -> DataFrame:
     """Learn from the titles with a genre before `cutoff_year` to suggest one for every other title.
 
     A title's clues are its credits and the words of its name. Each clue backs the genres that it went with in the
-    past, by the square of that share, so that one telling clue outweighs several vague ones. The hit rate is logged
-    beside that of always suggesting the commonest genre, and stored in `metrics` if that path is given.
+    past, by the square of that share, so that one telling clue outweighs several vague ones. It does not back a genre
+    with a share below `min_share`, since many such clues would add up to the commonest genre; 0 lets all count. The hit
+    rate is logged beside that of always suggesting the commonest genre, and stored in `metrics` if that path is given.
     """
     star = export_star(spark, input_dir)
     has_genre = F.size("genres") > 0
@@ -44,7 +42,7 @@ def suggest_genre(
     genre_sizes = training.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count("*").alias("votes"))
     commonest = F.lit(genre_sizes.agg(_most_voted()).first()[0]).cast("string")
     elected = (
-        splittable_join(_clues(star, others), _genre_votes(_clues(star, training)), "clue")
+        splittable_join(_clues(star, others), _genre_votes(_clues(star, training), min_share), "clue")
         .groupBy("movie_id", "genre")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("movie_id")
@@ -84,7 +82,7 @@ def _clues(star: Star, titles: DataFrame) -> DataFrame:
     return as_clues(words, "word", _WORD_WEIGHT).unionByName(as_clues(credits, "person_id", 1))
 
 
-def _genre_votes(training_clues: DataFrame) -> DataFrame:
+def _genre_votes(training_clues: DataFrame, min_share: float) -> DataFrame:
     """The `votes` that each `clue` gives to each `genre`: whole numbers, so that their sums do not depend on order.
 
     Every occurrence of a clue has exactly one first genre, so counting those gives its total in the same pass.
@@ -95,6 +93,6 @@ def _genre_votes(training_clues: DataFrame) -> DataFrame:
         .groupBy("clue", "weight", "genre")
         .agg(F.count("*").alias("with_genre"), F.count_if(F.col("place") == 0).alias("with_genre_first"))
         .withColumn("occurrences", F.sum("with_genre_first").over(Window.partitionBy("clue")))
-        .where(share >= _TELLING_SHARE)
+        .where(share >= min_share)
         .select("clue", "genre", F.ceil(1e6 * F.col("weight") * share * share).alias("votes"))
     )

@@ -43,14 +43,14 @@ def collaboration_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return _name_clusters(connected_components(network.links), network, "component")
 
 
-def collaboration_communities(spark: SparkSession, input_dir: str, sweeps: int = 4) -> DataFrame:
+def collaboration_communities(spark: SparkSession, input_dir: str) -> DataFrame:
     """The circles of persons who mostly work with each other, named by their first id.
 
     There is one row per credited person, so the result can be joined to the credits as a further dimension.
     """
     network = CreditNetwork.of(export_star(spark, input_dir))
     seeds = network.persons.select("member", F.xxhash64("person_id").alias("label"))
-    labels = propagate_labels(network.links, seeds, sweeps)
+    labels = propagate_labels(network.links, seeds)
     return _name_clusters(labels.withColumnRenamed("label", "community"), network, "community")
 
 

@@ -10,7 +10,7 @@ from starwright.movies.star import export_star
 from starwright.operators.cube import Star
 from starwright.operators.frames import from_records
 from starwright.operators.joins import broadcast_if_small
-from starwright.operators.regression import MAX_TAGS, fit_ridge
+from starwright.operators.regression import fit_ridge, hashed_terms
 from starwright.session import run_concurrently
 from starwright.sources.parquet import store
 from starwright.sources.scratch import materialize, materialize_observing
@@ -94,13 +94,11 @@ def _year_and_length() -> dict[str, Column]:
 
 
 def _tags(star: Star, titles: DataFrame) -> DataFrame:
-    """Each title's kind and genre ids as `tags`. The model has a term for each of the most frequent ones."""
+    """Each title's kind and genre ids as hashed `tags`, so that the model's size is fixed however many there are."""
     kinds = titles.select("movie_id", F.concat(F.lit("kind:"), "title_type").alias("tag"))
     genres = star.table("bridge_movie_genres").select("movie_id", F.concat(F.lit("genre:"), "genre_id").alias("tag"))
-    tagged = kinds.unionByName(genres).dropna()
-    vocabulary = [row.tag for row in tagged.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(MAX_TAGS)]
-    known = tagged.where(F.col("tag").isin(vocabulary))
-    return known.groupBy("movie_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    terms = kinds.unionByName(genres).dropna().withColumn("term", F.explode(hashed_terms(F.col("tag"))))
+    return terms.groupBy("movie_id").agg(F.sort_array(F.collect_set("term")).alias("tags"))
 
 
 def _track_records(star: Star, titles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 # No result depends on these settings; they spread hot keys, cut overhead and keep stream state off the heap.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

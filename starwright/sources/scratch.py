@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """`checkpoint`, along with the number of rows."""
+    return checkpoint_observing(rows, F.count("*"))
+
+
+def checkpoint_observing(rows: DataFrame, metric: Column) -> tuple[DataFrame, int | None]:
+    """`checkpoint`, along with one aggregate of the rows."""
     observation = Observation()
-    return checkpoint(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]
+    return checkpoint(rows.observe(observation, metric.alias("value"))), observation.get["value"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -85,5 +91,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starwright-"))
+    # In local mode the one machine is the whole cluster.
+    own_folder = Path(tempfile.mkdtemp(prefix="starwright-")).as_uri()
+    file_system, target = files.locate(spark, own_folder)
+    file_system.deleteOnExit(target)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

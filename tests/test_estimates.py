@@ -1,12 +1,14 @@
 """The sketch-based jobs stay within their error bounds of the exact figures."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from starwright.movies.exports import EXPORTS
 from starwright.plans import genres, quality
+from tests.catalogs import crews_as_exports, write_exports
 from tests.comparing import assert_same_rows, connect, sql_rows
 
 
@@ -58,6 +60,16 @@ def test_busiest_people(spark, input_dir):
     assert_same_rows(quality.approx_busiest_people(spark, input_dir).collect(), sql_rows(input_dir, exact))
 
 
+def test_busiest_people_among_far_more_persons_than_the_sketch_holds(spark, tmp_path):
+    credits = {"hub": 6000, "just_in": 1000, "well_below": 700, **{f"p{n}": 1 for n in range(12_300)}}
+    crew = [person for person, count in credits.items() for _ in range(count)]
+    random.Random(0).shuffle(crew)
+    input_dir = write_exports(tmp_path, **crews_as_exports({"t": crew}))
+    estimates = dict(quality.approx_busiest_people(spark, input_dir, one_in=20).collect())
+    assert estimates.keys() == {"hub", "just_in"}
+    assert all(credits[person] <= estimate <= credits[person] + 250 for person, estimate in estimates.items())
+
+
 def is_blank(cell):
     return math.isnan(cell) if isinstance(cell, float) else cell in (None, "")
 

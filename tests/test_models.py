@@ -59,6 +59,15 @@ def test_held_out_ratings_and_votes_do_not_reach_the_predictions(spark, sample_d
     assert {row.movie_id: row.predicted_rating for row in after} == pytest.approx(before, abs=1e-9)
 
 
+def test_the_rarest_of_600_kinds_still_moves_a_prediction(spark, tmp_path):
+    movies = [title(f"m{n}", n, "2000", 5.0, title_type=f"kind{n % 600}") for n in range(1200)]
+    movies += [title("rare", 1200, "2000", 9.0, title_type="rarest")]
+    movies += [title(kind, 1201 + n, "2020", None, title_type=kind) for n, kind in enumerate(["rarest", "kind0"])]
+    predictions = rating_models.predict_rating(spark, write_exports(tmp_path, movies=movies))
+    predicted = dict(predictions.drop("actual_rating").collect())
+    assert predicted["rarest"] > predicted["kind0"] + 1
+
+
 def test_genre_suggestion_beats_the_commonest_genre_on_held_out_titles(spark, larger_sample_dir, tmp_path):
     suggestions = genre_model.suggest_genre(spark, larger_sample_dir, metrics=str(tmp_path)).collect()
     genres_of = dict(sql_rows(larger_sample_dir, "SELECT movie_id, list(genre_name) FROM title_genres GROUP BY ALL"))

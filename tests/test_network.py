@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.operators import graph, overlap
 from starwright.operators.components import connected_components
@@ -99,6 +100,14 @@ def test_planted_circles_are_found_despite_a_hub_and_a_huge_title(spark, tmp_pat
     assert {row.community_id: row.community_size for row in rows} == Counter(community_of.values())
 
 
+def test_labels_keep_spreading_until_none_changes(spark):
+    # In a chain every vote is a tie, so the label that wins ties advances by one member in each sweep.
+    links = spark.createDataFrame([(n, n + step) for n in range(9) for step in (0, 1)], "group long, member long")
+    labels = [row.id for row in spark.range(10).orderBy(F.xxhash64("id").desc()).collect()]
+    seeds = spark.createDataFrame(list(zip([1, 0, *range(2, 10)], labels)), "member long, label long")
+    assert {row.label for row in graph.propagate_labels(links, seeds).collect()} == {labels[0]}
+
+
 @pytest.mark.parametrize(("common_frequency", "tile_size"), [(1, 1_000), (6, 8)])
 @pytest.mark.parametrize("job", [network.frequent_collaborators, network.titles_with_shared_crew])
 def test_pairs_are_exact_whatever_is_deferred_or_tiled(spark, tmp_path, monkeypatch, job, common_frequency, tile_size):
