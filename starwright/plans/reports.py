@@ -28,6 +28,13 @@ WELL_VOTED_BY_TYPE_AND_GENRE = """
     HAVING count(*) >= 3
 """
 
+FACTS_WITH_TITLE_AND_DATE = """
+    SELECT *, NULL AS note
+    FROM fact_movie_data AS fact
+    JOIN dim_movie ON fact.movie_id = dim_movie.movie_id
+    JOIN dim_date ON fact.date_key = dim_date.date_key
+"""
+
 _BATCH_SCHEMA = "task int, group_value string, average_rating double, average_runtime bigint"
 
 
@@ -129,3 +136,18 @@ def sql_analysis(
     """Answer Spark SQL text over the nine star tables and the `titles` view, and write the result as CSV."""
     result = open_star(spark, input_dir, database, location).sql(query)
     return publish_csv(result, output or scratch_path(spark, "analysis"))
+
+
+def export_sql_result(
+    spark: SparkSession,
+    input_dir: str | None,
+    query: str = FACTS_WITH_TITLE_AND_DATE,
+    output: str | None = None,
+    database: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Export whatever a query returns as CSV, at full size: by default every dated fact with all its title's columns.
+
+    A name that repeats is numbered, as in `movie_id_2`, and a column of a type that CSV lacks is written as text.
+    """
+    return sql_analysis(spark, input_dir, query, output, database, location)

@@ -1,13 +1,20 @@
 """Header CSV: UTF-8, commas, inner quotes doubled, backslashes as ordinary characters, flags as True and False."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructField, StructType
+from pyspark.sql import types as T
 
-from starwright.operators.numbering import number_file_rows, with_file_split
+from starwright.operators.joins import broadcast_if_small
+from starwright.operators.numbering import FILE_PATH, number_by_position, number_file_rows, with_file_split
 from starwright.sources import files
+from starwright.sources.csv_records import has_odd_quotes, read_records
+from starwright.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": True,
@@ -17,13 +24,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITTEN_AS_JSON = (ArrayType, MapType, StructType)
+_WRITTEN_AS_THEY_ARE = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_WRITTEN_AS_JSON = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, replacing earlier output. Sorted rows stay sorted across the numbered files."""
+    """Write a folder of CSV files, replacing earlier output. Sorted rows stay sorted across the numbered files.
+
+    A repeated column name gets a number, as in `id_2`. Nested values are written as JSON, binary ones in Base64, and
+    those of other types that CSV lacks as plain text.
+    """
     files.check_replaceable(rows.sparkSession, path)
+    rows = rows.toDF(*_unique_names(rows.columns))
     cells = [_to_cell(field) for field in rows.schema]
     if len(cells) == 1:
         # A lone null would make a blank line, which readers skip; empty text is written in quotes.
@@ -39,14 +52,21 @@ def read_csv_text(spark: SparkSession, path: str, columns: Collection[str], posi
     `starwright.sources.csv_lines` reads files that do not. `position` names an extra column that numbers the rows
     1..N in file order.
 
-    A file can be split among tasks only if no cell holds a line break. Such a cell leaves a line with an odd number
-    of quotes, which a quick scan looks for first.
+    Spark's reader can split a file among tasks only if no cell holds a line break. Such a cell leaves a line with an
+    odd number of quotes, which a quick scan looks for first. If there is one, the records are rebuilt from their lines.
     """
-    unbalanced_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return _read_cells(spark, path, columns, position, multi_line=not unbalanced_lines.isEmpty())
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, position: str | None = None) -> DataFrame:
+    if spark.read.text(path).where(has_odd_quotes(F.col("value"))).isEmpty():
+        return _read_cells(spark, path, columns, position, multi_line=False)
+    if (records := read_records(spark, path)) is None:
+        logger.warning("%s is not standard CSV, so each of its files is read by one task", path)
+        return _read_cells(spark, path, columns, position, multi_line=True)
+    header = _scan(spark, path, multi_line=True).columns
+    parsed = _parse_records(records, header, path)
+    cells = [F.col("cells")[source].alias(name) for name, source in _bind(columns, header, path).items()]
+    return number_by_position(parsed, "line", position).select(*cells, position) if position else parsed.select(*cells)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, position: str | None = None) -> DataFrame:
     """What `write_csv` wrote, bound by column name and with the declared types. Each part is read by one task."""
     text = _read_cells(spark, path, schema.names, position, multi_line=True)
     typed = [_from_cell(field).alias(field.name) for field in schema]
@@ -56,7 +76,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, position: str |
 def publish_csv(rows: DataFrame, path: str, position: str | None = None) -> DataFrame:
     """Write `rows` as CSV and return what a reader of these files gets."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema, position)
+    return read_csv(rows.sparkSession, path, rows.toDF(*_unique_names(rows.columns)).schema, position)
 
 
 def bare_name(name: str) -> str:
@@ -67,28 +87,65 @@ def bare_name(name: str) -> str:
 def _read_cells(
     spark: SparkSession, path: str, columns: Collection[str], position: str | None, multi_line: bool
 ) -> DataFrame:
-    scan = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
-    header = {bare_name(name): name for name in scan.columns}
-    missing = [column for column in columns if bare_name(column) not in header]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(scan.columns)}")
-    cells = [_column(name if name in scan.columns else header[bare_name(name)]).alias(name) for name in columns]
+    scan = _scan(spark, path, multi_line)
+    cells = [_column(source).alias(name) for name, source in _bind(columns, scan.columns, path).items()]
     if position is None:
         return scan.select(*cells)
     return number_file_rows(with_file_split(scan, cells), position).select(*map(_column, columns), position)
 
 
-def _to_cell(field: StructField) -> Column:
-    value = _column(field.name)
-    if isinstance(field.dataType, BooleanType):
-        return F.when(value, "True").when(~value, "False")
-    return F.to_json(value) if isinstance(field.dataType, _WRITTEN_AS_JSON) else value
+def _scan(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def _from_cell(field: StructField) -> Column:
-    if isinstance(field.dataType, _WRITTEN_AS_JSON):
-        return F.from_json(_column(field.name), field.dataType)
-    return _column(field.name).cast(field.dataType)
+def _bind(columns: Collection[str], header: Sequence[str], path: str) -> dict[str, str]:
+    """The name in the header for each wanted column."""
+    by_bare_name = {bare_name(name): name for name in header}
+    missing = [column for column in columns if bare_name(column) not in by_bare_name]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(header)}")
+    return {column: column if column in header else by_bare_name[bare_name(column)] for column in columns}
+
+
+def _parse_records(records: DataFrame, header: Sequence[str], path: str) -> DataFrame:
+    """The `line` and the `cells` of every record but the first of each file, which must all be the same header."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in header]).toDDL()
+    parsed = records.withColumn("cells", F.from_csv("record", schema, {**_DIALECT, "mode": "FAILFAST"}))
+    first_lines = broadcast_if_small(materialize(records.groupBy(FILE_PATH).agg(F.min("line").alias("line"))))
+    if parsed.join(first_lines, "line", "left_semi").select("cells").distinct().count() > 1:
+        raise ValueError(f"The files in {path} have different headers")
+    return parsed.join(first_lines, "line", "left_anti").select("line", "cells")
+
+
+def _unique_names(names: Sequence[str]) -> list[str]:
+    """Spark compares column names without case, so these differ even then."""
+    given, unique = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in unique:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other.lower() not in given | unique.keys())
+        unique[name.lower()] = name
+    return list(unique.values())
+
+
+def _to_cell(field: T.StructField) -> Column:
+    value, kind = _column(field.name), field.dataType
+    if isinstance(kind, _WRITTEN_AS_THEY_ARE):
+        return value
+    if isinstance(kind, T.BooleanType):
+        return F.when(value, "True").when(~value, "False")
+    if isinstance(kind, T.BinaryType):
+        return F.replace(F.base64(value), F.lit("\r\n"))
+    return F.to_json(value) if isinstance(kind, _WRITTEN_AS_JSON) else value.cast("string")
+
+
+def _from_cell(field: T.StructField) -> Column:
+    cell, kind = _column(field.name), field.dataType
+    if isinstance(kind, (*_WRITTEN_AS_THEY_ARE, T.BooleanType)):
+        return cell.cast(kind)
+    if isinstance(kind, T.BinaryType):
+        return F.unbase64(cell)
+    return F.from_json(cell, kind) if isinstance(kind, _WRITTEN_AS_JSON) else cell
 
 
 def _column(name: str) -> Column:

@@ -22,7 +22,7 @@ SKIPPED = "skipped"
 
 # Possessive quantifiers keep matching linear, however long or broken a line is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+WELL_QUOTED_RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _split_fields(line: Column) -> Column:
     return (
         F.when(line == "", None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote))
+        .when(line.rlike(WELL_QUOTED_RECORD), F.transform(quoted_fields, _unquote))
     )
 
 

@@ -41,14 +41,39 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, ""b""', True), ("a\nb", False)])
-def test_large_file_is_split_unless_cells_hold_line_breaks(spark, tmp_path, configure, note, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    folder = write_files(tmp_path, {"big.csv": "n,note\n" + "".join(f'{n},"{note}"\n' for n in range(1, 500))})
-    tasks = read_csv_text(spark, folder, ["n"]).selectExpr("spark_partition_id()").distinct().count()
-    assert (tasks > 1) == is_split
-    numbered = read_csv_text(spark, folder, ["n", "note"], "position").collect()
-    assert_same_rows(numbered, [(str(n), note.replace('""', '"'), n) for n in range(1, 500)])
+def test_repeated_names_and_types_that_csv_lacks_are_written_and_read_back(spark, tmp_path):
+    query = """
+        SELECT 1 AS id, 2 AS ID, 3 AS id_2, NULL AS note, unhex(repeat('00FF', 50)) AS blob, array(NULL) AS nulls,
+               INTERVAL 2 DAYS AS span
+    """
+    written = publish_csv(spark.sql(query), str(tmp_path))
+    assert written_rows(tmp_path)[0] == written.columns == ["id", "ID_3", "id_2", "note", "blob", "nulls", "span"]
+    assert written.collect() == [(1, 2, 3, None, b"\x00\xff" * 50, [None], "INTERVAL '2' DAY")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("notes", [['a, "b"'], ["a\nb", "#", '"\r\n\r\n",\\', "\r", " x ", "line\n" * 400, "\U0001f600\n"]])
+def test_large_file_is_split_whatever_its_cells_hold(spark, tmp_path, configure, caplog, notes, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1501", "spark.sql.files.openCostInBytes": "1"})
+    rows, text = [(str(n), notes[n % len(notes)] if n % 9 == 0 else "plain", n) for n in range(1, 500)], io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("n", "note", "unused"), *rows])
+    folder = write_files(tmp_path, {"big.csv": text.getvalue()})
+    assert read_csv_text(spark, folder, ["n"]).selectExpr("spark_partition_id()").distinct().count() > 2
+    assert_same_rows(read_csv_text(spark, folder, ["n", "note"], "position").collect(), rows)
+    assert "one task" not in caplog.text
+
+
+@pytest.mark.parametrize("notes", [['5" disk', "x"], ['5" disk', "x", '8" disk']])
+def test_stray_quotes_do_not_join_records(spark, tmp_path, notes):
+    folder = write_files(tmp_path, {"a.csv": "n,note\n" + "".join(f"1,{note}\n" for note in notes)})
+    assert [row.note for row in read_csv_text(spark, folder, ["note"]).collect()] == notes
+
+
+def test_files_with_line_breaks_are_numbered_in_order_and_must_share_a_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": 'a,b\n"x\ny",1\n\n', "2.csv": '"a",b\n,2'})
+    assert sorted(read_csv_text(spark, folder, ["b", "a"], "position").collect()) == [("1", "x\ny", 1), ("2", None, 2)]
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv_text(spark, write_files(tmp_path, {"3.csv": "b,a\n"}), ["a"])
 
 
 def test_missing_column_is_named(spark, tiny_csv_dir):
