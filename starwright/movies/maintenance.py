@@ -1,12 +1,14 @@
 """Keeping the stored title dimension, fact and calendar up to date as titles arrive and change."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.movies.star import WAREHOUSE_NAMES, YEAR_EXTENSION, StarBuilder, calendar, title_updates
+from starwright.movies.star import WAREHOUSE_NAMES, YEAR_EXTENSION, StarBuilder, calendar, title_updates, warehouse_star
 from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, TITLES
 from starwright.operators.changes import LatestChanges, earliest_per_key, overlay
-from starwright.operators.constraints import NULL_KEY
+from starwright.operators.constraints import BAD_VALUE, NULL_KEY
 from starwright.operators.joins import splittable_join
 from starwright.operators.numbering import number_in_order
 from starwright.schema import Table
@@ -17,17 +19,31 @@ _ARRIVAL_ORDER = ("received_at", "update_id")
 
 
 def seed_titles(warehouse: Warehouse, input_dir: str) -> None:
-    """Fill the calendar, title dimension and fact from the exports, unchecked. Tables that have rows are left alone."""
+    """`seed_tables` for the calendar, the title dimension and the fact."""
+    seed_tables(warehouse, input_dir, (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA))
+
+
+def seed_tables(warehouse: Warehouse, input_dir: str, tables: Iterable[Table]) -> None:
+    """Fill tables from the exports, unchecked. Those that have been written before are left alone."""
     builder = StarBuilder(warehouse.spark, input_dir)
-    empty = [table for table in (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA) if warehouse.is_empty(table)]
-    warehouse.replace({table: builder.build(table) for table in empty})
+    warehouse.replace({table: builder.build(table) for table in tables if not warehouse.was_written(table)})
+
+
+def append_late_titles(warehouse: Warehouse, updates: DataFrame, offered: DataFrame, delivery_id: str) -> None:
+    """`append_titles` under the value checks of a load, for titles that were not among those `offered` to it."""
+    delivered = updates.withColumnRenamed("tconst", "movie_id")
+    late = splittable_join(delivered, offered.select("movie_id"), "movie_id", "left_anti")
+    is_bad = TITLES.has_bad_value(late)
+    refused = late.where(is_bad).withColumns({"status": F.lit(BAD_VALUE), "copies": F.lit(1)})
+    warehouse.set_aside(TITLES, refused, f"{delivery_id}_values")
+    append_titles(warehouse, late.where(~is_bad).withColumnRenamed("movie_id", "tconst"), f"{delivery_id}_late")
 
 
 def append_titles(warehouse: Warehouse, updates: DataFrame, delivery_id: str) -> DataFrame:
     """Append the first update received for each unknown title, and return the new facts as stored.
 
-    All other rows go to the quarantine of `titles`. The fact is written last and decides which titles are known, so
-    a run that stopped halfway is completed by the next.
+    All other rows go to the quarantine of `titles`, once per delivery. The fact is written last and decides which
+    titles are known, so a run that stopped halfway is completed by the next.
     """
     last_fact_id = _last_fact_id(warehouse)
     first = earliest_per_key(title_updates(updates), "movie_id", _ARRIVAL_ORDER)
@@ -37,9 +53,13 @@ def append_titles(warehouse: Warehouse, updates: DataFrame, delivery_id: str) ->
     def append_missing(table: Table, rows: DataFrame) -> None:
         warehouse.append(table, rows.join(warehouse.read(table).select(*table.key), list(table.key), "left_anti"))
 
+    def set_others_aside() -> None:
+        if not warehouse.has_set_aside(TITLES, delivery_id):
+            warehouse.set_aside(TITLES, _refused_updates(updates, new), delivery_id)
+
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.set_aside(TITLES, _refused_updates(updates, new), f"{delivery_id}_after_{last_fact_id}"),
+        set_others_aside,
         lambda: append_missing(DIM_DATE, _calendar_covering(warehouse, new)),
         lambda: append_missing(DIM_MOVIE, new),
     )
@@ -51,11 +71,15 @@ def merge_titles(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Let each title's newest change replace or add its rows, and return the newest change of every title so far.
 
     Changes are first merged into a journal, so one that arrives in a later run cannot undo a newer one. Known titles
-    keep their `fact_id`; new ones continue the numbering.
+    keep their `fact_id`; new ones continue the numbering. If the tables already agree with the journal, nothing is
+    written.
     """
     journal = LatestChanges(warehouse.spark, warehouse.path("title_changes"), "movie_id")
     journal.merge(title_updates(updates))
     changed = journal.read()
+    stored = warehouse_star(warehouse).table(TITLES.name)
+    if changed.join(stored, [changed[name].eqNullSafe(stored[name]) for name in TITLES.columns], "left_anti").isEmpty():
+        return changed
     facts = warehouse.read(FACT_MOVIE_DATA)
     fact_ids = facts.select("movie_id", "fact_id")
     changed_facts = changed.select("movie_id", F.col("start_year").alias("date_key"), "average_rating", "num_votes")

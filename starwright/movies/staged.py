@@ -27,10 +27,11 @@ class StagedBatch:
     load_id: str
 
 
-def open_batch(spark: SparkSession, input_dir: str) -> StagedBatch:
+def open_batch(spark: SparkSession, input_dir: str, partial: bool = False) -> StagedBatch:
     """The star tables staged in a folder, as `dim_movie.csv`, `DimMovie.csv` or `dim_movie.parquet`.
 
-    A folder without any is taken to hold raw exports, which are then reshaped on the fly.
+    A folder without any is taken to hold raw exports, which are then reshaped on the fly. One with only some of the
+    nine is an error, unless a `partial` batch is asked for.
     """
     present = {bare_name(name): f"{input_dir}/{name}" for name in files.list_names(spark, input_dir)}
     paths = {
@@ -41,6 +42,9 @@ def open_batch(spark: SparkSession, input_dir: str) -> StagedBatch:
     }
     if not paths:
         return stage_exports(spark, input_dir)
+    missing = [table.name for table in STAR_TABLES if table not in paths]
+    if missing and not partial:
+        raise FileNotFoundError(f"{input_dir} lacks {', '.join(missing)}; ask for a partial load to go on without")
 
     def read(table: Table) -> DataFrame:
         if paths[table].endswith(".parquet"):

@@ -2,9 +2,10 @@
 
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.model import StarModel
 from starwright.movies import exports, tables
 from starwright.movies.model import EXPORT_MODEL, WAREHOUSE_MODEL
 from starwright.operators.cube import Star
@@ -48,15 +49,20 @@ class StarBuilder:
             rows = number_by_position(dated, exports.SOURCE_POSITION, "fact_id")
         return rows.select(*table.columns)
 
-    def build(self, table: Table) -> DataFrame:
-        """The table with its declared types; missing and unreadable cells are null."""
-        return table.conform(self.draft(table))
+    def build(self, table: Table, prefilter: Column | None = None) -> DataFrame:
+        """The table with its declared types; missing and unreadable cells are null. `prefilter` sees them as exported."""
+        draft = self.draft(table)
+        return table.conform(draft if prefilter is None else draft.where(prefilter))
 
 
-def export_star(spark: SparkSession, input_dir: str) -> Star:
+def export_star(spark: SparkSession, input_dir: str, model: StarModel = EXPORT_MODEL) -> Star:
     """The star of all exported rows, computed on demand and with no load in between."""
     builder = StarBuilder(spark, input_dir)
-    return Star(EXPORT_MODEL, cache(lambda name: builder.build(tables.table_named(name))), tables.TABLE_NAMES)
+
+    def build(name: str, prefilter: Column | None = None) -> DataFrame:
+        return builder.build(tables.table_named(name), prefilter)
+
+    return Star(model, cache(build), tables.TABLE_NAMES, prefiltered=build)
 
 
 def warehouse_star(warehouse: Warehouse) -> Star:
@@ -68,7 +74,8 @@ def warehouse_star(warehouse: Warehouse) -> Star:
         joined = warehouse.read(tables.DIM_MOVIE).join(warehouse.read(tables.FACT_MOVIE_DATA), "movie_id")
         return joined.select(*tables.TITLES.columns)
 
-    return Star(WAREHOUSE_MODEL, read, tables.TABLE_NAMES)
+    is_bucketed = warehouse.was_written(tables.FACT_MOVIE_DATA) and warehouse.buckets(tables.FACT_MOVIE_DATA)
+    return Star(WAREHOUSE_MODEL, read, tables.TABLE_NAMES, bucket_key="movie_id" if is_bucketed else None)
 
 
 def open_star(spark: SparkSession, input_dir: str | None, database: str | None, location: str | None = None) -> Star:

@@ -39,32 +39,49 @@ class LatestChanges:
     """A stored table of the latest change of each key.
 
     A merge writes only the keys of its own batch, and reading resolves them. Every so often a merge writes the whole
-    table instead, so that a read never has more than a few batches to resolve. Merging a batch twice is harmless.
+    table instead, in key order, so that a read never has more than a few batches to resolve. Merging a batch again
+    writes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str | list[str], order: Sequence[str] = CHANGE_ORDER
+    ) -> None:
         self._spark = spark
-        self._key = key
+        self._key = [key] if isinstance(key, str) else key
+        self._order = order
         self._versions = Versions(spark, folder)
 
     def merge(self, changes: DataFrame) -> None:
-        version = self._versions.upcoming()
-        self.write(latest_per_key(changes, self._key), version)
+        version, latest = self._versions.upcoming(), self._latest(changes)
+        if version:
+            latest, count = self.newer_than(latest, self._scan(version - 1))
+            if not count:
+                return
+        self.write(latest, version)
         self._versions.publish(version)
 
+    def newer_than(self, latest: DataFrame, applied: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of `latest` that no row of `applied` repeats or outdates, and their number."""
+        key, stamp = F.struct(*self._key), F.struct(*self._order)
+        stamps = applied.select(key.alias("_key"), stamp.alias("_applied"))
+        newer = latest.join(stamps, [key == F.col("_key"), stamp <= F.col("_applied")], "left_anti")
+        newer, seen = materialize_observing(newer, "changes", rows=F.count("*"))
+        return newer, seen["rows"]
+
     def write(self, latest: DataFrame, version: int) -> None:
         """Write a batch with one row per key as `version`, for callers that publish it along with other data."""
         if version and version % _VERSIONS_PER_SNAPSHOT == 0:
-            latest = latest_per_key(self._scan(version - 1).unionByName(latest), self._key)
+            latest = self._latest(self._scan(version - 1).unionByName(latest)).orderBy(*self._key)
         latest.write.mode("overwrite").parquet(self._versions.path(version))
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest published one; with `keys`, only their rows."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest published one. A filter on the key reaches the files."""
         version = self._versions.require_latest() if version is None else version
         rows = self._scan(version)
-        if keys is not None:
-            rows = rows.join(keys.select(self._key), self._key, "left_semi")
-        return rows if version % _VERSIONS_PER_SNAPSHOT == 0 else latest_per_key(rows, self._key)
+        return rows if version % _VERSIONS_PER_SNAPSHOT == 0 else self._latest(rows)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._order)
 
     def _scan(self, version: int) -> DataFrame:
         snapshot = version - version % _VERSIONS_PER_SNAPSHOT
@@ -98,21 +115,26 @@ class MaintainedCube:
         return self._versions.read().select(*self._dimensions, *values(self._measures))
 
     def apply(self, changes: DataFrame) -> None:
-        """Take in changes that have the fact's columns and those of `CHANGE_ORDER`."""
-        current = self._versions.latest()
+        """Take in changes that have the fact's columns and those of `CHANGE_ORDER`.
+
+        Facts, links and earlier changes are read only within the range of the batch's keys.
+        """
+        current, key = self._versions.latest(), F.col(self._key)
         newest = latest_per_key(changes.select(*self._facts.columns, *CHANGE_ORDER), self._key)
-        applied = self._applied.read(current - 1, keys=changes) if current else newest.limit(0)
-        stamp = F.struct(*CHANGE_ORDER)
-        compared = newest.join(applied.select(self._key, stamp.alias("_applied")), self._key, "left")
-        newer = compared.where(F.col("_applied").isNull() | (stamp > F.col("_applied"))).drop("_applied")
-        newer, seen = materialize_observing(newer, "changes", rows=F.count("*"))
-        if not seen["rows"]:
+        newer, seen = materialize_observing(newest, "changes", rows=F.count("*"), least=F.min(key), greatest=F.max(key))
+        in_range, count = key.between(seen["least"], seen["greatest"]), seen["rows"]
+        star = self._star.within(self._key, seen["least"], seen["greatest"])
+        replaced = star.table(star.model.fact).select(*self._facts.columns)
+        if current:
+            applied = self._applied.read(current - 1).where(in_range).join(newer, self._key, "left_semi")
+            (newer, count), replaced = self._applied.newer_than(newer, applied), overlay(replaced, applied, self._key)
+        if not count:
             return
 
-        replaced = overlay(self._facts, applied, self._key).join(newer.select(self._key), self._key, "left_semi")
+        replaced = replaced.join(newer.select(self._key), self._key, "left_semi")
         signed = union_all([newer.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
         by_sign = [*self._dimensions, Dimension("sign", self._star.model.fact)]
-        moved = self._star.with_fact(signed).cells(by_sign, self._stored_measures)
+        moved = star.with_fact(signed).cells(by_sign, self._stored_measures)
         difference = weigh(moved, F.col("sign"), self._stored_measures).drop("sign")
         cells = add_up(self._versions.read().unionByName(difference), self._dimensions, self._stored_measures)
         self._applied.write(newer, current)

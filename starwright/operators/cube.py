@@ -8,8 +8,10 @@ before any further join, and the fan-outs of two bridges are never formed togeth
 import re
 import threading
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from starwright.functions.cells import blank_to_null
 from starwright.functions.measures import Measure, part_names, row_parts, summed_parts, values
 from starwright.model import Dimension, Join, StarModel
-from starwright.operators.joins import splittable_join
+from starwright.operators.joins import join_to_buckets, splittable_join
 from starwright.sources.scratch import materialize
 
 # Temporary views belong to the whole session, so one query at a time binds its names.
@@ -26,11 +28,18 @@ _VIEW_LOCK = threading.Lock()
 
 @dataclass(frozen=True)
 class Star:
-    """A model together with `table`, which gives the DataFrame for a table of the model or one of `other_tables`."""
+    """A model together with `table`, which gives the DataFrame for a table of the model or one of `other_tables`.
+
+    Where tables are converted as they are read, a filter on them cannot reach the files. `prefiltered` then gives a
+    table with a condition applied to its cells before the conversion. `bucket_key` is a key that the fact is stored in
+    buckets of.
+    """
 
     model: StarModel
     table: Callable[[str], DataFrame]
     other_tables: tuple[str, ...] = ()
+    prefiltered: Callable[[str, Column], DataFrame] | None = None
+    bucket_key: str | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, model: StarModel, folder: str) -> "Star":
@@ -39,7 +48,25 @@ class Star:
 
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same star around other fact rows, such as a filtered or a changed set."""
-        return replace(self, table=lambda name: fact if name == self.model.fact else self.table(name))
+        return replace(self.with_tables({self.model.fact: fact}), bucket_key=None)
+
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
+        """The same star with some tables added or exchanged."""
+        return replace(
+            self,
+            table=lambda name: tables[name] if name in tables else self.table(name),
+            prefiltered=lambda name, wanted: tables[name].where(wanted) if name in tables else self._where(name, wanted),
+        )
+
+    def within(self, key: str, least: object, greatest: object) -> "Star":
+        """The star of the facts with `key` in a range. Their scan and those of the tables joined by it skip the rest."""
+        joined = {join.table: join.key for join in self.model.joins if _key_name(join) == f"_{self.model.fact}__{key}"}
+        columns = {self.model.fact: key, **joined}
+
+        def narrowed(name: str, wanted: Column) -> DataFrame:
+            return self._where(name, wanted & F.col(columns[name]).between(least, greatest) if name in columns else wanted)
+
+        return replace(self, table=lambda name: narrowed(name, F.lit(True)), prefiltered=narrowed)
 
     def sql(self, query: str) -> DataFrame:
         """Answer Spark SQL text. The star's tables that it names become temporary views of the session."""
@@ -68,10 +95,11 @@ class Star:
         measures = self.model.measures
         routes = {dimension: self.model.route_to([dimension]) for dimension in self.model.dimensions}
         first_joins = Counter(route[0] for route in routes.values() if route)
-        shared = {}
+        # A row that lacks the key for one of these cubes may still count in another.
+        unfiltered, shared = replace(self, prefiltered=lambda name, _: self.table(name)), {}
         for join in (join for join, uses in first_joins.items() if uses > 1):
             behind = [dimension for dimension, route in routes.items() if join in route]
-            rows = self._join(self._select(self.model.fact, behind, row_parts(measures)), join, behind)
+            rows = unfiltered._join(unfiltered._select(self.model.fact, behind, row_parts(measures)), join, behind)
             if join.kind == "bridge":
                 rows = _compact(rows, self.model.route_to(behind)[1:], behind, measures)
             shared[join] = materialize(rows, join.table)
@@ -106,14 +134,26 @@ class Star:
     def _join(self, rows: DataFrame, join: Join, dimensions: list[Dimension]) -> DataFrame:
         key = _key_name(join)
         other = self._select(join.table, dimensions, [F.col(join.key).alias(key)])
-        return splittable_join(rows, other, key) if join.kind == "bridge" else rows.join(other, key)
+        if join.kind != "bridge":
+            return rows.join(other, key)
+        first_bridge = next(each for each in self.model.route_to(dimensions) if each.kind == "bridge")
+        if join == first_bridge and (join.parent, join.parent_column) == (self.model.fact, self.bucket_key):
+            return join_to_buckets(rows, other, key)
+        return splittable_join(rows, other, key)
 
     def _select(self, table: str, dimensions: list[Dimension], extra: Sequence[str | Column]) -> DataFrame:
         """What `table` contributes: its own dimensions, and the keys that lead on to the others."""
         route = self.model.route_to(dimensions)
         sources = {_key_name(join): join.parent_column for join in route if join.parent == table}
         sources |= {each.name: each.source for each in dimensions if each.table == table}
-        return self.table(table).select(*extra, *(F.col(source).alias(name) for name, source in sources.items()))
+        needed = [join.parent_column for join in route if join.parent == table]
+        needed += [join.key for join in route if join.table == table]
+        needed += [each.source for each in dimensions if each.table == table and each.required]
+        rows = self._where(table, reduce(and_, map(F.isnotnull, needed))) if needed else self.table(table)
+        return rows.select(*extra, *(F.col(source).alias(name) for name, source in sources.items()))
+
+    def _where(self, table: str, wanted: Column) -> DataFrame:
+        return self.prefiltered(table, wanted) if self.prefiltered else self.table(table).where(wanted)
 
 
 def add_up(cells: DataFrame, by: Sequence[str | Column], measures: Sequence[Measure]) -> DataFrame:

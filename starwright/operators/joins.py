@@ -42,6 +42,16 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: Sequence,
     return dealt.join(copied, [key, "_salt"]).drop("_salt")
 
 
+def join_to_buckets(bucketed: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """An inner join that leaves rows stored in buckets of their unique `key` where they are.
+
+    Spark cannot split a bucket, so the links of the likely hot keys are joined apart, to just those keys' rows.
+    """
+    is_hot = F.col(key).isin(likely_hot_keys(links, key))
+    hot = splittable_join(bucketed.where(is_hot), links.where(is_hot), key)
+    return bucketed.join(links.where(~is_hot), key).unionByName(hot)
+
+
 def likely_hot_keys(rows: DataFrame, key: str) -> list:
     """The few most frequent values of `key` in a sample, as a hint for `salted_join`."""
     counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()

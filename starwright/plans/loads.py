@@ -13,7 +13,7 @@ from starwright.movies.exports import (
     read_updates,
     updates_path,
 )
-from starwright.movies.maintenance import append_titles
+from starwright.movies.maintenance import append_late_titles
 from starwright.movies.model import AVERAGE_RATING, LINK_COUNT
 from starwright.movies.staged import open_batch, stage_exports
 from starwright.movies.star import WAREHOUSE_NAMES, StarBuilder, warehouse_star
@@ -30,13 +30,19 @@ from starwright.sources.warehouse import Warehouse
 
 
 def load_warehouse(
-    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None, rebuild: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    database: str | None = None,
+    location: str | None = None,
+    rebuild: bool = False,
+    partial: bool = False,
 ) -> DataFrame:
     """Load staged star tables or raw exports, setting bad rows aside, and account for every row read.
 
     Run again on the same files, it finishes the tables that are not done yet. `rebuild` drops the database first.
+    With `partial`, the folder need not hold all nine tables.
     """
-    batch = open_batch(spark, input_dir)
+    batch = open_batch(spark, input_dir, partial)
     warehouse = Warehouse.open(spark, database, location)
     if rebuild:
         warehouse.drop()
@@ -44,10 +50,10 @@ def load_warehouse(
 
 
 def load_warehouse_strict(
-    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None
+    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None, partial: bool = False
 ) -> DataFrame:
     """Load each star table whole or not at all, as a database with enforced constraints would, and say why not."""
-    return load_tables_strictly(Warehouse.open(spark, database, location), open_batch(spark, input_dir).tables)
+    return load_tables_strictly(Warehouse.open(spark, database, location), open_batch(spark, input_dir, partial).tables)
 
 
 def load_table(
@@ -94,12 +100,14 @@ def load_late_titles(
 ) -> DataFrame:
     """Append the titles that arrived after their links and credits, and recover those rows from the quarantine.
 
-    The exports are loaded first, unless that has been done. Returns the number of rows recovered per bridge.
+    The exports are loaded first, unless that has been done. A title is late if the exports lack it, and it takes its
+    first update that passes the value checks. Returns the number of rows recovered per bridge.
     """
     warehouse = Warehouse.open(spark, database, location)
     batch = open_batch(spark, input_dir)
     load_tables(warehouse, batch.tables, batch.load_id)
-    append_titles(warehouse, read_updates(spark, input_dir), files.fingerprint(spark, [updates_path(input_dir)]))
+    delivery_id = files.fingerprint(spark, [updates_path(input_dir)])
+    append_late_titles(warehouse, read_updates(spark, input_dir), batch.tables[DIM_MOVIE], delivery_id)
     bridges = (BRIDGE_MOVIE_GENRES, BRIDGE_MOVIE_PRINCIPALS)
     recovered = map_concurrently(spark, lambda table: retry_orphans(warehouse, table), bridges)
     records = [{"table_name": table.name, "rows_recovered": rows} for table, rows in recovered.items()]

@@ -13,12 +13,19 @@ from starwright.sources.scratch import scratch_path
 
 
 def build_star(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, year_extension: int = YEAR_EXTENSION
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    year_extension: int = YEAR_EXTENSION,
+    keep_cells: bool = False,
 ) -> DataFrame:
-    """Stage the nine star tables as `<table>.csv`, and count the rows and null cells of each as read back."""
+    """Stage the nine star tables as `<table>.csv`, and count the rows and null cells of each as read back.
+
+    Unreadable years and minutes become null. With `keep_cells` they stay as exported, so that a load can refuse them.
+    """
     output_dir = output_dir or scratch_path(spark, "star")
     builder = StarBuilder(spark, input_dir, year_extension)
-    built = {table: builder.build(table) for table in tables.STAR_TABLES}
+    built = {table: builder.draft(table) if keep_cells else builder.build(table) for table in tables.STAR_TABLES}
 
     def stage(table: Table) -> DataFrame:
         staged = publish_csv(built[table], f"{output_dir}/{table.name}.csv")

@@ -35,8 +35,13 @@ class Versions:
     def path(self, version: int) -> str:
         return f"{self._folder}/v{version}"
 
-    def publish(self, version: int) -> None:
-        files.create_text(self._spark, self._marker(version))
+    def publish(self, version: int, note: str = "") -> None:
+        files.create_text(self._spark, self._marker(version), note)
+
+    def latest_note(self) -> str | None:
+        """The text that the latest version was published with."""
+        latest = self.latest()
+        return None if latest is None else files.read_text(self._spark, self._marker(latest))
 
     def write(self, rows: DataFrame) -> None:
         """Write `rows` as the upcoming version and publish it."""

@@ -1,13 +1,15 @@
 """A warehouse: typed Parquet tables in one database of Spark's catalog.
 
     <location>/v<generation>/tables/<table>/v<version>/            the rows of a table
+    <location>/v<generation>/commits/                              which version of each table is in force
     <location>/v<generation>/quarantine/<table>/load_id=<id>/      the rows that a load refused
     <location>/v<generation>/...                                   receipts and checkpoints of the jobs
 
 The folders are the truth and the catalog only points at them, so a new session finds the warehouse again even without
-a lasting metastore. Each table must have one writer at a time.
+a lasting metastore. A warehouse must have one writing job at a time.
 """
 
+import json
 import re
 import threading
 import uuid
@@ -45,7 +47,7 @@ class Warehouse:
         self.location = files.qualify(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}")
         self._generations = Versions(spark, self.location)
         self._generation = self._generations.latest() or 0
-        self._registered: set[str] = set()
+        self._registered: dict[str, int] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
@@ -67,18 +69,17 @@ class Warehouse:
         return "/".join((self._generations.path(self._generation), *parts))
 
     def create(self, table: Table) -> str:
-        """Create the database and the table if absent, and return the table's full name."""
+        """Create the database and the table if absent, and return the full name of the table's current version."""
         name = f"`{self.database}`.`{table.name}`"
         with self._catalog_lock:
-            if table.name not in self._registered:
+            version = self._table_versions().get(table.name, 0)
+            if self._registered.get(table.name) != version:
                 catalog_folder = _quoted(f"{self.location}/catalog")
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {catalog_folder}")
-                versions = self._versions(table)
-                version = versions.latest() or 0
-                self._register(name, table, versions.path(version))
+                self._register(name, table, self._folder(table, version))
                 if version:
-                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(versions.path(version))}")
-                self._registered.add(table.name)
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self._folder(table, version))}")
+                self._registered[table.name] = version
         return name
 
     def read(self, table: Table) -> DataFrame:
@@ -86,6 +87,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def was_written(self, table: Table) -> bool:
+        """Whether the table has been given rows, or been replaced even by none."""
+        return table.name in self._table_versions() or bool(files.list_names(self.spark, self._folder(table, 0)))
+
     def is_empty(self, table: Table) -> bool:
         stored = self.read(table)
         return not stored.inputFiles() or stored.isEmpty()
@@ -97,23 +102,25 @@ class Warehouse:
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Give tables new rows, which may be derived from the old ones.
 
-        All new versions are written before any is published, and they are published in the order given.
+        All new versions are written first and then published by one marker, so a stop leaves all old or all new.
         """
+        if not contents:
+            return
+        versions = self._table_versions()
+        versions |= {table.name: versions.get(table.name, 0) + 1 for table in contents}
 
-        def write(table: Table) -> int:
+        def write(table: Table) -> None:
             self.create(table)
-            versions = self._versions(table)
-            version = (versions.latest() or 0) + 1
-            draft = f"`{self.database}`.`{table.name}_v{version}`"
-            self._register(draft, table, versions.path(version))
+            draft = f"`{self.database}`.`{table.name}_v{versions[table.name]}`"
+            self._register(draft, table, self._folder(table, versions[table.name]))
             self._insert(draft, table, contents[table], overwrite=True)
             # The table is external, so this only takes the draft's name out of the catalog.
             self.spark.sql(f"DROP TABLE {draft}")
-            return version
 
-        for table, version in map_concurrently(self.spark, write, contents).items():
-            self._versions(table).publish(version)
-            self._registered.discard(table.name)
+        map_concurrently(self.spark, write, contents)
+        commits = self._commits()
+        commits.publish(commits.upcoming(), json.dumps(versions))
+        for table in contents:
             self.create(table)
 
     def set_aside(self, table: Table, refused: DataFrame, load_id: str) -> None:
@@ -122,8 +129,10 @@ class Warehouse:
             (F.col(name) if name in refused.columns else F.lit(None)).cast(sql_type).alias(name)
             for name, sql_type in _quarantine_types(table).items()
         ]
-        folder = self.path("quarantine", table.name, f"load_id={checked_name('load id', load_id)}")
-        refused.select(*columns).write.mode("overwrite").parquet(folder)
+        refused.select(*columns).write.mode("overwrite").parquet(self._quarantine_folder(table, load_id))
+
+    def has_set_aside(self, table: Table, load_id: str) -> bool:
+        return files.exists(self.spark, f"{self._quarantine_folder(table, load_id)}/_SUCCESS")
 
     def quarantine(self, table: Table) -> DataFrame:
         """The rows that loads of this table refused, with their `status`, `copies` and `load_id`."""
@@ -144,11 +153,29 @@ class Warehouse:
         self._generations.publish(self._generation)
         self._registered.clear()
 
-    def _versions(self, table: Table) -> Versions:
-        return Versions(self.spark, self.path("tables", table.name))
+    def buckets(self, table: Table) -> int:
+        """The session's setting when the table was first created; its files can never be read with another."""
+        if not table.bucketed:
+            return 0
+        record = self.path("tables", table.name, "_buckets")
+        if not files.exists(self.spark, record):
+            files.create_text(self.spark, record, str(int(self.spark.conf.get(BUCKETS_SETTING, "0"))))
+        return int(files.read_text(self.spark, record))
+
+    def _commits(self) -> Versions:
+        return Versions(self.spark, self.path("commits"))
+
+    def _table_versions(self) -> dict[str, int]:
+        return json.loads(self._commits().latest_note() or "{}")
+
+    def _folder(self, table: Table, version: int) -> str:
+        return self.path("tables", table.name, f"v{version}")
+
+    def _quarantine_folder(self, table: Table, load_id: str) -> str:
+        return self.path("quarantine", table.name, f"load_id={checked_name('load id', load_id)}")
 
     def _register(self, name: str, table: Table, folder: str) -> None:
-        buckets = self._buckets(table)
+        buckets = self.buckets(table)
         layout = f"CLUSTERED BY ({', '.join(table.key)}) INTO {buckets} BUCKETS" if buckets else ""
         files.make_folder(self.spark, folder)
         self.spark.sql(
@@ -156,19 +183,10 @@ class Warehouse:
         )
 
     def _insert(self, name: str, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        if buckets := self._buckets(table):
+        if buckets := self.buckets(table):
             rows = rows.repartition(buckets, *table.key)
         rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
 
-    def _buckets(self, table: Table) -> int:
-        """The session's setting when the table was first created; its files can never be read with another."""
-        if not table.bucketed:
-            return 0
-        record = self.path("tables", table.name, "_buckets")
-        if not files.exists(self.spark, record):
-            files.create_text(self.spark, record, str(int(self.spark.conf.get(BUCKETS_SETTING, "0"))))
-        return int(files.read_text(self.spark, record))
-
 
 def checked_name(what: str, name: str) -> str:
     """`name`, if it is safe to use in paths and SQL."""

@@ -7,7 +7,7 @@ from starwright.operators.loading import load_rows, load_tables, load_tables_str
 from starwright.plain_sql import plain_sql
 from starwright.plans import cubes, exchange, loads, staging
 from starwright.sources.warehouse import Warehouse
-from tests.catalogs import write_files
+from tests.catalogs import title, update, write_exports, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, written_rows
 
 
@@ -129,10 +129,32 @@ def test_staged_csv_star_loads_unchanged_and_answers_cubes(spark, tiny_csv_dir,
     assert warehouse_star(warehouse).sql("SELECT count(*) FROM titles").first()[0] == 4
 
 
+def test_staging_with_kept_cells_refuses_what_a_direct_load_refuses(spark, awkward_dir, tmp_path):
+    staging.build_star(spark, awkward_dir, str(tmp_path), keep_cells=True)
+    assert_matches_sql(loads.load_warehouse(spark, str(tmp_path)), awkward_dir, plain_sql(loads.load_warehouse))
+
+
+def test_an_incomplete_staged_star_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="lacks dim_movie, dim_person"):
+        loads.load_warehouse(spark, write_files(tmp_path, {"dim_genre.csv": "genre_id,genre_name\n"}))
+
+
+def test_late_titles_must_pass_the_value_checks(spark, warehouse, tmp_path):
+    late = [update(1, "long", 1, primary_title="x" * 256), update(2, "votes", 1, num_votes=2**31), update(3, "refused", 1)]
+    late += [update(4, "mended", 1, start_year="19??"), update(5, "mended", 2, start_year="2040")]
+    links = [(movie, 1) for movie in ("long", "votes", "refused", "mended")]
+    movies = [title("m1", 1), title("refused", 2, "19??")]
+    input_dir = write_exports(tmp_path / "in", movies=movies, genres=[(1, "Drama")], movie_genres=links, movie_updates=late)
+    loads.load_late_titles(spark, input_dir, warehouse.database, warehouse.location)
+    assert sorted(warehouse_star(warehouse).detail(["movie_id"], ["year"]).collect()) == [("m1", 2000), ("mended", 2040)]
+    assert warehouse.read(DIM_MOVIE).count() == 2
+    assert warehouse.read(BRIDGE_MOVIE_GENRES).collect() == [("mended", 1)]
+
+
 def test_database_is_rebuilt_only_on_request(spark, warehouse, tmp_path):
     def load(folder, content, **options):
         input_dir = write_files(tmp_path / folder, {"DimGenre.csv": f"genreName,extra,genreId\n{content}\n"})
-        loads.load_warehouse(spark, input_dir, warehouse.database, warehouse.location, **options)
+        loads.load_warehouse(spark, input_dir, warehouse.database, warehouse.location, partial=True, **options)
         return sorted(spark.table(f"{warehouse.database}.dim_genre").collect())
 
     assert load("first", "Drama,x,1") == [(1, "Drama")]

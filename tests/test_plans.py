@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.movies import links
-from starwright.movies.maintenance import seed_titles
+from starwright.movies.maintenance import seed_tables, seed_titles
 from starwright.movies.star import export_star, warehouse_star
+from starwright.movies.tables import BRIDGE_MOVIE_GENRES, DIM_GENRE, FACT_MOVIE_DATA
 from starwright.operators.joins import broadcast_if_small, likely_hot_keys, salted_join, splittable_join
 from starwright.plans import cubes, genres, people, quality, staging, summaries, updates
 from starwright.sources.warehouse import BUCKETS_SETTING
+from tests.catalogs import title, write_exports
 
 
 @pytest.fixture
@@ -131,3 +133,26 @@ def test_a_large_lookup_is_joined_instead_of_collected(spark, awkward_dir, monke
     masked = links.genre_sets(export_star(spark, awkward_dir)).collect()
     monkeypatch.setattr(links, "MAX_MASKED_MEMBERS", 3)
     assert sorted(links.genre_sets(export_star(spark, awkward_dir)).collect()) == sorted(masked)
+
+
+def test_filters_on_keys_reach_the_scans_of_the_exports(spark, sample_dir, plan_of):
+    def pushed(rows):
+        return " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan_of(rows)))
+
+    star = export_star(spark, sample_dir)
+    filters = pushed(star.cube(["year", "name"]))
+    assert all(f"IsNotNull({column})" in filters for column in ("tconst", "nconst", "start_year"))
+    assert pushed(star.within("movie_id", "t1", "t1").cube(["genre_name"])).count("GreaterThanOrEqual(tconst,t1)") == 2
+
+
+def test_a_bucketed_fact_stays_in_place_for_a_bridge_with_a_hot_title(
+    spark, warehouse, tmp_path, cluster_like, configure, plan_of
+):
+    configure({BUCKETS_SETTING: "8"})
+    movies = [title(f"m{n}", n, num_votes=1) for n in range(50)]
+    genre_links = [("m7", 1)] * 20_000 + [(f"m{n}", 1) for n in range(50)]
+    input_dir = write_exports(tmp_path / "in", movies=movies, genres=[(1, "Drama")], movie_genres=genre_links)
+    seed_tables(warehouse, input_dir, [FACT_MOVIE_DATA, BRIDGE_MOVIE_GENRES, DIM_GENRE])
+    cube = warehouse_star(warehouse).cube(["genre_name"])
+    assert "Bucketed: true" in plan_of(cube) and "Not(EqualTo(movie_id,m7))" in plan_of(cube)
+    assert cube.collect() == [(5.0, 20_050, "Drama")]

@@ -53,25 +53,35 @@ def test_new_titles_are_appended_once_even_across_a_stop(spark, input_dir, wareh
         (5, "null_key", 1),
     ]
     assert append().count() == 0
+    assert warehouse.quarantine(TITLES).count() == 4
     assert facts(warehouse) == [(1, "m2", 5.0), (2, "m1", 6.0), (3, "z", 2.0), (4, "a", 3.0)]
     assert warehouse.read(DIM_MOVIE).count() == 4
     assert sorted(row.year for row in warehouse.read(DIM_DATE).collect()) == list(range(1995, 2038))
 
 
-def test_merge_keeps_fact_ids_and_ignores_older_changes_of_later_runs(spark, input_dir, warehouse, tmp_path, stop_once):
-    def merge(folder):
-        updates.upsert_titles(spark, folder, warehouse.database, warehouse.location)
-        return facts(warehouse)
+@pytest.mark.parametrize(("marker", "after"), [(0, False), (0, True), (1, False), (1, True)])
+def test_a_stop_at_any_publish_of_a_merge_leaves_all_old_or_all_new(spark, input_dir, warehouse, stop_once, marker, after):
+    def sizes():
+        return [warehouse.read(table).count() for table in (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA)]
 
-    stop_once(Versions, "publish", lambda _, version: version == 2)
+    seed_titles(warehouse, input_dir)
+    stop_once(Versions, "publish", lambda _, version, *note: version == marker, after)
     with pytest.raises(InterruptedError):
-        merge(input_dir)
-    assert facts(warehouse) == [(1, "m2", 5.0), (2, "m1", 6.0)]
+        updates.upsert_titles(spark, input_dir, warehouse.database, warehouse.location)
+    assert sizes() == ([43, 4, 4] if marker and after else [12, 2, 2])
+    updates.upsert_titles(spark, input_dir, warehouse.database, warehouse.location)
+    assert sizes() == [43, 4, 4]
+
+
+def test_merge_keeps_fact_ids_and_writes_nothing_for_repeated_or_older_changes(spark, input_dir, warehouse, tmp_path):
+    def merge(folder):
+        updates.upsert_titles(spark, folder, warehouse.database, warehouse.location)
+        return facts(warehouse), sorted((tmp_path / "warehouse").rglob("*"))
 
-    merged = [(1, "m2", 5.0), (2, "m1", 8.0), (3, "a", 3.0), (4, "z", 2.0)]
-    assert merge(input_dir) == merged
-    stale = [update(9, "m1", hour=4, average_rating=1.0), UPDATES[1]]
-    assert merge(write_exports(tmp_path / "later", movies=MOVIES, movie_updates=stale)) == merged
+    merged, written = merge(input_dir)
+    assert merged == [(1, "m2", 5.0), (2, "m1", 8.0), (3, "a", 3.0), (4, "z", 2.0)]
+    stale = [update(9, "m1", hour=4, average_rating=1.0), *UPDATES]
+    assert merge(write_exports(tmp_path / "later", movies=MOVIES, movie_updates=stale)) == (merged, written)
     assert warehouse.read(DIM_DATE).count() == 2038 - 1995
 
 
