@@ -52,21 +52,27 @@ class Star:
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
         """The same star with some tables added or exchanged."""
-        return replace(
-            self,
-            table=lambda name: tables[name] if name in tables else self.table(name),
-            prefiltered=lambda name, wanted: tables[name].where(wanted) if name in tables else self._where(name, wanted),
-        )
+
+        def prefiltered(name: str, wanted: Column) -> DataFrame:
+            return tables[name].where(wanted) if name in tables else self.table_where(name, wanted)
+
+        return replace(self, table=lambda name: tables.get(name) or self.table(name), prefiltered=prefiltered)
 
     def within(self, key: str, least: object, greatest: object) -> "Star":
-        """The star of the facts with `key` in a range. Their scan and those of the tables joined by it skip the rest."""
-        joined = {join.table: join.key for join in self.model.joins if _key_name(join) == f"_{self.model.fact}__{key}"}
-        columns = {self.model.fact: key, **joined}
+        """The star of the facts with `key` in a range. The scans of all tables that share the key skip the rest."""
+        fact = self.model.fact
+        sharing = [join for join in self.model.joins if (join.parent, join.parent_column) == (fact, key)]
+        columns = {fact: key, **{join.table: join.key for join in sharing}}
 
-        def narrowed(name: str, wanted: Column) -> DataFrame:
-            return self._where(name, wanted & F.col(columns[name]).between(least, greatest) if name in columns else wanted)
+        def prefiltered(name: str, wanted: Column) -> DataFrame:
+            in_range = F.col(columns[name]).between(least, greatest) if name in columns else True
+            return self.table_where(name, wanted & in_range)
 
-        return replace(self, table=lambda name: narrowed(name, F.lit(True)), prefiltered=narrowed)
+        return replace(self, table=lambda name: prefiltered(name, F.lit(True)), prefiltered=prefiltered)
+
+    def table_where(self, name: str, wanted: Column) -> DataFrame:
+        """A table under a condition that reaches its files, and so may see the cells before their conversion."""
+        return self.prefiltered(name, wanted) if self.prefiltered else self.table(name).where(wanted)
 
     def sql(self, query: str) -> DataFrame:
         """Answer Spark SQL text. The star's tables that it names become temporary views of the session."""
@@ -149,12 +155,9 @@ class Star:
         needed = [join.parent_column for join in route if join.parent == table]
         needed += [join.key for join in route if join.table == table]
         needed += [each.source for each in dimensions if each.table == table and each.required]
-        rows = self._where(table, reduce(and_, map(F.isnotnull, needed))) if needed else self.table(table)
+        rows = self.table_where(table, reduce(and_, map(F.isnotnull, needed))) if needed else self.table(table)
         return rows.select(*extra, *(F.col(source).alias(name) for name, source in sources.items()))
 
-    def _where(self, table: str, wanted: Column) -> DataFrame:
-        return self.prefiltered(table, wanted) if self.prefiltered else self.table(table).where(wanted)
-
 
 def add_up(cells: DataFrame, by: Sequence[str | Column], measures: Sequence[Measure]) -> DataFrame:
     """Roll additive parts up to coarser cells."""

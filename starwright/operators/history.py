@@ -5,36 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUSY_STATES = 5_000
-_MAX_BUSY_KEYS = 10_000
-_SLICE_SECONDS = 60 * 60
+from starwright.operators.joins import broadcast_if_small
+from starwright.session import shuffle_partitions
+from starwright.sources.scratch import materialize
 
 
-def version_history(
-    states: DataFrame, key: str, time: str, tracked: Sequence[str], busy_keys: DataFrame | None = None
-) -> DataFrame:
+def version_history(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per run of equal `tracked` values: `key`, `version_no`, `valid_from`, `valid_to` and the values.
 
-    A key has at most one state per `time`, and a null time is its initial state. The states of `busy_keys` are cut
-    into hourly slices that different tasks work on, and only one summary per slice is needed to join them up again.
+    A key has at most one state per `time`, and a null time is its initial state. Different tasks work on the slices of
+    a busy key, and only one summary per slice is needed to join them up again.
     """
-    if busy_keys is None:
-        busy_keys = find_busy_keys(states, key)
-    hour = F.coalesce(F.floor(F.unix_seconds(time) / _SLICE_SECONDS), F.lit(-(2**62)))
-    sliced = states.join(F.broadcast(busy_keys.withColumn("_busy", F.lit(True))), key, "left").select(
-        key,
-        F.when(F.col("_busy"), hour).alias("slice"),
-        F.col(time).alias("valid_from"),
-        F.struct(*tracked).alias("state"),
-    )
-
+    sliced = even_slices(states.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state")), key)
     in_slice = Window.partitionBy(key, "slice").orderBy("valid_from")
     runs = (
         sliced.withColumn("previous", F.lag("state").over(in_slice))
         .where(~F.col("state").eqNullSafe(F.col("previous")))
         .withColumns({"run_no": F.row_number().over(in_slice), "next_from": F.lead("valid_from").over(in_slice)})
     )
-    seams = _seams(runs.where(F.col("slice").isNotNull()), key)
+    edge_keys = sliced.groupBy("slice").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key)).select(key)
+    seams = _seams(runs.join(broadcast_if_small(edge_keys), key, "left_semi"), key)
     continued = (F.col("run_no") == 1) & F.coalesce("continues", F.lit(False))
     return (
         runs.join(seams, [key, "slice"], "left")
@@ -49,10 +39,10 @@ def version_history(
     )
 
 
-def find_busy_keys(states: DataFrame, key: str, min_states: int = BUSY_STATES) -> DataFrame:
-    """The keys worth slicing. The limit bounds their broadcast; any further key is a tiny share and is done whole."""
-    counts = states.groupBy(key).count().where(F.col("count") >= min_states)
-    return counts.orderBy(F.desc("count"), key).limit(_MAX_BUSY_KEYS).select(key)
+def even_slices(states: DataFrame, key: str) -> DataFrame:
+    """Number equal shares of the states, in the order of `key` and `valid_from`, as `slice`. Writing fixes the cuts."""
+    ranged = states.repartitionByRange(shuffle_partitions(states.sparkSession), key, "valid_from")
+    return materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
 
 def _seams(runs: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from starwright.movies.star import export_star, title_updates, warehouse_star
 from starwright.operators.changes import CHANGE_ORDER, MaintainedCube, latest_per_key
 from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
-from starwright.operators.history import find_busy_keys, version_history
+from starwright.operators.history import version_history
 from starwright.sources import files
 from starwright.sources.parquet import store
 from starwright.sources.scratch import scratch_path
@@ -62,8 +62,7 @@ def title_history(spark: SparkSession, input_dir: str, output: str | None = None
     updates = title_updates(read_updates(spark, input_dir)).select("movie_id", *CHANGE_ORDER, *_TRACKED_COLUMNS)
     exported = export_star(spark, input_dir).table("titles").select("movie_id", *_TRACKED_COLUMNS)
     states = union_all([exported, latest_per_key(updates, ["movie_id", "changed_at"])])
-    history = version_history(states, "movie_id", "changed_at", _TRACKED_COLUMNS, find_busy_keys(updates, "movie_id"))
-    return store(history, output)
+    return store(version_history(states, "movie_id", "changed_at", _TRACKED_COLUMNS), output)
 
 
 def refresh_year_cube(spark: SparkSession, input_dir: str, cube_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Taking in title files and credits as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.movies import exports
 from starwright.movies.exports import MOVIE_PRINCIPALS, TITLE_RECORD
-from starwright.movies.star import WAREHOUSE_NAMES, export_star
+from starwright.movies.star import WAREHOUSE_NAMES, export_star, warehouse_star
 from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS
 from starwright.operators.constraints import DUPLICATE_KEY, LOADED, inspect
-from starwright.schema import Table
+from starwright.operators.cube import Star
 from starwright.session import run_concurrently
 from starwright.sources import files
 from starwright.sources.csv_lines import LINE_SCHEMA, MALFORMED, RECORD, locate_lines, number_lines, parse_lines
@@ -45,42 +45,55 @@ def stream_csv_ingest(
 
 
 def stream_credit_load(
-    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    database: str | None = None,
+    location: str | None = None,
+    pace: Pace = Pace(),
+    against_warehouse: bool = False,
 ) -> DataFrame:
     """Load arriving credits into their bridge table under its constraints, and return the status of each credit.
 
-    Credits are checked against the warehouse's dimensions, or against the exports where these are not loaded. A
-    credit that is delivered again is ignored, however much later: the table and its quarantine remember the ids, so
-    the stream keeps no state that would grow without bound.
+    References are checked against the exports, or with `against_warehouse` against the dimensions as loaded. A credit
+    that is delivered again is ignored, however much later: the table and its quarantine remember the ids, so the
+    stream keeps no state that would grow without bound.
     """
     warehouse = Warehouse.open(spark, database, location)
     table = BRIDGE_MOVIE_PRINCIPALS
-    exported = export_star(spark, input_dir)
-
-    def known(parent: Table) -> DataFrame:
-        return exported.table(parent.name) if warehouse.is_empty(parent) else warehouse.read(parent)
+    star = warehouse_star(warehouse) if against_warehouse else export_star(spark, input_dir)
 
     def load(batch: DataFrame, number: int) -> None:
-        _load_credits(warehouse, batch, {parent: known(parent) for parent in table.parents}, f"stream_{number}")
+        _load_credits(warehouse, batch, star, f"stream_{number}")
 
     credits = arriving_rows(spark, input_dir, MOVIE_PRINCIPALS.name, exports.parquet_schema(MOVIE_PRINCIPALS), pace)
     run_stream(credits, load, warehouse.path("checkpoints", table.name), pace)
     loaded = warehouse.read(table).withColumn("status", F.lit(LOADED))
-    refused = table.conform(warehouse.quarantine(table).where(F.col("status") != DUPLICATE_KEY), keep=["status"])
-    return loaded.unionByName(refused).select("principal_id", "movie_id", "person_id", "status")
+    return loaded.unionByName(_refused_by_stream(warehouse).drop("load_id")).select(
+        "principal_id", "movie_id", "person_id", "status"
+    )
+
+
+def _refused_by_stream(warehouse: Warehouse) -> DataFrame:
+    """What other loads refused is left out, because they may have checked it against other parents."""
+    refused = warehouse.quarantine(BRIDGE_MOVIE_PRINCIPALS).where(F.col("load_id").startswith("stream_"))
+    return BRIDGE_MOVIE_PRINCIPALS.conform(refused, keep=["status", "load_id"])
 
 
-def _load_credits(warehouse: Warehouse, batch: DataFrame, parents: dict[Table, DataFrame], load_id: str) -> None:
+def _load_credits(warehouse: Warehouse, batch: DataFrame, star: Star, load_id: str) -> None:
     """Load one batch. Repeating it appends only what is missing, and writes the same quarantine again."""
-    table, key = BRIDGE_MOVIE_PRINCIPALS, F.col("principal_id")
-    credits, ids = materialize_observing(
-        batch.withColumnsRenamed(WAREHOUSE_NAMES), "credits", least=F.min(key), greatest=F.max(key)
-    )
-    # Ids mostly rise, so this lets Parquet skip nearly all that is stored.
-    nearby = key.between(ids["least"], ids["greatest"])
-    stored = None if warehouse.is_empty(table) else warehouse.read(table).where(nearby)
+    table = BRIDGE_MOVIE_PRINCIPALS
+    id_columns = [*table.key, *(foreign_key.column for foreign_key in table.foreign_keys)]
+    bounds = {f"{end.__name__}_{column}": end(column) for column in id_columns for end in (F.min, F.max)}
+    credits, seen = materialize_observing(batch.withColumnsRenamed(WAREHOUSE_NAMES), "credits", **bounds)
+
+    # Ids mostly rise, so the batch's ranges let Parquet skip much of what is stored.
+    def nearby(column: str) -> Column:
+        return F.col(column).between(seen[f"min_{column}"], seen[f"max_{column}"])
+
+    parents = {key.parent: star.table_where(key.parent.name, nearby(key.column)) for key in table.foreign_keys}
+    stored = None if warehouse.is_empty(table) else warehouse.read(table).where(nearby("principal_id"))
     verdicts = inspect(credits, table, parents, stored).verdicts()
-    refused_before = table.conform(warehouse.quarantine(table).where(F.col("load_id") != load_id))
+    refused_before = _refused_by_stream(warehouse).where((F.col("load_id") != load_id) & nearby("principal_id"))
     refused = verdicts.where(~F.col("status").isin(LOADED, DUPLICATE_KEY))
     run_concurrently(
         warehouse.spark,

@@ -31,9 +31,7 @@ def arriving_rows(spark: SparkSession, input_dir: str, name: str, schema: str, p
     return pace.reader(spark).schema(schema).parquet(f"{input_dir}/{name}*.parquet")
 
 
-def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
-) -> None:
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
     """Pass each batch and its number to `handle`.
 
     After a stop, Spark hands over the unfinished batch again under the same number, so `handle` must be repeatable.
@@ -44,7 +42,7 @@ def run_stream(
             handle(batch, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     query = writer.foreachBatch(handle_and_tidy_up).start()
     try:
         query.awaitTermination()

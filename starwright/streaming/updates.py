@@ -9,8 +9,8 @@ from starwright.movies.exports import UPDATE_SCHEMA, UPDATES_NAME
 from starwright.movies.model import LINK_MEASURES
 from starwright.movies.star import export_star, title_updates
 from starwright.operators.changes import LatestChanges, MaintainedCube
-from starwright.sources.scratch import scratch_path
-from starwright.sources.versions import Versions
+from starwright.sources import files
+from starwright.sources.scratch import materialize_observing, scratch_path
 from starwright.streaming.running import Pace, arriving_rows, run_stream
 
 _LATE_AFTER_MICROSECONDS = SECONDS_PER_DAY * 1_000_000
@@ -42,37 +42,49 @@ def stream_genre_cube(
 def stream_daily_updates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the number of updates, titles touched and late arrivals per UTC day of change and kind of title."""
+    """Keep the number of updates, titles touched and late arrivals per UTC day of change and kind of title.
+
+    The stream keeps no state. The updates seen so far lie in a table partitioned by day, and a batch reads and counts
+    anew only the days that it touches.
+    """
     output_dir = output_dir or scratch_path(spark, "daily-updates")
-    versions = Versions(spark, f"{output_dir}/table")
-    figures = daily_figures(_arriving_updates(spark, input_dir, pace))
-    run_stream(figures, lambda batch, _: versions.write(batch), f"{output_dir}/checkpoint", pace, mode="complete")
-    return versions.read()
+    seen_folder = f"{output_dir}/seen"
+    # A day's count only ever rises, so it tells which of its figures are the latest.
+    figures = LatestChanges(spark, f"{output_dir}/table", ["change_day", "title_type"], order=["update_count"])
 
+    def count_days(batch: DataFrame, _: int) -> None:
+        sightings, touched = materialize_observing(_sightings(batch), "sightings", days=F.collect_set("change_day"))
 
-def daily_figures(updates: DataFrame) -> DataFrame:
-    """The daily figures of a stream or batch of exported updates.
+        def seen() -> DataFrame:
+            stored = spark.read.schema(sightings.schema).parquet(seen_folder)
+            return stored.where(F.col("change_day").isin(touched["days"]))
 
-    Each update is a sighting of its own id and of its title. One de-duplication of the sightings, whose state is
-    spread by id, turns both distinct counts into plain counts.
-    """
-    is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > _LATE_AFTER_MICROSECONDS
-    movie_id, absent = empty_to_null(F.col("tconst")), F.lit(None)
-    sightings = F.array(
-        F.struct(F.col("update_id"), absent.alias("movie_id"), is_late.alias("late")),
-        F.struct(absent.alias("update_id"), movie_id.alias("movie_id"), absent.alias("late")),
-    )
-    day, kind = utc_day(F.col("changed_at")).alias("change_day"), empty_to_null(F.col("title_type")).alias("title_type")
-    return (
-        updates.select(day, kind, F.inline(sightings))
-        .dropDuplicates(["change_day", "title_type", "update_id", "movie_id"])
-        .groupBy("change_day", "title_type")
-        .agg(
-            F.count("update_id").alias("update_count"),
-            F.count("movie_id").alias("title_count"),
-            F.count_if("late").alias("late_count"),
+        new = sightings.join(seen(), "update_id", "left_anti").hint("rebalance", "change_day")
+        new.write.mode("append").partitionBy("change_day").parquet(seen_folder)
+        figures.merge(
+            seen()
+            .groupBy("change_day", "title_type")
+            .agg(
+                F.count("*").alias("update_count"),
+                F.count_distinct("movie_id").alias("title_count"),
+                F.count_if("is_late").alias("late_count"),
+            )
         )
-    )
+
+    files.make_folder(spark, seen_folder)
+    run_stream(_arriving_updates(spark, input_dir, pace), count_days, f"{output_dir}/checkpoint", pace)
+    return figures.read()
+
+
+def _sightings(updates: DataFrame) -> DataFrame:
+    """What the daily figures need of each distinct update."""
+    return updates.select(
+        "update_id",
+        empty_to_null(F.col("tconst")).alias("movie_id"),
+        empty_to_null(F.col("title_type")).alias("title_type"),
+        (F.unix_micros("received_at") - F.unix_micros("changed_at") > _LATE_AFTER_MICROSECONDS).alias("is_late"),
+        utc_day(F.col("changed_at")).alias("change_day"),
+    ).distinct()
 
 
 def _arriving_updates(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:

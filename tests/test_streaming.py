@@ -3,13 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS
+from starwright.movies.staged import open_batch
+from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS, DIM_MOVIE
+from starwright.operators.loading import load_tables
 from starwright.plain_sql import plain_sql
 from starwright.sources.versions import Versions
 from starwright.sources.warehouse import Warehouse
 from starwright.streaming import ingest, updates
 from starwright.streaming.running import Pace
-from tests.catalogs import awkward_rows, write_exports, write_files, write_table
+from tests.catalogs import awkward_rows, title, update, write_exports, write_files, write_table
 from tests.comparing import assert_matches_sql
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -48,6 +50,27 @@ def test_credit_stream_resumes(spark, warehouse, tmp_path, stop_once, step, afte
     assert warehouse.read(BRIDGE_MOVIE_PRINCIPALS).count() == result.where("status = 'loaded'").count()
 
 
+def test_credit_statuses_follow_the_chosen_parents_even_in_a_loaded_warehouse(spark, tmp_path):
+    credits = [(1, "refused"), (2, "m1"), (3, "nowhere")]
+    input_dir = write_exports(tmp_path, movies=[title("m1", 1), title("refused", 2, "19??")], movie_principals=credits)
+    batch = open_batch(spark, input_dir)
+    for against_warehouse, first in ((False, "loaded"), (True, "unknown_title")):
+        warehouse = Warehouse.open(spark, None)
+        load_tables(warehouse, {table: batch.tables[table] for table in (DIM_MOVIE, BRIDGE_MOVIE_PRINCIPALS)}, "first")
+        place = warehouse.database, warehouse.location
+        statuses = ingest.stream_credit_load(spark, input_dir, *place, against_warehouse=against_warehouse)
+        assert [row.status for row in sorted(statuses.collect())] == [first, "loaded", "unknown_title"]
+
+
+def test_a_late_update_rewrites_only_its_own_day(spark, tmp_path):
+    folder = write_exports(tmp_path / "in", movie_updates=[update(day, "m1", hour=24 * day + 1) for day in range(5)])
+    updates.stream_daily_updates(spark, folder, str(tmp_path / "out"))
+    write_table(tmp_path / "in/movie_updates_2.parquet", "movie_updates", [update(9, "m2", hour=2, received_hour=200)])
+    figures = updates.stream_daily_updates(spark, folder, str(tmp_path / "out"))
+    assert [row[2:] for row in sorted(figures.collect())] == [(2, 2, 1)] + [(1, 1, 0)] * 4
+    assert spark.read.parquet(str(tmp_path / "out/table/v1")).count() == 1
+
+
 def test_csv_files_are_ingested_as_they_arrive(spark, tmp_path, stop_once):
     def run(deliveries):
         folder = write_files(tmp_path / "in", deliveries)

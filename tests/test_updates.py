@@ -12,7 +12,7 @@ from starwright.movies.star import export_star, title_updates
 from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, TITLES
 from starwright.operators import changes
 from starwright.operators.changes import LatestChanges, MaintainedCube, latest_per_key, overlay
-from starwright.operators.history import find_busy_keys, version_history
+from starwright.operators.history import even_slices, version_history
 from starwright.plans import updates
 from starwright.sources.versions import Versions
 from starwright.sources.warehouse import Warehouse
@@ -127,11 +127,11 @@ def test_latest_changes_hold_across_snapshots(spark, tmp_path, monkeypatch):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"v2", "v3"}
 
 
-def test_history_of_busy_keys_is_joined_up_across_slices(spark):
+def test_history_of_a_burst_within_one_hour_is_joined_up_across_slices(spark):
     chance, start = random.Random(3), NEW_YEAR.replace(tzinfo=None)
     states, expected = [], []
     for key, length in {"busy": 400, "sparse": 40, "quiet": 5}.items():
-        times = [None, *(start + timedelta(minutes=minute) for minute in sorted(chance.sample(range(3_000), length)))]
+        times = [None, *(start + timedelta(seconds=second) for second in sorted(chance.sample(range(3_000), length)))]
         values_in_order = [None]
         for _ in range(length):
             values_in_order.append(chance.choice([1, 2, None]) if chance.random() < 0.3 else values_in_order[-1])
@@ -141,6 +141,6 @@ def test_history_of_busy_keys_is_joined_up_across_slices(spark):
         expected += [(key, n, time, end, value) for n, ((time, value), end) in enumerate(zip(openings, ends), start=1)]
 
     rows = spark.createDataFrame(states, "key string, time timestamp, value int")
-    busy = find_busy_keys(rows, "key", min_states=10)
-    assert busy.collect() == [("busy",), ("sparse",)]
-    assert_same_rows(version_history(rows, "key", "time", ["value"], busy).collect(), expected)
+    slices = even_slices(rows.withColumnRenamed("time", "valid_from"), "key").groupBy("slice").count().collect()
+    assert max(size for _, size in slices) < 100
+    assert_same_rows(version_history(rows, "key", "time", ["value"]).collect(), expected)
