@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.movies.star import StarBuilder, open_star
+from starwright.movies.model import WAREHOUSE_MODEL
+from starwright.movies.star import StarBuilder, export_star, open_star
 from starwright.movies.tables import table_named
 
+_FACT_COLUMNS = ("movie_id", "average_rating", "num_votes")
+
 
 def drill_through(
     spark: SparkSession,
@@ -17,13 +20,12 @@ def drill_through(
     location: str | None = None,
 ) -> DataFrame:
     """The rows that a cube over these dimensions adds up: each title once for every way it reaches them."""
-    star = open_star(spark, input_dir, database, location)
-    return star.detail(["movie_id", "average_rating", "num_votes"], dimensions)
+    return open_star(spark, input_dir, database, location).detail(_FACT_COLUMNS, dimensions)
 
 
 def rows_behind_year_cube(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each dated title with its calendar year."""
-    return drill_through(spark, input_dir, ["year"])
+    """Each fact with its year from the date dimension. Facts without a date are left out."""
+    return export_star(spark, input_dir, WAREHOUSE_MODEL).detail(_FACT_COLUMNS, ["year"])
 
 
 def rows_behind_genre_cube(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def rows_behind_profession_cube(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def rows_behind_runtime_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each title with its length, once per genre link."""
-    return drill_through(spark, input_dir, ["runtime_minutes", "genre_name"])
+    """Each fact with its length from the title dimension, once per genre link."""
+    return export_star(spark, input_dir, WAREHOUSE_MODEL).detail(_FACT_COLUMNS, ["runtime_minutes", "genre_name"])
 
 
 def cell_readings(spark: SparkSession, input_dir: str, table: str, columns: Sequence[str]) -> DataFrame:

@@ -70,7 +70,7 @@ def title_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     """All display titles with their `position` by rating, then votes."""
     cube = export_star(spark, input_dir).cube(["primary_title"])
     order = [F.desc_nulls_last("average_rating"), F.desc_nulls_last("num_votes"), F.asc_nulls_last("primary_title")]
-    return number_in_order(cube, order, "position")
+    return number_in_order(cube, order, "position").orderBy("position")
 
 
 def vote_adjusted_chart(spark: SparkSession, input_dir: str, limit: int = 250, prior_votes: int = 1_000) -> DataFrame:
@@ -90,4 +90,4 @@ def vote_adjusted_chart(spark: SparkSession, input_dir: str, limit: int = 250, p
 def title_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """All display titles with their rating, votes and `position` in code point order."""
     cube = export_star(spark, input_dir).cube(["primary_title"])
-    return number_in_order(cube, [F.asc_nulls_last("primary_title")], "position")
+    return number_in_order(cube, [F.asc_nulls_last("primary_title")], "position").orderBy("position")

@@ -71,7 +71,8 @@ def check_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Members of the text dimensions that differ only in case or outer spaces.
 
-    The cubes keep such members apart, whereas a case-insensitive database would show them as one group.
+    The cubes keep such members apart, whereas a case-insensitive database would show them as one group. Every spelling
+    of such a group is listed with the number of its rows, beside the commonest, which the others might be corrected to.
     """
     star = export_star(spark, input_dir)
     members = {
@@ -79,17 +80,12 @@ def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
         for dimension in star.model.dimensions
         if dict(star.table(dimension.table).dtypes)[dimension.source] == "string"
     }
-    spellings = union_labelled(members, "dimension").groupBy("dimension", "member").count()
-    return (
-        spellings.groupBy("dimension", F.lower(F.trim("member")).alias("folded"))
-        .agg(
-            F.min_by("member", F.struct(-F.col("count"), "member")).alias("commonest_spelling"),
-            F.count("*").alias("spellings"),
-            F.sum("count").alias("row_count"),
-        )
-        .where(F.col("spellings") > 1)
-        .drop("folded")
-    )
+    spellings = union_labelled(members, "dimension").groupBy("dimension", "member").agg(F.count("*").alias("row_count"))
+    spellings = spellings.withColumn("folded", F.struct("dimension", F.lower(F.trim("member")).alias("member")))
+    commonest = F.min_by("member", F.struct(-F.col("row_count"), "member")).alias("commonest_spelling")
+    groups = spellings.groupBy("folded").agg(commonest, F.count("*").alias("spellings")).where("spellings > 1")
+    variants = splittable_join(spellings, groups, "folded")
+    return variants.select("dimension", F.col("member").alias("spelling"), "row_count", "commonest_spelling")
 
 
 def approx_input_profile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-SELECT dimension, first(member ORDER BY uses DESC, member) AS commonest_spelling, count(*) AS spellings,
-       sum(uses)::BIGINT AS row_count
+SELECT dimension, member AS spelling, uses AS row_count,
+       first(member) OVER (alike ORDER BY uses DESC, member) AS commonest_spelling
 FROM (
     SELECT dimension, member, count(*) AS uses
     FROM (
@@ -13,5 +13,5 @@ FROM (
     WHERE member <> ''
     GROUP BY ALL
 )
-GROUP BY dimension, lower(trim(member, ' '))
-HAVING count(*) > 1
+WINDOW alike AS (PARTITION BY dimension, lower(trim(member, ' ')))
+QUALIFY count(*) OVER alike > 1

@@ -9,6 +9,7 @@ from starwright.operators.frames import union_labelled
 from starwright.schema import Table
 from starwright.session import map_concurrently
 from starwright.sources.csv import publish_csv
+from starwright.sources.parquet import store
 from starwright.sources.scratch import scratch_path
 
 
@@ -51,11 +52,13 @@ def dim_date(spark: SparkSession, input_dir: str, year_extension: int = YEAR_EXT
     return StarBuilder(spark, input_dir, year_extension).build(tables.DIM_DATE)
 
 
-def lookup_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The members of the genre and profession dimensions in one list, under the source's own ids."""
-    builder = StarBuilder(spark, input_dir)
-    lookups = (tables.DIM_GENRE, tables.DIM_PROFESSION)
-    members = {table.name: builder.build(table).toDF("member_id", "member_name") for table in lookups}
+def lookup_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store `dim_genre.parquet` and `dim_profession.parquet` under the source's own ids, and list their members."""
+    output_dir, builder = output_dir or scratch_path(spark, "lookups"), StarBuilder(spark, input_dir)
+    members = {
+        table.name: store(builder.build(table), f"{output_dir}/{table.name}.parquet").toDF("member_id", "member_name")
+        for table in (tables.DIM_GENRE, tables.DIM_PROFESSION)
+    }
     return union_labelled(members, "table_name")
 
 

@@ -10,7 +10,7 @@ from starwright.movies.maintenance import seed_tables, seed_titles
 from starwright.movies.star import export_star, warehouse_star
 from starwright.movies.tables import BRIDGE_MOVIE_GENRES, DIM_GENRE, FACT_MOVIE_DATA
 from starwright.operators.joins import broadcast_if_small, likely_hot_keys, salted_join, splittable_join
-from starwright.plans import cubes, genres, people, quality, staging, summaries, updates
+from starwright.plans import cubes, drill, genres, listings, people, quality, staging, summaries, updates
 from starwright.sources.warehouse import BUCKETS_SETTING
 from tests.catalogs import title, write_exports
 
@@ -156,3 +156,15 @@ def test_a_bucketed_fact_stays_in_place_for_a_bridge_with_a_hot_title(
     cube = warehouse_star(warehouse).cube(["genre_name"])
     assert "Bucketed: true" in plan_of(cube) and "Not(EqualTo(movie_id,m7))" in plan_of(cube)
     assert cube.collect() == [(5.0, 20_050, "Drama")]
+
+
+@pytest.mark.parametrize(("job", "joins"), [(drill.rows_behind_year_cube, 1), (drill.rows_behind_runtime_analysis, 3)])
+def test_drill_downs_join_the_fact_to_its_direct_dimensions(spark, sample_dir, plan_of, job, joins):
+    assert len(re.findall(r"\w+Join ", plan_of(job(spark, sample_dir)))) == joins
+
+
+@pytest.mark.parametrize("job", [listings.title_ranking, listings.title_index])
+def test_rankings_of_many_partitions_come_in_order(spark, sample_dir, configure, job):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    positions = [row.position for row in job(spark, sample_dir).collect()]
+    assert positions == list(range(1, len(positions) + 1))
