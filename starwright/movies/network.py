@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.movies.links import credited_pairs, join_by_person
+from starwright.movies.tables import DIM_COMMUNITY
 from starwright.operators.cube import Star
+from starwright.operators.graph import propagate_labels
+from starwright.operators.joins import splittable_join
+from starwright.schema import Table
 from starwright.session import run_concurrently
 from starwright.sources.scratch import materialize
 
@@ -36,3 +40,16 @@ class CreditNetwork:
         )
         links = join_by_person(star, credited_pairs(star).join(titles, "movie_id"), persons).select("group", "member")
         return cls(persons, titles, materialize(links.distinct(), "links"))
+
+    def name_clusters(self, labels: DataFrame, kind: str) -> DataFrame:
+        """Each `person_id` with the first id and the size of the cluster that its label in column `kind` stands for."""
+        persons = materialize(labels.join(self.persons, "member").select("person_id", kind), kind)
+        clusters = persons.groupBy(kind).agg(F.min("person_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+        return splittable_join(persons, clusters, kind).drop(kind)
+
+
+def community_tables(star: Star) -> dict[Table, DataFrame]:
+    """Each credited person's circle of those who mostly work with each other, named by its first id."""
+    network = CreditNetwork.of(star)
+    labels = propagate_labels(network.links, network.persons.select("member", F.xxhash64("person_id").alias("label")))
+    return {DIM_COMMUNITY: network.name_clusters(labels.withColumnRenamed("label", "community"), "community")}

@@ -84,6 +84,17 @@ STAR_TABLES = (
     FACT_MOVIE_DATA,
 )
 
+# Tables that are derived from the nine, and stored only on request.
+DIM_CHARACTER = Table("dim_character", {"character_id": ID, "character_name": TEXT}, key=("character_id",))
+BRIDGE_PRINCIPAL_CHARACTERS = Table(
+    "bridge_principal_characters",
+    {"principal_id": ID, "position": INTEGER, "character_id": ID},
+    key=("principal_id", "position"),
+)
+DIM_COMMUNITY = Table(
+    "dim_community", {"person_id": TEXT, "community_id": TEXT, "community_size": ID}, key=("person_id",)
+)
+
 # A view, not a stored table: each title with its measures beside it.
 TITLES = Table("titles", {**DIM_MOVIE.columns, "average_rating": REAL, "num_votes": VOTES}, key=("movie_id",))
 

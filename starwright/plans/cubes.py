@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.model import StarModel
-from starwright.movies.star import export_star, open_star
+from starwright.movies.extensions import star_reaching
+from starwright.movies.model import WAREHOUSE_MODEL
+from starwright.movies.staged import open_batch
+from starwright.movies.star import export_star, open_star, warehouse_star
+from starwright.movies.tables import FACT_MOVIE_DATA, table_named
 from starwright.operators.cube import Star
 from starwright.operators.frames import union_labelled
+from starwright.operators.loading import load_tables
 from starwright.session import map_concurrently
 from starwright.sources import files
 from starwright.sources.csv import publish_csv
 from starwright.sources.scratch import scratch_path
+from starwright.sources.warehouse import Warehouse
 
 _ORDER_STAR = Path(__file__).with_name("order_star.json")
 
@@ -33,9 +39,11 @@ def export_cube(
 ) -> DataFrame:
     """Write a cube as sorted CSV, and return it as read back with each row's `position` in the output.
 
-    `measure` is `average_rating`, `num_votes` or `both`. Given a `database`, the cube is of that warehouse.
+    `measure` is `average_rating`, `num_votes` or `both`. Given a `database`, the cube is of that warehouse. Besides the
+    13 delivered dimensions there are `character_name` and `community_id`.
     """
-    cube = open_star(spark, input_dir, database, location).cube(dimensions, None if measure == "both" else [measure])
+    star = star_reaching(spark, input_dir, dimensions, database, location)
+    cube = star.cube(dimensions, None if measure == "both" else [measure])
     return publish_csv(cube, output or scratch_path(spark, "cube"), position="position")
 
 
@@ -62,6 +70,28 @@ def export_all_cubes(
     return union_labelled(map_concurrently(spark, publish, reversed(cubes)), "dimension")
 
 
+def warehouse_cube(
+    spark: SparkSession,
+    input_dir: str | None,
+    dimensions: Sequence[str] = ("year", "title_type", "genre_name"),
+    measures: Sequence[str] = (),
+    database: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """A cube from the stored tables of a warehouse alone, so that only rows which passed its constraints count.
+
+    Given an input folder, the tables that the cube needs are first loaded from it, unless that has been done.
+    """
+    if input_dir is None:
+        return open_star(spark, None, database, location).cube(dimensions, measures or None)
+    route = WAREHOUSE_MODEL.route_to(WAREHOUSE_MODEL.pick_dimensions(dimensions))
+    joined = [FACT_MOVIE_DATA, *(table_named(join.table) for join in route)]
+    warehouse, batch = Warehouse.open(spark, database, location), open_batch(spark, input_dir)
+    needed = {each: batch.tables[each] for table in joined for each in (table, *table.parents)}
+    load_tables(warehouse, needed, batch.load_id)
+    return warehouse_star(warehouse).cube(dimensions, measures or None)
+
+
 def cube_of_model(
     spark: SparkSession, input_dir: str, model: str, dimensions: Sequence[str], measures: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.movies.model import AVERAGE_RATING
-from starwright.movies.network import CreditNetwork
+from starwright.movies.network import CreditNetwork, community_tables
 from starwright.movies.star import export_star
+from starwright.movies.tables import DIM_COMMUNITY
 from starwright.operators.components import connected_components
-from starwright.operators.graph import hops_from, page_rank, propagate_labels
-from starwright.operators.joins import splittable_join
+from starwright.operators.graph import hops_from, page_rank
 from starwright.operators.overlap import Threshold, overlapping_pairs
 from starwright.sources.scratch import materialize
+from starwright.sources.warehouse import Warehouse
 
 
 def frequent_collaborators(spark: SparkSession, input_dir: str, min_titles: int = 3) -> DataFrame:
@@ -40,18 +41,20 @@ def titles_with_shared_crew(
 def collaboration_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """The islands of the catalog: groups of persons connected by chains of shared titles, named by their first id."""
     network = CreditNetwork.of(export_star(spark, input_dir))
-    return _name_clusters(connected_components(network.links), network, "component")
+    return network.name_clusters(connected_components(network.links), "component")
 
 
-def collaboration_communities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The circles of persons who mostly work with each other, named by their first id.
+def collaboration_communities(
+    spark: SparkSession, input_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
+    """The circles of persons who mostly work with each other, named by their first id, with one row per person.
 
-    There is one row per credited person, so the result can be joined to the credits as a further dimension.
+    Cubes group by them as `community_id`. Given a `database`, they are stored there, so its cubes need not find them.
     """
-    network = CreditNetwork.of(export_star(spark, input_dir))
-    seeds = network.persons.select("member", F.xxhash64("person_id").alias("label"))
-    labels = propagate_labels(network.links, seeds)
-    return _name_clusters(labels.withColumnRenamed("label", "community"), network, "community")
+    tables = community_tables(export_star(spark, input_dir))
+    if database is not None:
+        Warehouse.open(spark, database, location).replace(tables)
+    return tables[DIM_COMMUNITY]
 
 
 def degrees_of_separation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,10 +75,3 @@ def _name_pairs(pairs: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
     """Add the catalog's ids for the nodes `a` and `b`, the lesser as `<kind>_a` and the greater as `<kind>_b`."""
     named = pairs.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
     return named.withColumns({f"{kind}_a": F.least("id_a", "id_b"), f"{kind}_b": F.greatest("id_a", "id_b")})
-
-
-def _name_clusters(labels: DataFrame, network: CreditNetwork, kind: str) -> DataFrame:
-    """Each `person_id` with the first id and the size of the cluster that its label in column `kind` stands for."""
-    persons = materialize(labels.join(network.persons, "member").select("person_id", kind), kind)
-    clusters = persons.groupBy(kind).agg(F.min("person_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    return splittable_join(persons, clusters, kind).drop(kind)
