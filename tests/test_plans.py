@@ -132,7 +132,7 @@ def test_a_table_is_not_broadcast_just_for_being_called_a_lookup(spark, sample_d
 def test_a_large_lookup_is_joined_instead_of_collected(spark, awkward_dir, monkeypatch):
     masked = links.genre_sets(export_star(spark, awkward_dir)).collect()
     monkeypatch.setattr(links, "MAX_MASKED_MEMBERS", 3)
-    assert sorted(links.genre_sets(export_star(spark, awkward_dir)).collect()) == sorted(masked)
+    assert dict(links.genre_sets(export_star(spark, awkward_dir)).collect()) == dict(masked)
 
 
 def test_filters_on_keys_reach_the_scans_of_the_exports(spark, sample_dir, plan_of):

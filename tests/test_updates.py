@@ -121,9 +121,9 @@ def test_maintained_cube_equals_a_rebuild_even_after_a_stop(spark, awkward_dir,
 def test_latest_changes_hold_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "_VERSIONS_PER_SNAPSHOT", 2)
     table = LatestChanges(spark, str(tmp_path), "key")
-    for batch in ([("a", 5, 1), ("b", 1, 2)], [("b", 1, 3)], [("a", 4, 9)], [("c", 1, 4), ("b", 1, 2)]):
+    for batch in ([("a", 5, 1), ("b", 1, 2)], [("b", 1, 3)], [("a", 4, 9), ("d", 1, 5)], [("c", 1, 4), ("b", 1, 2)]):
         table.merge(spark.createDataFrame(batch, "key string, changed_at int, update_id int"))
-    assert sorted(table.read().collect()) == [("a", 5, 1), ("b", 1, 3), ("c", 1, 4)]
+    assert sorted(table.read().collect()) == [("a", 5, 1), ("b", 1, 3), ("c", 1, 4), ("d", 1, 5)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"v2", "v3"}
 
 
