@@ -88,17 +88,37 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def fit_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The places of `lengths` in near-equal windows, with more windows for as long as one exceeds `capacity`."""
-    count = max(1, ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths))
+def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The window of each length. Windows are near-equal, and their count rises while one exceeds `capacity`."""
+    count = max(1, ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
+    windows = np.zeros(len(lengths), np.int64)
     while True:
-        windows = difference(lengths, count)
-        excess = sum(max(0, load - capacity) for load, _ in windows)
+        for window, (_, members) in enumerate(difference(lengths.tolist(), count)):
+            windows[members] = window
+        excess = np.maximum(_level(lengths, windows, capacity) - capacity, 0).sum()
         if not excess:
-            return [members for _, members in windows]
+            return windows
         count += ceil(excess / capacity)
 
 
+def _level(lengths: np.ndarray, windows: np.ndarray, capacity: int) -> np.ndarray:
+    """Swap members between the heaviest window and others while that helps, and return the loads.
+
+    With only a few members to a window, differencing leaves a spread of some percent, all of which would be padding.
+    """
+    loads = np.bincount(windows, lengths, 1).astype(np.int64)
+    while loads[heaviest := loads.argmax()] > capacity:
+        own = np.flatnonzero(windows == heaviest)
+        shifts = lengths[own, None] - lengths
+        peaks = np.maximum(loads[heaviest] - shifts, loads[windows] + shifts)
+        given, taken = np.unravel_index(peaks.argmin(), peaks.shape)
+        if peaks[given, taken] >= loads[heaviest]:
+            break
+        loads[[heaviest, windows[taken]]] += -shifts[given, taken], shifts[given, taken]
+        windows[[own[given], taken]] = windows[taken], heaviest
+    return loads
+
+
 def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
     """Split `lengths` into at most `count` windows of near-equal load, each given as its load and its members.
 
@@ -128,16 +148,15 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
 def _place_group(capacity: int, group: pa.Table) -> pa.Table:
     pieces = group.sort_by("ticket")["piece"].combine_chunks()
     lengths = pieces.field("length").to_numpy().astype(np.int64)
-    full, partial_pieces = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
-    windows = [*full[:, None], *(partial_pieces[w] for w in fit_windows(lengths[partial_pieces].tolist(), capacity))]
-    order, sizes = np.concatenate(windows), np.array([len(window) for window in windows])
-    before = bounds_of(lengths[order])
-    first_id = group["group"][0].as_py() << _SEQUENCE_BITS
+    sequences, has_room = len(lengths) + np.arange(len(lengths)), lengths < capacity
+    sequences[has_room] = fit_windows(lengths[has_room], capacity)
+    order = np.argsort(sequences, kind="stable")
+    sequences, before = sequences[order], bounds_of(lengths[order])[:-1]
     return pa.table(
         {
             "piece": pieces.take(order),
-            "sequence_id": first_id + np.repeat(np.arange(len(windows)), sizes),
-            "offset": before[:-1] - np.repeat(before[bounds_of(sizes)[:-1]], sizes),
+            "sequence_id": (group["group"][0].as_py() << _SEQUENCE_BITS) + sequences,
+            "offset": before - before[np.searchsorted(sequences, sequences)],
         }
     )
 

@@ -36,11 +36,10 @@ def test_differencing_equals_the_method_written_with_full_tuples(count):
 
 
 def test_the_window_count_rises_until_everything_fits():
-    assert sorted(map(len, fit_windows([4] * 10, 10))) == [2] * 5
-    chance = random.Random(1)
-    lengths = [int(chance.lognormvariate(6, 1)) % 2048 + 1 for _ in range(1000)]
-    loads = [sum(lengths[place] for place in window) for window in fit_windows(lengths, 2048)]
-    assert max(loads) <= 2048 and sum(loads) == sum(lengths) > 0.97 * 2048 * len(loads)
+    assert np.bincount(fit_windows(np.full(10, 4), 10)).tolist() == [2] * 5
+    lengths = np.random.default_rng(1).lognormal(6, 1, 1000).astype(np.int64) % 2048 + 1
+    loads = np.bincount(fit_windows(lengths, 2048), lengths)
+    assert loads.max() <= 2048 and loads.mean() > 0.99 * 2048
 
 
 def test_every_id_lies_once_in_a_gapless_sequence(spark):
