@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.llm.decontamination import drop_contaminated
 from starwright.llm.near_duplicates import drop_near_duplicates
-from starwright.llm.reports import layout_of, read_table, toxicity_model
+from starwright.llm.packing import cut_pieces, place_pieces
+from starwright.llm.reports import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table, toxicity_model
 from starwright.llm.secrets import redact_secrets
 from starwright.sources.scratch import materialize
 
@@ -34,8 +35,8 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. An empty text is its end token alone."""
-    return layout_of(docs)
+    """One row per piece of a document, with its token ids and its place in a sequence. An empty text is one token."""
+    return place_pieces(cut_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT_ID))
 
 
 STAGES = [

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from starwright.llm.arrays import bounds_of, cut_bytes, ranges
 from starwright.llm.corpus import broadcast_tokenizer, per_text, ship_package
 from starwright.llm.words import WordCache, Words
+from starwright.operators.joins import broadcast_if_small
 from starwright.sources.scratch import materialize_observing
 
 CAPACITY = 2048
@@ -27,6 +28,7 @@ CAPACITY = 2048
 # Pieces are dealt into random groups of about this many, and each group is packed on its own.
 PIECES_PER_GROUP = 1024
 
+_COPIES_IN_ONE_GROUP = 16
 _ID_BYTES = 4
 _SEQUENCE_BITS = 24
 
@@ -59,18 +61,20 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
     Other columns are carried along, except that earlier places are replaced. Ties are broken by the pieces' values, so
     the result does not depend on the partitioning, unless rows are repeated; these are placed like any others.
     """
-    # Repeated rows must not all fall into one group, so the pieces are counted before they are dealt.
-    distinct = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")).groupBy("piece").count()
-    stored, seen = materialize_observing(distinct, "pieces", count=F.sum("count"), longest=F.max("piece.length"))
+    piece = F.struct("*").alias("piece")
+    numbered = pieces.drop("sequence_id", "offset").select(piece, F.monotonically_increasing_id().alias("row"))
+    stored, seen = materialize_observing(numbered, "pieces", count=F.count("*"), longest=F.max("piece.length"))
     if (seen["longest"] or 0) > capacity:
         raise ValueError(f"A piece of {seen['longest']} tokens does not fit a sequence of {capacity}")
-    groups = max(1, ceil((seen["count"] or 0) / pieces_per_group))
-    copies = stored.select("piece", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    ticket = F.xxhash64("piece.doc_id", "piece.start", "piece.length", "copy")
-    dealt = copies.select("piece", ticket.alias("ticket"), F.pmod(ticket, groups).alias("group"))
+    # The pieces of a much repeated row would all draw the same group, so these draw by their row instead.
+    keyed = stored.withColumn("key", F.xxhash64("piece.doc_id", "piece.start", "piece.length"))
+    repeated = broadcast_if_small(keyed.groupBy("key").count().where(F.col("count") > _COPIES_IN_ONE_GROUP))
+    ticket = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("row"))
+    group = F.pmod(ticket, max(1, ceil(seen["count"] / pieces_per_group)))
+    dealt = keyed.join(repeated, "key", "left").select("piece", ticket.alias("ticket"), group.alias("group"))
     ship_package(pieces.sparkSession.sparkContext)
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("group").applyInArrow(lambda group: _place_group(capacity, group), schema)
+    placed = dealt.groupBy("group").applyInArrow(lambda rows: _place_group(capacity, rows), schema)
     return placed.select("piece.*", "sequence_id", "offset")
 
 

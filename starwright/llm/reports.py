@@ -109,11 +109,7 @@ def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packing_layout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    return layout_of(read_table(spark, input_dir, "documents"))
-
-
-def layout_of(docs: DataFrame) -> DataFrame:
-    pieces = cut_pieces(docs, PACKING_TOKENIZER, END_OF_DOCUMENT_ID)
+    pieces = cut_pieces(read_table(spark, input_dir, "documents"), PACKING_TOKENIZER, END_OF_DOCUMENT_ID)
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
