@@ -69,7 +69,7 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     ours = parts.select("row_key", "scope", bins(reach), is_secret.alias("side"), "rank", "start", "end").alias("ours")
     theirs = parts.select("row_key", "scope", bins(0), (~is_secret).alias("side"), "start", "end").alias("theirs")
     conditions = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in ("row_key", "scope", "bin", "side")]
-    conditions += [F.col(f"{a}.start") <= F.col(f"{b}.end") + reach for a, b in (("ours", "theirs"), ("theirs", "ours"))]
+    conditions.append(F.greatest("ours.start", "theirs.start") - F.least("ours.end", "theirs.end") <= reach)
     identity = ["row_key", "rank", "start"]
     linked = ours.join(theirs, conditions, "left_semi").select(*identity, F.lit(True).alias("linked")).distinct()
     reported = parts.join(linked, identity, "left").fillna({"linked": False}).where(F.col("strong") | F.col("linked"))

@@ -18,7 +18,8 @@ from starwright.llm.words import Words, runs
 # Common English insults, and second-person pronouns of English, German, French and Spanish.
 INSULTS = """
     asshole bastard bitch clown cretin creep dimwit disgusting dumb dumbass filth fool freak fuck fucking garbage idiot
-    idiotic imbecile jerk loser lowlife moron moronic pathetic prick scum scumbag shit stupid trash ugly vermin worthless
+    idiotic imbecile jerk loser lowlife moron moronic pathetic prick scum scumbag shit stupid trash ugly vermin
+    worthless
 """
 SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi vous votre tú usted ustedes vosotros"
 

@@ -28,7 +28,8 @@ _NAMED = {"stmd": _STMD, "rv": _RV, "e": _E, "l": _L, "'": _APOSTROPHE, " ": _SP
 _UNSEEN = 255
 
 # States are multiples of 16, so that state + symbol is one byte.
-_STATES = _START, _LETTERS, _NUMBERS, _OTHERS, _AFTER_SPACE, _AFTER_WHITE, _QUOTE, _QUOTE_RV, _QUOTE_L = range(0, 144, 16)
+_STATES = range(0, 144, 16)
+_START, _LETTERS, _NUMBERS, _OTHERS, _AFTER_SPACE, _AFTER_WHITE, _QUOTE, _QUOTE_RV, _QUOTE_L = _STATES
 _CUT_HERE, _CUT_BEFORE_PREVIOUS = 1, 2
 
 

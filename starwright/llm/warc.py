@@ -49,9 +49,13 @@ def write_warc(
     without an id is always a response, and repeated rows give repeated records. A missing URL is `about:blank`.
     """
     spark, payload = pages.sparkSession, F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    contents = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"), "contents")
+    rows = pages.select(
+        F.col("page_id").cast("bigint"),
+        F.make_valid_utf8("url").alias("url"),
+        payload.alias("payload"),
+        F.unhex(F.sha2(payload, 256)).alias("content"),
+    )
+    contents = materialize(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content"))
     originals = contents.groupBy("content").agg(F.min("page_id").alias("original"))
     revisits = splittable_join(contents, originals, "content").where("page_id != original").distinct()
     planned = rows.join(broadcast_if_small(materialize(revisits, "revisits")), ["page_id", "content"], "left")

@@ -34,7 +34,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, width, percent, tile_
     chain = [prose(2, 400)[step : step + 100] for step in range(0, 300, 6)]
     sharing = [prose(3, 100) + prose(100 + n, 25) for n in range(40)]
     texts = ODD_TEXTS + [" ".join(words) for words in variants + chain + sharing]
-    texts += ["ONE", "one\ntwo", "\u00c9", "\u00e9", text(4, 40_000), text(4, 39_000), text(5, 22), text(5, 19), text(5, 15)]
+    texts += ["ONE", "one\ntwo", "\u00c9", "\u00e9", text(4, 40_000), text(4, 39_000)]
+    texts += [text(5, 22), text(5, 19), text(5, 15)]
     chance.shuffle(texts)
     result = classify_near_duplicates(numbered(spark, texts), width, percent / 100, tile_size)
     assert by_id(result.drop("row_key")) == classes_by_hand(texts, width, percent)

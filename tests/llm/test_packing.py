@@ -60,7 +60,8 @@ def test_every_id_lies_once_in_a_gapless_sequence(spark):
         own = sequences.pop(sequence.sequence_id)
         assert [*(p.offset for p in own), sequence.n_tokens] == list(accumulate((p.length for p in own), initial=0))
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 64 - sequence.n_tokens
-        assert padding >= 0 and ids_of(sequence) == [number for piece in own for number in ids_of(piece)] + [7] * padding
+        assert padding >= 0
+        assert ids_of(sequence) == [number for piece in own for number in ids_of(piece)] + [7] * padding
     assert not sequences
 
 

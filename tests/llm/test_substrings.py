@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, text, words_of
 def removed_by_hand(texts, width):
     windows = [[tuple(words[n : n + width]) for n in range(len(words) - width + 1)] for words in map(words_of, texts)]
     counts = Counter(window for own in windows for window in own)
-    return [{n + step for n, window in enumerate(own) if counts[window] > 1 for step in range(width)} for own in windows]
+    return [{n + step for n, run in enumerate(own) if counts[run] > 1 for step in range(width)} for own in windows]
 
 
 @pytest.mark.parametrize("width, counters", [(35, COUNTERS_PER_WINDOW), (35, 0.001), (1, 1), (4, 1)])

@@ -17,7 +17,7 @@ LIBRARY = Tokenizer.from_file(str(FILE))
 
 
 def library_counts(texts):
-    return [len(encoded) for encoded in LIBRARY.encode_batch([value or "" for value in texts], add_special_tokens=False)]
+    return [len(LIBRARY.encode(value or "", add_special_tokens=False)) for value in texts]
 
 
 @pytest.mark.parametrize("chunk_symbols", [1, 3, 128])
@@ -38,7 +38,7 @@ def test_the_prefix_scan_equals_running_the_chunks_in_turn():
 def test_counts_equal_the_library_on_random_text():
     chance = random.Random(5)
     tokens = [LIBRARY.decode([number]) for number in range(50_256)]
-    parts = [*"aesrl'  \n\t\x1c\x85\u00a0\u2003\u00e9\u4e2d1\u00b2=.-", "<|endoftext|>", "<|endoftext", "'ll", "\U0001f600"]
+    parts = [*"aesrl'  \n\t\x1c\x85\u00a0\u2003\u00e9\u4e2d1\u00b2=.-\U0001f600", "<|endoftext|>", "<|endoftext", "'ll"]
     anywhere = [chr(code) for code in chance.sample(range(0x110000), 6000) if not 0xD800 <= code <= 0xDFFF]
     pools = (tokens, parts, anywhere + parts * 100, [token.strip() for token in tokens])
     texts = ["".join(chance.choices(pool, k=chance.randint(0, 20))) for pool in pools for _ in range(1500)]

@@ -15,15 +15,15 @@ def labels_of(spark, rows):
 
 
 def features_of(value):
-    nothing = np.zeros(0, np.int64)
-    return dict(zip(FEATURES, features(Lexicon(nothing, nothing, nothing), pa.array(["you", value, "fool"]))[1].as_py()))
+    nothing_learned = Lexicon(*np.zeros((3, 0), np.int64))
+    return dict(zip(FEATURES, features(nothing_learned, pa.array(["you", value, "fool"]))[1].as_py()))
 
 
 def test_surface_features():
     shouted = features_of("YOU big 1 St0pid IDIOT!!")
     assert shouted["insult_density"] == shouted["second_person_density"] == shouted["obfuscation_rate"] == 1 / 4
     assert shouted["second_person_proximity"] == 1 / 3
-    assert (shouted["capital_rate"], shouted["punctuation_rate"], shouted["exclamation_rate"]) == (9 / 25, 2 / 25, 2 / 25)
+    assert shouted["capital_rate"] == 9 / 25 and shouted["punctuation_rate"] == shouted["exclamation_rate"] == 2 / 25
     assert features_of("m0r0n, i.d.i.o.t \u201cfool\u201d loser.The scum$$$ but not clowning")["insult_count"] == 5
     assert not any(features_of("").values())
 
@@ -41,7 +41,9 @@ def test_listed_and_learned_abuse_is_caught_in_texts_never_seen(spark):
     assert kept.dtypes == docs.dtypes and by_id(kept) == by_id(docs)[3:]
 
 
-@pytest.mark.parametrize("labels, most, score", [([], 9, 0), ([(0, 0)], 9, 0), ([(0, 1)], 9, 1), ([(0, 0), (1, 1)], 0, 0)])
+@pytest.mark.parametrize(
+    "labels, most, score", [([], 9, 0), ([(0, 0)], 9, 0), ([(0, 1)], 9, 1), ([(0, 0), (1, 1)], 0, 0)]
+)
 def test_without_both_classes_every_text_scores_the_base_rate(spark, labels, most, score):
     docs = numbered(spark, ODD_TEXTS)
     assert {row.score for row in train_toxicity(docs, labels_of(spark, labels), most).score(docs).collect()} == {score}
@@ -49,4 +51,5 @@ def test_without_both_classes_every_text_scores_the_base_rate(spark, labels, mos
 
 def test_equal_texts_with_opposite_labels_score_a_half(spark):
     docs = numbered(spark, ["", None])
-    assert [row.score for row in train_toxicity(docs, labels_of(spark, [(0, 0), (1, 1)])).score(docs).collect()] == [0.5] * 2
+    model = train_toxicity(docs, labels_of(spark, [(0, 0), (1, 1)]))
+    assert [row.score for row in model.score(docs).collect()] == [0.5] * 2

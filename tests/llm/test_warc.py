@@ -46,7 +46,8 @@ def test_damaged_archives_are_salvaged_alike_in_ranges_of_any_size(spark, tmp_pa
     assert [row.payload for row in sorted(records, key=lambda row: row[:2])] == [b"one", nested, b""] * 2
     gaps = sorted(quarantined_gaps(stretches).collect())
     assert [(gap.file.rsplit("/", 1)[1], gap.start, gap.end) for gap in gaps] == expected_gaps
-    assert [gap.problem for gap in gaps[1::2]] == ["wrong block digest", "bad length", "corrupt member", "truncated member"]
+    problems = [gap.problem for gap in gaps[1::2]]
+    assert problems == ["wrong block digest", "bad length", "corrupt member", "truncated member"]
 
 
 def test_oversized_records_are_quarantined():
@@ -62,7 +63,9 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path):
     write_warc(pages, str(tmp_path / "out"), min_revisit_bytes=1)
     found = read_warc(spark, str(tmp_path / "out")).collect()
     ids = {row.headers["warc-record-id"]: row.headers.get("warc-page-id") for row in found}
-    described = [(row.headers.get("warc-page-id", ""), ids.get(row.headers.get("warc-refers-to")), row.payload) for row in found]
+    described = [
+        (row.headers.get("warc-page-id", ""), ids.get(row.headers.get("warc-refers-to")), row.payload) for row in found
+    ]
     stored = tricky.encode()
     assert sorted(described, key=lambda page: page[0]) == [
         ("", None, stored),
