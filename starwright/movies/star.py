@@ -50,7 +50,7 @@ class StarBuilder:
         return rows.select(*table.columns)
 
     def build(self, table: Table, prefilter: Column | None = None) -> DataFrame:
-        """The table with its declared types; missing and unreadable cells are null. `prefilter` sees them as exported."""
+        """The table with its declared types; missing and unreadable cells are null. `prefilter` sees them raw."""
         draft = self.draft(table)
         return table.conform(draft if prefilter is None else draft.where(prefilter))
 

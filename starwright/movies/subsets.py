@@ -13,7 +13,12 @@ from starwright.session import run_concurrently
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
 
-TABLES_OF_TITLES = (tables.DIM_MOVIE, tables.FACT_MOVIE_DATA, tables.BRIDGE_MOVIE_GENRES, tables.BRIDGE_MOVIE_PRINCIPALS)
+TABLES_OF_TITLES = (
+    tables.DIM_MOVIE,
+    tables.FACT_MOVIE_DATA,
+    tables.BRIDGE_MOVIE_GENRES,
+    tables.BRIDGE_MOVIE_PRINCIPALS,
+)
 TABLES_OF_PERSONS = (tables.DIM_PERSON, tables.BRIDGE_PRINCIPAL_PROFESSIONS)
 
 
@@ -64,9 +69,10 @@ def remove_titles(warehouse: Warehouse, condition: str) -> None:
     credits = splittable_join(warehouse.read(tables.BRIDGE_MOVIE_PRINCIPALS), goes, "movie_id", "left")
     uncredited = credits.groupBy("person_id").agg(F.every(F.isnotnull("goes")).alias("goes")).where("goes").drop("goes")
     persons = materialize(uncredited.join(warehouse.read(tables.DIM_PERSON), "person_id", "left_semi"), "removed")
-    derived = {tables.DIM_COMMUNITY: persons, tables.BRIDGE_PRINCIPAL_CHARACTERS: credits.where("goes")[["principal_id"]]}
-    removed = dict.fromkeys(TABLES_OF_TITLES, titles) | dict.fromkeys(TABLES_OF_PERSONS, persons)
-    removed |= {table: keys for table, keys in derived.items() if warehouse.was_written(table)}
+    credit_ids = credits.where("goes").select("principal_id")
+    derived = {tables.DIM_COMMUNITY: persons, tables.BRIDGE_PRINCIPAL_CHARACTERS: credit_ids}
+    gone = dict.fromkeys(TABLES_OF_TITLES, titles) | dict.fromkeys(TABLES_OF_PERSONS, persons)
+    gone |= {table: ids for table, ids in derived.items() if warehouse.was_written(table)}
     warehouse.replace(
-        {table: splittable_join(warehouse.read(table), ids, *ids.columns, "left_anti") for table, ids in removed.items()}
+        {table: splittable_join(warehouse.read(table), ids, ids.columns[0], "left_anti") for table, ids in gone.items()}
     )

@@ -61,8 +61,8 @@ def delete_titles(
     before = sizes()
     remove_titles(warehouse, condition)
     records = [
-        {"table_name": table.name, "rows_before": before[table], "rows_deleted": before[table] - left, "rows_after": left}
-        for table, left in sizes().items()
+        {"table_name": table.name, "rows_before": before[table], "rows_deleted": before[table] - n, "rows_after": n}
+        for table, n in sizes().items()
     ]
     return from_records(spark, records, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 

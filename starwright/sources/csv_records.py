@@ -40,10 +40,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     spanned = broadcast_if_small(pairs.select("first", F.explode(F.sequence("first", "last")).alias("line")))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
     rebuilt = lines.join(spanned, "line").groupBy(FILE_PATH, "first").agg(_without_line_end(whole).alias("record"))
-    rebuilt, seen = materialize_observing(rebuilt, "records", stray=F.count_if(~F.col("record").rlike(WELL_QUOTED_RECORD)))
+    is_irregular = ~F.col("record").rlike(WELL_QUOTED_RECORD)
+    rebuilt, seen = materialize_observing(rebuilt, "records", stray=F.count_if(is_irregular))
     single = lines.join(spanned, "line", "left_anti").withColumn("record", _without_line_end(F.col("value")))
-    has_lone_return = F.col("record").contains("\r") & ~F.col("record").rlike(WELL_QUOTED_RECORD)
-    if seen["stray"] or not single.where(has_lone_return).isEmpty():
+    if seen["stray"] or not single.where(F.col("record").contains("\r") & is_irregular).isEmpty():
         return None
     return single.drop("value").unionByName(rebuilt.withColumnRenamed("first", "line")).where(F.trim("record") != "")
 

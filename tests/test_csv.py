@@ -52,7 +52,7 @@ def test_repeated_names_and_types_that_csv_lacks_are_written_and_read_back(spark
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("notes", [['a, "b"'], ["a\nb", "#", '"\r\n\r\n",\\', "\r", " x ", "line\n" * 400, "\U0001f600\n"]])
+@pytest.mark.parametrize("notes", [['a, "b"'], ["a\nb", "#", '"\r\n\r\n",\\', "\r", " x ", "line\n" * 400, "😀\n"]])
 def test_large_file_is_split_whatever_its_cells_hold(spark, tmp_path, configure, caplog, notes, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "1501", "spark.sql.files.openCostInBytes": "1"})
     rows, text = [(str(n), notes[n % len(notes)] if n % 9 == 0 else "plain", n) for n in range(1, 500)], io.StringIO()

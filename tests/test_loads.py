@@ -140,13 +140,22 @@ def test_an_incomplete_staged_star_is_refused(spark, tmp_path):
 
 
 def test_late_titles_must_pass_the_value_checks(spark, warehouse, tmp_path):
-    late = [update(1, "long", 1, primary_title="x" * 256), update(2, "votes", 1, num_votes=2**31), update(3, "refused", 1)]
-    late += [update(4, "mended", 1, start_year="19??"), update(5, "mended", 2, start_year="2040")]
-    links = [(movie, 1) for movie in ("long", "votes", "refused", "mended")]
-    movies = [title("m1", 1), title("refused", 2, "19??")]
-    input_dir = write_exports(tmp_path / "in", movies=movies, genres=[(1, "Drama")], movie_genres=links, movie_updates=late)
+    input_dir = write_exports(
+        tmp_path / "in",
+        movies=[title("m1", 1), title("refused", 2, "19??")],
+        genres=[(1, "Drama")],
+        movie_genres=[(movie, 1) for movie in ("long", "votes", "refused", "mended")],
+        movie_updates=[
+            update(1, "long", 1, primary_title="x" * 256),
+            update(2, "votes", 1, num_votes=2**31),
+            update(3, "refused", 1),
+            update(4, "mended", 1, start_year="19??"),
+            update(5, "mended", 2, start_year="2040"),
+        ],
+    )
     loads.load_late_titles(spark, input_dir, warehouse.database, warehouse.location)
-    assert sorted(warehouse_star(warehouse).detail(["movie_id"], ["year"]).collect()) == [("m1", 2000), ("mended", 2040)]
+    years = warehouse_star(warehouse).detail(["movie_id"], ["year"])
+    assert sorted(years.collect()) == [("m1", 2000), ("mended", 2040)]
     assert warehouse.read(DIM_MOVIE).count() == 2
     assert warehouse.read(BRIDGE_MOVIE_GENRES).collect() == [("mended", 1)]
 

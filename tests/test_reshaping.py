@@ -11,7 +11,8 @@ ROLE_LISTS = [r' [ "Zoë" , "", "A \"B\"", "Zoë"]', "[]", "\\N", "['A']", '["A"
 
 @pytest.fixture
 def input_dir(tmp_path):
-    credits = [(1, "adult", "only"), (2, "adult", "both"), (3, "kept", "both"), (4, "adult", "unknown"), (5, "odd", "far")]
+    credits = [(1, "adult", "only"), (2, "adult", "both"), (3, "kept", "both")]
+    credits += [(4, "adult", "unknown"), (5, "odd", "far")]
     return write_exports(
         tmp_path / "in",
         movies=[title("adult", 1, is_adult=2), title("kept", 2, "1990", 7.0, is_adult=0), title("odd", 3, rating=1.0)],

@@ -60,7 +60,7 @@ def test_new_titles_are_appended_once_even_across_a_stop(spark, input_dir, wareh
 
 
 @pytest.mark.parametrize(("marker", "after"), [(0, False), (0, True), (1, False), (1, True)])
-def test_a_stop_at_any_publish_of_a_merge_leaves_all_old_or_all_new(spark, input_dir, warehouse, stop_once, marker, after):
+def test_a_stopped_merge_leaves_all_old_or_all_new_tables(spark, input_dir, warehouse, stop_once, marker, after):
     def sizes():
         return [warehouse.read(table).count() for table in (DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA)]
 
