@@ -36,7 +36,7 @@ def test_damaged_archives_are_salvaged_alike_in_ranges_of_any_size(spark, tmp_pa
         flipped = bytearray(record(b"some payload that is hit", compressed))
         flipped[-12] ^= 1
         good = [record(payload, compressed) for payload in (b"one", nested, b"")]
-        parts = [b"junk", good[0], flipped, good[1], random.Random(0).randbytes(9000), good[2], good[0][:-9]]
+        parts = [b"junk", good[0], flipped, good[1], random.Random(0).randbytes(9000), good[2], good[0][:-5]]
         (folder / name).write_bytes(b"".join(parts))
         ends = list(accumulate(map(len, parts), initial=0))
         expected_gaps += [(name, ends[n], ends[n + 1]) for n in (0, 2, 4, 6)]
