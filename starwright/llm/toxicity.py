@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from starwright.llm.arrays import reduce_segments, scramble
 from starwright.llm.corpus import per_text, row_key, whole_text
 from starwright.llm.shingles import shingle_hashes
-from starwright.llm.toxicity_features import CELL_BITS, CONFIDENCE_LEVELS, Lexicon, Reading, confidence, features
+from starwright.llm.toxicity_features import (
+    CELL_BITS,
+    CONFIDENCE_LEVELS,
+    MOST_EVIDENCE,
+    Lexicon,
+    Reading,
+    confidence,
+    features,
+)
 from starwright.llm.words import slices
 from starwright.sources.scratch import materialize, materialize_observing
 
@@ -102,12 +110,9 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         counts = np.zeros((1 << CELL_BITS, 2), np.int32)
         for batch in batches:
             for part in slices(batch["text"]):
-                reading = Reading(batch["text"][part])
-                words, cells = reading.stems()
-                pairs = np.sort(cells << 32 | reading.words.owners[words])
-                pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+                pairs, evidence = Reading(batch["text"][part]).evidence()
                 labels = batch["label"][part].to_numpy()[pairs & 0xFFFFFFFF]
-                np.add.at(counts.ravel(), 2 * (pairs >> 32) + labels, np.int32(1))
+                np.add.at(counts.ravel(), 2 * (pairs >> 32) + labels, evidence)
         totals = counts[:, 0] + counts[:, 1]
         seen = np.flatnonzero(totals)
         yield pa.record_batch([seen, counts[seen, 1], totals[seen]], names=["cell", "toxic", "total"])
@@ -116,7 +121,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     counts = texts.mapInArrow(count_partition, "cell bigint, toxic int, total int").groupBy("cell")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     # A cell is needed if it is confident enough even just for a clean example that leaves itself out.
-    at_best = confidence(F.col("toxic"), F.greatest("toxic", F.col("total") - 1))
+    at_best = confidence(F.col("toxic"), F.greatest("toxic", F.col("total") - MOST_EVIDENCE))
     learned = counts.where(at_best >= CONFIDENCE_LEVELS[0]).toArrow().sort_by("cell")
     return Lexicon(*(column.to_numpy() for column in learned.columns))
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starwright.llm.arrays import bounds_of, flat_bytes, reduce_segments, scramble, segment_sums
+from starwright.llm.arrays import Groups, bounds_of, flat_bytes, reduce_segments, scramble, segment_sums
 from starwright.llm.words import Words, runs
 
 # Common English insults, and second-person pronouns of English, German, French and Spanish.
@@ -31,11 +31,13 @@ FILLERS = ".-_"
 STEM_LENGTHS = range(3, 10)
 CELL_BITS = 22
 
-# The learned lexicon's densities are measured at these levels of confidence.
+# A text is evidence for a beginning once per different word that has it, up to this many times.
+MOST_EVIDENCE = 5
+
+# The density of abusive words is measured at these levels of confidence. A listed insult is certain.
 CONFIDENCE_LEVELS = (0.4, 0.6, 0.75, 0.9)
 
 FEATURES = (
-    "log_words",
     "insult_count",
     "insult_density",
     "second_person_density",
@@ -45,7 +47,7 @@ FEATURES = (
     "exclamation_rate",
     "obfuscation_rate",
     "top_confidence",
-    *(f"learned_density_{level}" for level in CONFIDENCE_LEVELS),
+    *(f"abuse_density_{level}" for level in CONFIDENCE_LEVELS),
 )
 
 _OTHER, _LOWER, _UPPER, _PUNCTUATION = range(4)
@@ -54,7 +56,7 @@ _LAST_TABULATED = 0xFFFF
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The learned cells in ascending order, each with the numbers of toxic and of all training texts that reach it."""
+    """The learned cells in ascending order, each with the evidence from toxic and from all training texts."""
 
     cells: np.ndarray
     toxic: np.ndarray
@@ -94,6 +96,7 @@ class Reading:
         starts, ends, bounds = runs(np.delete(is_letter, fillers), self.bounds - np.searchsorted(fillers, self.bounds))
         self.words = Words(np.delete(folded, fillers).view(np.uint8), 2 * starts, 2 * ends, bounds)
 
+    @cached_property
     def stems(self) -> tuple[np.ndarray, np.ndarray]:
         """The word and the cell of every word beginning."""
         letters, starts, ends = self.words.data.view(np.uint16), self.words.starts // 2, self.words.ends // 2
@@ -106,6 +109,14 @@ class Reading:
                 found.append((words, (hashes >> 64 - CELL_BITS).view(np.int64)))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def evidence(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a cell and a text that reaches it, as ascending `cell << 32 | text`, and its evidence."""
+        words, cells = self.stems
+        is_first_use = np.zeros(len(self.words), bool)
+        is_first_use[Groups(self.words.hashes() ^ scramble(self.words.owners)).firsts] = True
+        pairs, counts = np.unique((cells << 32 | self.words.owners[words])[is_first_use[words]], return_counts=True)
+        return pairs, np.minimum(counts, MOST_EVIDENCE).astype(np.int32)
+
 
 def features(lexicon: Lexicon, texts: pa.Array, labels: pa.Array | None = None) -> pa.Array:
     """The `FEATURES` of each text.
@@ -116,32 +127,33 @@ def features(lexicon: Lexicon, texts: pa.Array, labels: pa.Array | None = None)
     reading = Reading(texts)
     words, hashes = reading.words, reading.words.hashes()
     is_insult, is_addressee = (np.isin(hashes, _hashes_of(listed)) for listed in (INSULTS, SECOND_PERSON))
-    learned = _word_confidence(lexicon, reading, labels)
+    abuse = np.maximum(_word_confidence(lexicon, reading, labels), is_insult)
     n_words, n_chars = np.maximum(words.counts, 1), np.diff(reading.bounds)
     columns = [
-        np.log(n_words),
         words.totals(is_insult),
         words.totals(is_insult) / n_words,
         words.totals(is_addressee) / n_words,
-        _proximity(words, is_insult | (learned >= CONFIDENCE_LEVELS[-1]), is_addressee),
+        _proximity(words, abuse >= CONFIDENCE_LEVELS[-1], is_addressee),
         segment_sums(reading.kinds == _UPPER, reading.bounds) / n_chars,
         segment_sums(reading.kinds == _PUNCTUATION, reading.bounds) / n_chars,
         segment_sums(reading.chars == ord("!"), reading.bounds) / n_chars,
         reading.disguises / n_words,
-        reduce_segments(np.maximum, learned, words.bounds),
-        *(words.totals(learned >= level) / n_words for level in CONFIDENCE_LEVELS),
+        reduce_segments(np.maximum, abuse, words.bounds),
+        *(words.totals(abuse >= level) / n_words for level in CONFIDENCE_LEVELS),
     ]
     return pa.FixedSizeListArray.from_arrays(np.column_stack(columns).ravel(), len(FEATURES))
 
 
 def _word_confidence(lexicon: Lexicon, reading: Reading, labels: pa.Array | None) -> np.ndarray:
     """For each word, the highest confidence of any of its beginnings."""
-    words, cells = reading.stems()
+    words, cells = reading.stems
     places = lexicon.places[cells]
     words, places = words[places > 0], places[places > 0] - 1
     toxic, total = lexicon.toxic[places], lexicon.total[places]
     if labels is not None:
-        toxic, total = toxic - labels.to_numpy()[reading.words.owners[words]], total - 1
+        (pairs, evidence), owners = reading.evidence(), reading.words.owners[words]
+        own = evidence[np.searchsorted(pairs, lexicon.cells[places] << 32 | owners)]
+        toxic, total = toxic - own * labels.to_numpy()[owners], total - own
     highest = np.zeros(len(reading.words))
     np.maximum.at(highest, words, confidence(toxic, total))
     return np.where(highest >= CONFIDENCE_LEVELS[0], highest, 0)
