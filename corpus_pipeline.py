@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
 
-Every stage takes the documents that the one before kept, and all but the last return them with the same columns. A null
-text counts as empty and stays null. `sf_dir` is the folder that holds the documents, their labels and the benchmark.
+Every stage takes the documents that the one before kept, and all but the last return them with the same columns,
+whatever these are called. Texts of any length are read whole. A null text counts as empty, nulls in any column stay
+null, and an empty table stays empty. Repeated rows share one verdict, and only one of them outlives the second stage.
+`sf_dir` is the folder that holds the documents, their labels and the benchmark.
 """
 
 from pyspark.sql import DataFrame, SparkSession

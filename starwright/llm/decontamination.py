@@ -59,6 +59,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = STANDAR
     Words are runs of letters and digits, compared in lower case. A row has the document's `row_key`, the `item_id`, the
     `start` and `end` of the overlap in the document's words (from 0, end exclusive), and how many words of the item
     are `matched` in that alignment. Null and empty texts overlap nothing, and repeated rows are reported once.
+
+    Either id may be null. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     items = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") >= overlap.shortest_item)
     items = materialize(items.distinct().withColumn("item", F.xxhash64("words")), "items")

@@ -51,6 +51,9 @@ def classify_near_duplicates(
 
     A text without words has no shingles and no links. Repeated rows get the same result. A null `doc_id` ranks last,
     and of two texts under one id only one is kept in a class. `tile_size` changes the cost and never the result.
+
+    A null text is empty. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     likeness = Likeness.of(shingle_words, similarity)
     sketch = per_text(partial(_sketch, likeness), "struct<n_shingles bigint, set_hash binary, signature binary>")

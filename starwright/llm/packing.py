@@ -40,6 +40,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAP
     document that fits a sequence is never cut, and a null or empty text is `end_id` alone. Every input row is a
     document, repeated or not. `tokenizer` must be one that drops white space and encodes each word on its own, so that
     a word is encoded only once.
+
+    `doc_id` may be null. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")

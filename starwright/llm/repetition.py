@@ -50,6 +50,8 @@ def apply_repetition_rules(
     `base_failed` marks a text with fewer than `min_words` words, as null and empty ones are, or with more than
     `max_repeat_percent` of them in `n_repeat_words`. `failed_rules` names the shares above their `limits`, and a text
     is `kept` if it fails neither way. A share of nothing is 0. Rows are judged on their own, repeated or not.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fields = [f"{name} bigint" for name in COUNTS] + [f"{name} double" for name in LIMITS]
     measured = docs.select("doc_id", per_text(measure_repetition, f"struct<{', '.join(fields)}>").alias("measures"))

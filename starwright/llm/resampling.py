@@ -31,6 +31,9 @@ def resample(docs: DataFrame, target: DataFrame, count: int, seed: int = 0, buck
     Both models count every n-gram of their corpus. A text without words has a log weight of 0, as all texts have when
     the target has no words. The noise depends only on the seed and the row, so the result does not depend on the
     partitioning. Ties go to the smaller `doc_id`; repeated rows are drawn one after the other.
+
+    A null text is empty. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     ratios = log_ratios(count_ngrams(target, buckets), count_ngrams(docs, buckets))
     log_weight = per_text(partial(_log_weights, ratios), "double")

@@ -57,6 +57,9 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = RE
     code points from 0, with the end exclusive. A part is `linked` if its paragraph holds a complementary one within
     `reach`: a secret for an identifier or endpoint, and either of these for a secret. Null and empty texts hold
     nothing, and repeated rows are reported once.
+
+    `doc_id` may be null. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     parts = materialize(_locate_parts(docs, kinds), "parts")
     # Parts that are within reach of each other share a bin, so the interval join is an equi-join on small groups.

@@ -39,6 +39,9 @@ def remove_repeated_passages(
     stays whole. Repeated rows are repeats like any other, and `doc_id` may be null.
 
     `counters_per_window` is the width of the sketch. It changes the cost and never the result.
+
+    A null text is empty. Texts of any length are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")

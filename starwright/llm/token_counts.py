@@ -22,6 +22,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     `tokenizer` is a byte-level BPE in the JSON format of the `tokenizers` library. The count is that library's, without
     added tokens, truncation or padding. The string of a special token inside a text is one token.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
     n_tokens = per_text(lambda texts: _compiled(definition.value).count(texts), "bigint")

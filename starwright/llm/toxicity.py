@@ -45,7 +45,11 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: `doc_id` and the `score`, from 0 to 1, which depends on the text alone."""
+        """One row per input row: `doc_id` and the `score`, from 0 to 1, which depends on the text alone.
+
+        A null text scores as an empty one, and equal texts tie. Texts of any length are read whole, other columns are
+        ignored, and an empty table gives no rows.
+        """
         return self._scored(docs).select("row.doc_id", "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -47,6 +47,8 @@ def write_warc(
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads with at least `min_revisit_bytes`, the one
     with the smallest id is a response and the others revisit it. The id is kept in the header `WARC-Page-ID`. A row
     without an id is always a response, and repeated rows give repeated records. A missing URL is `about:blank`.
+
+    Pages of any size are written whole, other columns are ignored, and an empty table gives an empty archive.
     """
     spark, payload = pages.sparkSession, F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
