@@ -2,7 +2,8 @@
 
 Rows are dealt into blocks, and the range of hashes is cut into as many shards. A block sends each shard one packed
 message about its distinct hashes in that range, and gets one value back for each. A hash that is everywhere so costs
-one entry per block. Both numbers grow with the input, which keeps every task's share the same.
+one entry per block. Both numbers grow with the input, which keeps every task's share the same. Once there are
+more shards than a block has hashes, a message holds a single entry and costs what a row per hash would.
 """
 
 from collections.abc import Callable

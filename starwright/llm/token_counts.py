@@ -1,6 +1,7 @@
 """Exact token counts from a tokenizer that is compiled into transducers, without producing the tokens."""
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.llm.arrays import flat_bytes
 from starwright.llm.corpus import broadcast_tokenizer, per_text
 from starwright.llm.transducers import END_OF_TEXT, SPECIAL_TOKEN, Merger, Splitter
-from starwright.llm.words import WordCache, Words
+from starwright.llm.words import SLICE_BYTES, WordCache, Words
 
 _END, _SPECIAL = (chr(mark).encode(errors="surrogateescape") for mark in (END_OF_TEXT, SPECIAL_TOKEN))
 
@@ -32,9 +33,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 class TokenCounter:
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, stretch_bytes: int = 2 * SLICE_BYTES) -> None:
         merger = Merger(definition)
         self._splitter = Splitter()
+        self._stretch_bytes = stretch_bytes
         self._special_tokens = "|".join(map(re.escape, sorted(merger.special_tokens, key=len, reverse=True)))
         self._piece_counts = WordCache(lambda pieces: [(merger.count(piece),) for piece in pieces])
 
@@ -43,13 +45,31 @@ class TokenCounter:
         if self._special_tokens:
             marked = pc.replace_substring_regex(marked, self._special_tokens, _SPECIAL)
         data, offsets = flat_bytes(pc.binary_join_element_wise(marked, _END, b""))
-        decoded = data.tobytes().decode(errors="surrogateescape")
-        code_points = np.frombuffer(decoded.encode("utf-32-le", errors="surrogatepass"), "<u4")
-        starts = np.flatnonzero(data >> 6 != 2)[self._splitter.piece_starts(code_points)]
-        pieces = Words(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
-        counts, _ = self._piece_counts.look_up(pieces)
+        totals = np.zeros(len(texts), np.int64)
+        for start, cuts in self._pieces(data):
+            pieces = Words(data[start : start + cuts[-1]], cuts[:-1], cuts[1:], cuts[:-1].searchsorted(offsets - start))
+            counts, _ = self._piece_counts.look_up(pieces)
+            totals += pieces.totals(counts.astype(np.int64))
         # Each mark is a piece of one byte and so one token, which is one too many for the end of the text.
-        return pieces.totals(counts.astype(np.int64)) - 1
+        return totals - 1
+
+    def _pieces(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The start of each stretch of whole pieces and the cuts within it, so that a long text takes little memory."""
+        start, size = 0, self._stretch_bytes
+        while start < len(data):
+            stretch = data[start : start + size]
+            is_last = start + size >= len(data)
+            characters = np.flatnonzero(stretch >> 6 != 2)
+            decoded = (stretch[: characters[-1]].tobytes() + _END).decode(errors="surrogateescape")
+            code_points = np.frombuffer(decoded.encode("utf-32-le", errors="surrogatepass"), "<u4")
+            cuts = characters[self._splitter.piece_starts(code_points)]
+            # Where the text goes on, the last two pieces before the mark may yet turn out otherwise.
+            cuts = np.append(cuts, len(stretch)) if is_last else cuts[:-2]
+            if len(cuts) > 1:
+                yield start, cuts
+                start, size = start + cuts[-1], self._stretch_bytes
+            else:
+                size *= 2
 
 
 @lru_cache(maxsize=1)

@@ -44,6 +44,8 @@ def test_counts_equal_the_library_on_random_text():
     texts = ["".join(chance.choices(pool, k=chance.randint(0, 20))) for pool in pools for _ in range(1500)]
     texts += [unit * count for unit in ("a", "=", " ", "\n", "ab", "0", "\u00c3\u00c2") for count in range(1, 300, 7)]
     assert TokenCounter(FILE.read_text()).count(pa.array(texts)).tolist() == library_counts(texts)
+    tricky = texts[1500:2500]
+    assert TokenCounter(FILE.read_text(), stretch_bytes=23).count(pa.array(tricky)).tolist() == library_counts(tricky)
 
 
 def test_forgetting_compiled_states_changes_no_count():
