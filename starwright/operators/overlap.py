@@ -9,13 +9,14 @@ qualify. An item held by a third of all sets is deferred by every one of them an
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import Measure, row_parts, values
 from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
 from starwright.operators.joins import splittable_join
+from starwright.operators.ranking import top_per_group
 from starwright.session import shuffle_partitions
 from starwright.sources.scratch import materialize, materialize_observing
 
@@ -90,10 +91,8 @@ def overlapping_pairs(
 
 def _describe_owners(links: DataFrame, common_links: DataFrame, threshold: Threshold) -> DataFrame:
     """Each large enough owner's `size`, its `deferred` items, their number (`slack`) and the rarest of them (`cut`)."""
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("item"))
     commonest = (
-        common_links.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= _MAX_DEFERRED)
+        top_per_group(common_links, "owner", [F.desc("frequency"), F.desc("item")], _MAX_DEFERRED)
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")), asc=False).alias("commonest"))
     )
