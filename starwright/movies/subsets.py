@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.movies import tables
-from starwright.movies.star import calendar, warehouse_star
+from starwright.movies.star import calendar
 from starwright.operators.cube import Star
 from starwright.operators.frames import union_all
 from starwright.operators.joins import splittable_join
@@ -32,10 +32,10 @@ def mart_tables(star: Star, condition: str) -> dict[Table, DataFrame]:
 
     def links_of(bridge: Table, key: str, owners: DataFrame) -> DataFrame:
         links = named_in(bridge, key, owners).dropna(subset=list(bridge.key))
-        for reference in (each for each in bridge.foreign_keys if each.column != key):
-            known = star.table(reference.parent.name).select(reference.column, F.lit(True).alias("known"))
-            matched = splittable_join(links, known, reference.column, "left")
-            links = matched.where(F.col("known") | F.isnull(reference.column)).drop("known")
+        for other in (each for each in bridge.foreign_keys if each.column != key):
+            known = star.table(other.parent.name).select(other.column, F.lit(True).alias("known"))
+            matched = splittable_join(links, known, other.column, "left")
+            links = matched.where(F.col("known") | F.isnull(other.column)).drop("known")
         return materialize(links.distinct(), bridge.name)
 
     genres, credits = run_concurrently(
@@ -62,7 +62,8 @@ def remove_titles(warehouse: Warehouse, condition: str) -> None:
 
     All tables change in one step. If no title meets the condition, nothing is written.
     """
-    titles = materialize(warehouse_star(warehouse).table("titles").where(condition).select("movie_id"), "removed")
+    stored = warehouse.read(tables.DIM_MOVIE).join(warehouse.read(tables.FACT_MOVIE_DATA), "movie_id", "left")
+    titles = materialize(stored.where(condition).select("movie_id"), "removed")
     if titles.isEmpty():
         return
     goes = titles.withColumn("goes", F.lit(True))

@@ -89,7 +89,8 @@ class Warehouse:
 
     def was_written(self, table: Table) -> bool:
         """Whether the table has been given rows, or been replaced even by none."""
-        return table.name in self._table_versions() or bool(files.list_names(self.spark, self._folder(table, 0)))
+        appended = files.list_names(self.spark, self._folder(table, 0))
+        return table.name in self._table_versions() or any(name.startswith("part-") for name in appended)
 
     def is_empty(self, table: Table) -> bool:
         stored = self.read(table)
