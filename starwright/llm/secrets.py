@@ -21,7 +21,10 @@ MARKER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern for one part of a credential. Its value is group `group`, which must end where the match ends."""
+    """A pattern for one part of a credential. Its value is group `group`, which must end where the match ends.
+
+    `hint` is a faster pattern that every text with a match also has, so that the other texts need not be searched.
+    """
 
     name: str
     role: str
@@ -29,21 +32,24 @@ class Kind:
     strong: bool = False
     group: int = 0
     min_length: int = 1
+    hint: str | None = None
 
 
-def _assignment(names: str, value: str) -> str:
-    return rf"""(?i)(?:{names})["']?\x20*[:=]\x20*["']?({value})"""
+def assignment(name: str, role: str, keys: str, value: str, min_length: int = 6, strong: bool = False) -> Kind:
+    """A kind of the form `key = value`. Its hint looks back from each sign instead of trying every key everywhere."""
+    pattern = rf"""(?i)(?:{keys})["']?\x20*[:=]\x20*["']?({value})"""
+    return Kind(name, role, pattern, strong, 1, min_length, hint=rf"""[:=](?i)(?<=(?:{keys}|["'\x20]).)""")
 
 
 KINDS = (
-    Kind("assign", "secret", _assignment("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"), True, 1, 6),
-    Kind("access", "identifier", "AKIA[A-Z0-9]{16,}", True),
-    Kind("hex", "secret", "[0-9a-f]{24,}", True),
-    Kind("passphrase", "secret", _assignment("pwd|pass|passphrase|_key|credential", r"""[^\s"',;]+"""), False, 1, 6),
+    assignment("assign", "secret", "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", strong=True),
+    Kind("access", "identifier", "AKIA[A-Z0-9]{16,}", strong=True),
+    Kind("hex", "secret", "[0-9a-f]{24,}", strong=True),
+    assignment("passphrase", "secret", "pwd|pass|passphrase|_key|credential", r"""[^\s"',;]+"""),
     Kind("blob", "secret", r"(?<![\w+/])(?=[\w+/]{32})(?=[a-zA-Z+/_]*+\d)(?=[a-z\d+/_]*+[A-Z])[\w+/]++={0,2}"),
-    Kind("user", "identifier", _assignment("user|user_?name|login|client_?id|account", r"[\w.@+-]+"), False, 1, 3),
-    Kind("url", "endpoint", r"""://([^\s"'<>]+)""", False, 1),
-    Kind("host", "endpoint", _assignment("host|hostname|server|endpoint", r"[\w.:-]+"), False, 1, 6),
+    assignment("user", "identifier", "user|user_?name|login|client_?id|account", r"[\w.@+-]+", min_length=3),
+    Kind("url", "endpoint", r"""://([^\s"'<>]+)""", group=1),
+    assignment("host", "endpoint", "host|hostname|server|endpoint", r"[\w.:-]+"),
 )
 
 # A blank line ends a scope.
@@ -177,7 +183,8 @@ def _matches(text: Column, rank: int, kind: Kind) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, kind.pattern), 1, F.size(found))).otherwise(found)
         return F.zip_with(found, gaps, lengths)
 
-    return _once(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
+    searched = F.when(text.rlike(kind.hint), text).otherwise("") if kind.hint else text
+    return _once(F.regexp_extract_all(searched, F.lit(kind.pattern), 0), with_gaps)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
