@@ -9,6 +9,7 @@ Brand and Todor, 2020).
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,11 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
 
     Members have the same label exactly if a chain of shared groups connects them.
     """
-    edges = links.select(F.bitwise_not("group").alias("a"), F.col("member").alias("b"))
+    edges = links.select(F.bitwise_not("group").alias("a"), F.col("member").alias("b")).hint("rebalance", "a")
+    share_size = batches_at_once * int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     levels = []
     for step in count():
-        roots = materialize(_local_roots(edges.hint("rebalance", "a"), step, batches_at_once), "roots")
+        roots = materialize(_local_roots(edges, step, batches_at_once), "roots")
         leaders = roots.groupBy("node").agg(F.min("root").alias("leader"))
         levels.append(leaders)
         seams = splittable_join(roots, leaders, "node").where(F.col("root") != F.col("leader"))
@@ -38,6 +40,8 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
         edges, seen = materialize_observing(seams, "edges", edges=F.count("*"))
         if not seen["edges"]:
             break
+        # Fuller shares contract more, so the number of tasks falls with the graph.
+        edges = edges.hint("rebalance", "a").coalesce(ceil(seen["edges"] / max(share_size, 1)))
     labels = reduce(_follow_leaders, reversed(levels)).where(F.col("node") >= 0)
     return labels.select(F.col("node").alias("member"), F.col("leader").alias("component"))
 
