@@ -4,7 +4,9 @@ A load makes several narrow passes over a table. Parsing text and numbering fact
 so those tables are written to scratch space first.
 """
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,26 +25,44 @@ from starwright.sources.scratch import materialize
 class StagedBatch:
     """Star tables waiting for a load. `load_id` is the same whenever the batch comes from the same input files."""
 
-    tables: dict[Table, DataFrame]
+    tables: Mapping[Table, DataFrame]
     load_id: str
 
 
-def open_batch(spark: SparkSession, input_dir: str, partial: bool = False) -> StagedBatch:
-    """The star tables staged in a folder, as `dim_movie.csv`, `DimMovie.csv` or `dim_movie.parquet`.
+class _StagedOnDemand(Mapping):
+    """Tables that are staged when first used, so that a load need not wait for one to begin the others."""
 
-    A folder without any is taken to hold raw exports, which are then reshaped on the fly. One with only some of the
-    nine is an error, unless a `partial` batch is asked for.
+    def __init__(self, stage: Callable[[Table], DataFrame], tables: Sequence[Table]) -> None:
+        self._stages = {table: cache(lambda table=table: stage(table)) for table in tables}
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._stages[table]()
+
+    def __iter__(self) -> Iterator[Table]:
+        return iter(self._stages)
+
+    def __len__(self) -> int:
+        return len(self._stages)
+
+
+def open_batch(
+    spark: SparkSession, input_dir: str, partial: bool = False, tables: Sequence[Table] = STAR_TABLES
+) -> StagedBatch:
+    """The star `tables` staged in a folder, as `dim_movie.csv`, `DimMovie.csv` or `dim_movie.parquet`.
+
+    A folder without any is taken to hold raw exports, which are then reshaped on the fly. One with only some of
+    them is an error, unless a `partial` batch is asked for.
     """
     present = {bare_name(name): f"{input_dir}/{name}" for name in files.list_names(spark, input_dir)}
     paths = {
         table: present[name]
-        for table in STAR_TABLES
+        for table in tables
         for name in (bare_name(f"{table.name}.csv"), bare_name(f"{table.name}.parquet"))
         if name in present
     }
     if not paths:
-        return stage_exports(spark, input_dir)
-    missing = [table.name for table in STAR_TABLES if table not in paths]
+        return stage_exports(spark, input_dir, tables=tables)
+    missing = [table.name for table in tables if table not in paths]
     if missing and not partial:
         raise FileNotFoundError(f"{input_dir} lacks {', '.join(missing)}; ask for a partial load to go on without")
 
@@ -54,7 +74,9 @@ def open_batch(spark: SparkSession, input_dir: str, partial: bool = False) -> St
     return StagedBatch(map_concurrently(spark, read, paths), files.fingerprint(spark, paths.values()))
 
 
-def stage_exports(spark: SparkSession, input_dir: str, staging_dir: str | None = None) -> StagedBatch:
+def stage_exports(
+    spark: SparkSession, input_dir: str, staging_dir: str | None = None, tables: Sequence[Table] = STAR_TABLES
+) -> StagedBatch:
     """Reshape the exports, keeping unreadable cells for the load to check. With `staging_dir`, write them there."""
     builder = StarBuilder(spark, input_dir)
     paths = [export_path(spark, input_dir, export) for export in EXPORTS]
@@ -66,4 +88,5 @@ def stage_exports(spark: SparkSession, input_dir: str, staging_dir: str | None =
             return store(draft, f"{staging_dir}/{table.name}.parquet")
         return materialize(draft, table.name) if from_text or table is FACT_MOVIE_DATA else draft
 
-    return StagedBatch(map_concurrently(spark, stage, STAR_TABLES), files.fingerprint(spark, paths))
+    staged = map_concurrently(spark, stage, tables) if staging_dir or from_text else _StagedOnDemand(stage, tables)
+    return StagedBatch(staged, files.fingerprint(spark, paths))

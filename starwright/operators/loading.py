@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass, replace
 from graphlib import TopologicalSorter
 
@@ -35,14 +36,27 @@ class Receipt:
 
 
 def load_tables(warehouse: Warehouse, batch: Mapping[Table, DataFrame], load_id: str) -> DataFrame:
-    """Load several tables, parents first, setting bad rows aside. Returns the receipt of each table."""
-    for level in _parents_first(batch):
-        map_concurrently(warehouse.spark, lambda table: load_rows(warehouse, table, batch[table], load_id), level)
+    """Load several tables, parents first, setting bad rows aside. Returns the receipt of each table.
+
+    All tables start together, and each waits for its parents only when it comes to its foreign keys.
+    """
+    loads = {table: Future() for level in _parents_first(batch) for table in level}
+
+    def load(table: Table) -> None:
+        try:
+            loads[table].set_result(load_rows(warehouse, table, batch[table], load_id, loads))
+        except BaseException as error:
+            loads[table].set_exception(error)
+            raise
+
+    map_concurrently(warehouse.spark, load, loads)
     receipts = [_receipt_path(warehouse, table, load_id, "finished") for table in batch]
     return warehouse.spark.read.schema(_RECEIPT_SCHEMA).json(receipts)
 
 
-def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> Receipt:
+def load_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str, loads: Mapping[Table, Future] | None = None
+) -> Receipt:
     """Append the sound rows of a batch to one table and put the others in its quarantine.
 
     `load_id` identifies the batch, and repeating a load under the same id completes it without doubling anything.
@@ -52,7 +66,7 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str)
     warehouse.create(table)
     if receipt := _read_receipt(warehouse, finished):
         return receipt
-    inspection = inspect_against(warehouse, table, rows)
+    inspection = inspect_against(warehouse, table, rows, loads)
     verdicts = inspection.verdicts()
     if not (receipt := _read_receipt(warehouse, checked)):
         rows_before = 0 if warehouse.is_empty(table) else warehouse.read(table).count()
@@ -76,8 +90,7 @@ def load_tables_strictly(warehouse: Warehouse, batch: Mapping[Table, DataFrame])
         return union_all(rows.select(*parent.key) for rows in (warehouse.read(parent), *offered))
 
     def validate(table: Table) -> dict:
-        parents = {parent: known_keys(parent) for parent in table.parents}
-        found = inspect(batch[table], table, parents, _stored_rows(warehouse, table))
+        found = inspect(batch[table], table, known_keys, _stored_rows(warehouse, table))
         return {"table_name": table.name, "rows_read": found.row_count, "violating_rows": found.violating().count()}
 
     for table in batch:
@@ -109,10 +122,17 @@ def retry_orphans(warehouse: Warehouse, table: Table) -> int:
     return adopted.count()
 
 
-def inspect_against(warehouse: Warehouse, table: Table, rows: DataFrame) -> Inspection:
-    """Check a batch against what the warehouse holds now."""
-    parents = {parent: warehouse.read(parent) for parent in table.parents}
-    return inspect(rows, table, parents, _stored_rows(warehouse, table))
+def inspect_against(
+    warehouse: Warehouse, table: Table, rows: DataFrame, loads: Mapping[Table, Future] | None = None
+) -> Inspection:
+    """Check a batch against what the warehouse holds now, or will hold when its parents' running `loads` end."""
+
+    def parent_rows(parent: Table) -> DataFrame:
+        if loads and parent in loads:
+            loads[parent].result()
+        return warehouse.read(parent)
+
+    return inspect(rows, table, parent_rows, _stored_rows(warehouse, table))
 
 
 def _set_aside(warehouse: Warehouse, table: Table, verdicts: DataFrame, load_id: str) -> dict[str, int]:

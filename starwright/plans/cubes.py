@@ -86,9 +86,9 @@ def warehouse_cube(
         return open_star(spark, None, database, location).cube(dimensions, measures or None)
     route = WAREHOUSE_MODEL.route_to(WAREHOUSE_MODEL.pick_dimensions(dimensions))
     joined = [FACT_MOVIE_DATA, *(table_named(join.table) for join in route)]
-    warehouse, batch = Warehouse.open(spark, database, location), open_batch(spark, input_dir)
-    needed = {each: batch.tables[each] for table in joined for each in (table, *table.parents)}
-    load_tables(warehouse, needed, batch.load_id)
+    batch = open_batch(spark, input_dir, tables=[each for table in joined for each in (table, *table.parents)])
+    warehouse = Warehouse.open(spark, database, location)
+    load_tables(warehouse, batch.tables, batch.load_id)
     return warehouse_star(warehouse).cube(dimensions, measures or None)
 
 

@@ -92,7 +92,7 @@ def _load_credits(warehouse: Warehouse, batch: DataFrame, star: Star, load_id: s
 
     parents = {key.parent: star.table_where(key.parent.name, nearby(key.column)) for key in table.foreign_keys}
     stored = None if warehouse.is_empty(table) else warehouse.read(table).where(nearby("principal_id"))
-    verdicts = inspect(credits, table, parents, stored).verdicts()
+    verdicts = inspect(credits, table, parents.get, stored).verdicts()
     refused_before = _refused_by_stream(warehouse).where((F.col("load_id") != load_id) & nearby("principal_id"))
     refused = verdicts.where(~F.col("status").isin(LOADED, DUPLICATE_KEY))
     run_concurrently(
