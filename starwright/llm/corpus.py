@@ -61,7 +61,9 @@ def per_text(compute: Callable[..., Values | Mapping[str, Values]], returns: str
         return pa.array(result).cast(arrow_type)
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([typed(compute(*(column[part] for column in columns))) for part in slices(columns[0])])
+        whole = pa.concat_arrays([typed(compute(*(column[part] for column in columns))) for part in slices(columns[0])])
+        pa.default_memory_pool().release_unused()
+        return whole
 
     # The optimizer would otherwise compute the column once for a filter on it and again for the result.
     return F.arrow_udf(by_slices, returns).asNondeterministic()(whole_text(), *others)

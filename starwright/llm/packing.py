@@ -172,7 +172,7 @@ def _cut(definition: Broadcast, end_id: int, capacity: int, texts: pa.Array) ->
     words = Words.of(texts)
     word_ids, word_lengths = _word_encoder(definition.value).look_up(words)
     text_tokens = words.totals(word_lengths)
-    ids = np.insert(word_ids, np.cumsum(text_tokens), end_id).astype("<u4")
+    ids = np.insert(word_ids.astype("<u4"), np.cumsum(text_tokens), end_id)
     pieces = text_tokens // capacity + 1
     starts = np.repeat(bounds_of(text_tokens + 1)[:-1], pieces) + capacity * ranges(np.zeros_like(pieces), pieces)
     cut = cut_bytes(ids, np.append(starts, len(ids)))
@@ -192,4 +192,4 @@ def _word_encoder(definition: str) -> WordCache:
     one, two, both = encode([b"one", b"two", b" one \t\n\v\f\rtwo one\n"])
     if both != one + two + one:
         raise ValueError("Packing needs a tokenizer that drops white space and encodes each word on its own")
-    return WordCache(encode)
+    return WordCache(encode, np.min_scalar_type(tokenizer.get_vocab_size()))

@@ -7,6 +7,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 from starwright.llm.arrays import bounds_of, flat_bytes, ranges, scramble, segment_sums, translate
 
@@ -121,11 +122,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 class WordCache:
     """Remembers the numbers that a slow function gives for a word, by the word's hash and in bounded memory."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list[Sequence[int]]], slots: int = 1 << 22) -> None:
+    def __init__(
+        self, compute: Callable[[list[bytes]], list[Sequence[int]]], dtype: DTypeLike = np.uint32, slots: int = 1 << 22
+    ) -> None:
         self._compute = compute
         # Each slot holds a hash, and the start and length of that word's numbers in the pool.
         self._slots = np.zeros((slots, 2), np.int64)
-        self._pool = np.zeros(0, np.uint32)
+        self._pool = np.zeros(5 * slots, dtype)
         self._used = 0
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +153,7 @@ class WordCache:
         lengths = np.fromiter(map(len, results), np.int64, len(results))
         bounds = self._used + bounds_of(lengths)
         if bounds[-1] > len(self._pool):
-            self._pool = np.resize(self._pool, bounds[-1] * 3 // 2)
-        self._pool[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(results), np.uint32)
+            self._pool = np.resize(self._pool, bounds[-1])
+        self._pool[bounds[0] : bounds[-1]] = np.fromiter(chain.from_iterable(results), self._pool.dtype)
         self._used = bounds[-1]
         return bounds[:-1] << 32 | lengths
