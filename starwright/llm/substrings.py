@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import Groups, bounds_of, covered, cut_bytes, flat_bytes, ranges, scramble, segment_sums
-from starwright.llm.corpus import whole_text
+from starwright.llm.corpus import per_text, row_key, rows_among, rows_without, whole_text
 from starwright.llm.shards import Blocks
 from starwright.llm.words import RollingHash, Words, runs, slices
+from starwright.sources.scratch import materialize
 
 SKETCH_DEPTH = 2
 COUNTERS_PER_WINDOW = 6.0
 
 _BYTES_PER_WORD = 6
+_COPIES_IN_ONE_BLOCK = 16
 # A block's sketch travels in sparse form: a key that picks one counter in each row, and what to add to those.
 _SKETCH_ENTRY = np.dtype([("key", "<u4"), ("count", "u1")])
 _EXACT_ENTRY = np.dtype([("fingerprint", "<u8", 2), ("count", "u1")])
-_RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start long, end long>>, text string"
+_CUT_FIELDS = "n_words long, n_removed long, removed array<struct<start long, end long>>, text string"
 
 
 def remove_repeated_passages(
@@ -45,14 +47,29 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.lit(True).alias("is_reported"))
+    rows = texts.groupBy(row_key(texts).alias("row_key"), F.octet_length("text").alias("size")).count()
+    dealt_size = F.col("size") * F.when(F.col("count") > _COPIES_IN_ONE_BLOCK, 1).otherwise(F.col("count"))
+    size, most_copies = (value or 0 for value in rows.agg(F.sum(dealt_size), F.max("count")).first())
+    remove = partial(_remove_in_blocks, window_words, counters_per_window, size // _BYTES_PER_WORD)
+    if most_copies <= _COPIES_IN_ONE_BLOCK:
+        return remove(texts)
+    # The copies of a row would all be dealt into one block, so one stands in for them and they are cut where they lie.
+    much_repeated = materialize(rows.where(F.col("count") > _COPIES_IN_ONE_BLOCK), "repeated")
+    copies = rows_among(texts, much_repeated)
+    stand_ins = copies.distinct().withColumn("is_reported", F.lit(False))
+    cut = copies.select("doc_id", per_text(partial(_cut_copies, window_words), f"struct<{_CUT_FIELDS}>").alias("cut"))
+    return remove(rows_without(texts, much_repeated).union(stand_ins)).union(cut.select("doc_id", "cut.*"))
+
+
+def _remove_in_blocks(width: int, counters_per_window: float, windows: int, texts: DataFrame) -> DataFrame:
+    """Compare the windows of all `texts`, which are about so many, and cut the texts that are to be reported."""
     estimate = partial(estimated_repeated, counters_per_window=counters_per_window)
     return (
-        Blocks.deal(texts, size // _BYTES_PER_WORD)
-        .ask(partial(_sketch, window_words), _SKETCH_ENTRY, estimate, bool)
-        .ask(partial(_suspects, window_words), _EXACT_ENTRY, _exactly_repeated, bool)
-        .apply(partial(_cut_block, window_words), _RESULT)
+        Blocks.deal(texts, windows)
+        .ask(partial(_sketch, width), _SKETCH_ENTRY, estimate, bool)
+        .ask(partial(_suspects, width), _EXACT_ENTRY, _exactly_repeated, bool)
+        .apply(partial(_cut_block, width), f"doc_id long, {_CUT_FIELDS}")
     )
 
 
@@ -111,22 +128,26 @@ def _cut_block(width: int, block: pa.Table, estimated: np.ndarray, confirmed: np
         words = Words.of(texts[part])
         starts = words.window_starts(width)
         own, verdicts = np.split(verdicts, [len(starts)])
-        results.append(_cut_words(texts[part], words, covered(starts[own], width, len(words))))
-    return pa.concat_tables(results).add_column(0, "doc_id", block["doc_id"])
+        results.append(pa.table(_cut_words(texts[part], words, covered(starts[own], width, len(words)))))
+    return pa.concat_tables(results).add_column(0, "doc_id", block["doc_id"]).filter(block["is_reported"])
 
 
-def _cut_words(texts: pa.Array, words: Words, is_removed: np.ndarray) -> pa.Table:
+def _cut_copies(width: int, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Every window of a repeated row is repeated, so the row loses all its words or, if it has no window, none."""
+    words = Words.of(texts)
+    return _cut_words(texts, words, (words.counts >= width)[words.owners])
+
+
+def _cut_words(texts: pa.Array, words: Words, is_removed: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
     firsts, ends, bounds = runs(is_removed, words.bounds)
     lengths = words.ends[ends - 1] - words.starts[firsts]
     data, offsets = flat_bytes(texts)
     kept = np.delete(data, ranges(words.starts[firsts], lengths))
     before = np.repeat(words.bounds[:-1], np.diff(bounds))
     removed = pa.StructArray.from_arrays([firsts - before, ends - before], ["start", "end"])
-    return pa.table(
-        {
-            "n_words": words.counts,
-            "n_removed": words.totals(is_removed),
-            "removed": pa.ListArray.from_arrays(bounds.astype(np.int32), removed),
-            "text": cut_bytes(kept, offsets - bounds_of(segment_sums(lengths, bounds))).view(pa.string()),
-        }
-    )
+    return {
+        "n_words": words.counts,
+        "n_removed": words.totals(is_removed),
+        "removed": pa.ListArray.from_arrays(bounds.astype(np.int32), removed),
+        "text": cut_bytes(kept, offsets - bounds_of(segment_sums(lengths, bounds))).view(pa.string()),
+    }

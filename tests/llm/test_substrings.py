@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starwright.llm.shards import Blocks
 from starwright.llm.substrings import COUNTERS_PER_WINDOW, estimated_repeated, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, text, words_of
 
@@ -13,6 +14,16 @@ def removed_by_hand(texts, width):
     return [{n + step for n, run in enumerate(own) if counts[run] > 1 for step in range(width)} for own in windows]
 
 
+def assert_equals_brute_force(spark, rows, width, counters):
+    ids, texts = zip(*rows)
+    result = by_id(remove_repeated_passages(corpus(spark, rows), width, counters))
+    assert [row.doc_id for row in result] == list(ids)
+    for row, value, gone in zip(result, texts, removed_by_hand(texts, width)):
+        assert words_of(row.text) == [word for place, word in enumerate(words_of(value)) if place not in gone]
+        assert [place for start, end in row.removed for place in range(start, end)] == sorted(gone)
+        assert (row.n_words, row.n_removed) == (len(words_of(value)), len(gone))
+
+
 @pytest.mark.parametrize("width, counters", [(35, COUNTERS_PER_WINDOW), (35, 0.001), (1, 1), (4, 1)])
 def test_result_equals_brute_force_however_small_the_sketch(spark, width, counters):
     shared, too_short = text(1, 35), text(2, 34)
@@ -20,12 +31,15 @@ def test_result_equals_brute_force_however_small_the_sketch(spark, width, counte
     texts += [f"x {too_short} y", f"z {too_short}", shared.upper(), shared.replace(" ", "\t\n"), "la " * 36, "lo " * 35]
     texts += [f"{text(3, 60_000)} {text(4, 50)} {text(3, 100)}", text(5, 40), text(5, 40), text(6, 40)]
     ids = [*range(len(texts) - 3), 999, 999, None]
-    result = by_id(remove_repeated_passages(corpus(spark, list(zip(ids, texts))), width, counters))
-    assert [row.doc_id for row in result] == ids
-    for row, value, gone in zip(result, texts, removed_by_hand(texts, width)):
-        assert words_of(row.text) == [word for place, word in enumerate(words_of(value)) if place not in gone]
-        assert [place for start, end in row.removed for place in range(start, end)] == sorted(gone)
-        assert (row.n_words, row.n_removed) == (len(words_of(value)), len(gone))
+    assert_equals_brute_force(spark, list(zip(ids, texts)), width, counters)
+
+
+def test_a_much_repeated_row_fills_no_block_and_still_counts_against_other_rows(spark, monkeypatch):
+    deal, dealt = Blocks.deal, []
+    monkeypatch.setattr(Blocks, "deal", lambda rows, hashes: dealt.append(rows.count()) or deal(rows, hashes))
+    rows = [(1, f"{text(1, 9)} {text(2, 36)}"), (2, text(3, 50)), *[(3, "too short")] * 40, *[(4, None)] * 40]
+    assert_equals_brute_force(spark, rows + [(None, f" {text(2, 40)}\n")] * 500, 35, COUNTERS_PER_WINDOW)
+    assert dealt == [5]
 
 
 def test_the_rest_of_a_text_keeps_its_white_space(spark):
