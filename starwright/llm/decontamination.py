@@ -73,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = STANDAR
     alignments = materialize(hits.select("row_key", "item", shift.alias("shift")).distinct(), "alignments")
     suspects = rows_among(docs, alignments)
     suspect_words = suspects.select(row_key(suspects).alias("row_key"), _word_hashes().alias("doc_words"))
-    aligned = splittable_join(alignments, items, "item").join(suspect_words, "row_key")
+    aligned = splittable_join(alignments, items, "item").join(suspect_words.dropDuplicates(["row_key"]), "row_key")
     return _verify(aligned, overlap).distinct()
 
 
