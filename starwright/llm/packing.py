@@ -4,9 +4,10 @@
 Token ids travel as binaries of little-endian unsigned 32-bit numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -38,8 +39,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAP
 
     One row per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and the `ids`. A
     document that fits a sequence is never cut, and a null or empty text is `end_id` alone. Every input row is a
-    document, repeated or not. `tokenizer` must be one that drops white space and encodes each word on its own, so that
-    a word is encoded only once.
+    document, repeated or not. `tokenizer` is any in the JSON format of the `tokenizers` library, which adds no special
+    tokens here. If it drops white space and encodes each word on its own, the ids of known words are reused.
 
     `doc_id` may be null. Texts of any length are read whole, other columns are ignored, and an empty table gives no
     rows.
@@ -74,7 +75,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
     repeated = broadcast_if_small(keyed.groupBy("key").count().where(F.col("count") > _COPIES_IN_ONE_GROUP))
     ticket = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("row"))
     group = F.pmod(ticket, max(1, ceil(seen["count"] / pieces_per_group)))
-    dealt = keyed.join(repeated, "key", "left").select("piece", ticket.alias("ticket"), group.alias("group"))
+    dealt = keyed.join(repeated, "key", "left").select("piece", "row", ticket.alias("ticket"), group.alias("group"))
     ship_package(pieces.sparkSession.sparkContext)
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     placed = dealt.groupBy("group").applyInArrow(lambda rows: _place_group(capacity, rows), schema)
@@ -153,7 +154,8 @@ def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]
 
 
 def _place_group(capacity: int, group: pa.Table) -> pa.Table:
-    pieces = group.sort_by("ticket")["piece"].combine_chunks()
+    # The stored row number settles equal tickets, so a task that is redone gives every piece the same place.
+    pieces = group.sort_by([("ticket", "ascending"), ("row", "ascending")])["piece"].combine_chunks()
     lengths = pieces.field("length").to_numpy().astype(np.int64)
     sequences, has_room = len(lengths) + np.arange(len(lengths)), lengths < capacity
     sequences[has_room] = fit_windows(lengths[has_room], capacity)
@@ -169,10 +171,8 @@ def _place_group(capacity: int, group: pa.Table) -> pa.Table:
 
 
 def _cut(definition: Broadcast, end_id: int, capacity: int, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    words = Words.of(texts)
-    word_ids, word_lengths = _word_encoder(definition.value).look_up(words)
-    text_tokens = words.totals(word_lengths)
-    ids = np.insert(word_ids.astype("<u4"), np.cumsum(text_tokens), end_id)
+    text_ids, text_tokens = _encoder(definition.value)(texts)
+    ids = np.insert(text_ids.astype("<u4"), np.cumsum(text_tokens), end_id)
     pieces = text_tokens // capacity + 1
     starts = np.repeat(bounds_of(text_tokens + 1)[:-1], pieces) + capacity * ranges(np.zeros_like(pieces), pieces)
     cut = cut_bytes(ids, np.append(starts, len(ids)))
@@ -180,16 +180,25 @@ def _cut(definition: Broadcast, end_id: int, capacity: int, texts: pa.Array) ->
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> WordCache:
-    """A worker keeps the words that it has encoded from one task to the next."""
+def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids end to end and the number for each. A worker keeps it from task to task."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        return [tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
+    def encode(texts: list[bytes]) -> list[list[int]]:
+        return [tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts]
+
+    def text_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = encode(texts.cast(pa.binary()).to_pylist())
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def word_by_word(known: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        ids, lengths = known.look_up(words)
+        return ids, words.totals(lengths)
 
     one, two, both = encode([b"one", b"two", b" one \t\n\v\f\rtwo one\n"])
     if both != one + two + one:
-        raise ValueError("Packing needs a tokenizer that drops white space and encodes each word on its own")
-    return WordCache(encode, np.min_scalar_type(tokenizer.get_vocab_size()))
+        return text_by_text
+    return partial(word_by_word, WordCache(encode, np.min_scalar_type(tokenizer.get_vocab_size())))

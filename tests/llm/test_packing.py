@@ -5,14 +5,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from starwright.llm.packing import assemble_sequences, cut_pieces, difference, fit_windows, place_pieces
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, text
 
 TOKENIZER = "word_bpe_49k.json"
-LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def ids_of(row):
@@ -42,14 +40,16 @@ def test_the_window_count_rises_until_everything_fits():
     assert loads.max() <= 2048 and loads.mean() > 0.99 * 2048
 
 
-def test_every_id_lies_once_in_a_gapless_sequence(spark):
+@pytest.mark.parametrize("tokenizer", [TOKENIZER, "byte_bpe_50k.json"])
+def test_every_id_lies_once_in_a_gapless_sequence(spark, tokenizer):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
     texts = ODD_TEXTS + [text(seed, seed % 17) for seed in range(200)] + [text(1, 40_000), "a " * 63, "a " * 64]
     texts += ["It's <|endoftext|>x \u03a3\u039f\u03a3 e\u0301 \u0301e \u0130 12.5 'll"]
     rows = [*enumerate(texts), *[(900, "a repeated row")] * 150, (None, "no id")]
-    placed = place_pieces(cut_pieces(corpus(spark, rows), TOKENIZER, 1, 64), 64, pieces_per_group=50)
+    placed = place_pieces(cut_pieces(corpus(spark, rows), tokenizer, 1, 64), 64, pieces_per_group=50)
     expected = []
     for doc_id, value in rows:
-        ids = [*LIBRARY.encode(value or "", add_special_tokens=False).ids, 1]
+        ids = [*library.encode(value or "", add_special_tokens=False).ids, 1]
         expected += [(doc_id, start, len(ids), ids[start : start + 64]) for start in range(0, len(ids), 64)]
     pieces = placed.orderBy("offset").collect()
     assert sorted(repr((p.doc_id, p.start, p.doc_tokens, ids_of(p))) for p in pieces) == sorted(map(repr, expected))
@@ -75,5 +75,3 @@ def test_what_cannot_be_packed_is_refused(spark):
     docs = numbered(spark, [text(1, 50)])
     with pytest.raises(ValueError, match="does not fit"):
         place_pieces(cut_pieces(docs, TOKENIZER, 1, 64), 32)
-    with pytest.raises(PythonException, match="drops white space"):
-        cut_pieces(docs, "byte_bpe_50k.json", 1).collect()
