@@ -6,6 +6,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,12 +18,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starwright.llm.corpus import ship_package
 from starwright.llm.warc_records import MAX_RECORD_BYTES, Stretch, compressed_record, digest, salvage
 from starwright.operators.joins import broadcast_if_small, splittable_join
+from starwright.session import map_concurrently
 from starwright.sources import files
 from starwright.sources.scratch import materialize, materialize_observing
 
 # Archives are read in ranges of this many bytes.
 SPLIT_BYTES = 256 << 20
 
+# The file systems on which a task can open an archive at any place, through Arrow.
+_SEEKABLE = ("file:", "hdfs:", "s3:", "s3a:", "s3n:", "gs:")
+
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
@@ -71,24 +76,28 @@ def write_warc(
     # a separator, for which the zero that closes a member serves.
     ship_package(spark.sparkContext)
     planned.mapInArrow(encode, "member binary").select(F.col("member").cast("string")).write.text(folder, lineSep="\0")
-    for name in files.list_names(spark, folder):
-        if name.endswith(".txt"):
-            file_system, part = files.locate(spark, f"{folder}/{name}")
-            file_system.rename(part, files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")[1])
+    parts = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.endswith(".txt")]
+    map_concurrently(spark, partial(_name_as_archive, spark), parts)
 
 
 def read_warc(
-    spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, path: str, split_bytes: int | None = SPLIT_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """Every record of the archives under `path`, plain or gzipped by record, and every gap that damage left.
 
     A row covers the bytes from `start` up to `end` of a `file`, and together the rows cover every byte but those of
     empty members. A record has its `headers`, by lower-case name, and its `payload`. A gap has instead the `problem`
-    found at its start; one that crosses from one range of `split_bytes` to the next comes in adjoining rows. Executors
-    open the files through Arrow, which reaches local and shared disks, HDFS, S3 and GCS.
+    found at its start; one that crosses from one range of `split_bytes` to the next comes in adjoining rows. A gzip
+    member that holds both good and bad records gives the good ones and is also a gap.
+
+    Ranges are opened through Arrow, which reaches local and shared disks, HDFS, S3 and GCS. On other file systems, or
+    if `split_bytes` is None, Spark reads each file whole, so it must be under 2 GB and fit a task's memory.
     """
     ship_package(spark.sparkContext)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
+    read, schema = partial(_read, max_record_bytes), from_arrow_schema(_STRETCHES)
+    if split_bytes is None or not files.qualify(spark, path).startswith(_SEEKABLE):
+        return listing.selectExpr("path AS file", "0 AS start", "length AS end", "content").mapInArrow(read, schema)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     splits = listing.select(F.col("path").alias("file"), "length", starts.alias("start"))
     splits = splits.withColumn("end", F.least(F.col("start") + split_bytes, "length"))
@@ -101,7 +110,7 @@ def read_warc(
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     start = F.greatest("start", F.max("reach").over(before))
     aligned = splits.join(reaches, ["file", "start"], "left").select("file", start.alias("start"), "end")
-    return aligned.repartition(tasks).mapInArrow(partial(_read, max_record_bytes), from_arrow_schema(_STRETCHES))
+    return aligned.repartition(tasks).mapInArrow(read, schema)
 
 
 def quarantined_gaps(stretches: DataFrame) -> DataFrame:
@@ -143,9 +152,21 @@ def _member(
     return (member if member[-1] == 0 else member + _EMPTY_MEMBER)[:-1]
 
 
-def _stretches(max_record_bytes: int, split: dict) -> Iterator[Stretch]:
+def _name_as_archive(spark: SparkSession, part: str) -> None:
+    file_system, source = files.locate(spark, part)
+    if not file_system.rename(source, files.locate(spark, f"{part.removesuffix('.txt')}.warc.gz")[1]):
+        raise OSError(f"Could not rename {part}")
+
+
+def _open(split: dict) -> BinaryIO:
+    if "content" in split:
+        return io.BytesIO(split["content"])
     file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(split["file"], safe="/:@")))
-    with io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES) as archive:
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
+
+
+def _stretches(max_record_bytes: int, split: dict) -> Iterator[Stretch]:
+    with _open(split) as archive:
         yield from salvage(archive, split["start"], split["end"], max_record_bytes)
 
 
@@ -156,7 +177,8 @@ def _splits(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def _reaches(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where the last record that begins in each range ends."""
     for split in _splits(batches):
-        reach = max((found.end for found in _stretches(max_record_bytes, split) if not found.problem), default=0)
+        stretches = _stretches(max_record_bytes, split)
+        reach = max((found.end for found in stretches if found.records or not found.problem), default=0)
         yield pa.RecordBatch.from_pylist([{"file": split["file"], "start": split["start"], "reach": reach}])
 
 
@@ -164,8 +186,10 @@ def _read(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     rows, size = [], 0
     for split in _splits(batches):
         for stretch in _stretches(max_record_bytes, split):
-            place = {"file": split["file"], "start": stretch.start, "end": stretch.end, "problem": stretch.problem}
-            rows += [place] if stretch.problem else [place | vars(record) for record in stretch.records]
+            place = {"file": split["file"], "start": stretch.start, "end": stretch.end}
+            rows += [place | vars(record) for record in stretch.records]
+            if stretch.problem:
+                rows.append(place | {"problem": stretch.problem})
             size += stretch.end - stretch.start + sum(len(record.payload) for record in stretch.records)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _STRETCHES)

@@ -4,7 +4,7 @@ import io
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import new as new_hash
 from typing import BinaryIO
@@ -35,7 +35,7 @@ class Record:
 
 @dataclass(frozen=True)
 class Stretch:
-    """Bytes of an archive that hold either `records` or, where there is a `problem`, nothing usable."""
+    """Bytes of an archive that hold `records` or have a `problem`. Only a member of several records can do both."""
 
     start: int
     end: int
@@ -59,11 +59,18 @@ def salvage(archive: BinaryIO, start: int, end: int, max_bytes: int = MAX_RECORD
 
     After a failed check, the search goes on from the next byte for a gzip member or a version line that passes all
     checks. It never trusts a damaged record's length, so it also finds the records that such a length would swallow.
+    A member that passes its checksum is searched in the same way, so a bad record in it costs none of the others.
     """
+    return _search(_read_stretch, archive, start, end, max_bytes)
+
+
+def _search(
+    read: Callable[[BinaryIO, int, int], Stretch], archive: BinaryIO, start: int, end: int, max_bytes: int
+) -> Iterator[Stretch]:
     place, gap_start, problem = start, start, None
     while place < end:
         try:
-            stretch = _read_stretch(archive, place, max_bytes)
+            stretch = read(archive, place, max_bytes)
         except Damage as damage:
             problem, place = problem or str(damage), _next_possible_start(archive, place + 1, end)
             continue
@@ -85,16 +92,20 @@ def _next_possible_start(archive: BinaryIO, start: int, end: int) -> int:
 
 def _read_stretch(archive: BinaryIO, start: int, max_bytes: int) -> Stretch:
     archive.seek(start)
-    is_compressed = archive.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    if archive.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return _read_plain(archive, start, max_bytes)
     archive.seek(start)
-    if not is_compressed:
-        record = _read_record(archive, max_bytes)
-        return Stretch(start, archive.tell(), (record,))
     content = _inflate(archive, max_bytes)
-    member, records = io.BytesIO(content), []
-    while member.tell() < len(content):
-        records.append(_read_record(member, max_bytes))
-    return Stretch(start, archive.tell(), tuple(records))
+    inner = list(_search(_read_plain, io.BytesIO(content), 0, len(content), max_bytes))
+    records = tuple(record for stretch in inner for record in stretch.records)
+    problem = next((stretch.problem for stretch in inner if stretch.problem), None)
+    return Stretch(start, archive.tell(), records, problem)
+
+
+def _read_plain(stream: BinaryIO, start: int, max_bytes: int) -> Stretch:
+    stream.seek(start)
+    record = _read_record(stream, max_bytes)
+    return Stretch(start, stream.tell(), (record,))
 
 
 def _inflate(archive: BinaryIO, max_bytes: int) -> bytes:

@@ -27,7 +27,7 @@ def test_a_record_cut_anywhere_costs_no_other_record(compressed):
         assert [(gap.start, gap.end) for gap in found if gap.problem] == [(len(first), len(first) + kept)]
 
 
-@pytest.mark.parametrize("split_bytes", [10**6, 2500])
+@pytest.mark.parametrize("split_bytes", [10**6, 2500, None])
 def test_damaged_archives_are_salvaged_alike_in_ranges_of_any_size(spark, tmp_path, split_bytes):
     expected_gaps, folder = [], tmp_path / "crawl 100%"
     folder.mkdir()
@@ -50,6 +50,25 @@ def test_damaged_archives_are_salvaged_alike_in_ranges_of_any_size(spark, tmp_pa
     assert problems == ["wrong block digest", "bad length", "corrupt member", "truncated member"]
 
 
+@pytest.mark.parametrize("level, split_bytes", [(6, None), (0, 400)])
+def test_a_bad_record_in_a_member_of_several_costs_no_other_record(spark, tmp_path, level, split_bytes):
+    # The second record is changed on purpose. At level 0, the others also show through the member as plain text.
+    plain = b"".join(record(payload, False) for payload in (b"one", b"two", b"three")).replace(b"two", b"owt")
+    member = gzip.compress(plain, level)
+    (tmp_path / "a.warc.gz").write_bytes(member + record(b"four", True))
+    stretches = read_warc(spark, str(tmp_path), split_bytes)
+    assert sorted(row.payload for row in stretches.where("problem IS NULL").collect()) == [b"four", b"one", b"three"]
+    assert quarantined_gaps(stretches).drop("file").collect() == [(0, len(member), "wrong block digest")]
+
+
+def test_archives_come_back_from_a_file_system_that_only_spark_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    pages = spark.range(3).selectExpr("id AS page_id", "'http://example.test' AS url", "repeat('x', int(id)) AS html")
+    folder = "viewfs://archives/crawl/out"
+    write_warc(pages, folder)
+    assert sorted(row.payload for row in read_warc(spark, folder).collect()) == [b"", b"x", b"xx"]
+
+
 def test_oversized_records_are_quarantined():
     for data in (record(b"x" * 5000, True), record(b"x" * 5000, False)):
         assert [bool(found.problem) for found in salvage(io.BytesIO(data), 0, len(data), max_bytes=1000)] == [True]
