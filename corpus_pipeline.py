@@ -4,8 +4,14 @@ Every stage takes the documents that the one before kept, and all but the last r
 whatever these are called. Texts of any length are read whole. A null text counts as empty, nulls in any column stay
 null, and an empty table stays empty. Repeated rows share one verdict, and only one of them outlives the second stage.
 `sf_dir` is the folder that holds the documents, their labels and the benchmark.
+
+    spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.llm.decontamination import drop_contaminated
@@ -13,7 +19,13 @@ from starwright.llm.near_duplicates import drop_near_duplicates
 from starwright.llm.packing import cut_pieces, place_pieces
 from starwright.llm.reports import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table, toxicity_model
 from starwright.llm.secrets import redact_secrets
-from starwright.sources.scratch import materialize
+from starwright.session import get_session
+from starwright.sources import files
+from starwright.sources.scratch import scratch_path
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+
+_log = logging.getLogger(__name__)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +62,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared scratch folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read back.
+
+    The results go to the shared scratch folder, or are kept under `output_dir`. There, a later run on the same input
+    files continues after the last stage that was finished. Nothing is ever overwritten or removed.
+    """
+    if output_dir is None:
+        folder = scratch_path(spark, "pipeline")
+    else:
+        inputs = [f"{sf_dir}/{name}.parquet" for name in _INPUT_TABLES]
+        folder = f"{output_dir}/{files.fingerprint(spark, inputs)}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        marker = f"{folder}/{name}.finished"
+        if not files.exists(spark, marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            files.create_text(spark, marker, attempt)
+        result = f"{folder}/{files.read_text(spark, marker)}"
+        _log.info("The result of %s is in %s", name, result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_dir", help="the folder with the documents, their labels and the benchmark")
+    parser.add_argument("output_dir", help="the folder under which each stage's result is kept")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
+    run(get_session(), options.input_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
