@@ -6,12 +6,11 @@ from base64 import b32encode
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starwright.llm import reports
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, text
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, text, write_tables
 
 SQL = Path(reports.__file__).with_name("sql")
 DOCUMENT_REPORTS = [
@@ -27,18 +26,6 @@ DOCUMENT_REPORTS = [
 ]
 
 
-def write_tables(spark, folder, docs, labels=(), items=()):
-    tables = {
-        "documents": docs.withColumn("n_chars", F.length("text").cast("bigint")),
-        "pages": docs.selectExpr("doc_id AS page_id", "text AS url", "text AS html"),
-        "labels": spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int"),
-        "benchmark": spark.createDataFrame(items, "item_id bigint, text string"),
-    }
-    for name, rows in tables.items():
-        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def no_rows(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("no_rows"), corpus(spark, []))
