@@ -5,14 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.movies.star import WAREHOUSE_NAMES, YEAR_EXTENSION, StarBuilder, calendar, title_updates, warehouse_star
-from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, TITLES
+from starwright.movies.star import WAREHOUSE_NAMES, YEAR_EXTENSION, StarBuilder, calendar, title_updates
+from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, REVOKED_CHANGES, TITLES
 from starwright.operators.changes import LatestChanges, earliest_per_key, overlay
 from starwright.operators.constraints import BAD_VALUE, NULL_KEY
 from starwright.operators.joins import splittable_join
 from starwright.operators.numbering import number_in_order
 from starwright.schema import Table
 from starwright.session import run_concurrently
+from starwright.sources.scratch import materialize_observing
 from starwright.sources.warehouse import Warehouse
 
 _ARRIVAL_ORDER = ("received_at", "update_id")
@@ -71,30 +72,47 @@ def merge_titles(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Let each title's newest change replace or add its rows, and return the newest change of every title so far.
 
     Changes are first merged into a journal, so one that arrives in a later run cannot undo a newer one. Known titles
-    keep their `fact_id`; new ones continue the numbering. If the tables already agree with the journal, nothing is
-    written.
+    keep their `fact_id`; new ones continue the numbering. A table that already agrees with the journal is not written,
+    so new ratings and votes leave the title dimension alone. Only a newer change brings a deleted title back.
     """
-    journal = LatestChanges(warehouse.spark, warehouse.path("title_changes"), "movie_id")
+    journal = title_journal(warehouse)
     journal.merge(title_updates(updates))
     changed = journal.read()
-    stored = warehouse_star(warehouse).table(TITLES.name)
-    if changed.join(stored, [changed[name].eqNullSafe(stored[name]) for name in TITLES.columns], "left_anti").isEmpty():
-        return changed
-    facts = warehouse.read(FACT_MOVIE_DATA)
-    fact_ids = facts.select("movie_id", "fact_id")
+    if warehouse.was_written(REVOKED_CHANGES):
+        changed = changed.join(warehouse.read(REVOKED_CHANGES), "update_id", "left_anti")
     changed_facts = changed.select("movie_id", F.col("start_year").alias("date_key"), "average_rating", "num_votes")
-    unknown = changed_facts.join(fact_ids, "movie_id", "left_anti")
-    inserted = number_in_order(unknown, ["movie_id"], "fact_id", after=_last_fact_id(warehouse))
-    warehouse.replace(
-        {
-            DIM_DATE: _calendar_covering(warehouse, changed),
-            DIM_MOVIE: overlay(warehouse.read(DIM_MOVIE), changed, "movie_id"),
-            FACT_MOVIE_DATA: overlay(facts, changed_facts.join(fact_ids, "movie_id").unionByName(inserted), "movie_id"),
-        }
+    titles, facts = run_concurrently(
+        warehouse.spark,
+        lambda: _unapplied(warehouse, DIM_MOVIE, changed.select(*DIM_MOVIE.columns)),
+        lambda: _unapplied(warehouse, FACT_MOVIE_DATA, changed_facts),
     )
+    contents = {}
+    if titles is not None:
+        contents[DIM_MOVIE] = overlay(warehouse.read(DIM_MOVIE), titles, "movie_id")
+    if facts is not None:
+        unknown = facts.where("fact_id IS NULL").drop("fact_id")
+        inserted = number_in_order(unknown, ["movie_id"], "fact_id", after=_last_fact_id(warehouse))
+        numbered = facts.where("fact_id IS NOT NULL").unionByName(inserted)
+        contents[FACT_MOVIE_DATA] = overlay(warehouse.read(FACT_MOVIE_DATA), numbered, "movie_id")
+        contents[DIM_DATE] = _calendar_covering(warehouse, facts.withColumnRenamed("date_key", "start_year"))
+    warehouse.replace(contents)
     return changed
 
 
+def title_journal(warehouse: Warehouse) -> LatestChanges:
+    """The newest change of each title that has been merged into the warehouse."""
+    return LatestChanges(warehouse.spark, warehouse.path("title_changes"), "movie_id")
+
+
+def _unapplied(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame | None:
+    """The `rows` that `table` lacks or holds otherwise, if any, with its further columns where it knows the title."""
+    values, further = F.struct(*rows.columns), [name for name in table.columns if name not in rows.columns]
+    stored = warehouse.read(table).select("movie_id", *further, values.alias("stored"))
+    differing = rows.join(stored, "movie_id", "left").where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+    differing, seen = materialize_observing(differing, table.name, rows=F.count("*"))
+    return differing if seen["rows"] else None
+
+
 def _refused_updates(updates: DataFrame, appended: DataFrame) -> DataFrame:
     """The delivered rows that were not appended, with the reason as `status`."""
     delivered = updates.withColumnsRenamed(WAREHOUSE_NAMES).groupBy("update_id", *TITLES.columns).count()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.movies import tables
+from starwright.movies.maintenance import title_journal
 from starwright.movies.star import calendar
 from starwright.operators.cube import Star
 from starwright.operators.frames import union_all
@@ -74,6 +75,10 @@ def remove_titles(warehouse: Warehouse, condition: str) -> None:
     derived = {tables.DIM_COMMUNITY: persons, tables.BRIDGE_PRINCIPAL_CHARACTERS: credit_ids}
     gone = dict.fromkeys(TABLES_OF_TITLES, titles) | dict.fromkeys(TABLES_OF_PERSONS, persons)
     gone |= {table: ids for table, ids in derived.items() if warehouse.was_written(table)}
-    warehouse.replace(
-        {table: splittable_join(warehouse.read(table), ids, ids.columns[0], "left_anti") for table, ids in gone.items()}
-    )
+    contents = {
+        table: splittable_join(warehouse.read(table), ids, ids.columns[0], "left_anti") for table, ids in gone.items()
+    }
+    if (journal := title_journal(warehouse)).was_written():
+        revoked = journal.read().join(titles, "movie_id", "left_semi").select("update_id")
+        contents[tables.REVOKED_CHANGES] = warehouse.read(tables.REVOKED_CHANGES).union(revoked)
+    warehouse.replace(contents)

@@ -95,6 +95,9 @@ DIM_COMMUNITY = Table(
     "dim_community", {"person_id": TEXT, "community_id": TEXT, "community_size": ID}, key=("person_id",)
 )
 
+# The merged changes that were in force when their titles were deleted, and that no later merge may apply again.
+REVOKED_CHANGES = Table("revoked_changes", {"update_id": ID}, key=("update_id",))
+
 # A view, not a stored table: each title with its measures beside it.
 TITLES = Table("titles", {**DIM_MOVIE.columns, "average_rating": REAL, "num_votes": VOTES}, key=("movie_id",))
 

@@ -51,6 +51,9 @@ class LatestChanges:
         self._order = order
         self._versions = Versions(spark, folder)
 
+    def was_written(self) -> bool:
+        return self._versions.latest() is not None
+
     def merge(self, changes: DataFrame) -> None:
         version, latest = self._versions.upcoming(), self._latest(changes)
         if version:

@@ -46,7 +46,7 @@ def delete_titles(
     """Remove titles from the stored star, with their facts, links and credits and the persons left without a credit.
 
     Given an input folder, tables that were never written are first filled from it, unchecked. Returns how many rows
-    each table had, lost and has left. A title that has had a change merged comes back with the next merge.
+    each table had, lost and has left. A title comes back only with a change newer than those merged so far.
     """
     if input_dir is None and database is None:
         raise ValueError("Either an input folder or a database is needed")

@@ -6,9 +6,10 @@ import pytest
 
 from starwright.functions.measures import values
 from starwright.movies.exports import read_updates
-from starwright.movies.maintenance import seed_titles
+from starwright.movies.maintenance import merge_titles, seed_titles
 from starwright.movies.model import TITLE_MEASURES
 from starwright.movies.star import export_star, title_updates
+from starwright.movies.subsets import remove_titles
 from starwright.movies.tables import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DATA, TITLES
 from starwright.operators import changes
 from starwright.operators.changes import LatestChanges, MaintainedCube, latest_per_key, overlay
@@ -59,6 +60,26 @@ def test_new_titles_are_appended_once_even_across_a_stop(spark, input_dir, wareh
     assert sorted(row.year for row in warehouse.read(DIM_DATE).collect()) == list(range(1995, 2038))
 
 
+def test_a_deleted_title_comes_back_only_with_a_newer_change(spark, input_dir, warehouse, tmp_path):
+    seed_titles(warehouse, input_dir)
+    merge_titles(warehouse, read_updates(spark, input_dir))
+    remove_titles(warehouse, "movie_id IN ('m1', 'a')")
+    later = write_exports(tmp_path / "later", movie_updates=[*UPDATES, update(6, "a", hour=8, average_rating=4.0)])
+    merge_titles(warehouse, read_updates(spark, later))
+    assert facts(warehouse) == [(1, "m2", 5.0), (4, "z", 2.0), (5, "a", 4.0)]
+    assert sorted(row.movie_id for row in warehouse.read(DIM_MOVIE).collect()) == ["a", "m2", "z"]
+
+
+def test_a_new_rating_leaves_the_files_of_the_title_dimension_alone(spark, input_dir, warehouse, tmp_path):
+    seed_titles(warehouse, input_dir)
+    merge_titles(warehouse, read_updates(spark, input_dir))
+    title_files = set(warehouse.read(DIM_MOVIE).inputFiles())
+    later = write_exports(tmp_path / "later", movie_updates=[update(6, "a", hour=8, average_rating=4.0)])
+    merge_titles(warehouse, read_updates(spark, later))
+    assert facts(warehouse) == [(1, "m2", 5.0), (2, "m1", 8.0), (3, "a", 4.0), (4, "z", 2.0)]
+    assert set(warehouse.read(DIM_MOVIE).inputFiles()) == title_files
+
+
 @pytest.mark.parametrize(("marker", "after"), [(0, False), (0, True), (1, False), (1, True)])
 def test_a_stopped_merge_leaves_all_old_or_all_new_tables(spark, input_dir, warehouse, stop_once, marker, after):
     def sizes():
