@@ -22,6 +22,9 @@ from starwright.sources.scratch import materialize, scratch_path
 
 Values = np.ndarray | pa.Array
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -52,7 +55,7 @@ def per_text(compute: Callable[..., Values | Mapping[str, Values]], returns: str
 
     For a struct, `compute` returns the fields by name.
     """
-    ship_package(SparkSession.active().sparkContext)
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def typed(result: Values | Mapping[str, Values]) -> pa.Array:
@@ -77,8 +80,18 @@ def broadcast_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
     return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and bound the batches that Python workers get, unless the session has a bound of its own.
+
+    A batch lies outside the JVM's heap several times over, and with texts it soon reaches Spark's default of 64 MB.
+    """
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Let the executors import this library without having it installed."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from starwright.llm.arrays import bounds_of, cut_bytes, ranges
-from starwright.llm.corpus import broadcast_tokenizer, per_text, ship_package
+from starwright.llm.corpus import broadcast_tokenizer, per_text, prepare_workers
 from starwright.llm.words import WordCache, Words
 from starwright.operators.joins import broadcast_if_small
 from starwright.sources.scratch import materialize_observing
@@ -76,7 +76,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group:
     ticket = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("row"))
     group = F.pmod(ticket, max(1, ceil(seen["count"] / pieces_per_group)))
     dealt = keyed.join(repeated, "key", "left").select("piece", "row", ticket.alias("ticket"), group.alias("group"))
-    ship_package(pieces.sparkSession.sparkContext)
+    prepare_workers(pieces.sparkSession)
     schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     placed = dealt.groupBy("group").applyInArrow(lambda rows: _place_group(capacity, rows), schema)
     return placed.select("piece.*", "sequence_id", "offset")

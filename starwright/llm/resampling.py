@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import per_text, ship_package, whole_text
+from starwright.llm.corpus import per_text, prepare_workers, whole_text
 from starwright.llm.words import PUNCTUATION_APART, RollingHash, Words, slices
 from starwright.operators.numbering import number_in_order
 from starwright.sources.scratch import materialize
@@ -53,7 +53,7 @@ def count_ngrams(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], names=["bucket", "count"])
 
-    ship_package(docs.sparkSession.sparkContext)
+    prepare_workers(docs.sparkSession)
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_partition, "bucket bigint, count bigint")
     totals = np.zeros(buckets, np.int64)
     for bucket, total in partial_counts.groupBy("bucket").sum("count").collect():

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import cut_bytes, flat_bytes
-from starwright.llm.corpus import ship_package
+from starwright.llm.corpus import prepare_workers
 from starwright.operators.frames import union_all
 from starwright.session import shuffle_partitions
 
@@ -39,7 +39,7 @@ class Blocks:
     @classmethod
     def deal(cls, rows: DataFrame, hashes: int) -> "Blocks":
         """Deal rows that will give about so many `hashes` in all."""
-        ship_package(rows.sparkSession.sparkContext)
+        prepare_workers(rows.sparkSession)
         count = max(shuffle_partitions(rows.sparkSession), ceil(hashes / HASHES_PER_BLOCK))
         return cls(rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), count)).repartition("block"), count)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starwright.llm.corpus import ship_package
+from starwright.llm.corpus import prepare_workers
 from starwright.llm.warc_records import MAX_RECORD_BYTES, Stretch, compressed_record, digest, salvage
 from starwright.operators.joins import broadcast_if_small, splittable_join
 from starwright.session import map_concurrently
@@ -74,7 +74,7 @@ def write_warc(
 
     # Spark's text writer passes bytes through and commits each task once, on any file system. It ends every row with
     # a separator, for which the zero that closes a member serves.
-    ship_package(spark.sparkContext)
+    prepare_workers(spark)
     planned.mapInArrow(encode, "member binary").select(F.col("member").cast("string")).write.text(folder, lineSep="\0")
     parts = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.endswith(".txt")]
     map_concurrently(spark, partial(_name_as_archive, spark), parts)
@@ -93,7 +93,7 @@ def read_warc(
     Ranges are opened through Arrow, which reaches local and shared disks, HDFS, S3 and GCS. On other file systems, or
     if `split_bytes` is None, Spark reads each file whole, so it must be under 2 GB and fit a task's memory.
     """
-    ship_package(spark.sparkContext)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
     read, schema = partial(_read, max_record_bytes), from_arrow_schema(_STRETCHES)
     if split_bytes is None or not files.qualify(spark, path).startswith(_SEEKABLE):
