@@ -39,10 +39,12 @@ def credited_pairs(star: Star) -> DataFrame:
     return pairs.where(F.col("movie_id").isNotNull() & F.col("person_id").isNotNull())
 
 
-def join_by_person(star: Star, credits: DataFrame, persons: DataFrame) -> DataFrame:
+def join_by_person(
+    star: Star, credits: DataFrame, persons: DataFrame, spread_by: str = "movie_id", distinct: bool = False
+) -> DataFrame:
     """Join rows derived from the credits to rows about persons, spreading out the credits of the busiest persons."""
     busiest = likely_hot_keys(star.table("bridge_movie_principals"), "person_id")
-    return salted_join(credits, persons, "person_id", busiest, spread_by="movie_id")
+    return salted_join(credits, persons, "person_id", busiest, spread_by, distinct)
 
 
 def _name_sets(links: DataFrame, lookup: DataFrame, column: str) -> DataFrame:

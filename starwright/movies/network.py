@@ -10,6 +10,7 @@ from starwright.movies.tables import DIM_COMMUNITY
 from starwright.operators.cube import Star
 from starwright.operators.graph import propagate_labels
 from starwright.operators.joins import splittable_join
+from starwright.operators.sizing import sized_for_files
 from starwright.schema import Table
 from starwright.session import run_concurrently
 from starwright.sources.scratch import materialize
@@ -38,8 +39,10 @@ class CreditNetwork:
             lambda: materialize(persons.withColumn("member", F.monotonically_increasing_id()), "persons"),
             lambda: materialize(titles.withColumn("group", F.monotonically_increasing_id()), "titles"),
         )
-        links = join_by_person(star, credited_pairs(star).join(titles, "movie_id"), persons).select("group", "member")
-        return cls(persons, titles, materialize(links.distinct(), "links"))
+        credits = credited_pairs(star).join(titles, "movie_id").select("group", "person_id")
+        with sized_for_files(credits):
+            links = join_by_person(star, credits, persons, spread_by="group", distinct=True).select("group", "member")
+            return cls(persons, titles, materialize(links.sortWithinPartitions("member"), "links"))
 
     def name_clusters(self, labels: DataFrame, kind: str) -> DataFrame:
         """Each `person_id` with the first id and the size of the cluster that its label in column `kind` stands for."""

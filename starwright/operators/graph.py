@@ -6,7 +6,8 @@ folder, which keeps plans short and limits what a lost executor can undo.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from decimal import Decimal
 from functools import partial
 from itertools import cycle
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starwright.operators.frames import union_all
 from starwright.operators.joins import join_measured
+from starwright.operators.sizing import sized_for_rows
 from starwright.session import run_concurrently, shuffle_partitions
-from starwright.sources.scratch import checkpoint, checkpoint_counting, checkpoint_observing
+from starwright.sources.scratch import checkpoint, checkpoint_counting, materialize, materialize_observing
 
 MIN_LINKS_PER_PARTITION = 25_000
 
@@ -33,6 +35,10 @@ _ORDINARY_MEMBER_DEGREE = 100
 _ORDINARY_GROUP_DEGREE = 16
 _FULL_VOTE = 10_000
 
+# A tally's early counts are large and stay as they are. The later ones are merged whenever there are too many in all.
+_EARLY_COUNTS = 3
+_MAX_COUNTS = 7
+
 
 class Routes:
     """The links in one direction, partitioned once by their source and cached, so that only values are shuffled.
@@ -43,23 +49,28 @@ class Routes:
 
     def __init__(self, links: DataFrame, source: str, target: str, link_count: int) -> None:
         usual_partitions = shuffle_partitions(links.sparkSession)
-        self._partitions = min(usual_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
-        self._matches_shuffles = self._partitions == usual_partitions
-        piece_size = max(link_count / self._partitions, MIN_LINKS_PER_PARTITION) * _MAX_PARTITION_SHARE
+        self.partitions = min(usual_partitions, link_count // MIN_LINKS_PER_PARTITION + 1)
+        self._matches_shuffles = self.partitions == usual_partitions
+        self.piece_size = max(link_count / self.partitions, MIN_LINKS_PER_PARTITION) * _MAX_PARTITION_SHARE
         directed = links.select(F.col(source).alias("node"), F.col(target).alias("target"))
-        pieces = directed.groupBy("node").agg(F.ceil(F.count("*") / piece_size).cast("int").alias("pieces"))
+        pieces = directed.groupBy("node").agg(F.ceil(F.count("*") / self.piece_size).cast("int").alias("pieces"))
         self._hubs, self._hub_count = checkpoint_counting(pieces.where("pieces > 1"))
-        self._keys = ["node", "piece"] if self._hub_count else ["node"]
-        directed = self._with_piece(directed, lambda pieces: F.pmod(F.hash("target"), pieces))
-        self._links = directed.repartition(self._partitions, *self._keys).sortWithinPartitions("target").persist()
+        self.keys = ["node", "piece"] if self._hub_count else ["node"]
+        self.is_hub = F.col("piece") > 0 if self._hub_count else F.lit(False)
+        self._links = self.gather(directed, "target").sortWithinPartitions("target").persist()
+
+    def gather(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Rows about source `node`s, partitioned by `keys`. Those of a hub are dealt out by their `spread_by`."""
+        dealt = self._with_piece(rows, lambda pieces: F.pmod(F.hash(spread_by), pieces))
+        return dealt.repartition(self.partitions, *self.keys)
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of `values` once per link of its `node`, with `node` now naming the link's other end."""
         payload = [column for column in values.columns if column != "node"]
         values = self._with_piece(values, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
         if not self._matches_shuffles:
-            values = values.repartition(self._partitions, *self._keys)
-        return self._links.join(values.hint("shuffle_hash"), self._keys).selectExpr("target AS node", *payload)
+            values = values.repartition(self.partitions, *self.keys)
+        return self._links.join(values.hint("shuffle_hash"), self.keys).selectExpr("target AS node", *payload)
 
     def release(self) -> None:
         self._links.unpersist()
@@ -68,19 +79,22 @@ class Routes:
         if not self._hub_count:
             return rows
         marked = join_measured(rows, self._hubs, 2 * self._hub_count * _NODE_BYTES, "node", "left")
-        return marked.withColumn("piece", piece_of(F.coalesce("pieces", F.lit(1)))).drop("pieces")
+        marked = marked.withColumn("piece", piece_of(F.coalesce("pieces", F.lit(1))))
+        return marked.withColumn("piece", F.col("piece") + F.isnotnull("pieces").cast("int")).drop("pieces")
 
 
 @contextmanager
 def both_routes(links: DataFrame) -> Iterator[list[Routes]]:
-    """The routes from members to groups and from groups to members."""
-    routes = partial(Routes, links, link_count=links.count())
-    both = run_concurrently(links.sparkSession, partial(routes, "member", "group"), partial(routes, "group", "member"))
-    try:
-        yield both
-    finally:
-        for direction in both:
-            direction.release()
+    """The routes from members to groups and from groups to members, in a block whose tasks are sized for the links."""
+    spark, link_count = links.sparkSession, links.count()
+    routes = partial(Routes, links, link_count=link_count)
+    with sized_for_rows(spark, link_count):
+        both = run_concurrently(spark, partial(routes, "member", "group"), partial(routes, "group", "member"))
+        try:
+            yield both
+        finally:
+            for direction in both:
+                direction.release()
 
 
 def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     In an iteration, members split their score evenly among their groups, and groups split what they got evenly among
     their members. Every link carries one message, so a node's degree is the number of messages it receives.
     """
-    degrees, member_count = checkpoint_counting(_member_degrees(links))
+    degrees, member_count = checkpoint_counting(member_degrees(links))
     even_score = 1 / max(member_count, 1)
     share = (F.col("score") / F.col("degree")).alias("share")
     group_share = F.avg("share").alias("share")
@@ -136,20 +150,81 @@ def propagate_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Sweeps go on until the labels are as they were before. That means settled: the two sides move in turn, and each move
     raises the weight of the links whose ends agree or wins a tie, so they cannot swing back and forth.
+    After the first sweep, only the nodes that moved send anything: they take back their votes and cast them anew.
+    """
+    members = member_degrees(links).join(seeds.withColumnRenamed("member", "node"), "node")
+    recast = F.stack(F.lit(2), "label", "votes", "former", -F.col("votes")).alias("label", "votes")
+    with (
+        both_routes(links) as (to_groups, to_members),
+        closing(_Tally(to_groups)) as member_tally,
+        closing(_Tally(to_members)) as group_tally,
+    ):
+        opening = materialize(_elect(to_groups, to_members, members, _opening_vote()), "opening")
+        moved = opening.withColumn("former", F.lit(None).cast(seeds.schema["label"].dataType))
+        turns = [(to_members, member_tally, _ORDINARY_GROUP_DEGREE), (to_groups, group_tally, _ORDINARY_MEMBER_DEGREE)]
+        for turn, (routes, tally, ordinary_degree) in enumerate(cycle(turns)):
+            sent = routes.send(moved.select("node", "label", "former", _damped_vote(ordinary_degree).alias("votes")))
+            tally.add(sent.select("node", recast).where(F.isnotnull("label")))
+            moves = tally.moves()
+            if turn == 1:
+                # The groups' first count replaces the opening vote, which is in no tally.
+                moves = moves.drop("former").join(opening.selectExpr("node", "label AS former"), "node")
+                moves = moves.where("label != former")
+            moved, seen = materialize_observing(moves, "moves", nodes=F.count("*"))
+            if not seen["nodes"]:
+                break
+        return materialize(member_tally.winners().select(F.col("node").alias("member"), "label"), "labels")
+
+
+class _Tally:
+    """The votes that the source nodes of `routes` have received: a first full count, and counts of corrections.
+
+    All counts are cached with the same partitioning, so adding them up shuffles none of them again.
     """
-    member_vote, group_vote = _damped_vote(_ORDINARY_MEMBER_DEGREE), _damped_vote(_ORDINARY_GROUP_DEGREE)
-    opening_vote = F.when(F.col("degree") <= _ORDINARY_MEMBER_DEGREE, F.col("degree")).otherwise(0)
-    members = _member_degrees(links).join(seeds.withColumnRenamed("member", "node"), "node")
-    labels_checksum, checksums = F.bit_xor(F.xxhash64("node", "label")), []
-    with both_routes(links) as (to_groups, to_members):
-        while len(set(checksums)) == len(checksums):
-            groups = _elect(to_groups, members, member_vote if checksums else opening_vote)
-            members, checksum = checkpoint_observing(_elect(to_members, groups, group_vote), labels_checksum)
-            checksums.append(checksum)
-    return members.select(F.col("node").alias("member"), "label")
-
 
-def _member_degrees(links: DataFrame) -> DataFrame:
+    def __init__(self, routes: Routes) -> None:
+        self._routes = routes
+        self._counts: list[DataFrame] = []
+
+    def add(self, ballots: DataFrame) -> None:
+        if len(self._counts) >= _MAX_COUNTS:
+            merged = materialize(union_all(self._counts[_EARLY_COUNTS:]).select("node", "label", "votes"), "votes")
+            while len(self._counts) > _EARLY_COUNTS:
+                self._counts.pop().unpersist()
+            self.add(merged.where("votes != 0"))
+        self._counts.append(_count(self._routes, ballots).persist())
+
+    def moves(self) -> DataFrame:
+        """Each `node` whose `label` the latest count changed, with its `degree` and its `former` label, if any."""
+        keys, is_hub = self._routes.keys, self._routes.is_hub
+        touched = self._counts[-1].select(*keys).distinct().withColumn("is_touched", F.lit(True))
+        votes = self._votes().join(touched.hint("shuffle_hash"), keys, "left").where(F.col("is_touched") | is_hub)
+        totals = self._totals(votes).withColumn("former", F.when(F.col("former_votes") > 0, F.col("label")))
+        best = [*_best("label", "votes"), *_best("former", "former_votes"), F.sum("degree").alias("degree")]
+        has_moved = ~F.col("label").eqNullSafe(F.col("former"))
+        pieces = totals.groupBy(*keys).agg(*best).where(has_moved | is_hub)
+        return pieces.groupBy("node").agg(*best).where(has_moved).select("node", "label", "former", "degree")
+
+    def winners(self) -> DataFrame:
+        return _winners(self._routes, self._totals(self._votes()))
+
+    def close(self) -> None:
+        while self._counts:
+            self._counts.pop().unpersist()
+
+    def _votes(self) -> DataFrame:
+        nothing = F.lit(0).cast("bigint")
+        first, *corrections = self._counts
+        *earlier, latest = first, *(count.withColumn("degree", nothing) for count in corrections)
+        earlier = [count.withColumn("former_votes", F.col("votes")) for count in earlier]
+        return union_all([*earlier, latest.withColumn("former_votes", nothing)])
+
+    def _totals(self, votes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("votes", "former_votes", "degree")]
+        return votes.groupBy(*self._routes.keys, "label").agg(*sums)
+
+
+def member_degrees(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("member").alias("node")).agg(F.count("*").alias("degree"))
 
 
@@ -157,12 +232,28 @@ def _damped_vote(ordinary_degree: int) -> Column:
     return F.ceil(_FULL_VOTE * F.least(F.lit(1.0), ordinary_degree / F.col("degree")))
 
 
-def _elect(routes: Routes, voters: DataFrame, vote: Column) -> DataFrame:
-    """Each target with its `degree` and the `label` that its voters back most. A hash of the label breaks ties."""
-    tallies = (
-        routes.send(voters.select("node", "label", vote.alias("votes")))
-        .groupBy("node", "label")
-        .agg(F.sum("votes").alias("votes"), F.count("*").alias("degree"))
-    )
-    backing = F.col("votes") + F.xxhash64("label") / 2.0**65
-    return tallies.groupBy("node").agg(F.max_by("label", backing).alias("label"), F.sum("degree").alias("degree"))
+def _opening_vote() -> Column:
+    return F.when(F.col("degree") <= _ORDINARY_MEMBER_DEGREE, F.col("degree")).otherwise(0)
+
+
+def _elect(routes: Routes, routes_back: Routes, voters: DataFrame, vote: Column) -> DataFrame:
+    """Each target with its `degree` and the `label` that its voters back most."""
+    ballots = routes.send(voters.select("node", "label", vote.alias("votes")))
+    return _winners(routes_back, _count(routes_back, ballots))
+
+
+def _count(routes: Routes, ballots: DataFrame) -> DataFrame:
+    gathered = routes.gather(ballots, "label").groupBy(*routes.keys, "label")
+    return gathered.agg(F.sum("votes").alias("votes"), F.count("*").alias("degree"))
+
+
+def _winners(routes: Routes, totals: DataFrame) -> DataFrame:
+    best = [*_best("label", "votes"), F.sum("degree").alias("degree")]
+    return totals.groupBy(*routes.keys).agg(*best).groupBy("node").agg(*best).drop("votes")
+
+
+def _best(label: str, votes: str) -> list[Column]:
+    """Aggregates: the label with the most votes, and their number. A hash of the label breaks ties."""
+    # Exact, so that a recount finds the very label that was passed on.
+    backing = F.col(votes).cast("decimal(17)") * F.lit(Decimal(2**64)) + F.xxhash64(label)
+    return [F.max_by(label, backing).alias(label), F.max(votes).alias(votes)]

@@ -30,16 +30,20 @@ def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     return left.join(right.withColumnRenamed(key, "_right_key"), condition, how).drop("_right_key")
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, hot_keys: Sequence, spread_by: str) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot_keys: Sequence, spread_by: str, distinct: bool = False
+) -> DataFrame:
     """An inner join that deals out the left rows of `hot_keys` by their `spread_by`, and copies the right rows to suit.
 
     Adaptive execution steps in only once a partition is several times the usual size. This also evens out lesser
     skew, for keys that are known to be hot. The result does not depend on which keys are named.
+    Equal rows meet in one task, so `distinct` drops the repeats without another shuffle.
     """
     salts = F.when(F.col(key).isin(list(hot_keys)), 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    joined = dealt.join(copied, [key, "_salt"])
+    return (joined.distinct() if distinct else joined).drop("_salt")
 
 
 def join_to_buckets(bucketed: DataFrame, links: DataFrame, key: str) -> DataFrame:

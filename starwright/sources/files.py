@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured for: HDFS, an object store or a local disk."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -74,3 +75,9 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
+
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The bytes in the files that `DataFrame.inputFiles` names."""
+    located = (locate(spark, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(target).getLen() for file_system, target in located)
