@@ -1,7 +1,7 @@
 """Iterative algorithms on memberships: links with the integer columns `group` and `member`, each pair once.
 
 Two members are neighbours if they share a group. These pairs are never formed; values travel from members to groups
-and back, so a step costs one pass over the links however large a group is. Steps are checkpointed to the shared
+and back, so a step costs at most one pass over the links however large a group is. Steps are written to the shared
 folder, which keeps plans short and limits what a lost executor can undo.
 """
 
@@ -18,15 +18,13 @@ from starwright.operators.frames import union_all
 from starwright.operators.joins import join_measured
 from starwright.operators.sizing import sized_for_rows
 from starwright.session import run_concurrently, shuffle_partitions
-from starwright.sources.scratch import checkpoint, checkpoint_counting, materialize, materialize_observing
+from starwright.sources.scratch import checkpoint_counting, materialize, materialize_observing
 
 MIN_LINKS_PER_PARTITION = 25_000
 
 # A node is cut into pieces if it would otherwise fill more than this share of a partition.
 _MAX_PARTITION_SHARE = 0.25
 
-_ITERATIONS_PER_CHECKPOINT = 2
-
 # The size of a row that holds one integer node.
 _NODE_BYTES = 16
 
@@ -120,27 +118,6 @@ def hops_from(links: DataFrame, origins: DataFrame) -> DataFrame:
     return union_all(member_levels)
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each `member`'s `score` after a fixed number of iterations; the scores add up to one.
-
-    In an iteration, members split their score evenly among their groups, and groups split what they got evenly among
-    their members. Every link carries one message, so a node's degree is the number of messages it receives.
-    """
-    degrees, member_count = checkpoint_counting(member_degrees(links))
-    even_score = 1 / max(member_count, 1)
-    share = (F.col("score") / F.col("degree")).alias("share")
-    group_share = F.avg("share").alias("share")
-    new_score = [F.count("*").alias("degree"), ((1 - damping) * even_score + damping * F.sum("share")).alias("score")]
-    scores = degrees.withColumn("score", F.lit(even_score))
-    with both_routes(links) as (to_groups, to_members):
-        for remaining in reversed(range(iterations)):
-            groups = to_groups.send(scores.select("node", share)).groupBy("node").agg(group_share)
-            scores = to_members.send(groups).groupBy("node").agg(*new_score)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = checkpoint(scores)
-    return scores.select(F.col("node").alias("member"), "score")
-
-
 def propagate_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each `member` with the `label` of its community, starting from a distinct integer `label` each in `seeds`.
 
@@ -176,6 +153,13 @@ def propagate_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
         return materialize(member_tally.winners().select(F.col("node").alias("member"), "label"), "labels")
 
 
+def rough_communities(to_groups: Routes, to_members: Routes, members: DataFrame) -> DataFrame:
+    """Each group's `node`, `degree` and `label` after the first three moves of label propagation from `members`."""
+    groups = _elect(to_groups, to_members, members, _opening_vote())
+    members = _elect(to_members, to_groups, groups, _damped_vote(_ORDINARY_GROUP_DEGREE))
+    return _elect(to_groups, to_members, members, _damped_vote(_ORDINARY_MEMBER_DEGREE))
+
+
 class _Tally:
     """The votes that the source nodes of `routes` have received: a first full count, and counts of corrections.
 

@@ -8,7 +8,8 @@ from starwright.movies.network import CreditNetwork, community_tables
 from starwright.movies.star import export_star
 from starwright.movies.tables import DIM_COMMUNITY
 from starwright.operators.components import connected_components
-from starwright.operators.graph import hops_from, page_rank
+from starwright.operators.graph import hops_from
+from starwright.operators.influence import page_rank
 from starwright.operators.overlap import Threshold, overlapping_pairs
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
