@@ -17,6 +17,7 @@ from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
 from starwright.operators.joins import splittable_join
 from starwright.operators.ranking import top_per_group
+from starwright.operators.sizing import sized_for_rows
 from starwright.session import shuffle_partitions
 from starwright.sources.scratch import materialize, materialize_observing
 
@@ -65,28 +66,38 @@ def overlapping_pairs(
         valued = rows if item_values is None else rows.join(item_values, "item")
         return valued.select(*rows.columns, *row_parts(measures))
 
-    frequencies = links.groupBy("item").agg(F.count("*").alias("frequency"))
-    common_items = materialize(frequencies.where(F.col("frequency") > COMMON_FREQUENCY), "common-items")
-    common_links = splittable_join(links, common_items, "item")
-    owners = materialize(_describe_owners(links, common_links, threshold), "owners")
+    spark, link_count = links.sparkSession, links.count()
+    with sized_for_rows(spark, link_count):
+        frequencies = links.groupBy("item").agg(F.count("*").alias("frequency"))
+        untiled_pairs = _pair_count(F.when(F.col("frequency") <= TILE_SIZE, F.col("frequency")))
+        frequencies, untiled = materialize_observing(frequencies, "frequencies", pairs=untiled_pairs)
+        common_items = materialize(frequencies.where(F.col("frequency") > COMMON_FREQUENCY), "common-items")
+        common_links = splittable_join(links, common_items, "item")
+        owners = materialize(_describe_owners(links, common_links, threshold), "owners")
+        crowds = _without_deferred(common_links.where(F.col("frequency") > TILE_SIZE), owners).groupBy("item").count()
+        crowds, tiled = materialize_observing(crowds, "crowds", pairs=_pair_count(F.col("count")), most=F.max("count"))
 
     prefixes = _without_deferred(splittable_join(links, common_items, "item", "left"), owners)
-    crowded = _without_deferred(common_links.where(F.col("frequency") > TILE_SIZE), owners)
-    pairs = _pair_up(with_parts(prefixes), prefixes, crowded).where(
-        F.least("size_a", "size_b") >= threshold.needed_by(F.greatest("size_a", "size_b"))
-    )
     bounds = {"sizes": F.col("size_a") + F.col("size_b"), "slack": F.greatest("slack_a", "slack_b")}
-    counted = add_up(pairs.withColumns(bounds), [*_PAIR, "slack"], measures)
     within_reach = _SHARED.value() + F.col("slack") >= threshold.needed_by_pair(F.col("sizes"))
-    candidates = materialize(counted.where(within_reach), "candidates")
-
-    finished, unfinished = candidates.where(F.col("slack") == 0), candidates.where(F.col("slack") > 0)
-    matches = with_parts(_deferred_matches(unfinished, owners, common_links))
-    complete = union_all([finished, add_up(union_all([unfinished, matches]), _PAIR, measures)])
     jaccard = _SHARED.value() / (F.col("sizes") - _SHARED.value())
-    return complete.select("a", "b", jaccard.alias("jaccard"), *values(measures)).where(
-        (F.col("shared") >= threshold.min_shared) & (F.col("jaccard") >= threshold.min_jaccard)
-    )
+    qualifies = (F.col("shared") >= threshold.min_shared) & (F.col("jaccard") >= threshold.min_jaccard)
+    with sized_for_rows(spark, link_count + untiled["pairs"] + tiled["pairs"]):
+        pairs = _pair_up(with_parts(prefixes), prefixes, crowds if (tiled["most"] or 0) > TILE_SIZE else None)
+        pairs = pairs.where(F.least("size_a", "size_b") >= threshold.needed_by(F.greatest("size_a", "size_b")))
+        counted = add_up(pairs.withColumns(bounds), [*_PAIR, "slack"], measures)
+        candidates = materialize(counted.where(within_reach), "candidates")
+
+        finished, unfinished = candidates.where(F.col("slack") == 0), candidates.where(F.col("slack") > 0)
+        matches = with_parts(_deferred_matches(unfinished, owners, common_links))
+        complete = union_all([finished, add_up(union_all([unfinished, matches]), _PAIR, measures)])
+        found = complete.select("a", "b", jaccard.alias("jaccard"), *values(measures)).where(qualifies)
+        return materialize(found, "pairs")
+
+
+def _pair_count(holders: Column) -> Column:
+    """An aggregate: how many pairs items with these numbers of holders yield."""
+    return F.coalesce(F.sum(holders / 2 * (holders - 1)), F.lit(0.0))
 
 
 def _describe_owners(links: DataFrame, common_links: DataFrame, threshold: Threshold) -> DataFrame:
@@ -111,20 +122,20 @@ def _without_deferred(links: DataFrame, owners: DataFrame) -> DataFrame:
     return splittable_join(links, owners, "owner").where(kept).select("item", "owner", "size", "slack")
 
 
-def _pair_up(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
-    """One row per item and pair of its owners. The pairs of an item with many owners are cut into tiles."""
-    tiles = crowded.groupBy("item").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles")).where(F.col("tiles") > 1)
-    tiles, seen = materialize_observing(tiles, "tiles", items=F.count("*"))
+def _pair_up(left: DataFrame, right: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """One row per item and pair of its owners. Items with a large `count` in `crowds` are cut into tiles."""
+    # A fixed number of partitions keeps Spark from merging tasks that are small going in but large coming out.
+    partitions = shuffle_partitions(left.sparkSession)
     left = left.withColumnsRenamed({"owner": "a", "size": "size_a", "slack": "slack_a"})
     right = right.withColumnsRenamed({"owner": "b", "size": "size_b", "slack": "slack_b"})
-    if not seen["items"]:
+    if crowds is None:
+        left, right = (side.repartition(partitions, "item") for side in (left, right))
         return left.join(right.hint("merge"), "item").where(F.col("a") < F.col("b"))
 
+    tiles = crowds.select("item", F.ceil(F.col("count") / TILE_SIZE).alias("tiles")).where(F.col("tiles") > 1)
     tile_count = F.coalesce("tiles", F.lit(1))
     left = left.join(tiles, "item", "left").withColumn("tile", F.pmod(F.xxhash64("a"), tile_count)).drop("tiles")
     right = right.join(tiles, "item", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-    # A fixed number of partitions keeps Spark from merging tiles, which are small going in but large coming out.
-    partitions = shuffle_partitions(left.sparkSession)
     left, right = (side.repartition(partitions, "item", "tile") for side in (left, right))
     return left.join(right.hint("merge"), ["item", "tile"]).where(F.col("a") < F.col("b"))
 

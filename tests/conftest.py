@@ -113,3 +113,21 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_csv_dir(tmp_path_factory):
     return catalogs.write_files(tmp_path_factory.mktemp("tiny"), catalogs.TINY_CSV_EXPORTS)
+
+
+@pytest.fixture
+def widest_stage(spark):
+    """Run a job, and return the number of tasks in its widest stage."""
+
+    def measure(job):
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    return measure

@@ -5,7 +5,9 @@ from contextlib import ExitStack
 import pytest
 
 from starwright.operators import sizing
+from starwright.plans import network
 from starwright.session import shuffle_partitions
+from tests.catalogs import crews_as_exports, write_exports
 
 
 def test_settings_return_when_the_last_of_overlapping_blocks_ends(spark, configure):
@@ -27,3 +29,11 @@ def test_files_are_measured_whatever_their_names(spark, tmp_path, monkeypatch):
     spark.range(10).write.parquet(str(folder))
     with sizing.sized_for_files(spark.read.parquet(str(folder))):
         assert shuffle_partitions(spark) == sum(part.stat().st_size for part in folder.glob("part-*"))
+
+
+def test_tasks_grow_with_the_pairs_of_titles(spark, tmp_path, monkeypatch, widest_stage):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+    input_dir = write_exports(tmp_path, **crews_as_exports({f"t{number}": list("abcd") for number in range(20)}))
+    found = []
+    assert widest_stage(lambda: found.extend(network.titles_with_shared_crew(spark, input_dir).collect())) >= 19
+    assert len(found) == 190
