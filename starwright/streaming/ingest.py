@@ -9,6 +9,7 @@ from starwright.movies.star import WAREHOUSE_NAMES, export_star, warehouse_star
 from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS
 from starwright.operators.constraints import DUPLICATE_KEY, LOADED, inspect
 from starwright.operators.cube import Star
+from starwright.operators.sizing import sized_for_files
 from starwright.session import run_concurrently
 from starwright.sources import files
 from starwright.sources.csv_lines import LINE_SCHEMA, MALFORMED, RECORD, locate_lines, number_lines, parse_lines
@@ -84,7 +85,8 @@ def _load_credits(warehouse: Warehouse, batch: DataFrame, star: Star, load_id: s
     table = BRIDGE_MOVIE_PRINCIPALS
     id_columns = [*table.key, *(foreign_key.column for foreign_key in table.foreign_keys)]
     bounds = {f"{end.__name__}_{column}": end(column) for column in id_columns for end in (F.min, F.max)}
-    credits, seen = materialize_observing(batch.withColumnsRenamed(WAREHOUSE_NAMES), "credits", **bounds)
+    with sized_for_files(batch):
+        credits, seen = materialize_observing(batch.withColumnsRenamed(WAREHOUSE_NAMES), "credits", **bounds)
 
     # Ids mostly rise, so the batch's ranges let Parquet skip much of what is stored.
     def nearby(column: str) -> Column:
@@ -95,11 +97,12 @@ def _load_credits(warehouse: Warehouse, batch: DataFrame, star: Star, load_id: s
     verdicts = inspect(credits, table, parents.get, stored).verdicts()
     refused_before = _refused_by_stream(warehouse).where((F.col("load_id") != load_id) & nearby("principal_id"))
     refused = verdicts.where(~F.col("status").isin(LOADED, DUPLICATE_KEY))
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.set_aside(table, refused.join(refused_before, "principal_id", "left_anti"), load_id),
-        lambda: warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED))),
-    )
+    with sized_for_files(credits):
+        run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.set_aside(table, refused.join(refused_before, "principal_id", "left_anti"), load_id),
+            lambda: warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED))),
+        )
 
 
 def _ingest_lines(lines: DataFrame, output_dir: str, batch: int) -> None:
