@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.constraints import BAD_VALUE, DUPLICATE_KEY, LOADED, NULL_KEY, Inspection, inspect
 from starwright.operators.frames import from_records, union_all
+from starwright.operators.sizing import sized_for_files
 from starwright.schema import Table
 from starwright.session import map_concurrently
 from starwright.sources import files
@@ -66,14 +67,15 @@ def load_rows(
     warehouse.create(table)
     if receipt := _read_receipt(warehouse, finished):
         return receipt
-    inspection = inspect_against(warehouse, table, rows, loads)
-    verdicts = inspection.verdicts()
-    if not (receipt := _read_receipt(warehouse, checked)):
-        rows_before = 0 if warehouse.is_empty(table) else warehouse.read(table).count()
-        refusals = _set_aside(warehouse, table, verdicts, load_id)
-        receipt = Receipt(table.name, rows_before, inspection.row_count, **refusals)
-        files.create_text(warehouse.spark, checked, json.dumps(asdict(receipt)))
-    warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED)))
+    with sized_for_files(rows):
+        inspection = inspect_against(warehouse, table, rows, loads)
+        verdicts = inspection.verdicts()
+        if not (receipt := _read_receipt(warehouse, checked)):
+            rows_before = 0 if warehouse.is_empty(table) else warehouse.read(table).count()
+            refusals = _set_aside(warehouse, table, verdicts, load_id)
+            receipt = Receipt(table.name, rows_before, inspection.row_count, **refusals)
+            files.create_text(warehouse.spark, checked, json.dumps(asdict(receipt)))
+        warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED)))
     receipt = replace(receipt, rows_loaded=warehouse.read(table).count() - receipt.rows_before)
     files.create_text(warehouse.spark, finished, json.dumps(asdict(receipt)))
     return receipt
@@ -91,7 +93,9 @@ def load_tables_strictly(warehouse: Warehouse, batch: Mapping[Table, DataFrame])
 
     def validate(table: Table) -> dict:
         found = inspect(batch[table], table, known_keys, _stored_rows(warehouse, table))
-        return {"table_name": table.name, "rows_read": found.row_count, "violating_rows": found.violating().count()}
+        with sized_for_files(batch[table]):
+            violating_rows = found.violating().count()
+        return {"table_name": table.name, "rows_read": found.row_count, "violating_rows": violating_rows}
 
     for table in batch:
         warehouse.create(table)
