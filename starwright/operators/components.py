@@ -8,7 +8,7 @@ Brand and Todor, 2020).
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from starwright.operators.joins import splittable_join
 from starwright.sources.scratch import materialize, materialize_observing
 
-# How many Arrow batches of edges a task holds in memory at once. Any cut of the edges gives the same components.
+# A task holds at most this many Arrow batches of edges in memory at once, and at most this many edges however large the
+# session makes its batches. Any cut of the edges gives the same components.
 BATCHES_AT_ONCE = 200
+EDGES_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
@@ -29,10 +31,11 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     Members have the same label exactly if a chain of shared groups connects them.
     """
     edges = links.select(F.bitwise_not("group").alias("a"), F.col("member").alias("b")).hint("rebalance", "a")
-    share_size = batches_at_once * int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    batch_size = int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    share_size = min(batches_at_once * batch_size, EDGES_AT_ONCE) if batch_size > 0 else EDGES_AT_ONCE
     levels = []
     for step in count():
-        roots = materialize(_local_roots(edges, step, batches_at_once), "roots")
+        roots = materialize(_local_roots(edges, step, share_size), "roots")
         leaders = roots.groupBy("node").agg(F.min("root").alias("leader"))
         levels.append(leaders)
         seams = splittable_join(roots, leaders, "node").where(F.col("root") != F.col("leader"))
@@ -41,7 +44,7 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
         if not seen["edges"]:
             break
         # Fuller shares contract more, so the number of tasks falls with the graph.
-        edges = edges.hint("rebalance", "a").coalesce(ceil(seen["edges"] / max(share_size, 1)))
+        edges = edges.hint("rebalance", "a").coalesce(ceil(seen["edges"] / share_size))
     labels = reduce(_follow_leaders, reversed(levels)).where(F.col("node") >= 0)
     return labels.select(F.col("node").alias("member"), F.col("leader").alias("component"))
 
@@ -52,24 +55,38 @@ def _follow_leaders(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("final", "leader").alias("leader"))
 
 
-def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, share_size: int) -> DataFrame:
     """Each `node` with the `root` of its component, once for every share of the edges that it occurs in."""
 
-    # Defined here so that it is shipped whole, and executors need not have this package.
+    # Defined here so that they are shipped whole, and executors need not have this package.
+    def merge(share: np.ndarray) -> pa.RecordBatch:
+        # Number the share's nodes 0..n-1 in the random order; `ends` holds the two numbers of each edge.
+        order = np.argsort(share[2:], axis=None).astype(np.int32)
+        is_first = np.append(True, np.diff(share[2:].take(order)) != 0)
+        nodes, ends = share[:2].take(order[is_first]), np.empty(share[:2].shape, np.int32)
+        ends.put(order, np.cumsum(is_first, dtype=np.int32) - 1)
+        root = np.arange(len(nodes), dtype=np.int32)
+        # Hang each edge's later end under its earlier one, flatten the trees, and keep the edges between trees.
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+
     def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while share := list(islice(batches, batches_at_once)):
-            a, b, a_place, b_place = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
-            # Number the share's nodes 0..n-1 in the random order; `ends` holds the two numbers of each edge.
-            _, first, ends = np.unique(np.concatenate([a_place, b_place]), return_index=True, return_inverse=True)
-            nodes, ends, root = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(first))
-            # Hang each edge's later end under its earlier one, flatten the trees, and keep the edges between trees.
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+        share, filled = np.empty((4, share_size), np.int64), 0
+        for batch in batches:
+            while batch.num_rows:
+                taken = min(batch.num_rows, share_size - filled)
+                share[:, filled : filled + taken] = [column[:taken].to_numpy() for column in batch.columns]
+                batch, filled = batch.slice(taken), filled + taken
+                if filled == share_size:
+                    yield merge(share)
+                    filled = 0
+        if filled:
+            yield merge(share[:, :filled])
 
     # For a given seed, this hash maps 64-bit integers one to one, so it only reorders the nodes.
     places = [F.xxhash64(F.lit(seed), end).alias(f"{end}_place") for end in ("a", "b")]
