@@ -97,7 +97,9 @@ def _lay_out(ends: DataFrame, side: str) -> DataFrame:
         packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in arrays}
         return pa.table({"block": block["block"][:1], **packed})
 
-    return ends.groupBy("block").applyInArrow(pack, ", ".join(["block int", *(f"{name} binary" for name in _LAYOUT)]))
+    schema = ", ".join(["block int", *(f"{name} binary" for name in _LAYOUT)])
+    # Written down, or the plan of every iteration would repeat the whole placement.
+    return materialize(ends.groupBy("block").applyInArrow(pack, schema), "layout")
 
 
 def _deliver(sent: DataFrame, layouts: DataFrame, blocks: int) -> DataFrame:
