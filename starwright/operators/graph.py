@@ -33,9 +33,10 @@ _ORDINARY_MEMBER_DEGREE = 100
 _ORDINARY_GROUP_DEGREE = 16
 _FULL_VOTE = 10_000
 
-# A tally's early counts are large and stay as they are. The later ones are merged whenever there are too many in all.
-_EARLY_COUNTS = 3
-_MAX_COUNTS = 7
+# A tally caches its early counts while they have many voters. The later ones are small, and merged when they pile up.
+MANY_VOTERS = 10_000
+_MAX_CACHED_COUNTS = 6
+_MAX_SMALL_COUNTS = 3
 
 
 class Routes:
@@ -136,12 +137,13 @@ def propagate_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
         closing(_Tally(to_groups)) as member_tally,
         closing(_Tally(to_members)) as group_tally,
     ):
-        opening = materialize(_elect(to_groups, to_members, members, _opening_vote()), "opening")
+        opening = _elect(to_groups, to_members, members, _opening_vote())
+        opening, seen = materialize_observing(opening, "opening", nodes=F.count("*"))
         moved = opening.withColumn("former", F.lit(None).cast(seeds.schema["label"].dataType))
         turns = [(to_members, member_tally, _ORDINARY_GROUP_DEGREE), (to_groups, group_tally, _ORDINARY_MEMBER_DEGREE)]
         for turn, (routes, tally, ordinary_degree) in enumerate(cycle(turns)):
             sent = routes.send(moved.select("node", "label", "former", _damped_vote(ordinary_degree).alias("votes")))
-            tally.add(sent.select("node", recast).where(F.isnotnull("label")))
+            tally.add(sent.select("node", recast).where(F.isnotnull("label")), seen["nodes"])
             moves = tally.moves()
             if turn == 1:
                 # The groups' first count replaces the opening vote, which is in no tally.
@@ -163,26 +165,34 @@ def rough_communities(to_groups: Routes, to_members: Routes, members: DataFrame)
 class _Tally:
     """The votes that the source nodes of `routes` have received: a first full count, and counts of corrections.
 
-    All counts are cached with the same partitioning, so adding them up shuffles none of them again.
+    The large counts are cached with the same partitioning, so adding them up shuffles none of them again.
     """
 
     def __init__(self, routes: Routes) -> None:
         self._routes = routes
         self._counts: list[DataFrame] = []
-
-    def add(self, ballots: DataFrame) -> None:
-        if len(self._counts) >= _MAX_COUNTS:
-            merged = materialize(union_all(self._counts[_EARLY_COUNTS:]).select("node", "label", "votes"), "votes")
-            while len(self._counts) > _EARLY_COUNTS:
-                self._counts.pop().unpersist()
-            self.add(merged.where("votes != 0"))
-        self._counts.append(_count(self._routes, ballots).persist())
+        self._cached = 0
+
+    def add(self, ballots: DataFrame, voters: int) -> None:
+        small = self._counts[self._cached :]
+        if len(small) >= _MAX_SMALL_COUNTS:
+            merged = union_all(small).groupBy("node", "label").agg(*_sums("votes", "degree"))
+            self._counts[self._cached :] = [materialize(merged.where("votes != 0 OR degree != 0"), "votes")]
+        # The first count has one ballot per link, so it alone gives the degrees.
+        is_first = F.lit(not self._counts).cast("bigint")
+        if voters >= MANY_VOTERS and not small and self._cached < _MAX_CACHED_COUNTS:
+            count = _count(self._routes, ballots).withColumn("degree", F.col("degree") * is_first).persist()
+            self._cached += 1
+        else:
+            count = materialize(ballots, "votes").withColumn("degree", is_first)
+        self._counts.append(count)
 
     def moves(self) -> DataFrame:
         """Each `node` whose `label` the latest count changed, with its `degree` and its `former` label, if any."""
-        keys, is_hub = self._routes.keys, self._routes.is_hub
-        touched = self._counts[-1].select(*keys).distinct().withColumn("is_touched", F.lit(True))
-        votes = self._votes().join(touched.hint("shuffle_hash"), keys, "left").where(F.col("is_touched") | is_hub)
+        keys, is_hub, votes = self._routes.keys, self._routes.is_hub, self._votes()
+        if 0 < self._cached < len(self._counts):
+            touched = self._routes.gather(self._counts[-1], "label").groupBy(*keys).count()
+            votes = votes.join(touched.hint("shuffle_hash"), keys, "left").where(F.isnotnull("count") | is_hub)
         totals = self._totals(votes).withColumn("former", F.when(F.col("former_votes") > 0, F.col("label")))
         best = [*_best("label", "votes"), *_best("former", "former_votes"), F.sum("degree").alias("degree")]
         has_moved = ~F.col("label").eqNullSafe(F.col("former"))
@@ -193,19 +203,22 @@ class _Tally:
         return _winners(self._routes, self._totals(self._votes()))
 
     def close(self) -> None:
-        while self._counts:
-            self._counts.pop().unpersist()
+        for count in self._counts[: self._cached]:
+            count.unpersist()
 
     def _votes(self) -> DataFrame:
-        nothing = F.lit(0).cast("bigint")
-        first, *corrections = self._counts
-        *earlier, latest = first, *(count.withColumn("degree", nothing) for count in corrections)
-        earlier = [count.withColumn("former_votes", F.col("votes")) for count in earlier]
-        return union_all([*earlier, latest.withColumn("former_votes", nothing)])
+        counts = [count.withColumn("former_votes", F.col("votes")) for count in self._counts[:-1]]
+        counts.append(self._counts[-1].withColumn("former_votes", F.lit(0).cast("bigint")))
+        if small := counts[self._cached :]:
+            counts[self._cached :] = [self._routes.gather(union_all(small), "label")]
+        return union_all(counts)
 
     def _totals(self, votes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("votes", "former_votes", "degree")]
-        return votes.groupBy(*self._routes.keys, "label").agg(*sums)
+        return votes.groupBy(*self._routes.keys, "label").agg(*_sums("votes", "former_votes", "degree"))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
 
 
 def member_degrees(links: DataFrame) -> DataFrame:

@@ -39,8 +39,10 @@ def fully_recounted(links, tie_breaks):
     return history[::2][-1], moves[:-1]
 
 
+@pytest.mark.parametrize("many_voters", [graph.MANY_VOTERS, 30])
 @pytest.mark.parametrize("links_per_partition", [graph.MIN_LINKS_PER_PARTITION, 4])
-def test_only_nodes_that_moved_vote_again(spark, monkeypatch, links_per_partition):
+def test_only_nodes_that_moved_vote_again(spark, monkeypatch, links_per_partition, many_voters):
+    monkeypatch.setattr(graph, "MANY_VOTERS", many_voters)
     monkeypatch.setattr(graph, "MIN_LINKS_PER_PARTITION", links_per_partition)
     chance = random.Random(3)
     links = [(group, member) for group in range(110) for member in (0, *chance.sample(range(1, 150), 3))]
