@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,15 @@ def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inn
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, hot_keys: Sequence, spread_by: str, distinct: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_keys: Sequence,
+    spread_by: str,
+    distinct: bool = False,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """An inner join that deals out the left rows of `hot_keys` by their `spread_by`, and copies the right rows to suit.
+    """A join that deals out the left rows of `hot_keys` by their `spread_by`, and copies the right rows to suit.
 
     Adaptive execution steps in only once a partition is several times the usual size. This also evens out lesser
     skew, for keys that are known to be hot. The result does not depend on which keys are named.
@@ -42,7 +49,7 @@ def salted_join(
     salts = F.when(F.col(key).isin(list(hot_keys)), 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = dealt.join(copied, [key, "_salt"])
+    joined = dealt.join(copied, [key, "_salt"], how)
     return (joined.distinct() if distinct else joined).drop("_salt")
 
 

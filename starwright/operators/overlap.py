@@ -8,6 +8,7 @@ qualify. An item held by a third of all sets is deferred by every one of them an
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starwright.functions.measures import Measure, row_parts, values
 from starwright.operators.cube import add_up
 from starwright.operators.frames import union_all
-from starwright.operators.joins import splittable_join
+from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
 from starwright.operators.ranking import top_per_group
 from starwright.operators.sizing import sized_for_rows
 from starwright.session import shuffle_partitions
@@ -74,10 +75,12 @@ def overlapping_pairs(
         common_items = materialize(frequencies.where(F.col("frequency") > COMMON_FREQUENCY), "common-items")
         common_links = splittable_join(links, common_items, "item")
         owners = materialize(_describe_owners(links, common_links, threshold), "owners")
-        crowds = _without_deferred(common_links.where(F.col("frequency") > TILE_SIZE), owners).groupBy("item").count()
+        hubs = likely_hot_keys(links, "owner")
+        crowded_links = common_links.where(F.col("frequency") > TILE_SIZE)
+        crowds = _without_deferred(crowded_links, owners, hubs).groupBy("item").count()
         crowds, tiled = materialize_observing(crowds, "crowds", pairs=_pair_count(F.col("count")), most=F.max("count"))
 
-    prefixes = _without_deferred(splittable_join(links, common_items, "item", "left"), owners)
+    prefixes = _without_deferred(splittable_join(links, common_items, "item", "left"), owners, hubs)
     bounds = {"sizes": F.col("size_a") + F.col("size_b"), "slack": F.greatest("slack_a", "slack_b")}
     within_reach = _SHARED.value() + F.col("slack") >= threshold.needed_by_pair(F.col("sizes"))
     jaccard = _SHARED.value() / (F.col("sizes") - _SHARED.value())
@@ -95,6 +98,18 @@ def overlapping_pairs(
         return materialize(found, "pairs")
 
 
+def join_both_owners(pairs: DataFrame, owners: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    """Add what `owners` says about each pair's `a` and `b`, as `<column>_a` and `<column>_b`.
+
+    `owners` has at most one row per `owner`. One owner may be in most pairs, so these are dealt out by their other end.
+    """
+    hubs = likely_hot_keys(pairs.select(F.explode(F.array("a", "b")).alias("owner")), "owner")
+    for side, other_side in (("a", "b"), ("b", "a")):
+        described = owners.toDF(*(side if name == "owner" else f"{name}_{side}" for name in owners.columns))
+        pairs = salted_join(pairs, described, side, hubs, other_side, how=how)
+    return pairs
+
+
 def _pair_count(holders: Column) -> Column:
     """An aggregate: how many pairs items with these numbers of holders yield."""
     return F.coalesce(F.sum(holders / 2 * (holders - 1)), F.lit(0.0))
@@ -117,9 +132,9 @@ def _describe_owners(links: DataFrame, common_links: DataFrame, threshold: Thres
     )
 
 
-def _without_deferred(links: DataFrame, owners: DataFrame) -> DataFrame:
+def _without_deferred(links: DataFrame, owners: DataFrame, hubs: Sequence) -> DataFrame:
     kept = F.isnull("frequency") | F.isnull("cut") | (F.struct("frequency", "item") < F.col("cut"))
-    return splittable_join(links, owners, "owner").where(kept).select("item", "owner", "size", "slack")
+    return salted_join(links, owners, "owner", hubs, "item").where(kept).select("item", "owner", "size", "slack")
 
 
 def _pair_up(left: DataFrame, right: DataFrame, crowds: DataFrame | None) -> DataFrame:
@@ -146,10 +161,8 @@ def _deferred_matches(pairs: DataFrame, owners: DataFrame, common_links: DataFra
     Every such item was deferred by the owner with the lower cut, so only that owner's list has to be looked up.
     """
     deferring = owners.where(F.col("slack") > 0).select("owner", "cut", "deferred")
-    for side in ("a", "b"):
-        pairs = pairs.join(deferring.toDF(side, f"cut_{side}", f"deferred_{side}"), side, "left")
     a_is_lower = F.isnull("cut_b") | (F.col("cut_a") <= F.col("cut_b"))
-    lookups = pairs.select(
+    lookups = join_both_owners(pairs, deferring, "left").select(
         *_PAIR,
         F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("owner"),
         F.explode(F.when(a_is_lower, F.col("deferred_a.item")).otherwise(F.col("deferred_b.item"))).alias("item"),

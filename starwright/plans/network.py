@@ -10,7 +10,8 @@ from starwright.movies.tables import DIM_COMMUNITY
 from starwright.operators.components import connected_components
 from starwright.operators.graph import hops_from
 from starwright.operators.influence import page_rank
-from starwright.operators.overlap import Threshold, overlapping_pairs
+from starwright.operators.overlap import Threshold, join_both_owners, overlapping_pairs
+from starwright.operators.sizing import sized_for_rows
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
 
@@ -73,6 +74,8 @@ def person_influence(spark: SparkSession, input_dir: str, iterations: int = 20,
 
 
 def _name_pairs(pairs: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
-    """Add the catalog's ids for the nodes `a` and `b`, the lesser as `<kind>_a` and the greater as `<kind>_b`."""
-    named = pairs.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
-    return named.withColumns({f"{kind}_a": F.least("id_a", "id_b"), f"{kind}_b": F.greatest("id_a", "id_b")})
+    """Replace the nodes `a` and `b` by the catalog's ids, the lesser as `<kind>_a` and the greater as `<kind>_b`."""
+    ordered = {f"{kind}_a": F.least("id_a", "id_b"), f"{kind}_b": F.greatest("id_a", "id_b")}
+    with sized_for_rows(pairs.sparkSession, pairs.count() + ids.count()):
+        named = join_both_owners(pairs, ids.toDF("owner", "id")).withColumns(ordered)
+        return materialize(named.drop("a", "b", "id_a", "id_b"), "named-pairs")

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
-from starwright.operators import overlap, sizing
+from starwright.operators import joins, overlap, sizing
 from starwright.plans import network
+from starwright.session import shuffle_partitions
 from tests.catalogs import crews_as_exports, write_exports
+from tests.comparing import assert_same_rows
 
 
 @pytest.mark.parametrize("tile_size", [overlap.TILE_SIZE, 8])
@@ -13,3 +16,41 @@ def test_tasks_grow_with_the_pairs_in_large_crews(spark, tmp_path, monkeypatch,
     input_dir, found = write_exports(tmp_path, **crews_as_exports(crews)), []
     assert widest_stage(lambda: found.extend(network.frequent_collaborators(spark, input_dir).collect())) >= 20
     assert [row.shared_titles for row in found] == [5] * 780
+
+
+@pytest.fixture
+def shuffle_joins(spark, configure, monkeypatch):
+    """Plan joins as for large tables, and list their results."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    frame = type(spark.range(0))
+    join, results = frame.join, []
+
+    def listed(*arguments, **options):
+        results.append(join(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(frame, "join", listed)
+    return results
+
+
+def rows_by_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_no_join_leaves_the_busiest_person_to_one_task(spark, tmp_path, monkeypatch, shuffle_joins):
+    monkeypatch.setattr(joins, "_HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(overlap, "COMMON_FREQUENCY", 1)
+    partners = [f"p{number}" for number in range(200)]
+    crews = {f"{partner}-{sequel}": ["hub", partner] for partner in partners for sequel in range(3)}
+    found = network.frequent_collaborators(spark, write_exports(tmp_path, **crews_as_exports(crews)))
+    assert_same_rows(found.drop("average_rating").collect(), [("hub", partner, 3) for partner in partners])
+    assert max(max(counts) / sum(counts) for counts in map(rows_by_task, shuffle_joins) if counts) < 0.4
+
+
+def test_tasks_that_name_the_pairs_grow_with_them(spark, tmp_path, monkeypatch, configure, shuffle_joins):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    input_dir = write_exports(tmp_path, **crews_as_exports({"gala": [f"p{place}" for place in range(40)]}))
+    counts = rows_by_task(network.frequent_collaborators(spark, input_dir, min_titles=1))
+    assert sum(counts) == 780
+    assert len(counts) > shuffle_partitions(spark)
