Reuse what raw_to_reports has already computed

Symptom: raw_to_reports read 62.9 million rows for 6.6 million rows of input.
Evidence: The genre and birth-year joins ran once for the reports and again for the result (5.5 million rows, 105 MB of shuffle), and each loaded table was read back only to be counted (6.9 million rows).
Fix: Store the few genre and birth-year cells once and make both the reports and the result from them. A load takes its loaded count from the rows read and refused; only a resumed load recounts the table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1514 -> 1512 s, shuffle 4.92 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.14 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 8161 -> 6293 s, shuffle 57.78 -> 33.54 GB, spill 15.46 -> 2.33 GB, read 37.93 -> 32.03 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1789 -> 1714 MB; with hot keys, at 1 GB of input CPU 1551 -> 1226 s, shuffle 4.74 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.05 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -67,16 +67,22 @@ def load_rows(
     warehouse.create(table)
     if receipt := _read_receipt(warehouse, finished):
         return receipt
+    earlier_attempt = _read_receipt(warehouse, checked)
     with sized_for_files(rows):
         inspection = inspect_against(warehouse, table, rows, loads)
         verdicts = inspection.verdicts()
-        if not (receipt := _read_receipt(warehouse, checked)):
+        if not (receipt := earlier_attempt):
             rows_before = 0 if warehouse.is_empty(table) else warehouse.read(table).count()
             refusals = _set_aside(warehouse, table, verdicts, load_id)
             receipt = Receipt(table.name, rows_before, inspection.row_count, **refusals)
             files.create_text(warehouse.spark, checked, json.dumps(asdict(receipt)))
         warehouse.append(table, table.conform(verdicts.where(F.col("status") == LOADED)))
-    receipt = replace(receipt, rows_loaded=warehouse.read(table).count() - receipt.rows_before)
+    if earlier_attempt:
+        # Only the table can tell how much a stopped attempt had appended.
+        rows_loaded = warehouse.read(table).count() - receipt.rows_before
+    else:
+        rows_loaded = receipt.rows_read - receipt.bad_value - receipt.bad_reference - receipt.bad_key
+    receipt = replace(receipt, rows_loaded=rows_loaded)
     files.create_text(warehouse.spark, finished, json.dumps(asdict(receipt)))
     return receipt
 

@@ -52,8 +52,9 @@ class Analysis:
     rank_by: str | None = None
     chart: Chart | None = None
 
-    def result(self, star: Star) -> DataFrame:
-        return self._answer(star).orderBy(*self._order())
+    def result(self, star: Star, answer: DataFrame | None = None) -> DataFrame:
+        """The rows in their order. A caller that has computed them already passes them as `answer`."""
+        return (self._answer(star) if answer is None else answer).orderBy(*self._order())
 
     def ranked(self, star: Star) -> DataFrame:
         """The result with each row's `position`. The window sees only the aggregated rows."""
@@ -93,9 +94,9 @@ def resolve_selection(selection: Iterable[int | str] | str, analyses: Mapping[in
     return numbers
 
 
-def write_report(star: Star, analysis: Analysis, output_dir: str) -> DataFrame:
+def write_report(star: Star, analysis: Analysis, output_dir: str, answer: DataFrame | None = None) -> DataFrame:
     """Write `<number>.csv` and the series of the chart, if there is one. Returns the result as read back."""
-    result = publish_csv(analysis.result(star), f"{output_dir}/{analysis.number}.csv")
+    result = publish_csv(analysis.result(star, answer), f"{output_dir}/{analysis.number}.csv")
     if analysis.chart is not None:
         write_csv(analysis.series(result), series_path(analysis, output_dir))
     return result

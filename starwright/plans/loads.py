@@ -131,15 +131,23 @@ def raw_to_reports(
     batch = stage_exports(spark, input_dir, f"{output_dir}/staged")
     load_tables(warehouse, batch.tables, batch.load_id)
     star = warehouse_star(warehouse)
-    map_concurrently(spark, lambda analysis: write_report(star, analysis, output_dir), ANALYSES.values())
-
     measures = (LINK_COUNT, AVERAGE_RATING)
     cells = {
         RATING_BY_GENRE: star.cells(["genre_name"], measures),
         RATING_BY_BIRTH_YEAR: star.cells(["birth_year"], measures).where(F.col("birth_year").isNotNull()),
     }
+    # These few cells serve both their reports and the result, so each bridge is joined for them only once.
+    stored = map_concurrently(spark, lambda analysis: materialize(cells[analysis], "cells"), cells)
+    (rating,) = values([AVERAGE_RATING])
+    answers = {
+        RATING_BY_GENRE: stored[RATING_BY_GENRE].select(rating, "genre_name"),
+        RATING_BY_BIRTH_YEAR: stored[RATING_BY_BIRTH_YEAR].select("birth_year", rating),
+    }
+    map_concurrently(
+        spark, lambda analysis: write_report(star, analysis, output_dir, answers.get(analysis)), ANALYSES.values()
+    )
     results = {
         analysis.number: rows.select(F.col(analysis.group).cast("string").alias("group_value"), *values(measures))
-        for analysis, rows in cells.items()
+        for analysis, rows in stored.items()
     }
     return union_labelled(results, "task")

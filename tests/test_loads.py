@@ -1,11 +1,19 @@
 import pytest
 
 from starwright.movies.star import export_star, warehouse_star
-from starwright.movies.tables import BRIDGE_MOVIE_GENRES, DIM_DATE, DIM_GENRE, DIM_MOVIE, FACT_MOVIE_DATA, STAR_TABLES
+from starwright.movies.tables import (
+    BRIDGE_MOVIE_GENRES,
+    BRIDGE_MOVIE_PRINCIPALS,
+    DIM_DATE,
+    DIM_GENRE,
+    DIM_MOVIE,
+    FACT_MOVIE_DATA,
+    STAR_TABLES,
+)
 from starwright.operators import joins
 from starwright.operators.loading import load_rows, load_tables, load_tables_strictly, retry_orphans
 from starwright.plain_sql import plain_sql
-from starwright.plans import cubes, exchange, loads, staging
+from starwright.plans import cubes, exchange, loads, reports, staging
 from starwright.sources.warehouse import Warehouse
 from tests.catalogs import title, update, write_exports, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, written_rows
@@ -77,6 +85,14 @@ def test_a_load_reads_its_rows_three_times(spark, warehouse, damaged_batch):
     assert passes.value == 3
 
 
+def test_a_load_does_not_read_back_what_it_appended(spark, warehouse, stop_once):
+    stop_once(Warehouse, "read", lambda _, table: warehouse.was_written(table))
+    # The repeated, missing and unreadable keys are made up for the test.
+    genres = staged(spark, DIM_GENRE, ("1", "Drama"), ("1", "Drama"), ("1", ""), ("2",), (None, "War"), ("x", "War"))
+    assert load_tables(warehouse, {DIM_GENRE: genres}, "first").collect() == [("dim_genre", 6, 1, 0, 3, 2)]
+    assert spark.table(f"{warehouse.database}.dim_genre").count() == 2
+
+
 def test_later_load_is_checked_against_stored_keys(spark, warehouse):
     load_rows(warehouse, DIM_GENRE, staged(spark, DIM_GENRE, ("1", "Drama")), "first")
     receipt = load_rows(warehouse, DIM_GENRE, staged(spark, DIM_GENRE, ("1", "Other"), ("2", "Comedy")), "second")
@@ -208,6 +224,25 @@ def test_whole_run_survives_a_stop(spark, awkward_dir, warehouse, tmp_path, stop
     assert_same_rows(reported, result.where("task = 4").select("group_value", "average_rating").collect())
 
 
+def test_whole_run_joins_the_credits_once_for_reports_and_result(spark, awkward_dir, warehouse, tmp_path, monkeypatch):
+    read, read_after_loading = Warehouse.read, []
+
+    def recording(self, table):
+        if self.was_written(table):
+            read_after_loading.append(table)
+        return read(self, table)
+
+    monkeypatch.setattr(Warehouse, "read", recording)
+    result = loads.raw_to_reports(spark, awkward_dir, warehouse.database, str(tmp_path / "run"), warehouse.location)
+    assert read_after_loading.count(BRIDGE_MOVIE_PRINCIPALS) == 1
+    assert not any("/tables/" in path for path in result.inputFiles())
+    assert_matches_sql(result, awkward_dir, plain_sql(loads.raw_to_reports))
+
+    reports.report_batch(spark, None, ["all"], str(tmp_path / "apart"), warehouse.database, warehouse.location)
+    for name in (f"{number}{suffix}.csv" for number in range(1, 6) for suffix in ("", "_chart")):
+        assert written_rows(tmp_path / "run" / name) == written_rows(tmp_path / "apart" / name)
+
+
 def test_query_on_a_warehouse_that_was_never_loaded_is_refused(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         cubes.export_all_cubes(spark, None, database=warehouse.database, location=warehouse.location)
