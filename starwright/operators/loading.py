@@ -39,7 +39,7 @@ class Receipt:
 def load_tables(warehouse: Warehouse, batch: Mapping[Table, DataFrame], load_id: str) -> DataFrame:
     """Load several tables, parents first, setting bad rows aside. Returns the receipt of each table.
 
-    All tables start together, and each waits for its parents only when it comes to its foreign keys.
+    All tables start together, and each waits only for its own parents before its keys are checked.
     """
     loads = {table: Future() for level in _parents_first(batch) for table in level}
 

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from starwright.movies.staged import open_batch
 from starwright.movies.tables import BRIDGE_MOVIE_PRINCIPALS, DIM_MOVIE
+from starwright.operators import constraints
 from starwright.operators.loading import load_tables
 from starwright.plain_sql import plain_sql
 from starwright.sources.versions import Versions
@@ -62,6 +63,46 @@ def test_credit_statuses_follow_the_chosen_parents_even_in_a_loaded_warehouse(sp
         assert [row.status for row in sorted(statuses.collect())] == [first, "loaded", "unknown_title"]
 
 
+@pytest.fixture
+def odd_credits_dir(tmp_path):
+    """The repeated, blank, dangling and overlong ids are made up for the test."""
+    credits = [
+        *[(1, "m1", 1, "p1", None, None, 7)] * 2,
+        (2, None, 1, ""),
+        *[(3, "p1", 1, "nobody")] * 2,
+        (4, "m1", 2, "m1"),
+        (5, "m3", 1, "p1", None, None, 1),
+        (7, "m" * 256, 1, "p1"),
+    ]
+    movies = [title(tconst, place) for place, tconst in enumerate(["m1", "m2", "m2", "m3", "m3", ""])]
+    parents = {"movies": movies, "person_names": [("p1",), ("",)], "professions": [(7, "actor")]}
+    return write_exports(tmp_path / "in", **parents, movie_principals=credits)
+
+
+ODD_CREDIT_STATUSES = [
+    (1, "m1", "p1", "loaded"),
+    (2, None, None, "loaded"),
+    (3, "p1", "nobody", "unknown_title"),
+    (4, "m1", "m1", "unknown_person"),
+    (5, "m3", "p1", "unknown_profession"),
+    (7, "m" * 256, "p1", "bad_value"),
+]
+
+
+def test_credit_checks_write_down_only_the_offending_keys(spark, odd_credits_dir, monkeypatch):
+    write, written = constraints.materialize_observing, []
+
+    def recording(rows, label, **metrics):
+        copy, seen = write(rows, label, **metrics)
+        written.append((label, copy.count()))
+        return copy, seen
+
+    monkeypatch.setattr(constraints, "materialize_observing", recording)
+    assert sorted(ingest.stream_credit_load(spark, odd_credits_dir).collect()) == ODD_CREDIT_STATUSES
+    # Two unknown titles, two unknown persons, an unknown profession and two repeated ids.
+    assert [count for label, count in written if label == "findings"] == [7]
+
+
 def test_a_late_update_rewrites_only_its_own_day(spark, tmp_path):
     folder = write_exports(tmp_path / "in", movie_updates=[update(day, "m1", hour=24 * day + 1) for day in range(5)])
     updates.stream_daily_updates(spark, folder, str(tmp_path / "out"))
