@@ -103,6 +103,19 @@ def test_credit_checks_write_down_only_the_offending_keys(spark, odd_credits_dir
     assert [count for label, count in written if label == "findings"] == [7]
 
 
+def test_repeated_credits_are_not_settled_again_for_the_quarantine(spark, odd_credits_dir, monkeypatch, capsys):
+    set_aside = Warehouse.set_aside
+
+    def explaining(self, table, refused, load_id):
+        refused.explain()
+        set_aside(self, table, refused, load_id)
+
+    monkeypatch.setattr(Warehouse, "set_aside", explaining)
+    assert sorted(ingest.stream_credit_load(spark, odd_credits_dir).collect()) == ODD_CREDIT_STATUSES
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Aggregate" not in plan
+
+
 def test_a_late_update_rewrites_only_its_own_day(spark, tmp_path):
     folder = write_exports(tmp_path / "in", movie_updates=[update(day, "m1", hour=24 * day + 1) for day in range(5)])
     updates.stream_daily_updates(spark, folder, str(tmp_path / "out"))
