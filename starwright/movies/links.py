@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from starwright.functions.literals import look_up
 from starwright.operators.cube import Star
-from starwright.operators.joins import likely_hot_keys, salted_join, splittable_join
+from starwright.operators.joins import least_per_group, likely_hot_keys, salted_join, splittable_join
 
 MAX_MASKED_MEMBERS = 256
 
+# The most credits of one person that may meet in a task which Spark cannot split.
+MAX_UNSPLIT_CREDITS = 50_000
+
 _NAMES_PER_MASK = 64
 
 
@@ -40,11 +43,27 @@ def credited_pairs(star: Star) -> DataFrame:
 
 
 def join_by_person(
-    star: Star, credits: DataFrame, persons: DataFrame, spread_by: str = "movie_id", distinct: bool = False
+    star: Star,
+    credits: DataFrame,
+    persons: DataFrame,
+    spread_by: str = "movie_id",
+    distinct: bool = False,
+    least: bool = False,
 ) -> DataFrame:
-    """Join rows derived from the credits to rows about persons, spreading out the credits of the busiest persons."""
-    busiest = likely_hot_keys(star.table("bridge_movie_principals"), "person_id")
-    return salted_join(credits, persons, "person_id", busiest, spread_by, distinct)
+    """Join rows derived from the credits to rows about persons, spreading out the credits of the busiest persons.
+
+    With `least`, only the least of a person's rows per `spread_by` is joined. It is picked within the join's own
+    shuffle; only rows that would overload a task there are reduced in a shuffle before it.
+    """
+    busiest = likely_hot_keys(star.table("bridge_movie_principals"), "person_id", spread_by if least else None)
+    pair = [spread_by, "person_id"]
+    if least and busiest.runner_up > MAX_UNSPLIT_CREDITS:
+        # More persons are busy than get salts, so the join must stay one that Spark can split.
+        credits, least = least_per_group(credits, pair), False
+    elif least and busiest.largest_group > MAX_UNSPLIT_CREDITS:
+        is_busy = F.col("person_id").isin(busiest)
+        credits = credits.where(~is_busy).unionByName(least_per_group(credits.where(is_busy), pair))
+    return salted_join(credits, persons, "person_id", busiest, spread_by, distinct, least=least)
 
 
 def _name_sets(links: DataFrame, lookup: DataFrame, column: str) -> DataFrame:

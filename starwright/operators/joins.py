@@ -15,6 +15,20 @@ _HOT_KEYS = 32
 _HOT_KEY_SAMPLE = 0.002
 
 
+class HotKeys(list):
+    """The keys worth salting, with estimates of the rows that salts cannot spread.
+
+    Attributes:
+        largest_group: The most rows of one of these keys that are dealt out alike.
+        runner_up: The rows of the most frequent key that is not among them.
+    """
+
+    def __init__(self, keys: Sequence, largest_group: float, runner_up: float) -> None:
+        super().__init__(keys)
+        self.largest_group = largest_group
+        self.runner_up = runner_up
+
+
 def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`left.join(right, key, how)`, planned so that adaptive execution can spread a hot key over many tasks.
 
@@ -39,20 +53,30 @@ def salted_join(
     spread_by: str,
     distinct: bool = False,
     how: Literal["inner", "left"] = "inner",
+    least: bool = False,
 ) -> DataFrame:
     """A join that deals out the left rows of `hot_keys` by their `spread_by`, and copies the right rows to suit.
 
     Adaptive execution steps in only once a partition is several times the usual size. This also evens out lesser
     skew, for keys that are known to be hot. The result does not depend on which keys are named.
-    Equal rows meet in one task, so `distinct` drops the repeats without another shuffle.
+    Equal rows meet in one task, so `distinct` drops the repeats without another shuffle. In the same way, `least`
+    keeps only the least of the left rows that share `key` and `spread_by`; Spark can then split no task of the join.
     """
     salts = F.when(F.col(key).isin(list(hot_keys)), 4 * shuffle_partitions(left.sparkSession)).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    if least:
+        dealt = least_per_group(dealt.repartition(key, "_salt"), [key, "_salt", spread_by])
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = dealt.join(copied, [key, "_salt"], how)
     return (joined.distinct() if distinct else joined).drop("_salt")
 
 
+def least_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The least row of each group, comparing the other columns from left to right."""
+    others = F.struct(*(column for column in rows.columns if column not in group))
+    return rows.groupBy(*group).agg(F.min(others).alias("_least")).select(*group, "_least.*")
+
+
 def join_to_buckets(bucketed: DataFrame, links: DataFrame, key: str) -> DataFrame:
     """An inner join that leaves rows stored in buckets of their unique `key` where they are.
 
@@ -63,10 +87,18 @@ def join_to_buckets(bucketed: DataFrame, links: DataFrame, key: str) -> DataFram
     return bucketed.join(links.where(~is_hot), key).unionByName(hot)
 
 
-def likely_hot_keys(rows: DataFrame, key: str) -> list:
-    """The few most frequent values of `key` in a sample, as a hint for `salted_join`."""
-    counts = rows.select(key).sample(_HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
-    return [row[key] for row in counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(_HOT_KEYS)]
+def likely_hot_keys(rows: DataFrame, key: str, spread_by: str | None = None) -> HotKeys:
+    """The few most frequent values of `key` in a sample, as a hint for a `salted_join` that deals by `spread_by`."""
+    columns = [key, spread_by] if spread_by else [key]
+    groups = rows.select(*columns).sample(_HOT_KEY_SAMPLE, seed=0).dropna().groupBy(*columns).count()
+    counts = groups.groupBy(key).agg(F.sum("count").alias("count"), F.max("count").alias("largest"))
+    found = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(_HOT_KEYS + 1)
+    hot, others = found[:_HOT_KEYS], found[_HOT_KEYS:]
+    return HotKeys(
+        [row[key] for row in hot],
+        largest_group=max((row["largest"] for row in hot), default=0) / _HOT_KEY_SAMPLE,
+        runner_up=max((row["count"] for row in others), default=0) / _HOT_KEY_SAMPLE,
+    )
 
 
 def join_measured(left: DataFrame, right: DataFrame, right_bytes: int, key: str, how: str = "inner") -> DataFrame:

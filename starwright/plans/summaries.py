@@ -51,12 +51,15 @@ def profession_by_decade(summary: DataFrame) -> DataFrame:
 def title_wide_table(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per title with its genres, cast size and top-billed name, for tools that cannot follow bridges."""
     star = export_star(spark, input_dir)
-    billing = F.struct(F.isnull("ordering").alias("unplaced"), "ordering", "principal_id")
-    billed = star.table("bridge_movie_principals").groupBy("movie_id", "person_id").agg(F.min(billing).alias("billing"))
+    # A credit without an ordering comes after every 32-bit one.
+    place = F.coalesce(F.col("ordering").cast("bigint"), F.lit(2**31)).alias("place")
+    titled = star.table("bridge_movie_principals").where(F.col("movie_id").isNotNull())
+    credits = titled.select("movie_id", "person_id", place, "principal_id")
+    billing = F.struct("place", "principal_id")
     casts = (
-        join_by_person(star, billed, star.table("dim_person"))
+        join_by_person(star, credits, star.table("dim_person"), least=True)
         .groupBy("movie_id")
-        .agg(F.count("*").alias("person_count"), F.min_by("name", "billing").alias("top_billed"))
+        .agg(F.count("*").alias("person_count"), F.min_by("name", billing).alias("top_billed"))
     )
     wide = star.table("titles").join(genre_sets(star), "movie_id", "left").join(casts, "movie_id", "left")
     flattened = wide.select(
